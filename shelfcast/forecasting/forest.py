@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.forecasting.horizon import FEATURES, PRODUCT_COLUMNS, SEED, future_features
 from shelfcast.functions.dates import WEEK
 from shelfcast.functions.measures import ratio, repeatable_sum, wide
-from shelfcast.functions.stock import with_stock_targets
+from shelfcast.functions.stock import with_stock_targets, without_noise
 from shelfcast.operators.layout import fixed_layout
 from shelfcast.sources import folders
 
@@ -24,8 +24,8 @@ _SHARDS = 8
 # Sums of labels on a binary grid are exact, so the order in which tasks finish cannot tip a split.
 _LABEL_GRID = 256
 
-# Averaging over trees can land a hair above a whole number, which must not cost a whole unit.
-_PREDICTION_GRID = 1e10
+# From fewer rows, bagging might draw none for a tree, which would then predict 0.
+_MIN_ROWS_FOR_BAGGING = 20
 
 
 class MissingModelError(FileNotFoundError):
@@ -74,8 +74,10 @@ class DemandModel:
             weightCol="weight",
         )
         with fixed_layout(merged, [*FEATURES, "shard"]) as rows:
-            if rows.isEmpty():
+            count = rows.count()
+            if not count:
                 return cls(None)
+            forest.setBootstrap(count >= _MIN_ROWS_FOR_BAGGING)
             return cls(PipelineModel([assembler, forest.fit(assembler.transform(rows))]))
 
     @classmethod
@@ -105,7 +107,7 @@ class DemandModel:
         """Add the prediction for each row's features."""
         if not self.is_trained:
             return rows.limit(0).withColumn(name, F.lit(None).cast("double"))
-        prediction = F.rint(F.col("prediction") * _PREDICTION_GRID) / _PREDICTION_GRID
+        prediction = without_noise(F.col("prediction"))
         return self.pipeline.transform(rows).select(*rows.columns, prediction.alias(name))
 
     def r2(self, gold: DataFrame) -> float | None:

@@ -4,10 +4,9 @@ The calendar is cut into weeks that count back from its last day; week 0 is held
 is one product and week with the four weeks before it, so the data is a seventh of the calendar.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,11 +22,11 @@ _PAST_WEEKS = 4
 _MIN_WEEKS = _PAST_WEEKS + 2
 
 # Coefficients are cut to this many decimals, below which they depend on the order of summing.
-_DECIMALS = 8
+_DECIMALS = 6
 
-# Beyond counting noise, a week's demand strays from its estimate by about this share.
+# Beyond counting noise, the root of a week's units strays from its estimate by about this share.
 _RELATIVE_SPREAD = 0.3
-_ERROR_STEPS = 200
+_ERROR_GRID = 100
 
 
 def lag_forecast(calendar: Calendar) -> DataFrame:
@@ -37,24 +36,22 @@ def lag_forecast(calendar: Calendar) -> DataFrame:
     and traffic and from the weekday. A calendar under six weeks gives no rows.
     """
     days = _examples(calendar).select("*", F.posexplode("daily").alias("day", "units_sold"))
-    day = F.col("day")
-    weekly_logs = [
-        _mean([_log(_past(back)["daily"][i]) for i in range(WEEK)]) for back in _weeks_back()
-    ]
-    level = _mean(weekly_logs)
+    day, past = F.col("day"), _past_weeks()
+    levels = [week["log_level"] for week in past]
+    level = _mean(levels)
     features = [
-        *weekly_logs,
-        _mean([_log(_past(back)["daily"][day]) for back in _weeks_back()]),
-        *(_log(amount / WEEK) for amount in _past_amounts()),
-        *(F.when(day == i, level).otherwise(0.0) for i in range(1, WEEK)),
+        *levels,
+        _mean([_log(week["daily"][day]) for week in past]),
+        *(_log(amount / WEEK) for amount in _amounts(past)),
+        *(F.when(day == weekday, level).otherwise(0.0) for weekday in range(1, WEEK)),
     ]
-    estimate = _fit_linear(days.where(F.col("week") > 0), features, _log(F.col("units_sold")))
-    return days.where(F.col("week") == 0).select(
+    estimated = _with_estimate(days, features, _log(F.col("units_sold")))
+    return estimated.where(_held_back()).select(
         "product_id",
         F.date_sub(calendar.span.end, WEEK - 1 - day).alias("forecast_date"),
         "units_sold",
-        _past(1)["daily"][day].alias("naive_units"),
-        F.expm1(F.greatest(estimate, F.lit(0.0))).alias("expected_units"),
+        past[0]["daily"][day].alias("naive_units"),
+        F.expm1("estimate").alias("expected_units"),
     )
 
 
@@ -65,23 +62,17 @@ def learned_stock(calendar: Calendar, service_level: float = 0.9) -> DataFrame:
     sellers err alike. The margin is the quantile of its past errors, so that a slow seller gets
     proportionally more of it than a steady fast one. A calendar under six weeks gives no rows.
     """
-    examples = _examples(calendar)
-    past = examples.where(F.col("week") > 0)
-    actual = _root(F.col("units"))
-    features = [
-        *(_root(_past(back)["units"]) for back in _weeks_back()[1:]),
-        *map(_root, _past_amounts()),
-    ]
-    estimate = F.greatest(_fit_linear(past, features, actual), F.lit(0.0))
+    past, actual, estimate = _past_weeks(), _root(F.col("units")), F.col("estimate")
+    features = [_root(amount) for amount in (*(week["units"] for week in past[1:]), *_amounts(past))]
+    estimated = _with_estimate(_examples(calendar), features, actual)
     spread = F.hypot(F.lit(1.0), _RELATIVE_SPREAD * estimate)
-    margin = _quantile(past, (actual - estimate) / spread, service_level)
-    return examples.where(F.col("week") == 0).select(
+    margin = _quantile(estimated.where(~_held_back()), (actual - estimate) / spread, service_level)
+    stock = F.pow(F.greatest(estimate + margin * spread, F.lit(0.0)), 2)
+    return estimated.where(_held_back()).select(
         "product_id",
         F.col("units").alias("week_units"),
-        target_stock(_past(1)["units"]).alias("flat_stock"),
-        whole_units(F.pow(F.greatest(estimate + margin * spread, F.lit(0.0)), 2)).alias(
-            "learned_stock"
-        ),
+        target_stock(past[0]["units"]).alias("flat_stock"),
+        whole_units(stock).alias("learned_stock"),
     )
 
 
@@ -94,35 +85,40 @@ def _examples(calendar: Calendar) -> DataFrame:
     )
     listed = calendar.products().where(F.lit(weeks >= _MIN_WEEKS))
     grid = listed.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
-    daily = (total(F.when(F.col("day") == day, F.col("units_sold"))) for day in range(WEEK))
+    units = F.col("units_sold")
     weekly = (
         grid.join(active, ["product_id", "week"], "left")
         .groupBy("product_id", "week")
         .agg(
-            F.array(*daily).alias("daily"),
-            total("units_sold").alias("units"),
+            F.array(*(total(F.when(F.col("day") == d, units)) for d in range(WEEK))).alias("daily"),
+            (total(_log(units)) / WEEK).alias("log_level"),
+            total(units).alias("units"),
             *totals("views", "cart_adds"),
         )
     )
-    this_week = F.struct("daily", "units", "views", "cart_adds")
+    this_week = F.struct("daily", "log_level", "units", "views", "cart_adds")
     latest_first = Window.partitionBy("product_id").orderBy("week")
-    lags = {f"past_{back}": F.lead(this_week, back).over(latest_first) for back in _weeks_back()}
-    return materialize(weekly.withColumns(lags).where(_past(_PAST_WEEKS).isNotNull()))
+    lags = {
+        f"past_{back}": F.lead(this_week, back).over(latest_first)
+        for back in range(1, _PAST_WEEKS + 1)
+    }
+    return materialize(weekly.withColumns(lags).where(F.col("week") < weeks - _PAST_WEEKS))
 
 
-def _weeks_back() -> range:
-    return range(1, _PAST_WEEKS + 1)
+def _held_back() -> Column:
+    return F.col("week") == 0
 
 
-def _past(weeks_back: int) -> Column:
-    return F.col(f"past_{weeks_back}")
+def _past_weeks() -> list[Column]:
+    """An example's past weeks, the latest first."""
+    return [F.col(f"past_{back}") for back in range(1, _PAST_WEEKS + 1)]
 
 
-def _past_amounts() -> list[Column]:
-    """Units, views and cart adds of the last week and of an average past week."""
+def _amounts(past: Sequence[Column]) -> list[Column]:
+    """Units, views and cart adds of the latest and of an average past week."""
     measures = ("units", "views", "cart_adds")
-    averages = [_mean([_past(back)[measure] for back in _weeks_back()]) for measure in measures]
-    return [*(_past(1)[measure] for measure in measures), *averages]
+    averages = [_mean([week[measure] for week in past]) for measure in measures]
+    return [*(past[0][measure] for measure in measures), *averages]
 
 
 def _mean(values: Sequence[Column]) -> Column:
@@ -137,22 +133,23 @@ def _root(amount: Column) -> Column:
     return F.sqrt(F.greatest(amount, F.lit(0)))
 
 
-def _fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """Fit least squares in one pass and return the model as an expression on such examples."""
+def _with_estimate(examples: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+    """Add the ``estimate``, at least 0, of least squares fitted on all but the held-back week."""
     if examples.isEmpty():
-        return F.lit(0.0)
-    rows = examples.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(rows)
-    terms = (
-        round(float(coefficient), _DECIMALS) * feature
-        for coefficient, feature in zip(model.coefficients, features, strict=True)
-    )
-    return sum(terms, F.lit(round(model.intercept, _DECIMALS)))
+        return examples.withColumn("estimate", F.lit(0.0))
+    names = [f"feature_{number}" for number in range(len(features))]
+    rows = examples.withColumns({**dict(zip(names, features, strict=True)), "label": label})
+    train = VectorAssembler(inputCols=names, outputCol="features").transform(rows.where(~_held_back()))
+    # The normal equations take one pass. The slight penalty copes with features that coincide.
+    model = LinearRegression(solver="normal", regParam=1e-4).fit(train)
+    weights = model.coefficients.toArray().round(_DECIMALS).tolist()
+    terms = (weight * F.col(name) for weight, name in zip(weights, names, strict=True))
+    estimate = sum(terms, F.lit(round(model.intercept, _DECIMALS)))
+    return rows.withColumn("estimate", F.greatest(estimate, F.lit(0.0)))
 
 
 def _quantile(examples: DataFrame, error: Column, fraction: float) -> float:
-    """A quantile of scaled errors. On a grid they take few values, so it is cheap and repeatable."""
-    step = F.ceil(F.atan(error) * _ERROR_STEPS).alias("step")
-    histogram = examples.groupBy(step).count()
-    found = histogram.agg(F.percentile("step", fraction, F.col("count"))).first()[0]
-    return math.tan((found or 0) / _ERROR_STEPS)
+    """A quantile of scaled errors. On a grid they take few values, so it is cheap and exact."""
+    histogram = examples.groupBy(F.ceil(error * _ERROR_GRID).alias("step")).count()
+    step = histogram.agg(F.percentile("step", fraction, F.col("count"))).first()[0]
+    return (step or 0) / _ERROR_GRID

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.forecasting import categories, drift, evaluation, horizon, lagged, segments
+from shelfcast.forecasting import accuracy, categories, drift, evaluation, horizon, lagged, segments
 from shelfcast.forecasting.forest import DemandModel, score_profiles
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import scratch_folder
@@ -80,6 +80,11 @@ def learned_safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return lagged.learned_stock(Shop(spark, data_dir).activity_calendar)
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecasting method's error on the last week, and the stock it would have led to."""
+    return accuracy.forecast_accuracy(Shop(spark, data_dir).silver)
+
+
 def demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five clusters of products by sales, traffic and cart share."""
     return segments.demand_segments(Shop(spark, data_dir).activity_calendar)

@@ -14,6 +14,9 @@ from shelfcast.sources.scratch import materialize
 
 _TRAITS = ["log_units", "log_views", "cart_share"]
 
+# Among fewer points, k-means|| may sample fewer centres than it needs, and the fit then fails.
+_MIN_POINTS_FOR_SAMPLING = 50
+
 
 def demand_segments(
     calendar: Calendar, segments: int = 5, starts: int = 3, seed: int = SEED
@@ -35,17 +38,24 @@ def demand_segments(
             or_zero(ratio(carts, views + carts)).alias("cart_share"),
         )
     )
-    if products.isEmpty():
-        return products.withColumn("segment", F.lit(0))
-
     features = _standardized(products)
     # Products with equal traits, as most slow sellers have, become one weighted point.
     points = products.groupBy(*_TRAITS).agg(F.count("*").alias("weight"))
     with fixed_layout(points.withColumn("features", features), _TRAITS) as arranged:
+        count = arranged.count()
+        if count < 2:
+            return products.withColumn("segment", F.lit(0))
 
         def cluster(start: int) -> KMeansModel:
-            means = KMeans(k=segments, seed=seed + start, maxIter=100, tol=1e-3, weightCol="weight")
-            return means.setPredictionCol("segment").fit(arranged)
+            return KMeans(
+                k=min(segments, count),
+                initMode="k-means||" if count >= _MIN_POINTS_FOR_SAMPLING else "random",
+                seed=seed + start,
+                maxIter=100,
+                tol=1e-3,
+                weightCol="weight",
+                predictionCol="segment",
+            ).fit(arranged)
 
         models = map_concurrently(products.sparkSession, cluster, range(starts))
     # Starts that reach the same clusters differ only by noise in the cost; the first one wins.

@@ -5,6 +5,13 @@ from pyspark.sql import functions as F
 
 SAFETY_FACTOR = 1.5
 
+_ESTIMATE_GRID = 1e10
+
+
+def without_noise(estimate: Column) -> Column:
+    """An estimate to ten decimals, so that landing a hair above a whole number costs no unit."""
+    return F.rint(estimate * _ESTIMATE_GRID) / _ESTIMATE_GRID
+
 
 def whole_units(estimate: Column) -> Column:
     """An estimate rounded up to whole units and at least 0. A missing estimate stays null."""

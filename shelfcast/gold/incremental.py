@@ -39,7 +39,8 @@ class IncrementalGold:
     * ``applied``: a marker, written last. Without it the delivery's other records are ignored,
       so an interrupted merge is finished by offering the delivery again.
 
-    The catalogue has to stay the same from merge to merge, and one job merges at a time.
+    The first delivery is the initial load. The catalogue has to stay the same from merge to
+    merge, and nothing else may write to the table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -71,6 +72,8 @@ class IncrementalGold:
         if name in earlier:
             log.info("Delivery %s is already in Gold", name)
             return False
+        if not self._gold.is_new() and not folders.exists(self._spark, self._activity.path):
+            raise ValueError(f"{self.gold_path} was not built by merges, so none can continue it")
         enforce_gate(delivery.sales)
 
         activity = daily_activity(delivery.sales, delivery.clicks).dropna(subset="product_id")

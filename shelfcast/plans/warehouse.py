@@ -14,7 +14,6 @@ class Warehouse:
     """The layout of one shop's tables under a root folder.
 
     Attributes:
-        root: An absolute path or a URI.
         table_prefix: Put before ``catalog``, ``sales``, ``trends`` and ``clicks`` to name the
             Silver tables in Spark's catalog. It may start with a database, as in ``shop.silver_``.
     """
@@ -22,20 +21,25 @@ class Warehouse:
     root: str
     table_prefix: str = "silver_"
 
+    @property
+    def gold_folder(self) -> str:
+        """The folder of the demand table and of everything derived from it."""
+        return f"{self.root}/gold"
+
     @property
     def gold_path(self) -> str:
         """The day by product demand table."""
-        return f"{self.root}/gold/daily_demand"
+        return f"{self.gold_folder}/daily_demand"
 
     @property
     def forecast_path(self) -> str:
         """The forecast for the coming days."""
-        return f"{self.root}/gold/forecast"
+        return f"{self.gold_folder}/forecast"
 
     @property
     def order_plan_path(self) -> str:
         """The supplier order table."""
-        return f"{self.root}/gold/order_plan"
+        return f"{self.gold_folder}/order_plan"
 
     @property
     def model_path(self) -> str:

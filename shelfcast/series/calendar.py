@@ -39,13 +39,13 @@ class Calendar:
 
     @classmethod
     def of_activity(cls, catalog: DataFrame, sales: DataFrame, clicks: DataFrame) -> Calendar:
-        """A calendar of ``units_sold``, ``revenue``, ``views`` and ``cart_adds``."""
+        """A calendar of units, revenue and traffic. Its active days also count ``sale_rows``."""
         span = DaySpan.of(sales, "sale_date")
         daily = (
             daily_activity(sales, clicks)
             .where(span.holds(F.col("activity_date")))
             .withColumn("revenue", from_cents(F.col("cents")))
-            .select(*PRODUCT_DAY, *MEASURES)
+            .select(*PRODUCT_DAY, "sale_rows", *MEASURES)
         )
         return cls(span, catalog, daily)
 
@@ -73,8 +73,8 @@ class Calendar:
             F.col("day").alias("activity_date"),
             *(
                 F.when(F.col("day") == day, F.col(name)).otherwise(0).alias(name)
-                for name in self.daily.columns
-                if name not in PRODUCT_DAY
+                for name in MEASURES
+                if name in self.daily.columns
             ),
         )
 

@@ -5,17 +5,12 @@ its views but sold nothing, for longer than chance explains. Left alone, such da
 falling demand and lower the next order, which makes the next stock-out more likely.
 """
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.measures import ratio
+from shelfcast.functions.measures import MONEY_TOTAL, or_zero, ratio, total, totals
 from shelfcast.series.calendar import Calendar, by_day
-
-# The days on either side of a run from which the product's normal trade is taken.
-_CONTEXT_DAYS = 28
-_MIN_SALE_DAYS = 5
+from shelfcast.series.history import BASELINE_DAYS
 
 
 def lost_sales(
@@ -23,82 +18,82 @@ def lost_sales(
 ) -> DataFrame:
     """One row per product and viewed day of a likely stock-out.
 
+    A run without sales is compared with the product's usual trade, that of the four weeks on
+    either side. If sales followed views at random, all the usual sales would miss the run with
+    a certain ``chance``; a stock-out is a run for which that is too small to believe.
+
     Args:
-        max_chance: The highest chance of a run without sales, at the product's usual rate, at
-            which the run still counts as a stock-out.
+        max_chance: The highest chance at which a run counts as a stock-out.
         min_traffic_share: The share of its usual daily views that the product must have kept.
 
     Returns:
-        ``stockout_start`` and ``stockout_end`` of the run, the day's ``views``, the ``chance``
-        of the run, and ``lost_units`` and ``lost_revenue``: what that many views brought in
-        during the four weeks before and after the run.
+        ``stockout_start`` and ``stockout_end`` of the run, the day's ``views``, the run's
+        ``chance``, and ``lost_units`` and ``lost_revenue``: what that many views usually bring.
     """
-    day = F.col("activity_date")
-    sale_day = F.when(F.col("revenue") > 0, day)
-    up_to_now = by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # A cycle is a sale day together with the unsold days that follow it.
-    cycles = (
+    day, usual_views, run_views = F.col("activity_date"), F.col("usual_views"), F.col("run_views")
+    chance = F.pow(ratio(usual_views, usual_views + run_views), "usual_sales")
+    kept_traffic = (
+        run_views * F.col("usual_days") >= min_traffic_share * usual_views * F.col("run_days")
+    )
+    stockouts = (
+        _with_usual_trade(_cycles(calendar))
+        .where((usual_views > 0) & kept_traffic & (chance <= max_chance))
+        .select(
+            "product_id",
+            F.inline("run"),
+            F.date_add(day, 1).alias("stockout_start"),
+            F.date_add(day, "run_days").alias("stockout_end"),
+            chance.alias("chance"),
+            ratio(F.greatest("usual_units", F.lit(0)), usual_views).alias("units_per_view"),
+            ratio(F.col("usual_revenue"), usual_views).alias("revenue_per_view"),
+        )
+    )
+    return stockouts.select(
+        "product_id",
+        "activity_date",
+        "stockout_start",
+        "stockout_end",
+        "views",
+        "chance",
+        (F.col("views") * F.col("units_per_view")).alias("lost_units"),
+        (F.col("views") * F.col("revenue_per_view")).cast(MONEY_TOTAL).alias("lost_revenue"),
+    )
+
+
+def _cycles(calendar: Calendar) -> DataFrame:
+    """One row for each sale day together with the ``run`` of unsold days that follows it."""
+    day, views, unsold = F.col("activity_date"), F.col("views"), F.col("sale_rows") == 0
+    next_sale = F.coalesce(F.lead(day).over(by_day()), F.date_add(calendar.span.end, 1))
+    return (
         calendar.active_days()
-        .withColumn("sold_on", F.max(sale_day).over(up_to_now))
+        .withColumn("sold_on", F.max(F.when(~unsold, day)).over(by_day()))
         .dropna(subset="sold_on")
-        .groupBy("product_id", F.col("sold_on").alias("activity_date"))
+        .groupBy("product_id", "sold_on")
         .agg(
-            F.greatest(F.sum("units_sold"), F.lit(0)).alias("units"),
-            F.sum("revenue").cast("double").alias("revenue"),
-            F.sum("views").alias("views"),
-            F.sum(F.when(sale_day.isNull(), F.col("views")).otherwise(0)).alias("run_views"),
-            F.collect_list(
-                F.when(sale_day.isNull() & (F.col("views") > 0), F.struct(day, "views"))
-            ).alias("run"),
+            *totals("sale_rows", "units_sold", "revenue", "views"),
+            total(F.when(unsold, views)).alias("run_views"),
+            F.collect_list(F.when(unsold & (views > 0), F.struct(day, views))).alias("run"),
         )
+        .withColumnRenamed("sold_on", "activity_date")
+        .withColumn("run_days", F.datediff(next_sale, day) - 1)
     )
-    next_sale = F.coalesce(F.lead(day).over(by_day()), F.date_add(calendar.span.end, 1))
-    cycles = cycles.withColumn("days", F.datediff(next_sale, day))
 
-    # Cycles that began shortly before this one, and cycles that ended shortly after it.
-    product = Window.partitionBy("product_id")
-    before = product.orderBy(F.unix_date(day)).rangeBetween(-_CONTEXT_DAYS, 0)
-    after = product.orderBy(F.unix_date(day) + F.col("days")).rangeBetween(1, _CONTEXT_DAYS)
 
-    def around(value):
-        return F.sum(value).over(before) + F.coalesce(F.sum(value).over(after), F.lit(0))
+def _with_usual_trade(cycles: DataFrame) -> DataFrame:
+    """Sum the cycles that began shortly before each one or ended shortly after, but not its run."""
+    product, start = Window.partitionBy("product_id"), F.unix_date("activity_date")
+    before = product.orderBy(start).rangeBetween(-BASELINE_DAYS, 0)
+    after = product.orderBy(start + F.col("run_days")).rangeBetween(1, BASELINE_DAYS)
+
+    def around(value: Column | str) -> Column:
+        return F.sum(value).over(before) + or_zero(F.sum(value).over(after))
 
-    run_days = F.col("days") - 1
-    runs = cycles.withColumns(
+    return cycles.withColumns(
         {
-            "usual_sale_days": around(F.lit(1)),
-            "usual_units": around("units"),
+            "usual_sales": around("sale_rows"),
+            "usual_units": around("units_sold"),
             "usual_revenue": around("revenue"),
             "usual_views": around("views") - F.col("run_views"),
-            "usual_days": around("days") - run_days,
+            "usual_days": around(F.col("run_days") + 1) - F.col("run_days"),
         }
     )
-
-    # Purchases are taken to arrive at random in proportion to views. Their daily rate follows
-    # from the share of usual days without any, smoothed so that it is never 0.
-    usual_days = F.col("usual_days")
-    daily_rate = -F.log((usual_days - F.col("usual_sale_days") + 1) / (usual_days + 1))
-    traffic_days = ratio(F.col("run_views") * usual_days, F.col("usual_views"))
-    stockouts = runs.where(
-        (F.col("usual_sale_days") >= _MIN_SALE_DAYS)
-        & (traffic_days >= min_traffic_share * run_days)
-        & (daily_rate * traffic_days >= -math.log(max_chance))
-    ).select(
-        "product_id",
-        F.inline("run"),
-        F.date_add(day, 1).alias("stockout_start"),
-        F.date_add(day, run_days).alias("stockout_end"),
-        F.exp(-daily_rate * traffic_days).alias("chance"),
-        ratio(F.col("usual_units"), F.col("usual_views")).alias("units_per_view"),
-        ratio(F.col("usual_revenue"), F.col("usual_views")).alias("revenue_per_view"),
-    )
-    return stockouts.select(
-        "product_id",
-        "activity_date",
-        "stockout_start",
-        "stockout_end",
-        "views",
-        "chance",
-        (F.col("views") * F.col("units_per_view")).alias("lost_units"),
-        (F.col("views") * F.col("revenue_per_view")).cast("decimal(20,2)").alias("lost_revenue"),
-    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import WEEK
 from shelfcast.functions.measures import or_zero, ratio
+from shelfcast.functions.stock import without_noise
 from shelfcast.series.calendar import Calendar, by_day
 from shelfcast.sources.tables import no_rows
 
@@ -70,16 +71,17 @@ def smoothed_forecast(
         )
         for day in range(len(span), len(span) + WEEK)
     ]
+    level = F.col("final_level")
     return (
         calendar.products()
         .join(final, "product_id", "left")
         .fillna(0.0)
-        .select("product_id", "final_level", F.inline(F.array(*week)))
+        .select("product_id", level, F.inline(F.array(*week)))
         .select(
             "product_id",
             "forecast_date",
-            "final_level",
-            F.greatest(F.col("final_level") + F.col("effect"), F.lit(0.0)).alias("expected_units"),
+            level,
+            without_noise(F.greatest(level + F.col("effect"), F.lit(0.0))).alias("expected_units"),
         )
     )
 

@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Recording a Python call site for every column expression triples the time to build a plan.
+_DEFAULT_OPTIONS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -13,7 +16,8 @@ def build_session(
 
     No job depends on the session's time zone or ANSI mode, so any other session works too.
     """
-    builder = SparkSession.builder.appName("shelfcast").config(map=dict(options or {}))
+    builder = SparkSession.builder.appName("shelfcast")
+    builder = builder.config(map={**_DEFAULT_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

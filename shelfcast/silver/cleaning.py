@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -55,10 +55,10 @@ class Silver:
 
 
 def clean_catalog(raw: DataFrame) -> DataFrame:
-    """Products with sentence-cased names and prices in cents."""
+    """Products with sentence-cased names and prices rounded to cents."""
     return raw.select(
         _optional_text("product_id"),
-        sentence_case(empty_as_null(F.col("product_name"))).alias("product_name"),
+        sentence_case(_optional_text("product_name")).alias("product_name"),
         _optional_text("category"),
         _strict(CATALOG, "price").alias("price"),
         *_other_columns(raw, CATALOG),
@@ -67,12 +67,13 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """The valid sales: those whose amount, rounded to cents, is above 0."""
-    return raw.where(_is_valid_amount(F.col("amount"))).select(
+    amount = try_money(F.col("amount"))
+    return raw.where(amount > 0).select(
         _optional_text("order_id"),
         _strict(SALES, "sale_time").alias("sale_date"),
         _optional_text("product_id"),
         _strict(SALES, "quantity").alias("quantity"),
-        try_money(F.col("amount")).alias("amount"),
+        amount.alias("amount"),
         *_other_columns(raw, SALES),
     )
 
@@ -144,6 +145,7 @@ def _is_malformed(feed: Feed, name: str, field: Callable[[str], Column]) -> Colu
     return malformed & _is_valid_amount(field("amount")) if feed is SALES else malformed
 
 
+@cache
 def _strict(feed: Feed, name: str) -> Column:
     """A field's typed value. Malformed text raises an error, whatever the ANSI setting."""
     message = F.concat(F.lit(f"Malformed {name} in the {feed.name} feed: "), F.col(name))
@@ -153,6 +155,7 @@ def _strict(feed: Feed, name: str) -> Column:
     )
 
 
+@cache
 def _optional_text(name: str) -> Column:
     return empty_as_null(F.col(name)).alias(name)
 

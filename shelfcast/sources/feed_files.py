@@ -6,6 +6,7 @@ array can be split between tasks: a large feed has to come as many files, or as
 """
 
 import csv
+import re
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -19,6 +20,8 @@ from shelfcast.sources.feeds import FEEDS, Feed
 from shelfcast.sources.file_text import json_objects, without_byte_order_mark
 from shelfcast.sources.tables import no_rows
 
+_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
+
 
 class MissingFieldError(ValueError):
     """A feed's files lack a required field."""
@@ -76,8 +79,9 @@ def _read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
             raise MissingFieldError(f"{files[0]} lacks the fields {missing}")
         columns = {names.index(field): column for column, field in feed.fields.items()}
         schema = _text_schema([columns.get(i, f"extra_{i}") for i in range(len(names))])
+        literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
         rows = spark.read.csv(
-            files, schema, header=True, multiLine=True, escape='"', mode="FAILFAST"
+            literal_paths, schema, header=True, multiLine=True, escape='"', mode="FAILFAST"
         )
         parts.append(rows.select(*feed.fields))
     return reduce(DataFrame.union, parts, no_rows(spark, feed.text_schema))

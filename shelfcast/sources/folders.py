@@ -1,10 +1,16 @@
 """Looking at folders on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -14,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute and given its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark hides. A missing folder has none."""
     file_system, location = _locate(spark, folder)
@@ -38,3 +50,20 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+class FolderWatch:
+    """Remembers the files in some subfolders, to tell later which of them nobody wrote to."""
+
+    def __init__(self, spark: SparkSession, parent: str, names: Iterable[str]) -> None:
+        self._file_system, location = _locate(spark, parent)
+        self._same_files = _java_class(spark, "java.util.Objects").deepEquals
+        self._folders = {name: location.suffix(f"/{name}") for name in names}
+        self._before = {name: self._list(name) for name in self._folders}
+
+    def unchanged(self) -> list[str]:
+        """The names of the subfolders that still hold the very same files."""
+        return [name for name, old in self._before.items() if self._same_files(old, self._list(name))]
+
+    def _list(self, name: str):
+        return self._file_system.listStatus(self._folders[name])

@@ -26,7 +26,17 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the columns of ``schema`` from a table, or raise :class:`MissingTableError`."""
     if not folders.exists(spark, path):
         raise MissingTableError(f"No table has been published at {path}")
-    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+    return _read_folders(spark, path, schema, [path])
+
+
+def _read_folders(spark: SparkSession, table: str, schema: str, paths: list[str]) -> DataFrame:
+    if not paths:
+        return no_rows(spark, schema)
+    # Left alone, Spark starts a task for every partition folder just to list it.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with session_option(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        rows = spark.read.schema(schema).option("basePath", table).parquet(*paths)
+    return rows.select(*StructType.fromDDL(schema).names)
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -45,7 +55,9 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_named_table(rows: DataFrame, name: str, path: str) -> DataFrame:
     """Replace a table's contents, register it for SQL under a name and return the stored rows."""
-    rows.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    # The catalog would take a relative path to start at its own folder.
+    location = folders.qualified(rows.sparkSession, path)
+    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=location)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -99,19 +111,16 @@ class PartitionedTable:
         if not values:
             return
         touched = self._stored_folders(values)
-        if touched:
-            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-            stored = reader.parquet(*(f"{self.path}/{folder}" for folder in touched))
-            rows = stored.join(keys, keys.columns, "left_anti").unionByName(rows)
-        self._overwrite(rows, touched)
+        paths = [f"{self.path}/{folder}" for folder in touched]
+        stored = _read_folders(self.spark, self.path, self.schema, paths)
+        self._overwrite(stored.join(keys, keys.columns, "left_anti").unionByName(rows), touched)
 
     def _stored_folders(self, values: Iterable[object]) -> list[str]:
         wanted = {f"{self.partition_by}={value}" for value in values}
         return [name for name in folders.list_names(self.spark, self.path) if name in wanted]
 
     def _overwrite(self, rows: DataFrame, replaced: list[str]) -> None:
-        paths = [f"{self.path}/{folder}" for folder in replaced]
-        files_before = {path: folders.list_names(self.spark, path) for path in paths}
+        watch = folders.FolderWatch(self.spark, self.path, replaced)
         # Rebalancing splits a large partition over many tasks. Small ones are not packed
         # together, as that would save no file and only write them one after the other.
         with session_option(
@@ -126,9 +135,9 @@ class PartitionedTable:
                 .parquet(self.path, partitionBy=self.partition_by)
             )
         # Dynamic overwrite skips a partition that gets no rows, so that one is written empty.
-        for path, files in files_before.items():
-            if folders.list_names(self.spark, path) == files:
-                replace_table(no_rows(self.spark, self.schema).drop(self.partition_by), path)
+        for folder in watch.unchanged():
+            nothing = no_rows(self.spark, self.schema).drop(self.partition_by)
+            replace_table(nothing, f"{self.path}/{folder}")
 
 
 @dataclass(frozen=True)
@@ -149,6 +158,4 @@ class BatchTable:
         if batches is None:
             return read_table_or_empty(self.spark, self.path, self.schema)
         paths = [f"{self.path}/batch={batch}" for batch in batches]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return _read_folders(self.spark, self.path, self.schema, paths)

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfcast.sources.feeds import Feed
+from shelfcast.sources.feeds import Feed, stream_feed
 
 
 class StreamJob(ABC):
@@ -29,6 +29,11 @@ class StreamJob(ABC):
         writer = self._writer(*streams).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).start()
 
+    def watch(self, inbox: str, every: str | None = None) -> StreamingQuery:
+        """Start on the raw Parquet files that appear under ``<inbox>/<feed name>``."""
+        streams = (stream_feed(self.spark, f"{inbox}/{feed.name}", feed) for feed in self.feeds)
+        return self.start(*streams, every=every)
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result over everything it has processed so far."""

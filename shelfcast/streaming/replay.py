@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.shop import Shop
 from shelfcast.silver.deliveries import delivery_dates
-from shelfcast.sources.feeds import stream_feed
 from shelfcast.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -28,6 +27,5 @@ def replay(job: Job, shop: Shop, inbox: str, sittings: int = 3) -> Job:
         for feed, rows in history.items():
             landed = rows.where(F.col("landed_on").between(due[0], due[-1]))
             landed.write.mode("append").parquet(f"{inbox}/{feed.name}")
-        streams = (stream_feed(shop.spark, f"{inbox}/{feed.name}", feed) for feed in job.feeds)
-        job.start(*streams).awaitTermination()
+        job.watch(inbox).awaitTermination()
     return job

@@ -12,7 +12,6 @@ from shelfcast.functions.stock import target_stock
 from shelfcast.quality.gate import gate_counts, with_typed_amount
 from shelfcast.silver.cleaning import SALES_SCHEMA, clean_sales, rejected_sales
 from shelfcast.sources.feeds import SALES
-from shelfcast.sources.scratch import cached
 from shelfcast.sources.tables import (
     BatchTable,
     PartitionedTable,

@@ -1,7 +1,11 @@
 """Building small inputs and comparing results."""
 
+import csv
+import io
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -13,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.measures import CART_ACTION, VIEW_ACTION
+from shelfcast.sources.feed_files import FeedFolder
 from shelfcast.sources.feeds import CATALOG_UPDATES_SCHEMA, FEEDS, LANDING_FILES_SCHEMA
 
 VIEW, CART = VIEW_ACTION, CART_ACTION
@@ -76,6 +81,34 @@ def write_shop(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_feed_files(folder: Path, **tables: Iterable[Sequence]) -> FeedFolder:
+    """Write the given feeds' raw rows as one CSV or JSON file each."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for feed in (feed for feed in FEEDS if feed.name in tables):
+        names = list(feed.fields.values())
+        rows = [row[: len(names)] for row in tables[feed.name]]
+        with open(folder / feed.file_name, "w", encoding="utf-8", newline="") as file:
+            if feed.is_csv:
+                csv.writer(file).writerows([names, *rows])
+            else:
+                objects = [dict(zip(names, row, strict=True)) for row in rows]
+                json.dump(objects, file, ensure_ascii=False)
+    return FeedFolder(str(folder))
+
+
+def files_under(folder: Path | str) -> set[Path]:
+    """The Parquet files in a folder. Their names change whenever they are rewritten."""
+    files = set(Path(folder).rglob("*.parquet"))
+    assert files
+    return files
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode=mode)
+    return text.getvalue()
+
+
 def run_sql(statement: str, data_dir: str, where: Mapping[str, str] | None = None) -> pa.Table:
     """Run a statement in DuckDB on a folder's raw tables, of which some may be filtered first."""
     with duckdb.connect() as connection:
