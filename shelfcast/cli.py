@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from shelfcast.forecasting.horizon import feature_profiles
 from shelfcast.functions.dates import DaySpan
 from shelfcast.gold.incremental import IncrementalGold
 from shelfcast.gold.storage import backfill_gold, read_gold
+from shelfcast.plans.affiliates import refresh_drops
 from shelfcast.plans.dashboard import build_dashboard
 from shelfcast.plans.forecast import plan_orders, publish_forecast
 from shelfcast.plans.refresh import DEFAULT_RETRY, RetryPolicy, rebuild_silver, refresh
@@ -24,10 +26,12 @@ from shelfcast.reports.dashboard import with_order_labels
 from shelfcast.session import build_session
 from shelfcast.shop import Shop
 from shelfcast.silver.cleaning import clean_feeds
+from shelfcast.silver.privacy import pseudonymize
 from shelfcast.sources.feed_files import FeedFolder
+from shelfcast.sources.feeds import read_landing_files
 from shelfcast.sources.tables import replace_table
 from shelfcast.streaming.clicks import ClickDedup, HourlyTraffic, UserVisits, ViewToCart
-from shelfcast.streaming.demand import LiveGold
+from shelfcast.streaming.demand import DemandNowcast, LiveGold
 from shelfcast.streaming.sales import QualityMonitor, SalesToSilver, StockAlerts
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -67,7 +71,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     silver = warehouse.read_silver(spark)
     enforce_gate(silver.sales)
-    backfill_gold(silver, warehouse.gold_path, DaySpan(options.first_day, options.last_day))
+    backfill_gold(silver, warehouse.gold_path, _days(options))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,6 +111,25 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
         (with_order_labels(report) if name == "order_matrix" else report).show()
 
 
+def _affiliates(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish Gold for every affiliate drop that is complete, and list those that are not."""
+    refresh_drops(read_landing_files(spark, options.data), options.folder).refused.show()
+
+
+def _pseudonymize(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the Silver clicks secret-keyed tokens in place of their user ids."""
+    secret = options.secret_file.read_text(encoding="utf-8").strip()
+    _deliver(pseudonymize(_warehouse(options).read_silver(spark).clicks, secret), options.output)
+
+
+def _nowcast(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Estimate the units of a range of days from live clicks, with the saved model."""
+    warehouse = _warehouse(options)
+    model, silver = DemandModel.load(spark, warehouse.model_path), warehouse.read_silver(spark)
+    job = DemandNowcast(spark, options.folder, model, silver.catalog, silver.trends, _days(options))
+    job.watch(options.inbox, every=options.every).awaitTermination()
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the raw Parquet files that appear in an inbox."""
     if options.job in _STREAMS:
@@ -139,12 +162,18 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(options.warehouse, options.table_prefix)
 
 
+def _days(options: argparse.Namespace) -> DaySpan:
+    return DaySpan(options.first_day, options.last_day)
+
+
 def _retry(options: argparse.Namespace) -> RetryPolicy:
     return RetryPolicy(options.retries, options.retry_delay)
 
 
 def _parser() -> argparse.ArgumentParser:
-    feeds, warehouse, retry, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    feeds, warehouse, retry, days, output, live = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
     feeds.add_argument("--feeds", required=True, help="folder of the four feeds' files")
     feeds.add_argument("--json-lines", action="store_true", help="JSON has an object per line")
     warehouse.add_argument("--warehouse", required=True, help="root of the published tables")
@@ -153,23 +182,26 @@ def _parser() -> argparse.ArgumentParser:
     retry.add_argument(
         "--retry-delay", type=float, default=DEFAULT_RETRY.delay_seconds, help="in seconds"
     )
+    days.add_argument("first_day", type=date.fromisoformat)
+    days.add_argument("last_day", type=date.fromisoformat)
     output.add_argument("--output", help="write Parquet here instead of printing the first rows")
+    live.add_argument("--inbox", required=True, help="has a subfolder per feed, such as sales")
+    live.add_argument("--folder", required=True, help="for the job's tables and checkpoint")
+    live.add_argument("--every", help='such as "5 minutes"; by default, catch up and stop')
 
     parser = argparse.ArgumentParser(prog="shelfcast", description="Retail demand jobs on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[*]")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *groups: argparse.ArgumentParser):
-        summary = inspect.getdoc(command)
-        added = commands.add_parser(name, parents=groups, help=summary, description=summary)
-        added.set_defaults(command=command)
-        return added
+    def add(name: str, run: Command, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        summary = inspect.getdoc(run)
+        command = commands.add_parser(name, parents=groups, help=summary, description=summary)
+        command.set_defaults(command=run)
+        return command
 
     add("refresh", _refresh, feeds, warehouse, retry)
     add("load-silver", _load_silver, feeds, warehouse)
-    backfill = add("backfill", _backfill, warehouse)
-    backfill.add_argument("first_day", type=date.fromisoformat)
-    backfill.add_argument("last_day", type=date.fromisoformat)
+    add("backfill", _backfill, days, warehouse)
     merge = add("merge", _merge, feeds, warehouse)
     merge.add_argument("delivery", help="a name for the delivery, such as its date")
     add("forecast", _forecast, warehouse)
@@ -177,12 +209,15 @@ def _parser() -> argparse.ArgumentParser:
     add("order-plan", _order_plan, feeds, warehouse, retry)
     dashboard = add("dashboard", _dashboard, warehouse, output)
     dashboard.add_argument("--category", help="limit the order table to this category")
-    stream = add("stream", _stream)
+    affiliates = add("affiliates", _affiliates)
+    affiliates.add_argument("--data", required=True, help="folder that holds landing_files")
+    affiliates.add_argument("--folder", required=True, help="for the tables to publish")
+    private = add("pseudonymize", _pseudonymize, warehouse, output)
+    private.add_argument("--secret-file", type=Path, required=True, help="holds the token key")
+    stream = add("stream", _stream, live)
     stream.add_argument("job", choices=[*_STREAMS, *_STREAMS_WITH_CATALOG])
-    stream.add_argument("--inbox", required=True, help="has a subfolder per feed, such as sales")
-    stream.add_argument("--folder", required=True, help="for the job's tables and checkpoint")
     stream.add_argument("--data", help="folder of raw feed tables that holds the catalogue")
-    stream.add_argument("--every", help='such as "5 minutes"; by default, catch up and stop')
+    add("nowcast", _nowcast, days, warehouse, live)
     query = add("query", _query, output)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--data", required=True, help="folder of raw feed tables")

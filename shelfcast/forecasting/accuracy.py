@@ -20,7 +20,7 @@ from shelfcast.sources.scratch import materialize
 def forecast_accuracy(silver: Silver) -> DataFrame:
     """One row per method, which forecasts the last trading week from the days before it.
 
-    Methods are judged on each listed product's units in that week; a product that a method
+    Methods are compared on each listed product's units in that week; a product that a method
     leaves out counts as forecast at 0.
 
     Returns:
@@ -77,8 +77,8 @@ def _daily_forecasts(silver: Silver, week: DaySpan) -> dict[str, DataFrame]:
     past = Calendar.of_sales(silver.catalog, sales)
 
     def forecast(rows: DataFrame, day: Column, units: str) -> DataFrame:
-        estimate = or_zero(units).cast("double")
-        return rows.select("product_id", day.alias("forecast_date"), estimate.alias("expected_units"))
+        estimate = or_zero(units).cast("double").alias("expected_units")
+        return rows.select("product_id", day.alias("forecast_date"), estimate)
 
     own = F.col("forecast_date"), "expected_units"
     return {

@@ -1,4 +1,4 @@
-"""Judging the demand model, mostly on weeks it has not seen.
+"""Evaluating the demand model, mostly on weeks it has not seen.
 
 The functions here read Gold more than once, so give them the stored table rather than a plan.
 """
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.forest import DemandModel, ForestSettings, outcomes
+from shelfcast.forecasting.forest import DemandModel, ForestSettings, outcomes, training_set
 from shelfcast.forecasting.horizon import FEATURES, SEED
 from shelfcast.functions.dates import WEEK, DaySpan
 from shelfcast.functions.measures import ratio, repeatable_sum
@@ -61,7 +61,8 @@ def backtest(gold: DataFrame, folds: int = 3) -> DataFrame:
         scored = DemandModel.fit(train).score(test.select(F.lit(fold).alias("fold"), *_EXAMPLE))
         return scored.withColumn("baseline_units", F.lit(baseline).cast("double"))
 
-    return reduce(DataFrame.union, map_concurrently(gold.sparkSession, predict, range(1, folds + 1)))
+    predictions = map_concurrently(gold.sparkSession, predict, range(1, folds + 1))
+    return reduce(DataFrame.union, predictions)
 
 
 def fold_errors(predictions: DataFrame) -> DataFrame:
@@ -101,12 +102,14 @@ def tune(
     cases = materialize(outcomes(validation))
     validation_rows, baseline_mae = cases.agg(F.sum("rows"), _mean_error(F.lit(mean_units))).first()
 
-    def validate(shape: tuple[int, int]) -> tuple[float, int, int]:
-        scored = DemandModel.fit(train, ForestSettings(*shape)).score(cases)
-        return scored.agg(_mean_error(F.col("expected_units"))).first()[0], *shape
+    with training_set(train) as examples:
 
-    # The largest forests take longest, so they start first.
-    results = map_concurrently(spark, validate, sorted(product(trees, depths), reverse=True))
+        def validate(shape: tuple[int, int]) -> tuple[float, int, int]:
+            scored = DemandModel.fit_prepared(examples, ForestSettings(*shape)).score(cases)
+            return scored.agg(_mean_error(F.col("expected_units"))).first()[0], *shape
+
+        # The largest forests take longest, so they start first.
+        results = map_concurrently(spark, validate, sorted(product(trees, depths), reverse=True))
     rows = [
         {
             "trees": size,

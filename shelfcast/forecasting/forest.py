@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -53,17 +54,16 @@ class DemandModel:
 
     @classmethod
     def fit(cls, gold: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DemandModel:
-        """Learn ``units_sold`` from all given Gold rows. The same rows give the same forest.
-
-        The features are small counts, so most rows share theirs with many others. Such rows
-        are merged into weighted means, which leaves the gain of every split as it was. The
-        trees' many passes then grow with the variety of Gold instead of with its size.
-        """
-        shard = F.pmod(F.xxhash64("product_id", "activity_date"), F.lit(_SHARDS)).alias("shard")
-        label = F.rint(F.avg("units_sold") * _LABEL_GRID) / _LABEL_GRID
-        merged = gold.groupBy(*FEATURES, shard).agg(
-            label.alias("label"), F.count("*").alias("weight")
-        )
+        """Learn ``units_sold`` from all given Gold rows. The same rows give the same forest."""
+        with training_set(gold) as examples:
+            return cls.fit_prepared(examples, settings)
+
+    @classmethod
+    def fit_prepared(cls, examples: DataFrame, settings: ForestSettings) -> DemandModel:
+        """Learn from a :func:`training_set`, which several fits can share."""
+        count = examples.count()
+        if not count:
+            return cls(None)
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
         forest = RandomForestRegressor(
             numTrees=settings.trees,
@@ -71,14 +71,10 @@ class DemandModel:
             maxBins=settings.max_bins,
             seed=settings.seed,
             featureSubsetStrategy="all",
+            bootstrap=count >= _MIN_ROWS_FOR_BAGGING,
             weightCol="weight",
         )
-        with fixed_layout(merged, [*FEATURES, "shard"]) as rows:
-            count = rows.count()
-            if not count:
-                return cls(None)
-            forest.setBootstrap(count >= _MIN_ROWS_FOR_BAGGING)
-            return cls(PipelineModel([assembler, forest.fit(assembler.transform(rows))]))
+        return cls(PipelineModel([assembler, forest.fit(assembler.transform(examples))]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DemandModel:
@@ -119,6 +115,19 @@ class DemandModel:
         return self.score(outcomes(gold)).agg(1 - ratio(squared_error * count, scatter)).first()[0]
 
 
+def training_set(gold: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Gold's features with a mean ``label`` and a ``weight``, cached for the duration of a block.
+
+    The features are small counts, so most rows share theirs with many others. Merging such rows
+    into weighted means leaves the gain of every split as it was, and the trees' many passes
+    then grow with the variety of Gold instead of with its size.
+    """
+    shard = F.pmod(F.xxhash64("product_id", "activity_date"), F.lit(_SHARDS)).alias("shard")
+    label = F.rint(F.avg("units_sold") * _LABEL_GRID) / _LABEL_GRID
+    merged = gold.groupBy(*FEATURES, shard).agg(label.alias("label"), F.count("*").alias("weight"))
+    return fixed_layout(merged, [*FEATURES, "shard"])
+
+
 def outcomes(gold: DataFrame) -> DataFrame:
     """The distinct features and labels with their number of ``rows``, for cheaper scoring."""
     return gold.groupBy(*FEATURES, "units_sold").agg(F.count("*").alias("rows"))

@@ -6,7 +6,7 @@ The functions here read Gold more than once, so give them the stored table rathe
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import WEEK, DaySpan
@@ -64,7 +64,7 @@ def future_features(
     """
     products = active_products(gold).join(_feature_means(gold), "product_id")
 
-    def varied(feature: str):
+    def varied(feature: str) -> Column:
         draw = keyed_uniform(seed, *PRODUCT_COLUMNS, "forecast_date", F.lit(feature))
         return (F.col(feature) * (1 + variation * (2 * draw - 1))).alias(feature)
 
@@ -78,7 +78,8 @@ def baseline_forecast(gold: DataFrame, days: int = WEEK) -> DataFrame:
     weekday = F.weekday("activity_date")
     means = (F.avg(F.when(weekday == day, F.col("units_sold"))) for day in range(WEEK))
     habits = gold.groupBy("product_id").agg(F.array(*means).alias("means"))
-    estimates = _for_days_ahead(active_products(gold).join(habits, "product_id"), gold, days).select(
+    products = active_products(gold).join(habits, "product_id")
+    estimates = _for_days_ahead(products, gold, days).select(
         "forecast_date",
         *PRODUCT_COLUMNS,
         or_zero(F.col("means")[F.weekday("forecast_date")]).alias("expected_units"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import WEEK
-from shelfcast.functions.measures import total, totals
+from shelfcast.functions.measures import ratio, total, totals
 from shelfcast.functions.stock import target_stock, whole_units
 from shelfcast.series.calendar import Calendar
 from shelfcast.sources.scratch import materialize
@@ -32,26 +32,31 @@ _ERROR_GRID = 100
 def lag_forecast(calendar: Calendar) -> DataFrame:
     """The held-back days of every product: actual, a week earlier, and as forecast.
 
-    One linear model for all products predicts ``ln(1 + units)`` from the levels of past sales
-    and traffic and from the weekday. A calendar under six weeks gives no rows.
+    One linear model for all products predicts a week's mean ``ln(1 + units)`` from past sales
+    and traffic, and a factor per weekday spreads that over its days. A calendar under six weeks
+    gives no rows.
     """
-    days = _examples(calendar).select("*", F.posexplode("daily").alias("day", "units_sold"))
-    day, past = F.col("day"), _past_weeks()
-    levels = [week["log_level"] for week in past]
-    level = _mean(levels)
+    past, estimate, day = _past_weeks(), F.col("estimate"), F.col("day")
     features = [
-        *levels,
-        _mean([_log(week["daily"][day]) for week in past]),
+        *(week["log_level"] for week in past),
         *(_log(amount / WEEK) for amount in _amounts(past)),
-        *(F.when(day == weekday, level).otherwise(0.0) for weekday in range(1, WEEK)),
     ]
-    estimated = _with_estimate(days, features, _log(F.col("units_sold")))
-    return estimated.where(_held_back()).select(
-        "product_id",
-        F.date_sub(calendar.span.end, WEEK - 1 - day).alias("forecast_date"),
-        "units_sold",
-        past[0]["daily"][day].alias("naive_units"),
-        F.expm1("estimate").alias("expected_units"),
+    weeks = _with_estimate(_examples(calendar), features, F.col("log_level"))
+    slopes = (
+        ratio(F.sum(estimate * _log(F.col("daily")[weekday])), F.sum(estimate * estimate))
+        for weekday in range(WEEK)
+    )
+    factors = [round(slope or 0.0, _DECIMALS) for slope in _training(weeks).agg(*slopes).first()]
+    return (
+        _held_back(weeks)
+        .select("*", F.posexplode("daily").alias("day", "units_sold"))
+        .select(
+            "product_id",
+            F.date_sub(calendar.span.end, WEEK - 1 - day).alias("forecast_date"),
+            "units_sold",
+            past[0]["daily"][day].alias("naive_units"),
+            F.expm1(estimate * F.lit(factors)[day]).alias("expected_units"),
+        )
     )
 
 
@@ -63,12 +68,12 @@ def learned_stock(calendar: Calendar, service_level: float = 0.9) -> DataFrame:
     proportionally more of it than a steady fast one. A calendar under six weeks gives no rows.
     """
     past, actual, estimate = _past_weeks(), _root(F.col("units")), F.col("estimate")
-    features = [_root(amount) for amount in (*(week["units"] for week in past[1:]), *_amounts(past))]
-    estimated = _with_estimate(_examples(calendar), features, actual)
+    amounts = [*_amounts(past), *(week["units"] for week in past[1:])]
+    estimated = _with_estimate(_examples(calendar), [_root(amount) for amount in amounts], actual)
     spread = F.hypot(F.lit(1.0), _RELATIVE_SPREAD * estimate)
-    margin = _quantile(estimated.where(~_held_back()), (actual - estimate) / spread, service_level)
+    margin = _quantile(_training(estimated), (actual - estimate) / spread, service_level)
     stock = F.pow(F.greatest(estimate + margin * spread, F.lit(0.0)), 2)
-    return estimated.where(_held_back()).select(
+    return _held_back(estimated).select(
         "product_id",
         F.col("units").alias("week_units"),
         target_stock(past[0]["units"]).alias("flat_stock"),
@@ -80,14 +85,11 @@ def _examples(calendar: Calendar) -> DataFrame:
     """Each product's weeks, with ``daily`` units, their sum and a ``past_<n>`` struct per lag."""
     weeks = len(calendar.span) // WEEK
     age = F.datediff(calendar.span.end, "activity_date")
-    active = calendar.daily.withColumns(
-        {"week": F.floor(age / WEEK).cast("int"), "day": WEEK - 1 - age % WEEK}
-    )
-    listed = calendar.products().where(F.lit(weeks >= _MIN_WEEKS))
-    grid = listed.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
     units = F.col("units_sold")
     weekly = (
-        grid.join(active, ["product_id", "week"], "left")
+        calendar.every_day()
+        .where(F.lit(weeks >= _MIN_WEEKS))
+        .withColumns({"week": F.floor(age / WEEK), "day": WEEK - 1 - age % WEEK})
         .groupBy("product_id", "week")
         .agg(
             F.array(*(total(F.when(F.col("day") == d, units)) for d in range(WEEK))).alias("daily"),
@@ -105,8 +107,12 @@ def _examples(calendar: Calendar) -> DataFrame:
     return materialize(weekly.withColumns(lags).where(F.col("week") < weeks - _PAST_WEEKS))
 
 
-def _held_back() -> Column:
-    return F.col("week") == 0
+def _held_back(examples: DataFrame) -> DataFrame:
+    return examples.where(F.col("week") == 0)
+
+
+def _training(examples: DataFrame) -> DataFrame:
+    return examples.where(F.col("week") > 0)
 
 
 def _past_weeks() -> list[Column]:
@@ -139,7 +145,7 @@ def _with_estimate(examples: DataFrame, features: Sequence[Column], label: Colum
         return examples.withColumn("estimate", F.lit(0.0))
     names = [f"feature_{number}" for number in range(len(features))]
     rows = examples.withColumns({**dict(zip(names, features, strict=True)), "label": label})
-    train = VectorAssembler(inputCols=names, outputCol="features").transform(rows.where(~_held_back()))
+    train = VectorAssembler(inputCols=names, outputCol="features").transform(_training(rows))
     # The normal equations take one pass. The slight penalty copes with features that coincide.
     model = LinearRegression(solver="normal", regParam=1e-4).fit(train)
     weights = model.coefficients.toArray().round(_DECIMALS).tolist()

@@ -21,6 +21,15 @@ _DATE_TEXT = rf"\A{_DATE}\z"
 _TIME_TEXT = rf"\A{_DATE}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z"
 
 
+def once(value: Column) -> Column:
+    """The value, computed once per row however many later filters and columns use it.
+
+    The optimizer copies a plain column's expression into every filter on it, but leaves the
+    output of a generator alone. Use it as a whole column of a ``select``.
+    """
+    return F.explode(F.array(value))
+
+
 def empty_as_null(text: Column) -> Column:
     """Null for empty text; anything else, spaces included, is unchanged."""
     return F.when(text != "", text)

@@ -1,4 +1,4 @@
-"""Joining rows that cannot be aggregated first and may crowd on a few keys."""
+"""Matching rows that cannot be aggregated first and may crowd on a few keys."""
 
 import math
 from collections.abc import Sequence
@@ -10,40 +10,52 @@ from pyspark.sql import functions as F
 
 from shelfcast.session import shuffle_partitions
 
+LANE = "_lane"
+
 _MAX_HOT_KEYS = 1_000
 _TRACKED_KEYS = 10_000
-_LANE = "_lane"
 
 
-def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
-) -> DataFrame:
-    """The same rows as ``facts.join(lookup, keys, how)``, with hot keys spread over many tasks.
+def with_lanes(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``LANE`` to both sides that, as one more key, spreads hot keys over many tasks.
 
     A key gets lanes in proportion to its share of ``facts``. Each fact takes one lane, and the
     key's lookup rows are copied to all of them. The keys need equal types on both sides.
     """
     hot = _lanes_of_hot_keys(facts, keys)
     if not hot:
-        return facts.join(lookup, list(keys), how)
+        return facts.withColumn(LANE, F.lit(0)), lookup.withColumn(LANE, F.lit(0))
     key_hash = F.xxhash64(*keys)
     lanes_by_hash = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
     lanes = F.when(key_hash.isin(*hot), lanes_by_hash[key_hash]).otherwise(1)
     # The partition id separates exact copies. Row order plays no part, so a retried task
     # sends every row to the same lane again.
     lane = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), lanes)
-    copies = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return facts.withColumn(_LANE, lane).join(copies, [*keys, _LANE], how).drop(_LANE)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    return facts.withColumn(LANE, lane), lookup.withColumn(LANE, every_lane)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
+    """The same rows as ``facts.join(lookup, keys, how)``, with hot keys spread over many tasks."""
+    facts, lookup = with_lanes(facts, lookup, keys)
+    return facts.join(lookup, [*keys, LANE], how).drop(LANE)
 
 
 def _lanes_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Lanes by key hash, for keys that would fill more than half an average task."""
+    """Lanes by key hash, for keys that would fill more than half an average task.
+
+    One pass with a frequent-items sketch finds them. A key that it misses is only slower.
+    """
     heaviest = F.call_function(
         "approx_top_k", F.xxhash64(*keys), F.lit(_MAX_HOT_KEYS), F.lit(_TRACKED_KEYS)
     )
     rows, counts = facts.agg(F.count("*"), heaviest).first()
-    lane_rows = rows / (2 * shuffle_partitions(facts.sparkSession))
-    return {key: math.ceil(count / lane_rows) for key, count in counts if count > max(lane_rows, 1)}
+    lane_rows = max(rows / (2 * shuffle_partitions(facts.sparkSession)), 1)
+    return {key: math.ceil(count / lane_rows) for key, count in counts if count > lane_rows}

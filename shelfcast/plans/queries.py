@@ -35,11 +35,12 @@ def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         "no_forecast": (gold, missing),
         "no_gold": (missing, forecast),
     }
-    summaries = (
-        build_dashboard(spark, *paths).control_totals(spark).select(F.lit(state).alias("state"), "*")
-        for state, paths in states.items()
-    )
-    return reduce(DataFrame.union, summaries)
+
+    def control_totals(state: str) -> DataFrame:
+        dashboard = build_dashboard(spark, *states[state])
+        return dashboard.control_totals(spark).select(F.lit(state).alias("state"), "*")
+
+    return reduce(DataFrame.union, map(control_totals, states))
 
 
 def ingest_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:

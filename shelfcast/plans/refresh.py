@@ -79,6 +79,7 @@ def refresh(
     retry.run("check the feeds", lambda: require_feeds(audit_folder(spark, feeds)))
     silver = retry.run("rebuild Silver", lambda: rebuild_silver(spark, feeds, warehouse)).silver
     retry.run("pass the quality gate", lambda: enforce_gate(silver.sales))
-    rows = retry.run("publish Gold", lambda: publish_gold(daily_demand(silver), warehouse.gold_path))
+    gold = daily_demand(silver)
+    rows = retry.run("publish Gold", lambda: publish_gold(gold, warehouse.gold_path))
     log.info("Refresh succeeded: Gold has %d rows and is ready for forecasting", rows)
     return rows

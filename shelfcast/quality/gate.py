@@ -1,6 +1,7 @@
 """The blocking check on sales amounts that stands between Silver and Gold."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,28 +20,28 @@ def with_typed_amount(raw_sales: DataFrame) -> DataFrame:
     return raw_sales.withColumn("amount", try_money(F.col("amount")))
 
 
-def gate_counts() -> list[Column]:
-    """The aggregates ``checked_rows``, ``null_amounts`` and ``non_positive_amounts``."""
+def amount_rules() -> dict[str, Column]:
+    """The standard rules: conditions that no row may meet, each under the name of its count."""
     amount = F.col("amount")
-    return [
-        F.count("*").alias("checked_rows"),
-        F.count_if(amount.isNull()).alias("null_amounts"),
-        F.count_if(amount <= 0).alias("non_positive_amounts"),
-    ]
-
-
-def gate_report(sales: DataFrame) -> DataFrame:
-    """One row with the gate's counts and whether it ``passed``, which no sales at all do too."""
-    passed = (F.col("null_amounts") == 0) & (F.col("non_positive_amounts") == 0)
-    return sales.agg(*gate_counts()).withColumn("passed", passed)
-
-
-def enforce_gate(sales: DataFrame) -> None:
-    """Raise :class:`QualityGateError` if any amount is missing or not positive."""
-    report = gate_report(sales).first()
-    if not report.passed:
-        raise QualityGateError(
-            f"Quality gate failed: {report.null_amounts} missing and "
-            f"{report.non_positive_amounts} non-positive amounts in {report.checked_rows} sales"
-        )
-    log.info("Quality gate passed on %d sales", report.checked_rows)
+    return {"null_amounts": amount.isNull(), "non_positive_amounts": amount <= 0}
+
+
+def gate_counts(rules: Mapping[str, Column]) -> list[Column]:
+    """The aggregates ``checked_rows`` and, for each rule, the number of rows that break it."""
+    broken = (F.count_if(condition).alias(name) for name, condition in rules.items())
+    return [F.count("*").alias("checked_rows"), *broken]
+
+
+def gate_report(sales: DataFrame, extra_rules: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row with the gate's counts and whether it ``passed``, as it does on no sales at all."""
+    rules = {**amount_rules(), **(extra_rules or {})}
+    return sales.agg(*gate_counts(rules)).withColumn("passed", sum(map(F.col, rules)) == 0)
+
+
+def enforce_gate(sales: DataFrame, extra_rules: Mapping[str, Column] | None = None) -> None:
+    """Raise :class:`QualityGateError`, stating all counts, if any sale breaks a rule."""
+    report = gate_report(sales, extra_rules).first().asDict()
+    if not report.pop("passed"):
+        counts = ", ".join(f"{count} {name.replace('_', ' ')}" for name, count in report.items())
+        raise QualityGateError(f"Quality gate failed: {counts}")
+    log.info("Quality gate passed on %d sales", report["checked_rows"])

@@ -59,9 +59,11 @@ def unknown_products(catalog: DataFrame, sales: DataFrame, clicks: DataFrame) ->
     )
     listed = listed_products(catalog)
     suggestions = listed.groupBy(_loose_id()).agg(F.min("product_id").alias("likely_id"))
+    # The optimizer may move an anti join below the sums, and so shuffle every single click.
     return (
-        seen.join(listed, "product_id", "left_anti")
-        .select("*", _loose_id())
+        seen.join(listed.withColumn("listed", F.lit(True)), "product_id", "left")
+        .where(F.isnull("listed"))
+        .select(*seen.columns, _loose_id())
         .join(suggestions, "loose_id", "left")
         .drop("loose_id")
     )

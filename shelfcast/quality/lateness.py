@@ -29,11 +29,12 @@ def on_time(silver: Silver) -> Silver:
 def late_arrivals(silver: Silver) -> DataFrame:
     """Rows per feed and delay, and the share of the feed's dated rows that had arrived by then."""
     delays = (
-        getattr(silver, feed).select(F.lit(feed).alias("feed"), delay_days(column).alias("delay_days"))
+        getattr(silver, feed).select(F.lit(feed), delay_days(column))
         for feed, column in _DATED_BY.items()
     )
     counts = (
         reduce(DataFrame.union, delays)
+        .toDF("feed", "delay_days")
         .groupBy("feed", "delay_days")
         .agg(F.count("*").alias("row_count"))
     )

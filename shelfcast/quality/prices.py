@@ -5,26 +5,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_of
 from shelfcast.functions.measures import MONEY_TOTAL
-from shelfcast.operators.skew import salted_join
+from shelfcast.operators.as_of import as_of_join
 
 
 def with_list_price(sales: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the ``list_price`` in force on the day of each sale; null where there is none.
-
-    A product's versions, at most one per day, travel as one array. The join therefore never
-    multiplies sales, and a best seller's sales are spread over many tasks.
-    """
-    versions = history.groupBy("product_id").agg(
-        F.collect_list(F.struct("valid_from", "valid_to", "price")).alias("versions")
-    )
-    day = day_of("sale_date")
-    in_force = F.filter(
-        "versions",
-        lambda version: (F.coalesce(version["valid_from"], day) <= day)
-        & (version["valid_to"].isNull() | (day < version["valid_to"])),
-    )
-    return salted_join(sales, versions, ["product_id"], "left").select(
-        *sales.columns, F.get(in_force, 0)["price"].alias("list_price")
+    """Add the ``list_price`` in force on the day of each sale; null where there is none."""
+    versions = history.select("product_id", F.col("valid_from").alias("day"), "valid_to", "price")
+    dated = sales.withColumn("day", day_of("sale_date"))
+    valid_to = F.col("latest.valid_to")
+    price = F.when(valid_to.isNull() | (F.col("day") < valid_to), F.col("latest.price"))
+    return as_of_join(dated, versions, ["product_id"], "day").select(
+        *sales.columns, price.alias("list_price")
     )
 
 

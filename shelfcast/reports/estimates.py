@@ -40,9 +40,8 @@ def weekly_reach(catalog: DataFrame, clicks: DataFrame) -> DataFrame:
         .groupBy("category", "activity_date")
         .agg(F.hll_union_agg("viewers").alias("viewers"))
     )
-    last_week = (
-        Window.partitionBy("category").orderBy(F.unix_date("activity_date")).rangeBetween(1 - WEEK, 0)
-    )
+    days = Window.partitionBy("category").orderBy(F.unix_date("activity_date"))
+    last_week = days.rangeBetween(1 - WEEK, 0)
     return category_days.select(
         "category",
         "activity_date",

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.dates import DaySpan
-from shelfcast.series import history, seasonality, smoothing, stock_policy
+from shelfcast.series import history, patterns, seasonality, smoothing, stock_policy
 from shelfcast.series.lost_sales import lost_sales
 from shelfcast.shop import Shop
+from shelfcast.silver.products import catalog_history
 
 
 def demand_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,18 @@ def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFram
     return smoothing.intermittent_forecast(Shop(spark, data_dir).sales_calendar)
 
 
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regular each product's demand is in timing and size, to choose its forecast method."""
+    return patterns.demand_patterns(Shop(spark, data_dir).sales_calendar)
+
+
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How daily demand moved with each change of a product's list price."""
+    shop = Shop(spark, data_dir)
+    versions = catalog_history(shop.catalog, shop.catalog_updates)
+    return patterns.price_change_effect(shop.sales_calendar, versions)
+
+
 def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units and revenue lost on each day of a likely stock-out."""
     return lost_sales(Shop(spark, data_dir).activity_calendar)

@@ -18,7 +18,9 @@ from shelfcast.functions.stock import without_noise
 from shelfcast.series.calendar import Calendar, by_day
 from shelfcast.sources.tables import no_rows
 
-_SMOOTHED_SCHEMA = "product_id string, forecast_date date, final_level double, expected_units double"
+_SMOOTHED_SCHEMA = (
+    "product_id string, forecast_date date, final_level double, expected_units double"
+)
 
 
 def smoothing_weights(days: int, level_rate: float, effect_rate: float) -> np.ndarray:
@@ -56,9 +58,10 @@ def smoothed_forecast(
     if len(span) < WEEK:
         return no_rows(spark, _SMOOTHED_SCHEMA)
     states = [*(f"effect_{k}" for k in range(WEEK)), "final_level"]
-    weights = dict(zip(states, smoothing_weights(len(span), level_rate, effect_rate).T, strict=True))
+    weights = smoothing_weights(len(span), level_rate, effect_rate)
+    table = pa.table([span.days(), *weights.T], names=["activity_date", *states])
     # One row per calendar day, whatever the number of products or sales.
-    by_date = F.broadcast(spark.createDataFrame(pa.table({"activity_date": span.days(), **weights})))
+    by_date = F.broadcast(spark.createDataFrame(table))
     final = (
         calendar.daily.join(by_date, "activity_date")
         .groupBy("product_id")
@@ -90,9 +93,8 @@ def intermittent_forecast(calendar: Calendar, rate: float = 0.1) -> DataFrame:
     """Croston's method: a product's smoothed demand size over its smoothed gap between demands."""
     position = calendar.span.offset(F.col("activity_date")) + 1
     number = F.row_number().over(by_day())
-    later = F.count("*").over(
-        by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ) - number
+    all_days = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    later = F.count("*").over(all_days) - number
     demands = calendar.daily.where(F.col("units_sold") > 0).withColumns(
         {
             "gap": position - F.lag(position, 1, 0).over(by_day()),

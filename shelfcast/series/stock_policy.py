@@ -1,4 +1,4 @@
-"""Judging the flat safety margin against each product's own history."""
+"""Testing the flat safety margin against each product's own history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from shelfcast.series.history import BASELINE_DAYS
 def margin_backtest(calendar: Calendar, factor: float = SAFETY_FACTOR) -> DataFrame:
     """Per product, the shortfalls and leftovers of stocking a margin over the four-week mean.
 
-    Days are judged on their own: no stock carries over.
+    Each day stands alone: no stock carries over.
     """
     mean = trailing_total("so_far", BASELINE_DAYS) / BASELINE_DAYS
     days = (

@@ -21,6 +21,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -29,9 +34,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def session_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Set a SQL option for the duration of a block, then restore it."""
-    previous = spark.conf.get(name)
+    previous = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, previous)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)

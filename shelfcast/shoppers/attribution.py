@@ -3,42 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import floor_to, from_wall_seconds, wall_seconds
+from shelfcast.functions.dates import from_wall_seconds, wall_seconds
 from shelfcast.functions.measures import is_cart_add
-from shelfcast.operators.skew import salted_join
+from shelfcast.operators.as_of import as_of_join
+
+# A time slot is this many look-backs long, so about one cart add in twelve is needed in two.
+_LOOK_BACKS_PER_SLOT = 12
 
 
 def attribute_sales(sales: DataFrame, clicks: DataFrame, max_seconds: int = 300) -> DataFrame:
     """Add the ``session_id`` and ``cart_time`` of the product's last cart add before each sale.
 
-    The cart add may be up to ``max_seconds`` earlier; ties go to the smallest session id. This
-    is an as-of join: time is cut into slots of that length, and a sale meets one array with
-    the cart adds of its own slot and the one before, of which there is at most one per second.
+    The cart add may be up to ``max_seconds`` earlier; ties go to the smallest session id. Cart
+    adds are reduced to one per second and matched within time slots, so that even the best
+    seller's are spread over the cluster.
     """
-    second = F.col("second")
-    slot = floor_to(second, max_seconds)
-    slots = (
+    second, slot_seconds = F.col("second"), _LOOK_BACKS_PER_SLOT * max_seconds
+    slot, last_slot = F.floor(second / slot_seconds), F.floor((second + max_seconds) / slot_seconds)
+    carts = (
         clicks.where(is_cart_add())
-        .dropna(subset=["session_id", "product_id"])
+        .dropna(subset=["session_id", "click_timestamp"])
         .groupBy("product_id", wall_seconds(F.col("click_timestamp")).alias("second"))
         .agg(F.min("session_id").alias("session_id"))
-        .withColumn("slot", F.explode(F.array(slot, slot + max_seconds)))
-        .groupBy("product_id", "slot")
-        .agg(F.collect_list(F.struct(second, "session_id")).alias("carts"))
-    )
-    sold_at = F.col("sold_at")
-    timed = sales.withColumn("sold_at", wall_seconds(F.col("sale_date"))).withColumn(
-        "slot", floor_to(sold_at, max_seconds)
-    )
-    latest = F.array_max(
-        F.filter("carts", lambda cart: cart["second"].between(sold_at - max_seconds, sold_at))
+        .withColumn("slot", F.explode(F.sequence(slot, last_slot)))
     )
-    return (
-        salted_join(timed, slots, ["product_id", "slot"], "left")
-        .withColumn("cart", latest)
-        .select(
-            *sales.columns,
-            "cart.session_id",
-            from_wall_seconds(F.col("cart.second")).alias("cart_time"),
-        )
+    timed = sales.withColumn("second", wall_seconds(F.col("sale_date"))).withColumn("slot", slot)
+    cart = F.when(second - F.col("latest.second") <= max_seconds, F.col("latest"))
+    return as_of_join(timed, carts, ["product_id", "slot"], "second").select(
+        *sales.columns,
+        cart["session_id"].alias("session_id"),
+        from_wall_seconds(cart["second"]).alias("cart_time"),
     )

@@ -1,10 +1,11 @@
 """View-to-cart conversion counted in sessions and in the order of events."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import SECONDS_PER_HOUR, floor_to, wall_seconds
-from shelfcast.functions.measures import is_cart_add, is_view, percent
+from shelfcast.functions.dates import wall_seconds
+from shelfcast.functions.measures import is_cart_add, is_view, percent, ratio, total, totals
+from shelfcast.sources.scratch import materialize
 
 _SESSION_PRODUCT = ["session_id", "product_id"]
 
@@ -12,35 +13,50 @@ _SESSION_PRODUCT = ["session_id", "product_id"]
 def session_funnel(clicks: DataFrame) -> DataFrame:
     """Per product, the sessions that viewed it, carted it, and carted it after the first view.
 
-    Clicks are first reduced to one row per session, product and hour. An hour has at most 3,600
-    distinct cart times, so even a session that never ends stays small.
+    The first view and the first and last cart add settle nearly every session, and a session of
+    any length reduces to those three. Only one that carted both before and after its first view
+    is left open, and has its cart adds looked at again.
     """
-    second = F.col("second")
-    hours = (
+    second, view, first_cart = F.col("second"), F.col("view"), F.col("first_cart")
+    events = (
         clicks.where(is_view() | is_cart_add())
         .dropna(subset=[*_SESSION_PRODUCT, "click_timestamp"])
         .withColumn("second", wall_seconds(F.col("click_timestamp")))
-        .groupBy(*_SESSION_PRODUCT, floor_to(second, SECONDS_PER_HOUR))
-        .agg(
-            F.min(F.when(is_view(), second)).alias("view"),
-            F.collect_set(F.when(is_cart_add(), second)).alias("carts"),
+    )
+    sessions = events.groupBy(*_SESSION_PRODUCT).agg(
+        F.min(F.when(is_view(), second)).alias("view"),
+        F.min(F.when(is_cart_add(), second)).alias("first_cart"),
+        F.max(F.when(is_cart_add(), second)).alias("last_cart"),
+    )
+    is_open = (first_cart < view) & (view <= F.col("last_cart"))
+    wait = F.when(first_cart >= view, first_cart - view)
+    # A product's settled sessions are folded into one row, under a null session.
+    open_session = F.when(is_open, F.col("session_id")).alias("session_id")
+    counts = materialize(
+        sessions.groupBy(open_session, "product_id").agg(
+            F.count(view).alias("viewed_sessions"),
+            F.count(first_cart).alias("carted_sessions"),
+            F.count(wait).alias("converted_sessions"),
+            F.sum(wait).alias("wait"),
+            F.min(view).alias("view"),
         )
     )
-    first_view = F.col("first_view")
-    wait = F.array_min(F.filter("carts", lambda cart: cart >= first_view)) - first_view
-    sessions = (
-        hours.withColumn("first_view", F.min("view").over(Window.partitionBy(*_SESSION_PRODUCT)))
+    later_conversions = (
+        events.where(is_cart_add())
+        .select(*_SESSION_PRODUCT, second)
+        .distinct()
+        .join(counts, _SESSION_PRODUCT)
+        .where(second >= view)
         .groupBy(*_SESSION_PRODUCT)
+        .agg(F.lit(1).alias("converted_sessions"), F.min(second - view).alias("wait"))
+    )
+    converted = total("converted_sessions")
+    return (
+        counts.unionByName(later_conversions, allowMissingColumns=True)
+        .groupBy("product_id")
         .agg(
-            F.min("view").alias("view"),
-            F.bool_or(F.size("carts") > 0).alias("carted"),
-            F.min(wait).alias("wait"),
+            *totals("viewed_sessions", "carted_sessions", "converted_sessions"),
+            percent(converted, total("viewed_sessions")).alias("conversion_pct"),
+            ratio(F.sum("wait"), converted).alias("mean_seconds_to_cart"),
         )
     )
-    return sessions.groupBy("product_id").agg(
-        F.count("view").alias("viewed_sessions"),
-        F.count_if("carted").alias("carted_sessions"),
-        F.count("wait").alias("converted_sessions"),
-        percent(F.count("wait"), F.count("view")).alias("conversion_pct"),
-        F.avg("wait").alias("mean_seconds_to_cart"),
-    )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.parsing import (
     empty_as_null,
     is_money_text,
+    once,
     sentence_case,
     try_epoch_or_date,
     try_integer,
@@ -67,15 +68,15 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """The valid sales: those whose amount, rounded to cents, is above 0."""
-    amount = try_money(F.col("amount"))
-    return raw.where(amount > 0).select(
+    sales = raw.select(
         _optional_text("order_id"),
         _strict(SALES, "sale_time").alias("sale_date"),
         _optional_text("product_id"),
         _strict(SALES, "quantity").alias("quantity"),
-        amount.alias("amount"),
+        once(try_money(F.col("amount"))).alias("money"),
         *_other_columns(raw, SALES),
     )
+    return sales.where(F.col("money") > 0).withColumnRenamed("money", "amount")
 
 
 def clean_trends(raw: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def clean_clicks(raw: DataFrame) -> DataFrame:
     """Clicks with a typed wall-clock time."""
     return raw.select(
         "session_id",
-        _strict(CLICKS, "click_time").alias("click_timestamp"),
+        once(_strict(CLICKS, "click_time")).alias("click_timestamp"),
         "action_type",
         "user_id",
         "product_id",
@@ -140,8 +141,8 @@ def _is_malformed(feed: Feed, name: str, field: Callable[[str], Column]) -> Colu
     # CSV cannot tell empty text from a missing value; JSON can.
     given = text != "" if feed.is_csv else text.isNotNull()
     malformed = given & _STRICT_FIELDS[feed][name](text).isNull()
-    # The optimizer may evaluate a field before the amount filter, so the filter alone would
-    # not keep the junk in dropped sales from failing the run.
+    # The optimizer may evaluate a field before the filter on the amount, so that filter alone
+    # would not keep the junk in dropped sales from failing the run.
     return malformed & _is_valid_amount(field("amount")) if feed is SALES else malformed
 
 

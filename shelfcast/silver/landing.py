@@ -25,7 +25,7 @@ _FILE_NAMES = [feed.file_name for feed in FEEDS]
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Parse and judge every file that has the name of a feed, in one pass with no shuffle.
+    """Parse and check every file that has the name of a feed, in one pass with no shuffle.
 
     ``status`` is the first that applies of ``empty``, ``unreadable``, ``missing_field``,
     ``bad_value`` and ``ok``. ``records`` counts a readable file's records, and ``values``

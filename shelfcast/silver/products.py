@@ -76,7 +76,8 @@ class CatalogTable:
 
     def read(self) -> DataFrame:
         """The listed products, each with the ``update_id`` that last set it, if any."""
-        return self._table.read().where(~F.col("delisted")).select("product_id", *_DETAILS, "update_id")
+        listed = self._table.read().where(~F.col("delisted"))
+        return listed.select("product_id", *_DETAILS, "update_id")
 
     def _upsert(self, changes: DataFrame) -> None:
         bucket = F.pmod(F.xxhash64("product_id"), F.lit(self._buckets)).cast("int")

@@ -63,7 +63,8 @@ class FolderWatch:
 
     def unchanged(self) -> list[str]:
         """The names of the subfolders that still hold the very same files."""
-        return [name for name, old in self._before.items() if self._same_files(old, self._list(name))]
+        before = self._before.items()
+        return [name for name, files in before if self._same_files(files, self._list(name))]
 
     def _list(self, name: str):
         return self._file_system.listStatus(self._folders[name])

@@ -1,5 +1,6 @@
 """Stored tables. All are plain Parquet folders that any other tool can read."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
@@ -150,6 +151,8 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: int | str) -> DataFrame:
         """Store a batch in place of any earlier attempt at it, and return its stored rows."""
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", str(batch)):
+            raise ValueError(f"A batch name becomes a folder name, which {batch!r} cannot be")
         columns = StructType.fromDDL(self.schema).names
         return replace_table(rows.select(*columns), f"{self.path}/batch={batch}")
 

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.functions.dates import SECONDS_PER_HOUR, day_of, floor_to, from_wall_seconds
 from shelfcast.functions.measures import is_cart_add, is_view, totals, traffic_counts
-from shelfcast.session import session_option
 from shelfcast.silver.products import product_categories
 from shelfcast.sources import folders
 from shelfcast.sources.feeds import CLICKS
@@ -109,18 +108,13 @@ class UserVisits(StreamJob):
         self._path = f"{folder}/visits"
         self._gap = f"{idle_minutes} minutes"
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with visits merged inside each task, so a robot's clicks are never shuffled."""
-        option = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-        with session_option(self.spark, option, "true"):
-            return super().start(*streams, every=every)
-
     def read(self) -> DataFrame:
         """The finished visits from the table and the open ones from the state store."""
         visits = read_table_or_empty(self.spark, self._path, self._SCHEMA)
         if folders.list_names(self.spark, f"{self.checkpoint}/commits"):
             state = self.spark.read.format("statestore").load(self.checkpoint)
-            visits = visits.union(state.select(F.col("value").cast(visits.schema)).select("value.*"))
+            still_open = state.select(F.col("value").cast(visits.schema)).select("value.*")
+            visits = visits.union(still_open)
         last_click = wall_clock(F.col("session_window.end")) - F.expr(f"INTERVAL {self._gap}")
         return visits.select(
             "user_id",

@@ -1,12 +1,16 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfcast.session import is_local, session_option
 from shelfcast.sources.feeds import Feed, stream_feed
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress under one folder, and resumes from there.
@@ -27,7 +31,11 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``"5 minutes"``, or else catch up and then stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**trigger).start()
+        with ExitStack() as options:
+            for name, default in _default_options(self.spark).items():
+                value = self.spark.conf.get(name, default)
+                options.enter_context(session_option(self.spark, name, value))
+            return writer.trigger(**trigger).start()
 
     def watch(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Start on the raw Parquet files that appear under ``<inbox>/<feed name>``."""
@@ -41,3 +49,18 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
+
+
+def _default_options(spark: SparkSession) -> dict[str, str]:
+    """The options that a job starts with unless the session sets them."""
+    # Merging session windows inside each task keeps a robot's clicks out of the shuffle.
+    options = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if is_local(spark):
+        # Each partition is a state store of its own, and none are merged when they are small.
+        cores = spark.sparkContext.defaultParallelism
+        return options | {"spark.sql.shuffle.partitions": str(cores)}
+    # On a cluster, days of clicks are too much state for the heap.
+    return options | {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }

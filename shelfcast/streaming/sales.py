@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfcast.functions.dates import WEEK, day_of, week_start
 from shelfcast.functions.measures import money_total, ratio
 from shelfcast.functions.stock import target_stock
-from shelfcast.quality.gate import gate_counts, with_typed_amount
+from shelfcast.quality.gate import amount_rules, gate_counts, with_typed_amount
 from shelfcast.silver.cleaning import SALES_SCHEMA, clean_sales, rejected_sales
 from shelfcast.sources.feeds import SALES
 from shelfcast.sources.tables import (
@@ -74,7 +74,10 @@ class QualityMonitor(StreamJob):
         deliveries = (
             with_typed_amount(sales)
             .groupBy("landed_on")
-            .agg(*gate_counts(), money_total(F.when(amount > 0, amount)).alias("valid_revenue"))
+            .agg(
+                *gate_counts(amount_rules()),
+                money_total(F.when(amount > 0, amount)).alias("valid_revenue"),
+            )
             .withColumn("rejected_share", ratio(bad, checked))
             .withColumn("alert", bad * 100 > checked * self._alert_above_pct)
         )
@@ -89,7 +92,7 @@ class StockAlerts(StreamJob):
     """Keeps a table of the weeks in which a product outsold the stock planned from the week before.
 
     No sale is too late, so nothing could ever leave a state store. Instead each batch's units
-    are stored, and only the product weeks that it touches, and those after them, are judged
+    are stored, and only the product weeks that it touches, and those after them, are checked
     again. That may raise, move or withdraw an alert.
     """
 

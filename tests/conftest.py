@@ -28,7 +28,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # Jobs on a few rows are over before the optimizing compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -43,7 +45,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def shop(spark: SparkSession) -> Shop:
-    """Realistic feeds of about 400 products, which is enough to judge a model."""
+    """Realistic feeds of about 400 products, which is enough to evaluate a model."""
     return Shop(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

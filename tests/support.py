@@ -40,13 +40,17 @@ def product(product_id, category="Garden", price="10", name="Spade") -> tuple:
     return product_id, name, category, price
 
 
-def sale(product_id, on, quantity=1, amount="10", *, at="12:00:00", order="O", landed=None) -> tuple:
+def sale(
+    product_id, on, quantity=1, amount="10", *, at="12:00:00", order="O", landed=None
+) -> tuple:
     """A raw sale on a numbered day, or an undated one. By default it lands on time."""
     quantity = None if quantity is None else str(quantity)
     return order, _time(on, at), product_id, quantity, amount, _landing(on, landed)
 
 
-def click(product_id, on, action=VIEW, *, at="12:00:00", session="S", user="U", landed=None) -> tuple:
+def click(
+    product_id, on, action=VIEW, *, at="12:00:00", session="S", user="U", landed=None
+) -> tuple:
     return session, _time(on, at), action, user, product_id, _landing(on, landed)
 
 

@@ -34,6 +34,15 @@ def test_a_week_of_operations(spark, run, warehouse, tmp_path, capsys):
     run("score", "--output", tmp_path / "scores")
     assert spark.read.parquet(f"{tmp_path}/scores").count() == 2
 
+    frame(spark, [click("NEW", 3)], CLICKS.schema).write.parquet(f"{tmp_path}/clicks")
+    run("nowcast", "2024-01-03", "2024-01-03", "--inbox", tmp_path, "--folder", tmp_path / "live")
+    assert spark.read.parquet(f"{tmp_path}/live/estimates").first().expected_units == 1
+
+    # A key made up for the test.
+    (tmp_path / "key").write_text("made-up key\n")
+    run("pseudonymize", "--secret-file", tmp_path / "key")
+    assert "user_token" in capsys.readouterr().out
+
     write_feed_files(feeds, sales=TABLES["sales"] * 2)
     run("load-silver", "--feeds", feeds)
     run("backfill", "2024-01-02", "2024-01-02")
@@ -48,6 +57,12 @@ def test_merging_deliveries(spark, run, warehouse, tmp_path):
     assert units(spark, warehouse) == [2, 2, 2]
 
 
+def test_affiliates_are_told_what_blocks_them(make_shop, tmp_path, capsys):
+    shop = make_shop(files=[(1, 7, "notes.txt", "hello")])
+    main(["affiliates", "--data", shop.data_dir, "--folder", str(tmp_path)])
+    assert capsys.readouterr().out.count("absent") == 4
+
+
 def test_running_a_query_and_a_stream(spark, make_shop, tmp_path, capsys):
     shop = make_shop(**TABLES)
     main(["query", "kpi_summary", "--data", shop.data_dir])

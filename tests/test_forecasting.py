@@ -1,4 +1,4 @@
-"""Models are judged by held-out accuracy and by their invariants, never by exact predictions."""
+"""Models are tested by held-out accuracy and by their invariants, never by exact predictions."""
 
 import logging
 import math
@@ -50,7 +50,7 @@ def model(gold):
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """Twenty days on which units are twice the cart adds, views are noise and popularity is flat."""
+    """Twenty days of units at twice the cart adds, with random views and a flat popularity."""
     rng = np.random.default_rng(8)
     draws = enumerate(rng.integers(0, 8, (600, 2)).tolist())
     rows = [(day(n % 20), f"P{n}", views, carts, 50, 2 * carts) for n, (views, carts) in draws]
@@ -96,7 +96,8 @@ def test_the_forecast_ranks_products_and_keeps_the_stock_rule(gold, model, produ
 def test_the_fit_is_unbiased_and_the_same_on_any_layout(gold, model):
     fit = evaluation.training_fit(gold.repartition(7))
     table = fit.toPandas()
-    error, scatter = table.units_sold - table.fitted_units, table.units_sold - table.units_sold.mean()
+    error = table.units_sold - table.fitted_units
+    scatter = table.units_sold - table.units_sold.mean()
     assert table.train_r2.unique() == pytest.approx([1 - (error**2).sum() / (scatter**2).sum()])
     assert table.fitted_units.mean() == pytest.approx(table.units_sold.mean(), rel=0.02)
     again = model.score(gold.select(*FEATURES))
@@ -111,7 +112,8 @@ def test_a_constant_label_is_predicted_exactly_and_has_no_r2(planted):
 
 
 def test_predictions_stay_within_the_labels_of_a_tiny_history(spark):
-    history = frame(spark, [(day(1), "A", 1, 1, 50, 40), (day(1), "B", 2, 1, 50, 41)], EXAMPLE_SCHEMA)
+    rows = [(day(1), "A", 1, 1, 50, 40), (day(1), "B", 2, 1, 50, 41)]
+    history = frame(spark, rows, EXAMPLE_SCHEMA)
     scored = DemandModel.fit(history).score(history).collect()
     assert all(40 <= row.expected_units <= 41 for row in scored)
 
@@ -161,7 +163,8 @@ def test_importance_finds_the_feature_that_matters_on_any_layout(planted):
     assert importance["cart_adds"] > 3
     assert abs(importance["views"]) < 0.1
     assert importance["popularity"] == 0
-    assert sorted(evaluation.permutation_importance(planted.repartition(5)).collect()) == sorted(found)
+    again = evaluation.permutation_importance(planted.repartition(5)).collect()
+    assert sorted(again) == sorted(found)
 
 
 def test_category_models_recover_a_planted_slope(planted):
@@ -230,7 +233,8 @@ def test_identical_products_share_one_segment(make_shop):
 
 def test_fewer_kinds_of_product_than_segments(make_shop):
     shop = make_shop(catalog=map(product, "ABC"), sales=[sale("A", 1)])
-    segment = dict(demand_segments(shop.activity_calendar).select("product_id", "segment").collect())
+    found = demand_segments(shop.activity_calendar).collect()
+    segment = {row.product_id: row.segment for row in found}
     assert segment["A"] != segment["B"] == segment["C"]
 
 
@@ -239,4 +243,5 @@ def test_accuracy_of_all_methods_when_steady_demand_doubles(make_shop):
     catalog = [product("A"), product("A", price="11"), product("IDLE"), product(None)]
     shop = make_shop(catalog=catalog, sales=[*sales, sale("A", None), sale("UNLISTED", 28)])
     methods = ["forest", "weekday_baseline", "smoothed", "intermittent", "last_week"]
-    assert_same_rows(forecast_accuracy(shop.silver), [(m, 28, 14.0, 50.0, 21, 7, 0) for m in methods])
+    expected = [(method, 28, 14.0, 50.0, 21, 7, 0) for method in methods]
+    assert_same_rows(forecast_accuracy(shop.silver), expected)

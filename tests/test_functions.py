@@ -1,4 +1,3 @@
-import hashlib
 import hmac
 from datetime import date, datetime
 from decimal import Decimal
@@ -80,7 +79,7 @@ def test_hmac_agrees_with_the_standard_library(spark, length):
     # A key made up for the test.
     secret = b"k" * length
     pads = F.struct(*(F.lit(pad).alias(name) for name, pad in hmac_pads(secret).items()))
-    cases = {text: hmac.new(secret, text.encode(), hashlib.sha256).hexdigest() for text in ("", "é")}
+    cases = {text: hmac.digest(secret, text.encode(), "sha256").hex() for text in ("", "é")}
     assert_maps(spark, lambda text: hmac_sha256(text, pads), cases | {None: None})
 
 

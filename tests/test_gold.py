@@ -133,9 +133,8 @@ def test_a_backfill_empties_a_day_and_touches_no_other(spark, make_shop, tmp_pat
 
 
 def test_the_backfill_query_takes_in_late_rows_for_two_weeks(spark, odd_dir):
-    reading_day = (
-        "coalesce(epoch_ms(TRY_CAST(collected AS BIGINT) * 1000)::DATE, TRY_CAST(collected AS DATE))"
-    )
+    epoch_day = "epoch_ms(TRY_CAST(collected AS BIGINT) * 1000)::DATE"
+    reading_day = f"coalesce({epoch_day}, TRY_CAST(collected AS DATE))"
     own_days = ("TRY_CAST(sale_time AS DATE)", "click_time::DATE", reading_day)
     on_time = {
         table: f"coalesce(landed_on - {own_day} <= 1, true)"

@@ -5,6 +5,7 @@ import io
 import json
 from collections import defaultdict
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -110,6 +111,16 @@ def test_realistic_files_are_split_as_python_splits_them(shop, files):
         assert outcome == parse(BY_FILE_NAME[file.file_name], texts[file.file_id])
 
 
+def test_realistic_files_with_a_bad_value_fail_the_sql_cleaning_too(files, tmp_path):
+    bad_files = check_files(files).where("status = 'bad_value'").collect()
+    assert bad_files
+    for file in bad_files:
+        feed = BY_FILE_NAME[file.file_name]
+        rows = [(*values, day(1)) if feed.nightly else values for values in file["values"]]
+        with pytest.raises(duckdb.ConversionException):
+            run_sql(sql_definition(f"clean_{feed.name}"), write_shop(tmp_path, **{feed.name: rows}))
+
+
 @pytest.mark.parametrize("feed", [SALES, CLICKS], ids=lambda feed: feed.name)
 def test_ingestion_loads_good_files_and_lists_the_others(files, good_files, tmp_path, feed):
     load = ingest_files(files, feed, str(tmp_path))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators.as_of import as_of_join
 from shelfcast.operators.components import connected_components
 from shelfcast.operators.frequent_pairs import frequent_pairs
 from shelfcast.operators.layout import fixed_layout
@@ -44,11 +45,33 @@ def test_salted_join_spreads_even_exact_copies(spark, as_if_large):
     assert max(task_rows.values()) < 0.6 * 6400
 
 
+def test_as_of_join_finds_the_latest_event_also_for_a_hot_key(spark, as_if_large):
+    rng = random.Random(0)
+    keys = ["hot"] * 6 + ["cold", "alone", None]
+    facts = [(rng.choice(keys), rng.choice([None, *range(30)])) for _ in range(400)]
+    events = [("hot", None, 1), ("hot", 10, 2), ("hot", 20, None), ("cold", 15, 4), (None, 1, 5)]
+
+    def latest(key, time):
+        if None in (key, time):
+            return None
+        earlier = [(at, value) for k, at, value in events if k == key and (at or 0) <= time]
+        return earlier[-1] if earlier else None
+
+    found = as_of_join(
+        frame(spark, facts, "key string, time int"),
+        frame(spark, events, "key string, time int, value int"),
+        ["key"],
+        "time",
+    )
+    assert Counter(found.collect()) == Counter((*fact, latest(*fact)) for fact in facts)
+
+
 def test_running_totals_continue_across_ranges(spark, as_if_large):
     rng = random.Random(1)
     rows = [(number, rng.choice([0, 0, 5, 17])) for number in range(500)]
     amounts = {"rank": F.lit(1), "so_far": F.col("amount")}
-    found = with_running_totals(frame(spark, rows, "id int, amount int"), [F.desc("amount"), "id"], amounts)
+    table = frame(spark, rows, "id int, amount int")
+    found = with_running_totals(table, [F.desc("amount"), "id"], amounts)
     rows.sort(key=lambda row: (-row[1], row[0]))
     sums = accumulate(amount for _, amount in rows)
     assert_same_rows(found, [(*rows[n], n + 1, so_far) for n, so_far in enumerate(sums)])

@@ -28,6 +28,12 @@ def test_gold_reads_each_feed_once_and_sums_before_it_shuffles(spark, odd_dir):
     assert plan.count("Exchange") == 5
 
 
+def test_a_click_time_is_parsed_once_even_when_it_is_filtered_on(spark, odd_dir):
+    clicks = Shop(spark, odd_dir).clicks.dropna(subset=["click_timestamp", "user_id"])
+    assert plan_of(clicks).count("Malformed click_time") == 1
+    assert "PushedFilters: [IsNotNull(user_id)]" in plan_of(clicks)
+
+
 def test_idle_days_are_generated_after_the_last_shuffle(spark, odd_dir):
     for name in ("demand_lag_features", "stock_margin_backtest", "service_level_stock"):
         above_generator = plan_of(QUERIES[name](spark, odd_dir)).partition("Generate")[0]

@@ -13,7 +13,7 @@ from shelfcast.plans import refresh as refresh_module
 from shelfcast.plans.dashboard import build_dashboard
 from shelfcast.plans.forecast import plan_orders, publish_forecast
 from shelfcast.plans.refresh import RetryPolicy, rebuild_silver, refresh
-from shelfcast.quality.gate import QualityGateError
+from shelfcast.quality.gate import QualityGateError, enforce_gate
 from shelfcast.quality.presence import AbsentFeedError
 from shelfcast.quality.profiling import summarize_silver
 from shelfcast.silver.cleaning import CLEANERS, clean_sales
@@ -46,7 +46,7 @@ def feeds(tmp_path):
     return write_feed_files(tmp_path / "feed files", **TABLES)
 
 
-def test_refresh_publishes_the_gold_of_the_files_and_replaces_it(spark, make_shop, feeds, warehouse):
+def test_refresh_publishes_and_replaces_the_gold_of_the_files(spark, make_shop, feeds, warehouse):
     assert refresh(spark, feeds, warehouse, ONCE) == 3
     assert_same_rows(read_gold(spark, warehouse.gold_path), make_shop(**TABLES).gold)
 
@@ -74,7 +74,10 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     folder.mkdir()
     parts = {
         "plain.csv": "Produit ID,Nom du produit,Catégorie,Prix\nA,Prix choc,X,1\n",
-        "other [2].csv": '\ufeffPrix,Extra,"Catégorie",Nom du produit,Produit ID\r\n2,?,Y,"b,\nb",B\r\n',
+        "other [2].csv": (
+            '\N{BYTE ORDER MARK}Prix,Extra,"Catégorie",Nom du produit,Produit ID\r\n'
+            '2,?,Y,"b,\nb",B\r\n'
+        ),
         "header only.csv": "Produit ID,Nom du produit,Catégorie,Prix",
         "empty.csv": "",
     }
@@ -129,7 +132,7 @@ def test_readers_keep_the_old_gold_through_failures_and_a_restart_recovers(
     with monkeypatch.context() as patch:
         spoiled = F.when(F.col("product_id") == "B", -F.col("amount"))
         patch.setitem(CLEANERS, SALES, lambda raw: clean_sales(raw).withColumn("amount", spoiled))
-        with pytest.raises(QualityGateError, match="2 missing and 1 non-positive"):
+        with pytest.raises(QualityGateError, match="2 null amounts, 1 non positive amounts"):
             refresh(spark, feeds, warehouse, ONCE)
     assert files_under(warehouse.gold_path) == old_gold
 
@@ -137,6 +140,13 @@ def test_readers_keep_the_old_gold_through_failures_and_a_restart_recovers(
     assert_same_rows(read_gold(spark, warehouse.gold_path), make_shop(**grown).gold)
 
 
+def test_the_gate_takes_further_rules(make_shop):
+    sales = make_shop(sales=[sale("A", 1), sale("A", None)]).sales
+    enforce_gate(sales)
+    with pytest.raises(QualityGateError, match="1 undated sales"):
+        enforce_gate(sales, {"undated_sales": F.isnull("sale_date")})
+
+
 def test_a_stage_is_retried_twice_five_minutes_apart(monkeypatch):
     waits = []
     monkeypatch.setattr(refresh_module.time, "sleep", waits.append)

@@ -71,4 +71,4 @@ def test_lost_sales_recover_sales_that_were_held_out(make_shop):
     runs = {(row.product_id, row.stockout_start, row.stockout_end) for row in found}
     assert runs == {("OUT", day(31), day(40))}
     assert sum(row.lost_units for row in found) == pytest.approx(held_out, rel=0.25)
-    assert all(float(row.lost_revenue) == pytest.approx(10 * row.lost_units, abs=0.01) for row in found)
+    assert all(abs(float(row.lost_revenue) - 10 * row.lost_units) < 0.01 for row in found)

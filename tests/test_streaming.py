@@ -81,7 +81,11 @@ def test_dedup_remembers_clicks_for_as_long_as_copies_count(spark, tmp_path, del
     assert progress.stateOperators[0].numRowsTotal == 2
 
 
-def test_a_late_click_joins_two_visits_which_later_leave_the_state(spark, tmp_path, deliver):
+@pytest.mark.parametrize("local", [True, False], ids=["heap state", "RocksDB state"])
+def test_a_late_click_joins_two_visits_which_later_leave_the_state(
+    spark, tmp_path, deliver, monkeypatch, local
+):
+    monkeypatch.setattr("shelfcast.streaming.job.is_local", lambda _: local)
     job = UserVisits(spark, str(tmp_path))
     deliver(job, click("A", 1, at="23:30:00"), click("A", 2, at="00:30:00"))
     assert job.read().count() == 2
@@ -97,7 +101,8 @@ def test_views_meet_cart_adds_whichever_lands_first(spark, tmp_path, deliver):
     job = ViewToCart(spark, str(tmp_path))
     deliver(job, click("A", 1, at="23:55:00"), click("B", 1, CART, at="00:10:00"))
     assert rows_of(job.read()) == [("S", "A", time(1, "23:55"), None)]
-    deliver(job, click("A", 2, CART, at="00:05:00", landed=4), click("B", 1, at="00:00:00", landed=4))
+    late = [click("A", 2, CART, at="00:05:00", landed=4), click("B", 1, at="00:00:00", landed=4)]
+    deliver(job, *late)
     assert_same_rows(
         job.read().drop("session_id"),
         [("A", time(1, "23:55"), time(2, "00:05")), ("B", time(1, "00:00"), time(1, "00:10"))],

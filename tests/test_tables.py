@@ -76,6 +76,8 @@ def test_a_batch_stored_twice_counts_once(spark, tmp_path):
         batches.append(spark.range(rows), batch)
     assert_same_rows(batches.read(), [(0,), (1,), (0,)])
     assert_same_rows(batches.read([1]), [(0,)])
+    with pytest.raises(ValueError, match="folder name"):
+        batches.append(spark.range(1), "a/b")
 
 
 class SessionWith:
