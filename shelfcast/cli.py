@@ -107,8 +107,9 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
         board.publish(options.output)
         return
     for name, report in board.reports.items():
-        print(name)
-        (with_order_labels(report) if name == "order_matrix" else report).show()
+        if name not in board.suppressed:
+            print(name)
+            (with_order_labels(report) if name == "order_matrix" else report).show()
 
 
 def _affiliates(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.forecasting.forest import DemandModel
 from shelfcast.forecasting.horizon import baseline_forecast, future_features
 from shelfcast.functions.dates import WEEK, DaySpan, day_of
-from shelfcast.functions.measures import or_zero, percent, repeatable_sum
+from shelfcast.functions.measures import percent, repeatable_sum
+from shelfcast.functions.nulls import or_zero
 from shelfcast.functions.stock import target_stock, whole_units
 from shelfcast.gold.demand import daily_demand
 from shelfcast.series.calendar import Calendar

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from shelfcast.forecasting.horizon import FEATURES
+from shelfcast.functions.nulls import not_null
 from shelfcast.operators.ridge import ridge_per_group
 
 
 def category_models(gold: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Per category, the units that go with one more view, cart add or point of popularity."""
-    categorized = gold.dropna(subset="category")
+    categorized = gold.where(not_null("category"))
     return ridge_per_group(categorized, ["category"], FEATURES, "units_sold", penalty)

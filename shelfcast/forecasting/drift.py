@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.forecasting.horizon import FEATURES
 from shelfcast.functions.dates import WEEK, DaySpan
 from shelfcast.functions.measures import ratio, total
+from shelfcast.functions.nulls import not_null
 from shelfcast.sources.scratch import materialize
 
 _WATCHED = [*FEATURES, "units_sold"]
@@ -57,7 +58,7 @@ def feature_drift(gold: DataFrame, days: int = WEEK) -> DataFrame:
             *(ratio(F.sum(f"{side}_sum"), F.sum(side)).alias(f"{side}_mean") for side in sides),
             F.sum("psi").alias("psi"),
         )
-        .dropna()
+        .where(not_null("earlier_mean", "recent_mean"))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import WEEK, DaySpan
 from shelfcast.functions.hashing import keyed_uniform
-from shelfcast.functions.measures import or_zero
+from shelfcast.functions.nulls import or_zero
 from shelfcast.functions.stock import with_stock_targets
 from shelfcast.silver.products import listed_products
 

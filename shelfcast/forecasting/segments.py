@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.horizon import SEED
-from shelfcast.functions.measures import or_zero, ratio, repeatable_sum, totals, varies
+from shelfcast.functions.measures import ratio, repeatable_sum, totals, varies
+from shelfcast.functions.nulls import or_zero
 from shelfcast.operators.layout import fixed_layout
 from shelfcast.operators.parallel import map_concurrently
 from shelfcast.series.calendar import Calendar

@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.functions.nulls import or_zero
+
 MONEY_TOTAL = "decimal(20,2)"
 
 # The two clickstream actions that count as traffic. They are matched exactly.
@@ -27,11 +29,6 @@ def traffic_counts() -> list[Column]:
     return [F.count_if(is_view()).alias("views"), F.count_if(is_cart_add()).alias("cart_adds")]
 
 
-def or_zero(value: Column | str) -> Column:
-    """The value, or 0 where it is null."""
-    return F.coalesce(value, F.lit(0))
-
-
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, over nothing."""
     return or_zero(F.sum(value))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Stock per unit of predicted demand: the demand itself and a margin of 50%.
 SAFETY_FACTOR = 1.5
 
 _ESTIMATE_GRID = 1e10

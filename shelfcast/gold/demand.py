@@ -24,8 +24,10 @@ from shelfcast.functions.measures import (
     totals,
     traffic_counts,
 )
+from shelfcast.operators.skew import salted_join
 from shelfcast.silver.cleaning import Silver
 
+# The popularity assumed for a category and day without a reading, on a scale of 0 to 100.
 DEFAULT_POPULARITY = 50
 
 GOLD_SCHEMA = (
@@ -133,8 +135,9 @@ def demand_rows(
         .select(*scope, *PRODUCT_DAY, "views", "cart_adds", F.inline(candidates))
         .where("kept")
     )
+    # A product has few days, but nothing limits how often the catalogue repeats it.
     return (
-        days.join(catalog, [*scope, "product_id"])
+        salted_join(catalog, days, [*scope, "product_id"])
         .join(readings(trends, scope), [*scope, "category", "activity_date"], "left")
         .select(
             *scope,

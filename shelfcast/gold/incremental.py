@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import totals
+from shelfcast.functions.nulls import not_null
 from shelfcast.gold.demand import (
     ACTIVITY_MEASURES,
     PRODUCT_DAY,
@@ -76,7 +77,7 @@ class IncrementalGold:
             raise ValueError(f"{self.gold_path} was not built by merges, so none can continue it")
         enforce_gate(delivery.sales)
 
-        activity = daily_activity(delivery.sales, delivery.clicks).dropna(subset="product_id")
+        activity = daily_activity(delivery.sales, delivery.clicks).where(not_null("product_id"))
         activity = self._activity.append(activity.sortWithinPartitions("activity_date"), name)
         trends = self._trends.append(delivery.trends, name)
         restated = self._sellers.append(_new_sellers(activity, self._sellers.read(earlier)), name)
@@ -103,9 +104,9 @@ class IncrementalGold:
             catalog.join(new_readings, "category").select(*PRODUCT_DAY)
         )
         dates = activity.select("activity_date").union(new_readings.select("activity_date"))
-        days = [day for (day,) in dates.dropna().distinct().collect()]
+        days = [day for (day,) in dates.distinct().collect() if day]
 
-        history = self._activity.read(deliveries).dropna(subset="activity_date")
+        history = self._activity.read(deliveries).where(not_null("activity_date"))
         single_days = (
             history.where(F.col("activity_date").isin(days))
             .join(touched, PRODUCT_DAY, "left_semi")

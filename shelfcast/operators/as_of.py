@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.nulls import not_null
 from shelfcast.operators.skew import LANE, with_lanes
 
 
@@ -16,12 +17,12 @@ def as_of_join(facts: DataFrame, events: DataFrame, keys: Sequence[str], time: s
     have at most one per time. An event without a time comes first. A fact without a time or
     with a null key gets no event.
     """
-    facts, events = with_lanes(facts, events.dropna(subset=list(keys)), keys)
-    details = F.struct(*events.drop(*keys, LANE).columns).alias("_event")
-    events = events.select(*keys, LANE, time, details)
+    facts, events, keys = with_lanes(facts, events.where(not_null(*keys)), keys)
+    details = F.struct(*events.drop(*keys).columns).alias("_event")
+    events = events.select(*keys, time, details)
     is_fact = F.isnull("_event")
     so_far = (
-        Window.partitionBy(*keys, LANE)
+        Window.partitionBy(*keys)
         .orderBy(time, is_fact)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

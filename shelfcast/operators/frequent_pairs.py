@@ -10,6 +10,8 @@ set aside, and only pairs found that way are looked up in the baskets that were.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.nulls import not_null
+from shelfcast.operators.skew import salted_join
 from shelfcast.sources.scratch import materialize
 
 BLOCK_SIZE = 64
@@ -37,16 +39,15 @@ def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = BLOCK_
 def _count_with_large_baskets(
     members: DataFrame, large: DataFrame, min_shared: int, block_size: int
 ) -> DataFrame:
-    in_small = members.join(large, "basket", "left_anti")
-    in_large = materialize(members.join(large, "basket"))
+    sized = salted_join(members, large, ["basket"], "left")
+    in_small, in_large = sized.where(F.isnull("size")), materialize(sized.where(not_null("size")))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    aside = (
+    aside = materialize(
         in_large.withColumn("rank", F.row_number().over(largest_first))
         .where(F.col("rank") < min_shared)
         .groupBy("item")
         .agg(F.collect_list("basket").alias("aside"))
     )
-    aside = materialize(aside)
     remaining = in_large.join(
         aside.select("item", F.explode("aside").alias("basket")), ["item", "basket"], "left_anti"
     )

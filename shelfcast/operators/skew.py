@@ -18,15 +18,15 @@ _TRACKED_KEYS = 10_000
 
 def with_lanes(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add a ``LANE`` to both sides that, as one more key, spreads hot keys over many tasks.
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides, and the keys to match them on, with a ``LANE`` added if any key is hot.
 
     A key gets lanes in proportion to its share of ``facts``. Each fact takes one lane, and the
     key's lookup rows are copied to all of them. The keys need equal types on both sides.
     """
     hot = _lanes_of_hot_keys(facts, keys)
     if not hot:
-        return facts.withColumn(LANE, F.lit(0)), lookup.withColumn(LANE, F.lit(0))
+        return facts, lookup, list(keys)
     key_hash = F.xxhash64(*keys)
     lanes_by_hash = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
     lanes = F.when(key_hash.isin(*hot), lanes_by_hash[key_hash]).otherwise(1)
@@ -34,7 +34,7 @@ def with_lanes(
     # sends every row to the same lane again.
     lane = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), lanes)
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    return facts.withColumn(LANE, lane), lookup.withColumn(LANE, every_lane)
+    return facts.withColumn(LANE, lane), lookup.withColumn(LANE, every_lane), [*keys, LANE]
 
 
 def salted_join(
@@ -43,9 +43,18 @@ def salted_join(
     keys: Sequence[str],
     how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """The same rows as ``facts.join(lookup, keys, how)``, with hot keys spread over many tasks."""
-    facts, lookup = with_lanes(facts, lookup, keys)
-    return facts.join(lookup, [*keys, LANE], how).drop(LANE)
+    """The same rows as ``facts.join(lookup, keys, how)``, with hot keys spread over many tasks.
+
+    If Spark will broadcast a side, there is no shuffle to skew and hot keys are not looked for.
+    """
+    if not ((how == "inner" and _fits_broadcast(facts)) or _fits_broadcast(lookup)):
+        facts, lookup, keys = with_lanes(facts, lookup, keys)
+    return facts.join(lookup, list(keys), how).drop(LANE)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def _lanes_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.nulls import not_null
 from shelfcast.sources.scratch import cached
 from shelfcast.sources.tables import PartitionedTable
 
@@ -42,5 +43,5 @@ def upsert(table: PartitionedTable, rows: DataFrame, key: str, precedence: Seque
         won = contests.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
         with cached(won):
             places = F.array(*(F.col(side)[table.partition_by] for side in ("new", "old")))
-            keys = won.select(key, F.explode(places).alias(table.partition_by)).dropna()
-            table.merge(won.select("new.*"), keys)
+            keys = won.select(key, F.explode(places).alias(table.partition_by))
+            table.merge(won.select("new.*"), keys.where(not_null(table.partition_by)))

@@ -1,6 +1,7 @@
 """All dashboard reports from the stored tables, whichever of those exist."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,7 +12,7 @@ from shelfcast.forecasting.horizon import FORECAST_SCHEMA
 from shelfcast.functions.measures import money_total
 from shelfcast.gold.demand import GOLD_SCHEMA
 from shelfcast.reports import dashboard
-from shelfcast.sources.tables import no_rows, read_table_or_empty, replace_table
+from shelfcast.sources.tables import read_table_or_empty, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -27,29 +28,28 @@ _CONTROL_TOTALS = {
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The reports that could be made, by name, and a notice that explains any that could not."""
+    """The five reports by name. Those that are ``suppressed`` have no rows; ``notice`` says why."""
 
     reports: dict[str, DataFrame]
+    suppressed: tuple[str, ...] = ()
     notice: str | None = None
 
     def publish(self, folder: str) -> None:
-        """Store each report as a table under its name."""
+        """Store each report as a table under its name, so that no outdated one stays behind."""
         for name, report in self.reports.items():
             replace_table(report, f"{folder}/{name}")
 
-    def control_totals(self, spark: SparkSession) -> DataFrame:
-        """``row_count`` and ``total`` of each of the five reports; 0 for a suppressed one."""
-
-        def summarize(name: str, measure: str) -> DataFrame:
-            report = self.reports.get(name)
-            values = no_rows(spark, "value int") if report is None else report.selectExpr(measure)
-            return values.toDF("value").agg(
+    def control_totals(self) -> DataFrame:
+        """The ``row_count`` and ``total`` of each ``report``."""
+        summaries = (
+            report.agg(
                 F.lit(name).alias("report"),
                 F.count("*").alias("row_count"),
-                money_total("value").alias("total"),
+                money_total(F.expr(_CONTROL_TOTALS[name])).alias("total"),
             )
-
-        return reduce(DataFrame.union, (summarize(*entry) for entry in _CONTROL_TOTALS.items()))
+            for name, report in self.reports.items()
+        )
+        return reduce(DataFrame.union, summaries)
 
 
 def build_dashboard(
@@ -57,26 +57,29 @@ def build_dashboard(
 ) -> Dashboard:
     """Make the reports, the order table optionally for one category.
 
-    A missing table counts as empty. Without Gold there are no reports; without a forecast,
-    only those on history.
+    A missing table counts as empty. Without Gold all reports are suppressed; without a forecast,
+    only the two that show it.
     """
     gold = read_table_or_empty(spark, gold_path, GOLD_SCHEMA)
-    if gold.isEmpty():
-        return _incomplete({}, f"Gold is missing or empty at {gold_path}: run the refresh")
+    forecast = read_table_or_empty(spark, forecast_path, FORECAST_SCHEMA)
+    outlook = {
+        "forecast_by_day": dashboard.forecast_by_day(forecast),
+        "order_matrix": dashboard.order_matrix(forecast, category),
+    }
     reports = {
         "kpi_summary": dashboard.kpi_summary(gold),
         "revenue_by_day": dashboard.revenue_by_day(gold),
         "revenue_by_category": dashboard.revenue_by_category(gold),
+        **outlook,
     }
-    forecast = read_table_or_empty(spark, forecast_path, FORECAST_SCHEMA)
-    if forecast.isEmpty():
-        notice = f"The forecast is missing or empty at {forecast_path}: run the forecast"
-        return _incomplete(reports, notice)
-    reports["forecast_by_day"] = dashboard.forecast_by_day(forecast)
-    reports["order_matrix"] = dashboard.order_matrix(forecast, category)
-    return Dashboard(reports)
 
+    def without(names: Collection[str], notice: str) -> Dashboard:
+        log.warning(notice)
+        emptied = {name: reports[name].limit(0) for name in names}
+        return Dashboard(reports | emptied, tuple(names), notice)
 
-def _incomplete(reports: dict[str, DataFrame], notice: str) -> Dashboard:
-    log.warning(notice)
-    return Dashboard(reports, notice)
+    if gold.isEmpty():
+        return without(reports, f"Gold is missing or empty at {gold_path}")
+    if forecast.isEmpty():
+        return without(outlook, f"The forecast is missing or empty at {forecast_path}")
+    return Dashboard(reports)

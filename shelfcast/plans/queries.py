@@ -38,7 +38,7 @@ def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def control_totals(state: str) -> DataFrame:
         dashboard = build_dashboard(spark, *states[state])
-        return dashboard.control_totals(spark).select(F.lit(state).alias("state"), "*")
+        return dashboard.control_totals().select(F.lit(state).alias("state"), "*")
 
     return reduce(DataFrame.union, map(control_totals, states))
 

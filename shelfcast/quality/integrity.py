@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import from_cents, to_cents, totals
+from shelfcast.functions.nulls import not_null
 from shelfcast.gold.demand import daily_activity, demand_from_activity
 from shelfcast.silver.cleaning import Silver
 from shelfcast.silver.products import listed_products
@@ -29,7 +30,7 @@ def repeated_keys(catalog: DataFrame, sales: DataFrame, trends: DataFrame) -> Da
 
 def _repeats(rows: DataFrame, feed: str, text: str, day: str | None) -> DataFrame:
     keys = {text: "key_text"} | ({day: "key_day"} if day else {})
-    keyed = rows.drop("landed_on").dropna(subset=list(keys)).withColumnsRenamed(keys)
+    keyed = rows.drop("landed_on").where(not_null(*keys)).withColumnsRenamed(keys)
     return (
         keyed.groupBy(*keyed.columns)
         .count()
@@ -47,7 +48,7 @@ def unknown_products(catalog: DataFrame, sales: DataFrame, clicks: DataFrame) ->
     """
     seen = (
         daily_activity(sales, clicks)
-        .dropna(subset="product_id")
+        .where(not_null("product_id"))
         .groupBy("product_id")
         .agg(
             F.sum("sale_rows").alias("sale_rows"),
@@ -95,8 +96,12 @@ def reconcile_gold(silver: Silver) -> DataFrame:
         to_cents(F.col("revenue")).alias("gold_cents"),
         F.col("views").alias("gold_views"),
     )
-    in_catalog = silver.catalog.select("product_id", F.lit(1).alias("catalog_rows")).dropna()
-    entries = in_silver.unionByName(in_gold, True).unionByName(in_catalog, True)
+    in_catalog = silver.catalog.where(not_null("product_id")).select(
+        "product_id", F.lit(1).alias("catalog_rows")
+    )
+    entries = in_silver.unionByName(in_gold, allowMissingColumns=True).unionByName(
+        in_catalog, allowMissingColumns=True
+    )
     sums = entries.groupBy("product_id").agg(*totals(*entries.columns[1:]))
     balanced = (F.col("gold_cents") == F.col("silver_cents")) & (
         F.col("gold_views") == F.col("silver_views")

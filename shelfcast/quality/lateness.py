@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_of
-from shelfcast.functions.measures import or_zero, ratio
+from shelfcast.functions.measures import ratio
+from shelfcast.functions.nulls import or_zero
 from shelfcast.silver.cleaning import Silver
 
 _DATED_BY = {"sales": "sale_date", "trends": "collection_date", "clicks": "click_timestamp"}

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_of
-from shelfcast.functions.measures import MONEY_TOTAL, or_zero, total
+from shelfcast.functions.measures import MONEY_TOTAL, total
+from shelfcast.functions.nulls import or_zero
 from shelfcast.silver.cleaning import Silver
 from shelfcast.sources.feeds import FEEDS, Feed
 

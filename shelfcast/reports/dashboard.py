@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.forecasting.horizon import PRODUCT_COLUMNS
 from shelfcast.functions.measures import cart_rate, percent, totals
+from shelfcast.functions.nulls import not_null
 
 # Column headings of the supplier order table, as buyers see them.
 ORDER_LABELS = {
@@ -43,7 +44,7 @@ def revenue_by_day(gold: DataFrame) -> DataFrame:
 
 def revenue_by_category(gold: DataFrame) -> DataFrame:
     """Revenue and its share per category. Rows without a category count in neither."""
-    revenues = gold.dropna(subset="category").groupBy("category").agg(*totals("revenue"))
+    revenues = gold.where(not_null("category")).groupBy("category").agg(*totals("revenue"))
     overall = revenues.agg(F.sum("revenue")).scalar()
     return revenues.withColumn("share_pct", percent(F.col("revenue"), overall)).orderBy("category")
 
@@ -51,7 +52,7 @@ def revenue_by_category(gold: DataFrame) -> DataFrame:
 def forecast_categories(forecast: DataFrame) -> DataFrame:
     """The categories that the dashboard's menu offers, with their numbers of products."""
     return (
-        forecast.dropna(subset="category")
+        forecast.where(not_null("category"))
         .groupBy("category")
         .agg(F.count_distinct("product_id").alias("products"))
         .orderBy("category")
@@ -79,7 +80,7 @@ def order_matrix(forecast: DataFrame, category: str | None = None) -> DataFrame:
     if category is not None:
         forecast = forecast.where(F.col("category") == category)
     return (
-        forecast.dropna(subset=PRODUCT_COLUMNS)
+        forecast.where(not_null(*PRODUCT_COLUMNS))
         .groupBy(*PRODUCT_COLUMNS)
         .agg(*totals("predicted_units", "target_stock"))
         .orderBy(*PRODUCT_COLUMNS)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import WEEK, day_of, week_start
 from shelfcast.functions.measures import from_cents, is_view, to_cents
+from shelfcast.functions.nulls import not_null
 from shelfcast.functions.parsing import MONEY
 from shelfcast.operators.skew import salted_join
 from shelfcast.silver.products import product_categories
-from shelfcast.sources.scratch import materialize
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
 _REACH_PRECISION = 14
@@ -33,7 +33,7 @@ def weekly_reach(catalog: DataFrame, clicks: DataFrame) -> DataFrame:
         clicks.where(is_view() & F.col("user_id").isNotNull())
         .groupBy("product_id", day_of("click_timestamp").alias("activity_date"))
         .agg(F.hll_sketch_agg(F.xxhash64("user_id"), _REACH_PRECISION).alias("viewers"))
-        .dropna(subset="activity_date")
+        .where(not_null("activity_date"))
     )
     category_days = (
         product_days.join(product_categories(catalog), "product_id")
@@ -52,11 +52,14 @@ def weekly_reach(catalog: DataFrame, clicks: DataFrame) -> DataFrame:
 
 def amount_quantiles(catalog: DataFrame, sales: DataFrame) -> DataFrame:
     """Estimated quantiles of the sale amount per category and, under a null one, of all sales."""
-    amounts = materialize(sales.select("product_id", to_cents(F.col("amount")).alias("cents")))
-    by_category = salted_join(amounts, product_categories(catalog), ["product_id"])
+    amounts = sales.select("product_id", to_cents(F.col("amount")).alias("cents"))
+    members = product_categories(catalog)
+    categories = members.groupBy("product_id").agg(F.collect_list("category").alias("categories"))
+    groups = F.array_append(F.coalesce("categories", F.array()), F.lit(None).cast("string"))
     quantiles = F.percentile_approx("cents", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        by_category.unionByName(amounts, allowMissingColumns=True)
+        salted_join(amounts, categories, ["product_id"], "left")
+        .withColumn("category", F.explode(groups))
         .groupBy("category")
         .agg(
             F.count("*").alias("sale_rows"),
@@ -75,7 +78,7 @@ def hot_products(clicks: DataFrame) -> DataFrame:
     )
     weeks = (
         clicks.where(is_view())
-        .dropna(subset=["product_id", "click_timestamp"])
+        .where(not_null("product_id", "click_timestamp"))
         .groupBy(week_start(day_of("click_timestamp")).alias("week_start"))
         .agg(heaviest.alias("heaviest"), F.count("*").alias("week_views"))
     )

@@ -16,6 +16,7 @@ from shelfcast.functions.measures import (
     traffic_counts,
     wide,
 )
+from shelfcast.functions.nulls import not_null
 from shelfcast.operators.running_totals import with_running_totals
 from shelfcast.silver.products import listed_products
 from shelfcast.sources.scratch import materialize
@@ -88,7 +89,7 @@ def top_products(gold: DataFrame, limit: int = 10) -> DataFrame:
     pure top-k, which Spark prunes in every task before the shuffle, however large a category is.
     """
     group = ["category", "week_start"]
-    weekly = materialize(_product_weeks(gold.dropna(subset="category"), "revenue", "units_sold"))
+    weekly = materialize(_product_weeks(gold.where(not_null("category")), "revenue", "units_sold"))
     best_first = Window.partitionBy(*group).orderBy(F.desc("revenue"), "product_id")
     best = (
         weekly.where(F.col("revenue") > 0)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import DaySpan, day_of
-from shelfcast.functions.measures import from_cents, or_zero, total
+from shelfcast.functions.measures import from_cents, total
+from shelfcast.functions.nulls import not_null, or_zero
 from shelfcast.gold.demand import MEASURES, PRODUCT_DAY, daily_activity
 from shelfcast.silver.products import listed_products, product_categories
 
@@ -35,7 +36,7 @@ class Calendar:
         daily = sales.groupBy("product_id", day_of("sale_date").alias("activity_date")).agg(
             total("quantity").alias("units_sold")
         )
-        return cls(DaySpan.of(sales, "sale_date"), catalog, daily.dropna(subset="activity_date"))
+        return cls(DaySpan.of(sales, "sale_date"), catalog, daily.where(not_null("activity_date")))
 
     @classmethod
     def of_activity(cls, catalog: DataFrame, sales: DataFrame, clicks: DataFrame) -> Calendar:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import WEEK
-from shelfcast.functions.measures import or_zero, ratio, wide
+from shelfcast.functions.measures import ratio, wide
+from shelfcast.functions.nulls import or_zero
 from shelfcast.series.calendar import Calendar, by_day, running_total, trailing_total
 
 BASELINE_DAYS = 28

@@ -8,7 +8,8 @@ falling demand and lower the next order, which makes the next stock-out more lik
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.measures import MONEY_TOTAL, or_zero, ratio, total, totals
+from shelfcast.functions.measures import MONEY_TOTAL, ratio, total, totals
+from shelfcast.functions.nulls import not_null, or_zero
 from shelfcast.series.calendar import Calendar, by_day
 from shelfcast.series.history import BASELINE_DAYS
 
@@ -67,7 +68,7 @@ def _cycles(calendar: Calendar) -> DataFrame:
     return (
         calendar.active_days()
         .withColumn("sold_on", F.max(F.when(~unsold, day)).over(by_day()))
-        .dropna(subset="sold_on")
+        .where(not_null("sold_on"))
         .groupBy("product_id", "sold_on")
         .agg(
             *totals("sale_rows", "units_sold", "revenue", "views"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import WEEK, DaySpan
 from shelfcast.functions.measures import ratio, varies
+from shelfcast.functions.nulls import not_null
 from shelfcast.gold.demand import DEFAULT_POPULARITY, readings
 from shelfcast.series.calendar import Calendar
 
@@ -30,7 +31,7 @@ def _popularity_ahead(trends: DataFrame, max_days: int) -> DataFrame:
     """Each ``reading_day``'s mean popularity, repeated for that day and ``max_days`` after it."""
     return (
         readings(trends)
-        .dropna()
+        .where(not_null("category", "activity_date", "popularity"))
         .groupBy("category", F.col("activity_date").alias("reading_day"))
         .agg(F.avg("popularity").alias("popularity"))
         .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_days))))
@@ -50,9 +51,8 @@ def fill_trend_gaps(
             F.max("reading_day").alias("reading_day"),
         )
     )
-    grid = (
-        catalog.select("category").dropna().distinct().withColumn("activity_date", span.each_day())
-    )
+    categories = catalog.where(not_null("category")).select("category").distinct()
+    grid = categories.withColumn("activity_date", span.each_day())
     origin = (
         F.when(F.col("reading_day").isNull(), "default")
         .when(F.col("reading_day") == F.col("activity_date"), "observed")

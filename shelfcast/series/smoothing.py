@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import WEEK
-from shelfcast.functions.measures import or_zero, ratio
+from shelfcast.functions.measures import ratio
+from shelfcast.functions.nulls import or_zero
 from shelfcast.functions.stock import without_noise
 from shelfcast.series.calendar import Calendar, by_day
 from shelfcast.sources.tables import no_rows

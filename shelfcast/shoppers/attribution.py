@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import from_wall_seconds, wall_seconds
 from shelfcast.functions.measures import is_cart_add
+from shelfcast.functions.nulls import not_null
 from shelfcast.operators.as_of import as_of_join
 
 # A time slot is this many look-backs long, so about one cart add in twelve is needed in two.
@@ -22,7 +23,7 @@ def attribute_sales(sales: DataFrame, clicks: DataFrame, max_seconds: int = 300)
     slot, last_slot = F.floor(second / slot_seconds), F.floor((second + max_seconds) / slot_seconds)
     carts = (
         clicks.where(is_cart_add())
-        .dropna(subset=["session_id", "click_timestamp"])
+        .where(not_null("session_id", "click_timestamp"))
         .groupBy("product_id", wall_seconds(F.col("click_timestamp")).alias("second"))
         .agg(F.min("session_id").alias("session_id"))
         .withColumn("slot", F.explode(F.sequence(slot, last_slot)))

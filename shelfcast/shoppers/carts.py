@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import is_cart_add, ratio, wide
+from shelfcast.functions.nulls import not_null
 from shelfcast.operators.components import connected_components
 from shelfcast.operators.frequent_pairs import frequent_pairs
 from shelfcast.sources.scratch import materialize
@@ -40,13 +41,13 @@ def product_groups(
 def _pairs(clicks: DataFrame, min_shared: int) -> DataFrame:
     """The frequent pairs, with lift as the exact fraction of ``observed`` over ``expected``."""
     members = materialize(
-        clicks.where(is_cart_add())
+        clicks.where(is_cart_add() & not_null("session_id", "product_id"))
         .select(F.col("session_id").alias("basket"), F.col("product_id").alias("item"))
-        .dropna()
         .distinct()
     )
     all_carts = members.agg(F.count_distinct("basket")).scalar()
-    carts = members.groupBy("item").count()
+    # With the counts stored, adaptive execution can split the best seller's share of the joins.
+    carts = materialize(members.groupBy("item").count())
     return (
         frequent_pairs(members, min_shared)
         .toDF("product_a", "product_b", "shared_carts")

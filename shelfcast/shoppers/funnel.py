@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import wall_seconds
 from shelfcast.functions.measures import is_cart_add, is_view, percent, ratio, total, totals
+from shelfcast.functions.nulls import not_null
+from shelfcast.operators.skew import salted_join
 from shelfcast.sources.scratch import materialize
 
 _SESSION_PRODUCT = ["session_id", "product_id"]
@@ -20,7 +22,7 @@ def session_funnel(clicks: DataFrame) -> DataFrame:
     second, view, first_cart = F.col("second"), F.col("view"), F.col("first_cart")
     events = (
         clicks.where(is_view() | is_cart_add())
-        .dropna(subset=[*_SESSION_PRODUCT, "click_timestamp"])
+        .where(not_null(*_SESSION_PRODUCT, "click_timestamp"))
         .withColumn("second", wall_seconds(F.col("click_timestamp")))
     )
     sessions = events.groupBy(*_SESSION_PRODUCT).agg(
@@ -41,11 +43,10 @@ def session_funnel(clicks: DataFrame) -> DataFrame:
             F.min(view).alias("view"),
         )
     )
+    carts = events.where(is_cart_add()).select(*_SESSION_PRODUCT, second)
+    still_open = materialize(counts.where(not_null("session_id")).select(*_SESSION_PRODUCT, view))
     later_conversions = (
-        events.where(is_cart_add())
-        .select(*_SESSION_PRODUCT, second)
-        .distinct()
-        .join(counts, _SESSION_PRODUCT)
+        salted_join(carts, still_open, _SESSION_PRODUCT)
         .where(second >= view)
         .groupBy(*_SESSION_PRODUCT)
         .agg(F.lit(1).alias("converted_sessions"), F.min(second - view).alias("wait"))

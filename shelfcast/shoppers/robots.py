@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_of
 from shelfcast.functions.measures import is_cart_add, is_view, ratio, traffic_counts
+from shelfcast.functions.nulls import not_null
+from shelfcast.operators.skew import salted_join
 from shelfcast.sources.scratch import materialize
 
 _USER_DAY = ["user_id", "click_day"]
@@ -27,9 +29,9 @@ def robot_traffic(clicks: DataFrame, min_views: int = 100) -> DataFrame:
         .groupBy(F.when(suspect, F.col("user_id")).alias("user_id"), "click_day")
         .agg(F.sum("views").alias("views"))
     )
-    suspects = days.dropna()
+    suspects = days.where(not_null(*_USER_DAY))
     variety = (
-        traffic.join(suspects, _USER_DAY)
+        salted_join(traffic, suspects, _USER_DAY)
         .groupBy(*_USER_DAY, "views")
         .agg(
             F.count_distinct("product_id").alias("products"),

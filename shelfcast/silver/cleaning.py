@@ -68,15 +68,16 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """The valid sales: those whose amount, rounded to cents, is above 0."""
-    sales = raw.select(
+    money = F.col("_money")
+    valid = raw.withColumn("_money", once(try_money(F.col("amount")))).where(money > 0)
+    return valid.select(
         _optional_text("order_id"),
-        _strict(SALES, "sale_time").alias("sale_date"),
+        once(_strict(SALES, "sale_time")).alias("sale_date"),
         _optional_text("product_id"),
         _strict(SALES, "quantity").alias("quantity"),
-        once(try_money(F.col("amount"))).alias("money"),
+        money.alias("amount"),
         *_other_columns(raw, SALES),
     )
-    return sales.where(F.col("money") > 0).withColumnRenamed("money", "amount")
 
 
 def clean_trends(raw: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.nulls import not_null
 from shelfcast.operators.upsert import greatest_per_key, upsert
 from shelfcast.sources.tables import PartitionedTable
 
@@ -19,12 +20,13 @@ _STORED_SCHEMA = (
 
 def listed_products(catalog: DataFrame) -> DataFrame:
     """Each non-null ``product_id`` once, however often the catalogue repeats it."""
-    return catalog.select("product_id").dropna().distinct()
+    return catalog.where(not_null("product_id")).select("product_id").distinct()
 
 
 def product_categories(catalog: DataFrame) -> DataFrame:
     """Each pair of non-null ``product_id`` and ``category`` once."""
-    return catalog.select("product_id", "category").dropna().distinct()
+    pair = ("product_id", "category")
+    return catalog.where(not_null(*pair)).select(*pair).distinct()
 
 
 def catalog_history(catalog: DataFrame, updates: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ class CatalogTable:
 
 
 def _changes(updates: DataFrame) -> DataFrame:
-    return updates.dropna(subset="product_id").select(
+    return updates.where(not_null("product_id")).select(
         "product_id",
         *_DETAILS,
         F.col("delisted").eqNullSafe(True).alias("delisted"),

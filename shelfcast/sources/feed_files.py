@@ -71,19 +71,19 @@ def _text_schema(names: list[str]) -> StructType:
 
 def _read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """Spark binds CSV columns by position, so files are read in groups that share a header."""
-    parts = []
+    fields, parts = list(feed.fields.values()), []
     for header, files in _files_by_header(spark, path, feed).items():
         names = next(csv.reader([header]))
-        missing = [field for field in feed.fields.values() if field not in names]
+        missing = [field for field in fields if field not in names]
         if missing:
             raise MissingFieldError(f"{files[0]} lacks the fields {missing}")
-        columns = {names.index(field): column for column, field in feed.fields.items()}
-        schema = _text_schema([columns.get(i, f"extra_{i}") for i in range(len(names))])
+        places = {names.index(field): field for field in fields}
+        schema = _text_schema([places.get(i, f"extra_{i}") for i in range(len(names))])
         literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
         rows = spark.read.csv(
             literal_paths, schema, header=True, multiLine=True, escape='"', mode="FAILFAST"
         )
-        parts.append(rows.select(*feed.fields))
+        parts.append(rows.select(*fields).toDF(*feed.fields))
     return reduce(DataFrame.union, parts, no_rows(spark, feed.text_schema))
 
 

@@ -122,10 +122,10 @@ class PartitionedTable:
 
     def _overwrite(self, rows: DataFrame, replaced: list[str]) -> None:
         watch = folders.FolderWatch(self.spark, self.path, replaced)
-        # Rebalancing splits a large partition over many tasks. Small ones are not packed
-        # together, as that would save no file and only write them one after the other.
+        # Rebalancing splits a large partition over many tasks. Tiny ones still get all cores, as
+        # packing them into one task would save no file and only write them one after the other.
         with session_option(
-            rows.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"
+            rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"
         ):
             (
                 rows.select(*self.columns)

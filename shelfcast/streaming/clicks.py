@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.functions.dates import SECONDS_PER_HOUR, day_of, floor_to, from_wall_seconds
 from shelfcast.functions.measures import is_cart_add, is_view, totals, traffic_counts
+from shelfcast.functions.nulls import not_null
 from shelfcast.silver.products import product_categories
 from shelfcast.sources import folders
 from shelfcast.sources.feeds import CLICKS
@@ -126,7 +127,7 @@ class UserVisits(StreamJob):
         )
 
     def _writer(self, clicks: DataFrame) -> DataStreamWriter:
-        known = timely_clicks(clicks).dropna(subset="user_id")
+        known = timely_clicks(clicks).where(not_null("user_id"))
         visits = (
             with_event_time(known, F.col("second"))
             .groupBy("user_id", F.session_window("event_time", self._gap))
@@ -172,7 +173,7 @@ class ViewToCart(StreamJob):
         placed = (
             timely_clicks(clicks)
             .where(is_view() | is_cart_add())
-            .dropna(subset=["session_id", "product_id"])
+            .where(not_null("session_id", "product_id"))
             .withColumn("slot", F.explode(slots))
         )
         cart = F.array_min(F.filter("carts", lambda at: at.between(view, view + self._max_seconds)))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.forecasting.forest import DemandModel
 from shelfcast.functions.dates import DaySpan, day_of
+from shelfcast.functions.nulls import not_null
 from shelfcast.gold.demand import DEFAULT_POPULARITY, PRODUCT_DAY, daily_clicks, readings
 from shelfcast.gold.incremental import IncrementalGold
 from shelfcast.silver.cleaning import CLEANERS, Silver, clean_clicks
@@ -47,7 +48,7 @@ class LiveGold(StreamJob):
     def _merge(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             tables = {
-                feed.name: rows.dropna(subset=feed.name).select(f"{feed.name}.*")
+                feed.name: rows.where(not_null(feed.name)).select(f"{feed.name}.*")
                 for feed in self.feeds
             }
             self._gold.merge(Silver(self._catalog, **tables), f"stream-{batch}")
@@ -94,7 +95,8 @@ class DemandNowcast(StreamJob):
         return self._estimates.read()
 
     def _writer(self, clicks: DataFrame) -> DataStreamWriter:
-        live = clean_clicks(clicks).where(self._live.holds(day_of("click_timestamp")))
+        is_live = self._live.holds(day_of("click_timestamp"))
+        live = clean_clicks(clicks).where(is_live & not_null("product_id"))
         counts = daily_clicks(live).withColumnRenamed("click_day", "activity_date")
         return counts.writeStream.outputMode("update").foreachBatch(self._estimate)
 
@@ -107,4 +109,4 @@ class DemandNowcast(StreamJob):
                 .groupBy(*counts.columns)
                 .agg(popularity.alias("popularity"))
             )
-            self._estimates.merge(self._model.score(features), counts.select(*PRODUCT_DAY).dropna())
+            self._estimates.merge(self._model.score(features), counts.select(*PRODUCT_DAY))

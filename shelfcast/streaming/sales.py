@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.functions.dates import WEEK, day_of, week_start
 from shelfcast.functions.measures import money_total, ratio
+from shelfcast.functions.nulls import not_null
 from shelfcast.functions.stock import target_stock
 from shelfcast.quality.gate import amount_rules, gate_counts, with_typed_amount
 from shelfcast.silver.cleaning import SALES_SCHEMA, clean_sales, rejected_sales
@@ -139,7 +140,7 @@ def units_by_time(sales: DataFrame) -> DataFrame:
     """The positive quantities of dated sales, summed per product and sale time."""
     return (
         sales.where(F.col("quantity") > 0)
-        .dropna(subset=["product_id", "sale_date"])
+        .where(not_null("product_id", "sale_date"))
         .groupBy("product_id", week_start(day_of("sale_date")).alias("week_start"), "sale_date")
         .agg(F.sum("quantity").alias("units"))
     )

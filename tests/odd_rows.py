@@ -1,15 +1,16 @@
 """A small shop, made up for the tests, in which the rare cases of real feeds are common."""
 
 import random
+from itertools import cycle
 
 from tests.support import CART, VIEW, click, day, product, sale, trend
 
 DAYS = 66
 
-_SOLD = ["A"] * 6 + ["B", "C", "D", "E", "É", "🎁", "Ａ", "a", " A", "UNLISTED", "", None]
+_SOLD = ["A"] * 6 + ["B", "C", "D", "E", "É", "🎁", "Ａ", "a", " A", "NEW", "", None]
 _SEEN = [*_SOLD, "VIEWED", "LATE"]
 _CATEGORIES = ["Garden", "Garden", "Toys", "garden", "Café", "Café", "Unused", None]
-_NAMES = [" éCRIN XL ", "   ", "", None, '\tsay "hi",\nback\\slash', "Lamp LED", "LAMP led"]
+_NAMES = [" éCRIN XL ", "   ", "", None, '\tsay "hi",\nback\\slash', "Lamp LED", "a\r\nb\rc"]
 _PRICES = ["10", "10", " 2.505 ", "1e1", "+.5", "", None]
 _AMOUNTS = ["10", "10", "20", "30.00", " 7 ", "+3.005", ".5", "1.5e2", "0.005", "99999999.99"]
 _BAD_AMOUNTS = [None, "", "  ", "-3", "0.004", "12,50", "NaN", "9.90 €", "99999999.995", "1_0"]
@@ -51,8 +52,8 @@ def _catalog(rng: random.Random) -> list[tuple]:
     return [
         *(product(name) for name in ("A", "C", "C", "VIEWED", "LATE", "UNDATED", "STOPPED")),
         *(
-            product(name, rng.choice(_CATEGORIES), rng.choice(_PRICES), rng.choice(_NAMES))
-            for name in mixed
+            product(product_id, rng.choice(_CATEGORIES), rng.choice(_PRICES), name)
+            for product_id, name in zip(mixed, cycle(_NAMES))
         ),
     ]
 

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from shelfcast.functions.nulls import not_null
+from shelfcast.operators.skew import LANE
 from shelfcast.registry import named_queries
 from shelfcast.session import session_option
 from shelfcast.shop import Shop
-from tests.support import plan_of
+from tests.support import plan_of, product, sale
 
 QUERIES = named_queries()
 
@@ -18,8 +20,8 @@ def nothing_is_small(spark):
         yield
 
 
-def test_gold_reads_each_feed_once_and_sums_before_it_shuffles(spark, odd_dir):
-    plan = plan_of(Shop(spark, odd_dir).gold)
+def test_gold_reads_each_feed_once_and_sums_before_it_shuffles(spark, small_dir):
+    plan = plan_of(Shop(spark, small_dir).gold)
     assert plan.count("FileScan") == 4
     assert "session_id" not in plan
     assert "order_id" not in plan
@@ -28,8 +30,15 @@ def test_gold_reads_each_feed_once_and_sums_before_it_shuffles(spark, odd_dir):
     assert plan.count("Exchange") == 5
 
 
+def test_gold_salts_a_much_repeated_catalogue_id_and_keeps_all_its_rows(make_shop):
+    catalog = [product("A")] * 50 + [product("A", price=str(n)) for n in range(50)] + [product("B")]
+    gold = make_shop(catalog=catalog, sales=[sale("A", 1), sale("A", 2), sale("B", 1)]).gold
+    assert LANE in plan_of(gold)
+    assert len(gold.collect()) == 201
+
+
 def test_a_click_time_is_parsed_once_even_when_it_is_filtered_on(spark, odd_dir):
-    clicks = Shop(spark, odd_dir).clicks.dropna(subset=["click_timestamp", "user_id"])
+    clicks = Shop(spark, odd_dir).clicks.where(not_null("click_timestamp", "user_id"))
     assert plan_of(clicks).count("Malformed click_time") == 1
     assert "PushedFilters: [IsNotNull(user_id)]" in plan_of(clicks)
 

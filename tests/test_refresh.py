@@ -178,15 +178,19 @@ def test_the_dashboard_makes_what_it_can_and_says_what_is_missing(spark, make_sh
     def build():
         return build_dashboard(spark, warehouse.gold_path, warehouse.forecast_path)
 
-    assert build().reports == {}
-    assert "Gold is missing" in build().notice
+    board = build()
+    assert len(board.suppressed) == 5
+    assert all(report.isEmpty() for report in board.reports.values())
+    assert "Gold is missing" in board.notice
 
     gold = make_shop(**TABLES).gold
     publish_gold(gold, warehouse.gold_path)
-    assert list(build().reports) == ["kpi_summary", "revenue_by_day", "revenue_by_category"]
-    assert "forecast is missing" in build().notice
+    board = build()
+    assert board.suppressed == ("forecast_by_day", "order_matrix")
+    assert "forecast is missing" in board.notice
 
     replace_table(baseline_forecast(gold), warehouse.forecast_path)
-    assert build().notice is None
-    build().publish(f"{warehouse.root}/reports")
+    board = build()
+    assert (board.suppressed, board.notice) == ((), None)
+    board.publish(f"{warehouse.root}/reports")
     assert spark.read.parquet(f"{warehouse.root}/reports/order_matrix").count() == 1

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.functions.nulls import not_null
 from shelfcast.session import session_option
 from shelfcast.silver.cleaning import CLEANERS, rejected_sales
 from shelfcast.silver.orders import OrderTable
@@ -52,7 +53,7 @@ def test_a_malformed_value_fails_the_run_even_without_ansi_mode(spark, feed, row
 
 def test_junk_in_a_dropped_sale_does_not_fail_a_later_filter(make_shop):
     shop = make_shop(sales=[sale("A", 1), ("O", "junk", "A", "deux", "-1", day(2))])
-    assert shop.sales.where(F.col("quantity") > 0).dropna(subset="sale_date").count() == 1
+    assert shop.sales.where((F.col("quantity") > 0) & not_null("sale_date")).count() == 1
 
 
 def test_rejected_sales_give_the_first_reason_that_applies(spark):
