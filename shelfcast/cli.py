@@ -29,7 +29,6 @@ from shelfcast.silver.cleaning import clean_feeds
 from shelfcast.silver.privacy import pseudonymize
 from shelfcast.sources.feed_files import FeedFolder
 from shelfcast.sources.feeds import read_landing_files
-from shelfcast.sources.tables import replace_table
 from shelfcast.streaming.clicks import ClickDedup, HourlyTraffic, UserVisits, ViewToCart
 from shelfcast.streaming.demand import DemandNowcast, LiveGold
 from shelfcast.streaming.sales import QualityMonitor, SalesToSilver, StockAlerts
@@ -150,7 +149,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
-        replace_table(rows, output)
+        rows.write.parquet(output)
     else:
         rows.show()
 
@@ -185,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     days.add_argument("first_day", type=date.fromisoformat)
     days.add_argument("last_day", type=date.fromisoformat)
-    output.add_argument("--output", help="write Parquet here instead of printing the first rows")
+    output.add_argument("--output", help="folder for the result; by default, print its first rows")
     live.add_argument("--inbox", required=True, help="has a subfolder per feed, such as sales")
     live.add_argument("--folder", required=True, help="for the job's tables and checkpoint")
     live.add_argument("--every", help='such as "5 minutes"; by default, catch up and stop')

@@ -1,6 +1,7 @@
 """Keeping Gold current by merging deliveries instead of rebuilding history."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from shelfcast.gold.demand import (
 from shelfcast.gold.storage import gold_table
 from shelfcast.quality.gate import enforce_gate
 from shelfcast.silver.cleaning import Silver
+from shelfcast.silver.products import listed_products, product_categories
 from shelfcast.sources import folders
 from shelfcast.sources.scratch import cached
 from shelfcast.sources.tables import BatchTable
@@ -56,7 +58,7 @@ class IncrementalGold:
             f"product_id string, activity_date date, {_counts(ACTIVITY_MEASURES)}",
         )
         self._sellers = BatchTable(
-            spark, f"{folder}/sellers", f"product_id string, {_counts(tuple(selling_facts()))}"
+            spark, f"{folder}/sellers", f"product_id string, {_counts(selling_facts())}"
         )
 
     def read(self) -> DataFrame:
@@ -101,7 +103,7 @@ class IncrementalGold:
         """Recompute the product days that a delivery can have changed, and merge them in."""
         new_readings = readings(trends)
         touched = activity.select(*PRODUCT_DAY).union(
-            catalog.join(new_readings, "category").select(*PRODUCT_DAY)
+            product_categories(catalog).join(new_readings, "category").select(*PRODUCT_DAY)
         )
         dates = activity.select("activity_date").union(new_readings.select("activity_date"))
         days = [day for (day,) in dates.distinct().collect() if day]
@@ -114,7 +116,7 @@ class IncrementalGold:
         )
         whole_products = history.join(restated, "product_id", "left_semi")
         stale = sum_activity(single_days.unionByName(whole_products)).join(
-            catalog, "product_id", "left_semi"
+            listed_products(catalog), "product_id", "left_semi"
         )
         names = list(selling_facts())
         facts = self._sellers.read(deliveries).groupBy("product_id").agg(*totals(*names))
@@ -124,7 +126,7 @@ class IncrementalGold:
             self._gold.merge(rows, stale.select(*PRODUCT_DAY))
 
 
-def _counts(names: tuple[str, ...]) -> str:
+def _counts(names: Iterable[str]) -> str:
     return ", ".join(f"{name} bigint" for name in names)
 
 

@@ -87,7 +87,7 @@ class PartitionedTable:
 
     def is_new(self) -> bool:
         """Whether no partition has been written yet."""
-        return not folders.list_names(self.spark, self.path)
+        return not self._folders()
 
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
@@ -95,11 +95,11 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only contents."""
-        self._overwrite(rows, folders.list_names(self.spark, self.path))
+        self._overwrite(rows, self._folders())
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Replace the given partitions with ``rows``, which must all belong to them."""
-        self._overwrite(rows, self._stored_folders(values))
+        self._overwrite(rows, self._folders_of(values))
 
     def merge(self, rows: DataFrame, keys: DataFrame) -> None:
         """Delete the stored rows that match a row of ``keys``, and insert ``rows``.
@@ -111,14 +111,18 @@ class PartitionedTable:
         values = [value for (value,) in keys.select(self.partition_by).distinct().collect()]
         if not values:
             return
-        touched = self._stored_folders(values)
+        touched = self._folders_of(values)
         paths = [f"{self.path}/{folder}" for folder in touched]
         stored = _read_folders(self.spark, self.path, self.schema, paths)
         self._overwrite(stored.join(keys, keys.columns, "left_anti").unionByName(rows), touched)
 
-    def _stored_folders(self, values: Iterable[object]) -> list[str]:
+    def _folders(self) -> list[str]:
+        names = folders.list_names(self.spark, self.path)
+        return [name for name in names if name.startswith(f"{self.partition_by}=")]
+
+    def _folders_of(self, values: Iterable[object]) -> list[str]:
         wanted = {f"{self.partition_by}={value}" for value in values}
-        return [name for name in folders.list_names(self.spark, self.path) if name in wanted]
+        return [name for name in self._folders() if name in wanted]
 
     def _overwrite(self, rows: DataFrame, replaced: list[str]) -> None:
         watch = folders.FolderWatch(self.spark, self.path, replaced)

@@ -37,9 +37,10 @@ class LiveGold(StreamJob):
         return self._gold.read()
 
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
+        unused = ("order_id", "keyword", "session_id", "user_id", "landed_on")
         # Each row travels as a struct named after its feed; the other two structs are null.
         wrapped = (
-            CLEANERS[feed](stream).select(F.struct("*").alias(feed.name))
+            CLEANERS[feed](stream).drop(*unused).select(F.struct("*").alias(feed.name))
             for feed, stream in zip(self.feeds, streams, strict=True)
         )
         together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)

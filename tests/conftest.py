@@ -51,6 +51,11 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return write_shop(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def odd_shop(spark: SparkSession, odd_dir: str) -> Shop:
+    return Shop(spark, odd_dir)
+
+
 @pytest.fixture
 def make_shop(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Shop]:
     """Makes a shop from the rows of its raw tables."""

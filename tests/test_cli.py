@@ -67,6 +67,8 @@ def test_running_a_query_and_a_stream(spark, make_shop, tmp_path, capsys):
     shop = make_shop(**TABLES)
     main(["query", "kpi_summary", "--data", shop.data_dir])
     assert "20.00 €" in capsys.readouterr().out
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        main(["query", "clean_catalog", "--data", shop.data_dir, "--output", shop.data_dir])
 
     frame(spark, TABLES["clicks"], CLICKS.schema).write.parquet(f"{tmp_path}/clicks")
     command = ["stream", "hourly-traffic", "--inbox", str(tmp_path), "--folder", f"{tmp_path}/job"]

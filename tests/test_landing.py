@@ -9,6 +9,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.plans import queries
 from shelfcast.plans.affiliates import ingest_files, refresh_drops
 from shelfcast.quality.presence import AbsentFeedError, audit_drops, require_feeds
 from shelfcast.silver.landing import check_files
@@ -22,7 +23,7 @@ from shelfcast.sources.feeds import (
     read_landing_files,
 )
 from shelfcast.sql_definitions import sql_definition
-from tests.support import assert_same_rows, day, frame, rows_of, run_sql, write_shop
+from tests.support import assert_same_rows, click, day, frame, rows_of, run_sql, write_shop
 
 BOM = "\N{BYTE ORDER MARK}"
 HEADER = ",".join(CATALOG.fields.values())
@@ -146,6 +147,31 @@ def test_each_drop_gets_the_gold_of_its_own_files(files, good_files, tmp_path):
     assert {row.drop_id for row in load.refused.collect()} == blocked
 
 
+def test_drops_never_mix_and_a_blocked_one_is_told_why(make_shop):
+    def drop(quantity):
+        clicks = [dict(zip(CLICKS.fields.values(), click("A", 61)[:-1], strict=True))]
+        return {
+            CATALOG: f"{HEADER}\nA,a,X,1",
+            SALES: f"{SALES_HEADER}\nO,,A,{quantity},1",
+            TRENDS: json.dumps([READING | {"cat_associee": "X"}]),
+            CLICKS: json.dumps(clicks),
+        }
+
+    drops = {1: drop(2), 2: drop(3), 3: drop("deux") | {TRENDS: None}}
+    del drops[3][CLICKS]
+    texts = [(n, feed.file_name, text) for n in drops for feed, text in drops[n].items()]
+    shop = make_shop(files=[(file_id, *file) for file_id, file in enumerate(texts)])
+    assert_same_rows(
+        queries.refresh_each_drop(shop.spark, shop.data_dir),
+        [(n, day(61), "A", "A", "X", 1, units, 1, 1, 0, 5) for n, units in [(1, 2), (2, 3)]],
+    )
+    reasons = {SALES: "bad_value", TRENDS: "empty", CLICKS: "absent"}
+    assert_same_rows(
+        queries.blocked_drops(shop.spark, shop.data_dir),
+        [(3, feed.file_name, reason) for feed, reason in reasons.items()],
+    )
+
+
 def test_the_blocking_audit_names_the_absent_feeds(spark):
     rows = [(n, 1, feed.file_name, "" if feed is SALES else "x") for n, feed in enumerate(FEEDS)]
     with pytest.raises(AbsentFeedError, match="feeds: clickstream.json, historique_ventes.csv$"):

@@ -1,6 +1,8 @@
 import random
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from shelfcast.forecasting.horizon import FORECAST_SCHEMA
 from shelfcast.reports import dashboard, estimates, merchandising
 from shelfcast.sql_definitions import with_definitions
@@ -67,7 +69,9 @@ def test_reach_is_close_to_the_exact_count(make_shop):
         assert all(abs(estimate[i] - true[i]) <= 0.03 * true[i] for i in (2, 3))
 
 
-def test_quantiles_are_real_amounts_near_their_rank(shop):
+@pytest.mark.parametrize("fixture", ["shop", "odd_shop"])
+def test_quantiles_are_real_amounts_near_their_rank(request, fixture):
+    shop = request.getfixturevalue(fixture)
     amounts = dict(
         exact(
             shop,

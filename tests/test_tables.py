@@ -43,6 +43,13 @@ def test_replace_leaves_no_old_partition_behind(spark, table):
     assert spark.read.parquet(table.path).count() == 1
 
 
+def test_replace_leaves_alone_what_is_not_a_partition(spark, table):
+    notes = Path(table.path, "notes.txt")
+    notes.write_text("mine")
+    table.replace(frame(spark, [(2, "x", 9)], SCHEMA))
+    assert notes.read_text() == "mine"
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     before = files_under(table.path)
     failing = table.read().withColumn("value", F.raise_error("lost").cast("int"))
