@@ -76,7 +76,10 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge feed files that hold the catalogue and one delivery of new rows into Gold."""
     delivery = clean_feeds(lambda feed: _feeds(options).read(spark, feed))
-    IncrementalGold(spark, _warehouse(options).gold_folder).merge(delivery, options.delivery)
+    gold = IncrementalGold(spark, _warehouse(options).gold_folder)
+    gold.merge(delivery, options.delivery)
+    if options.rebuild:
+        gold.rebuild(delivery.catalog)
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -204,11 +207,12 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, days, warehouse)
     merge = add("merge", _merge, feeds, warehouse)
     merge.add_argument("delivery", help="a name for the delivery, such as its date")
+    merge.add_argument("--rebuild", action="store_true", help="apply the catalogue to all days")
     add("forecast", _forecast, warehouse)
     add("score", _score, warehouse, output)
     add("order-plan", _order_plan, feeds, warehouse, retry)
     dashboard = add("dashboard", _dashboard, warehouse, output)
-    dashboard.add_argument("--category", help="limit the order table to this category")
+    dashboard.add_argument("--category", help="limit the forecast reports to this category")
     affiliates = add("affiliates", _affiliates)
     affiliates.add_argument("--data", required=True, help="folder that holds landing_files")
     affiliates.add_argument("--folder", required=True, help="for the tables to publish")

@@ -42,8 +42,8 @@ class IncrementalGold:
     * ``applied``: a marker, written last. Without it the delivery's other records are ignored,
       so an interrupted merge is finished by offering the delivery again.
 
-    The first delivery is the initial load. The catalogue has to stay the same from merge to
-    merge, and nothing else may write to the table.
+    The first delivery is the initial load, and nothing else may write to the table. A merge takes
+    the catalogue to be unchanged; if it is not, call :meth:`rebuild` afterwards.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -92,6 +92,14 @@ class IncrementalGold:
         log.info("Merged delivery %s into Gold", name)
         return True
 
+    def rebuild(self, catalog: DataFrame) -> None:
+        """Rebuild all of Gold from the stored sums, for a changed catalogue or a damaged table."""
+        deliveries = self.applied()
+        if not deliveries:
+            raise ValueError(f"No delivery has been merged into {self.gold_path}")
+        activity = sum_activity(self._activity.read(deliveries))
+        self._gold.replace(demand_from_activity(activity, catalog, self._trends.read(deliveries)))
+
     def _restate(
         self,
         catalog: DataFrame,

@@ -55,16 +55,17 @@ class Dashboard:
 def build_dashboard(
     spark: SparkSession, gold_path: str, forecast_path: str, category: str | None = None
 ) -> Dashboard:
-    """Make the reports, the order table optionally for one category.
+    """Make the reports, those on the forecast optionally for one category.
 
     A missing table counts as empty. Without Gold all reports are suppressed; without a forecast,
     only the two that show it.
     """
     gold = read_table_or_empty(spark, gold_path, GOLD_SCHEMA)
     forecast = read_table_or_empty(spark, forecast_path, FORECAST_SCHEMA)
+    chosen = dashboard.filter_category(forecast, category)
     outlook = {
-        "forecast_by_day": dashboard.forecast_by_day(forecast),
-        "order_matrix": dashboard.order_matrix(forecast, category),
+        "forecast_by_day": dashboard.forecast_by_day(chosen),
+        "order_matrix": dashboard.order_matrix(chosen),
     }
     reports = {
         "kpi_summary": dashboard.kpi_summary(gold),

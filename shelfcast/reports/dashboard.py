@@ -59,6 +59,11 @@ def forecast_categories(forecast: DataFrame) -> DataFrame:
     )
 
 
+def filter_category(forecast: DataFrame, category: str | None) -> DataFrame:
+    """The rows of exactly that category, or all rows if none is given."""
+    return forecast if category is None else forecast.where(F.col("category") == category)
+
+
 def forecast_by_day(forecast: DataFrame) -> DataFrame:
     """Predicted units per day for each category and, under a null category, for all products."""
     everything = F.array(F.lit(None).cast("string"))
@@ -77,10 +82,9 @@ def order_matrix(forecast: DataFrame, category: str | None = None) -> DataFrame:
     Days are rounded before they are summed, and no stock on hand is subtracted. A product
     without a name, category or price cannot be ordered and is left out.
     """
-    if category is not None:
-        forecast = forecast.where(F.col("category") == category)
     return (
-        forecast.where(not_null(*PRODUCT_COLUMNS))
+        filter_category(forecast, category)
+        .where(not_null(*PRODUCT_COLUMNS))
         .groupBy(*PRODUCT_COLUMNS)
         .agg(*totals("predicted_units", "target_stock"))
         .orderBy(*PRODUCT_COLUMNS)

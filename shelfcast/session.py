@@ -5,8 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Recording a Python call site for every column expression triples the time to build a plan.
-_DEFAULT_OPTIONS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_DEFAULT_OPTIONS = {
+    # Recording a Python call site for every column expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Merges and streams repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(

@@ -109,6 +109,16 @@ def test_a_merge_rewrites_only_the_days_it_changes_and_survives_a_crash(
     assert files_under(f"{gold.gold_path}/activity_date={day(1)}") == first_day
 
 
+def test_a_rebuild_applies_a_new_catalogue_without_the_raw_rows(spark, make_shop, tmp_path):
+    shop, gold = make_shop(**TABLES), IncrementalGold(spark, str(tmp_path))
+    changed = make_shop(**TABLES | {"catalog": [product("A", "Y", "99"), product("UNLISTED")]})
+    with pytest.raises(ValueError, match="No delivery"):
+        gold.rebuild(changed.catalog)
+    gold.merge(shop.silver, "all")
+    gold.rebuild(changed.catalog)
+    assert_same_rows(gold.read(), gold_by_sql(changed.data_dir))
+
+
 def test_a_merge_is_refused_by_the_gate_and_on_a_table_it_did_not_build(spark, make_shop, tmp_path):
     shop, gold = make_shop(**TABLES), IncrementalGold(spark, str(tmp_path))
     with pytest.raises(QualityGateError):
