@@ -5,34 +5,44 @@ constant share of the nodes on average, so even a long chain takes a logarithmic
 passes, each on a smaller graph than the last.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import Scratch, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, remainder: int = 0) -> DataFrame:
     """Label each ``node`` with its ``component``, the smallest node in it, and that one's ``size``.
 
     Args:
         edges: Two non-null columns of one type. Direction and repeats don't matter, and an
             edge from a node to itself is ignored.
+        remainder: Once a pass leaves no more edges than this, one task contracts them all.
+            That saves the many tiny passes at the end and changes no result.
     """
-    graph = _simplified(edges.toDF("a", "b"))
-    passes = []
-    while not passes or not graph.isEmpty():
-        moves = _choose_leaders(graph, seed=len(passes))
-        passes.append(moves)
-        moved = graph.join(moves.toDF("a", "to_a"), "a").join(moves.toDF("b", "to_b"), "b")
-        graph = _simplified(moved.select("to_a", "to_b").toDF("a", "b"))
-
-    labels = passes.pop()
-    for moves in reversed(passes):
-        # A leader without a later label had no edges left, so its component was complete.
-        labels = moves.join(labels.toDF("leader", "final"), "leader", "left").select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
-    labels = materialize(labels)
+    with Scratch() as scratch:
+        graph = scratch.store(_simplified(edges))
+        passes = []
+        while True:
+            moves = scratch.store(_choose_leaders(graph, seed=len(passes)))
+            passes.append(moves)
+            moved = graph.join(moves.toDF("a", "to_a"), "a").join(moves.toDF("b", "to_b"), "b")
+            spent, graph = graph, scratch.store(_simplified(moved.select("to_a", "to_b")))
+            scratch.release(spent)
+            if (edges_left := graph.count()) <= remainder:
+                break
+
+        labels = _contract_fully(graph) if edges_left else passes.pop()
+        for moves in reversed(passes):
+            # A leader without a later label had no edges left, so its component was complete.
+            labels = moves.join(labels.toDF("leader", "final"), "leader", "left").select(
+                "node", F.coalesce("final", "leader").alias("leader")
+            )
+        labels = materialize(labels)
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -41,10 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.where(F.col("a") != F.col("b")).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    )
-    return materialize(ordered.distinct())
+    proper = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _choose_leaders(graph: DataFrame, seed: int) -> DataFrame:
@@ -53,4 +61,22 @@ def _choose_leaders(graph: DataFrame, seed: int) -> DataFrame:
         for end in ("a", "b")
     ]
     offers = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("leader")))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+
+
+def _contract_fully(graph: DataFrame) -> DataFrame:
+    """One leader per component of a small graph, by hooking and pointer jumping."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        ends = pa.concat_arrays([*table["a"].chunks, *table["b"].chunks]).dictionary_encode()
+        a, b = ends.indices.to_numpy().reshape(2, -1)
+        leader = np.arange(len(ends.dictionary))
+        while (a != b).any():
+            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+            a, b = leader[a], leader[b]
+        yield pa.record_batch([ends.dictionary, ends.dictionary.take(leader)], ["a", "b"])
+
+    return graph.coalesce(1).mapInArrow(contract, graph.schema).toDF("node", "leader")

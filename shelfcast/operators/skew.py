@@ -24,7 +24,7 @@ def with_lanes(
     A key gets lanes in proportion to its share of ``facts``. Each fact takes one lane, and the
     key's lookup rows are copied to all of them. The keys need equal types on both sides.
     """
-    hot = _lanes_of_hot_keys(facts, keys)
+    hot = lanes_of_hot_keys(facts, keys)
     if not hot:
         return facts, lookup, list(keys)
     key_hash = F.xxhash64(*keys)
@@ -57,8 +57,8 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def _lanes_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Lanes by key hash, for keys that would fill more than half an average task.
+def lanes_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Lanes by ``xxhash64`` of the key, for up to 1,000 keys that would fill over half a task.
 
     One pass with a frequent-items sketch finds them. A key that it misses is only slower.
     """

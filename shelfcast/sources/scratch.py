@@ -7,11 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import is_local
-from shelfcast.sources.folders import make_temporary_folder
+from shelfcast.session import is_local, session_option
+from shelfcast.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DROP_SPENT_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -28,19 +30,51 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared one. It lasts as long as the application."""
-    name = f"shelfcast-{purpose}-{uuid.uuid4().hex}"
-    return make_temporary_folder(spark, shared_folder(spark), name)
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write rows to a scratch table and read them back.
+    """Write rows to a scratch table that lasts as long as the application, and read them back.
 
     This cuts the lineage of a result that several steps use. Being Parquet, the copy also
     has a known size for join planning, and each step reads only the columns it needs.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return Scratch().store(rows, partition_by)
+
+
+class Scratch:
+    """Scratch tables that are removed as soon as they are spent, or when the block ends."""
+
+    def __init__(self, compression: str | None = None) -> None:
+        self._compression = compression
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write rows and read them back. The shuffle files behind them are dropped at once."""
+        spark = rows.sparkSession
+        folder = _new_folder(spark, "step")
+        path = f"{folder.path}/rows"
+        with session_option(spark, _DROP_SPENT_SHUFFLES, "true"):
+            rows.write.parquet(path, partitionBy=partition_by, compression=self._compression)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        stored = stored.select(*rows.columns) if partition_by else stored
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned. Nothing may read them afterwards."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark), f"shelfcast-{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager
