@@ -56,6 +56,15 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(doc_id(), whole_text()))
 
 
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join small rows per ``doc_id`` to the documents, without sorting the texts.
+
+    The findings grow with the corpus and are far larger than their compressed files suggest,
+    so they are never broadcast.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row, with all its columns, for each id that ``verdicts`` marks as ``kept``."""
-    return one_row_per_id(docs).join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return join_by_id(one_row_per_id(docs), verdicts.where("kept").select("doc_id"), "left_semi")

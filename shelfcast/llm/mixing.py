@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import doc_id, one_row_per_id, whole_text, word_count
+from shelfcast.llm.documents import doc_id, join_by_id, one_row_per_id, whole_text, word_count
 from shelfcast.operators.running_totals import with_running_totals
 from shelfcast.operators.skew import salted_join
 from shelfcast.sources.scratch import Scratch, materialize
@@ -45,7 +45,7 @@ class Mix:
         """Each row of ``docs`` as often as it is taken. Half a document or more counts as one."""
         copies = F.round(F.try_divide("taken", "size")).cast("int")
         wanted = self.documents.select(F.explode(F.array_repeat("doc_id", copies)).alias("doc_id"))
-        return one_row_per_id(docs).join(wanted, "doc_id")
+        return join_by_id(one_row_per_id(docs), wanted)
 
 
 def mix_sources(

@@ -11,13 +11,18 @@ from shelfcast.llm.documents import lower_ascii, texts_by_id
 from shelfcast.llm.exact_dedup import find_exact_copies
 from shelfcast.llm.line_dedup import drop_shared_lines
 from shelfcast.llm.mixing import Mix, mix_sources
+from shelfcast.llm.near_dedup import find_near_copies
 from shelfcast.llm.quality import judge_quality
+from shelfcast.llm.substring_dedup import drop_repeated_passages
+from shelfcast.llm.suffix_sampling import Sampling
 from shelfcast.llm.token_store import TokenStore
 from shelfcast.llm.tokenizing import tokenizer_path
+from shelfcast.llm.toxicity import ToxicityModel
 from shelfcast.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+TOXIC_SCORE = 0.7
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +66,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a held-out third."""
+    docs, labels = read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = ToxicityModel.fit(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by pairs of words and a similarity of 0.8."""
+    return find_near_copies(read_documents(spark, data_dir), shingle_words=2, threshold=0.8)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     tokenizer = tokenizer_path(WORD_TOKENIZER)
@@ -73,5 +92,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that occurred before."""
+    return drop_repeated_passages(read_documents(spark, data_dir), Sampling(window=100)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
