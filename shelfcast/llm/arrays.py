@@ -91,6 +91,22 @@ def seen_before(names: np.ndarray) -> np.ndarray:
     return np.diff(np.maximum.accumulate(names), prepend=-1) == 0
 
 
+def first_equal_rows(rows: np.ndarray) -> np.ndarray:
+    """For each row of a narrow integer matrix, the place of the first row that equals it.
+
+    Most rows are alone in their hash slot; only the others need to be compared.
+    """
+    hashes = np.zeros(len(rows), np.int64)
+    for column in rows.T:
+        hashes += column
+        hashes *= 0x2545F4914F6CDD1D
+    slots = (hashes.view(np.uint64) >> 62 - len(rows).bit_length()).view(np.int64)
+    crowded = np.flatnonzero(np.bincount(slots)[slots] > 1)
+    names, first = row_names(rows[crowded]), np.arange(len(rows))
+    first[crowded] = crowded[~seen_before(names)][names]
+    return first
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection of 64-bit integers that spreads every bit."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -9,16 +9,26 @@ first, so a prefix that many words share is encoded once.
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import SLICE_BYTES, cut_bytes, cut_lists, flat_bytes, slices
+from shelfcast.llm.arrays import (
+    SLICE_BYTES,
+    bounds_of,
+    cut_bytes,
+    cut_lists,
+    flat_bytes,
+    owners,
+    slices,
+)
 from shelfcast.llm.documents import doc_id, valid_text
 from shelfcast.llm.tokenizing import (
     ID_TYPE,
@@ -31,6 +41,8 @@ from shelfcast.llm.tokenizing import (
 # Added to the code of a word's last symbol if the vocabulary marks word ends.
 _WORD_END_SHIFT = 0x1000
 _CACHE_SIZE = 1 << 17
+_LATIN = "".join(filter(str.isalpha, map(chr, range(256))))
+_NOTHING = "(?!)"
 
 _State = tuple[int, "_State"] | None
 
@@ -136,7 +148,7 @@ class Vocabulary:
                 spellings[token] = spellings[left] + spellings[right]
             vocabulary.ranks[left, right], vocabulary.origins[token] = rank, (rank, left, right)
             made.add(token)
-        vocabulary.tokens.update((spelling, token) for token, spelling in spellings.items())
+        vocabulary.tokens.update(sorted((spelling, token) for token, spelling in spellings.items()))
         return vocabulary
 
     def stay_apart(self, left: int, right: int) -> bool:
@@ -159,6 +171,24 @@ class Vocabulary:
         return False
 
 
+def word_trie(words: list[str], word_end_shift: int) -> tuple[list[int], str, list[bool]]:
+    """The trie of sorted, distinct words: each node's depth, symbol and whether a word ends there.
+
+    Every word is inserted below the prefix that it shares with the word before it, so the nodes
+    come in depth-first order.
+    """
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    bounds, word = bounds_of(lengths), owners(lengths)
+    symbols = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").copy()
+    symbols[bounds[1:] - 1] += word_end_shift
+    depths = np.arange(1, len(symbols) + 1) - bounds[word]
+    above = np.append(0, lengths[:-1])[word]
+    differs = (depths > above) | (symbols != symbols[np.arange(len(symbols)) - above])
+    is_new = np.maximum.accumulate(np.where(differs, word, -1)) == word
+    spelled = symbols[is_new].tobytes().decode("utf-32-le")
+    return depths[is_new].tolist(), spelled, (depths == lengths[word])[is_new].tolist()
+
+
 class TrieEncoder:
     """Encodes batches of text chunks with one trie of their words."""
 
@@ -168,57 +198,60 @@ class TrieEncoder:
         self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
-        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._openings = {s[:end] for s in vocabulary.tokens for end in range(1, len(s) + 1)}
-        self._stay_apart = lru_cache(_CACHE_SIZE)(vocabulary.stay_apart)
+        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or _NOTHING})")
+        # For the known splitters, a run of Latin letters is one word, mapped letter by letter.
+        is_known = can_encode_in_chunks(vocabulary.splitter)
+        self._is_plain = re.compile(f" ?[{_LATIN}]+" if is_known else _NOTHING).fullmatch
+        self._plain = {ord(letter): self._words(letter)[-1] for letter in _LATIN}
+        self._plain[ord(" ")] = self._words(" a")[-1][:-1]
         self._endings: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+        self._stay_apart = lru_cache(_CACHE_SIZE)(vocabulary.stay_apart)
+        self._spellings = sorted(vocabulary.tokens)
 
     def encode(self, chunks: list[str]) -> list[list[int]]:
         """The ids of each chunk."""
-        split = [self._words(chunk) for chunk in chunks]
-        ids = self.encode_words({word for words in split for word in words if type(word) is str})
+        plain = {chunk: chunk.translate(self._plain) for chunk in filter(self._is_plain, chunks)}
+        split = {chunk: self._words(chunk) for chunk in chunks if chunk not in plain}
+        others = (word for words in split.values() for word in words if type(word) is str)
+        ids = self.encode_words([*plain.values(), *others])
         ids.update((token, [token]) for token in self._vocabulary.added.values())
-        return [[token for word in words for token in ids[word]] for words in split]
+        return [
+            ids[plain[chunk]] if chunk in plain else [t for word in split[chunk] for t in ids[word]]
+            for chunk in chunks
+        ]
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each word, which is given in byte-level symbols."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for symbol in word[:-1] + chr(ord(word[-1]) + self._vocabulary.word_end_shift):
-                node = node.get(symbol) or node.setdefault(symbol, {})
-            node[None] = word
-
-        encoded = {}
-        # For each prefix on the way to the current node, its last token and the state before it.
-        path: list[_State] = [None]
-        stack = [(iter(root.items()), "")]
-        while stack:
-            children, tail = stack[-1]
-            for symbol, child in children:
-                if symbol is None:
-                    encoded[child] = _tokens_of(path[-1])
-                    continue
-                tail, endings = self._endings.get(tail + symbol) or self._look_back(tail + symbol)
-                for length, token in endings:
-                    before = path[-length]
-                    if not before or self._stay_apart(before[0], token):
-                        break
-                path.append((token, before))
-                stack.append((iter(child.items()), tail))
-                break
-            else:
-                stack.pop()
-                path.pop()
-        return encoded
+        distinct, encoded = sorted(dict.fromkeys(words)), []
+        known_endings, stay_apart = self._endings.get, self._stay_apart
+        # By depth, for the prefixes on the way to the current node: the last token with the
+        # state before it, and the longest end of the prefix that opens a token.
+        deepest = max(map(len, distinct), default=0)
+        states: list[_State] = [None] * (deepest + 1)
+        tails = [""] * (deepest + 1)
+        trie = word_trie(distinct, self._vocabulary.word_end_shift)
+        for depth, symbol, ends_word in zip(*trie, strict=True):
+            text = tails[depth - 1] + symbol
+            tails[depth], endings = known_endings(text) or self._look_back(text)
+            for length, token in endings:
+                before = states[depth - length]
+                # Exactly one token fits, so a single symbol, which is tried last, needs no test.
+                if not before or length == 1 or stay_apart(before[0], token):
+                    break
+            states[depth] = token, before
+            if ends_word:
+                encoded.append(_tokens_of(states[depth]))
+        return dict(zip(distinct, encoded, strict=True))
 
     def _look_back(self, text: str) -> tuple[str, list[tuple[int, int]]]:
         """The longest end of a text that opens a token, and the tokens that end the text."""
         if len(self._endings) > _CACHE_SIZE:
             self._endings.clear()
-        ends = [text[start:] for start in range(len(text)) if text[start:] in self._openings]
-        tokens = self._vocabulary.tokens
-        self._endings[text] = ends[0], [(len(end), tokens[end]) for end in ends if end in tokens]
+        tail, tokens, spellings = text, self._vocabulary.tokens, self._spellings
+        while not spellings[bisect_left(spellings, tail) % len(spellings)].startswith(tail):
+            tail = tail[1:]
+        ends = (tail[start:] for start in range(len(tail)))
+        self._endings[text] = tail, [(len(end), tokens[end]) for end in ends if end in tokens]
         return self._endings[text]
 
     def _words(self, chunk: str) -> list[str | int]:

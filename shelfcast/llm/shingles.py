@@ -13,11 +13,10 @@ from shelfcast.llm.arrays import (
     Words,
     bounds_of,
     cut_bytes,
+    first_equal_rows,
     flat_bytes,
     portions,
-    row_names,
     scramble,
-    seen_before,
 )
 
 _MIN_BITMAP_BITS, _BITS_PER_SHINGLE = 512, 4
@@ -52,12 +51,12 @@ class ShingleSets:
     def __init__(self, texts: pa.Array, width: int) -> None:
         self._words = Words.split(*flat_bytes(pc.ascii_lower(texts)))
         _, rows = self._words.windows(width)
-        self._rows = rows[~seen_before(row_names(rows))]
+        self._rows = _distinct(rows)
         self.sizes = np.bincount(self._rows[:, 0], minlength=len(texts))
 
     @cached_property
     def _hashes(self) -> np.ndarray:
-        spellings = self._words.spellings.to_pylist()
+        spellings = self._words.spellings.to_numpy(zero_copy_only=False)
         of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, [*spellings, b""]), np.uint64)
         hashes = np.zeros(len(self._rows), np.uint64)
         for word_ids in self._rows.T[1:]:
@@ -106,7 +105,7 @@ class ShingleSets:
         """The exact union of each set in the first half with its counterpart in the second."""
         rows, pairs = self._rows.copy(), len(self.sizes) // 2
         rows[:, 0] %= pairs
-        return np.bincount(rows[~seen_before(row_names(rows)), 0], minlength=pairs)
+        return np.bincount(_distinct(rows)[:, 0], minlength=pairs)
 
 
 def least_differences(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
@@ -128,6 +127,10 @@ def least_differences(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarr
     return bounds
 
 
+def _distinct(rows: np.ndarray) -> np.ndarray:
+    return rows.compress(first_equal_rows(rows) == np.arange(len(rows)), axis=0)
+
+
 def _by_length(bitmaps: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length, the places of the bitmaps that have it and a matrix of their words."""
     places: dict[int, list[int]] = {}

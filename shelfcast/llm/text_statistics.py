@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.arrays import Words, flat_bytes, look_up, owners, row_names
+from shelfcast.llm.arrays import Words, first_equal_rows, flat_bytes, look_up, owners
 from shelfcast.llm.documents import WHITE_SPACE
 
 SYMBOLS = "#*$%&|<>"
@@ -89,7 +89,7 @@ class TextStatistics:
     def n_repeat_words(self) -> np.ndarray:
         """The words inside a run of ``REPEAT_WINDOW`` words that the text has more than once."""
         first, rows = self._words.windows(REPEAT_WINDOW)
-        names = row_names(rows)
+        names = first_equal_rows(rows)
         repeated = first[np.bincount(names)[names] > 1]
         covered = np.zeros(len(self.text_of_word), bool)
         for step in range(REPEAT_WINDOW):

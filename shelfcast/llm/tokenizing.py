@@ -44,7 +44,7 @@ _IS_LETTER = np.array([bytes([b]).isalpha() for b in range(256)])
 _MAY_END_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 _MAX_REMEMBERED_BYTES = 24 << 20
-_CHUNKS_PER_CALL = 50_000
+_CHUNKS_PER_CALL = 5_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -134,10 +134,13 @@ class ChunkEncoder:
         found = pc.index_in(self._chunks, chunks).fill_null(len(chunks)).to_numpy()
         places[found] = np.arange(len(found))
         missing = np.flatnonzero(places[:-1] < 0)
+        # In sorted order, the chunks of one call have much in common.
+        missing = missing[pc.sort_indices(chunks.take(missing)).to_numpy()]
         places[missing] = len(self._chunks) + np.arange(len(missing))
         new, parts = chunks.take(missing), [self._ids]
         for start in range(0, len(new), _CHUNKS_PER_CALL):
-            lists = self._encode(new.slice(start, _CHUNKS_PER_CALL).cast(pa.string()).to_pylist())
+            some = new.slice(start, _CHUNKS_PER_CALL).cast(pa.string())
+            lists = self._encode(some.to_numpy(zero_copy_only=False).tolist())
             ids = pa.array(np.fromiter(chain.from_iterable(lists), np.uint32))
             parts.append(cut_lists(ids, bounds_of(np.fromiter(map(len, lists), np.int64))))
         self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays(parts)
