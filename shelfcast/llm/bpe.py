@@ -33,6 +33,7 @@ from shelfcast.llm.documents import doc_id, valid_text
 from shelfcast.llm.tokenizing import (
     ID_TYPE,
     ChunkEncoder,
+    WordSplitter,
     can_encode_in_chunks,
     load_tokenizer,
     read_tokenizer,
@@ -41,8 +42,6 @@ from shelfcast.llm.tokenizing import (
 # Added to the code of a word's last symbol if the vocabulary marks word ends.
 _WORD_END_SHIFT = 0x1000
 _CACHE_SIZE = 1 << 17
-_LATIN = "".join(filter(str.isalpha, map(chr, range(256))))
-_NOTHING = "(?!)"
 
 _State = tuple[int, "_State"] | None
 
@@ -64,7 +63,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     fields = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary.parse(definition)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(TrieEncoder(Vocabulary(**fields.value)).encode, may_cut)
+        encoder = ChunkEncoder(TrieEncoder(Vocabulary(**fields.value), may_cut).encode, may_cut)
         for batch in slices(batches, limit=2 * SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             columns = [batch["doc_id"], bounds[1:] - bounds[:-1], cut_bytes(ids, bounds)]
@@ -192,25 +191,18 @@ def word_trie(words: list[str], word_end_shift: int) -> tuple[list[int], str, li
 class TrieEncoder:
     """Encodes batches of text chunks with one trie of their words."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary, may_cut: bool) -> None:
         self._vocabulary = vocabulary
-        splitter = load_tokenizer(vocabulary.splitter)
-        self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
-        self._split = splitter.pre_tokenizer.pre_tokenize_str
+        self._splitter = WordSplitter(load_tokenizer(vocabulary.splitter), may_cut)
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
-        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or _NOTHING})")
-        # For the known splitters, a run of Latin letters is one word, mapped letter by letter.
-        is_known = can_encode_in_chunks(vocabulary.splitter)
-        self._is_plain = re.compile(f" ?[{_LATIN}]+" if is_known else _NOTHING).fullmatch
-        self._plain = {ord(letter): self._words(letter)[-1] for letter in _LATIN}
-        self._plain[ord(" ")] = self._words(" a")[-1][:-1]
+        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._endings: dict[str, tuple[str, list[tuple[int, int]]]] = {}
         self._stay_apart = lru_cache(_CACHE_SIZE)(vocabulary.stay_apart)
         self._spellings = sorted(vocabulary.tokens)
 
     def encode(self, chunks: list[str]) -> list[list[int]]:
         """The ids of each chunk."""
-        plain = {chunk: chunk.translate(self._plain) for chunk in filter(self._is_plain, chunks)}
+        plain = self._splitter.single_words(chunks)
         split = {chunk: self._words(chunk) for chunk in chunks if chunk not in plain}
         others = (word for words in split.values() for word in words if type(word) is str)
         ids = self.encode_words([*plain.values(), *others])
@@ -261,7 +253,7 @@ class TrieEncoder:
             if place % 2:
                 words.append(self._vocabulary.added[part])
             else:
-                words += [word for word, _ in self._split(self._normalize(part))]
+                words += self._splitter.words(part)
         return words
 
 

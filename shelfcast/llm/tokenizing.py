@@ -43,6 +43,8 @@ _IS_LETTER = np.array([bytes([b]).isalpha() for b in range(256)])
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _MAY_END_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
+_LATIN = "".join(filter(str.isalpha, map(chr, range(256))))
+
 _MAX_REMEMBERED_BYTES = 24 << 20
 _CHUNKS_PER_CALL = 5_000
 
@@ -81,7 +83,7 @@ def can_encode_in_chunks(definition: str) -> bool:
 
     def is_plain(token: dict) -> bool:
         greedy = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not greedy and not re.search(r"[\s.,]", token["content"])
+        return not (greedy or token["content"].isalpha() or re.search(r"[\s.,]", token["content"]))
 
     return (
         all(among(step, _LOCAL_STEPS) for step in steps)
@@ -101,6 +103,31 @@ def unpack_ids(packed: Column | str) -> Column:
     return unpack(packed)
 
 
+class WordSplitter:
+    """A tokenizer's steps before its model: normalising, and splitting into words.
+
+    Args:
+        may_cut: The answer of ``can_encode_in_chunks``.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, may_cut: bool) -> None:
+        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._pre_tokenizer, self._symbols = tokenizer.pre_tokenizer, {}
+        if may_cut:
+            self._symbols = {ord(letter): self.words(letter)[-1] for letter in _LATIN}
+            self._symbols[ord(" ")] = self.words(" a")[-1][:-1]
+
+    def words(self, text: str) -> list[str]:
+        """The words of a text without added tokens, as the model gets them."""
+        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(self._normalize(text))]
+
+    def single_words(self, chunks: list[str]) -> dict[str, str]:
+        """The word of each chunk that is just Latin letters, which can be mapped one by one."""
+        is_plain = re.compile(f" ?[{_LATIN}]+").fullmatch
+        plain = filter(is_plain, chunks) if self._symbols else ()
+        return {chunk: chunk.translate(self._symbols) for chunk in plain}
+
+
 class ChunkEncoder:
     """Encodes texts by cutting them after each word and remembering the ids of each chunk.
 
