@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.gold.demand import daily_demand
 from shelfcast.gold.storage import publish_gold
+from shelfcast.operators.parallel import map_concurrently
 from shelfcast.plans.warehouse import Warehouse
 from shelfcast.quality.gate import enforce_gate
 from shelfcast.quality.presence import audit_folder, require_feeds
 from shelfcast.silver.cleaning import CLEANERS, Silver
 from shelfcast.sources.feed_files import FeedFolder
 from shelfcast.sources.feeds import FEEDS
+from shelfcast.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -55,16 +57,17 @@ class SilverLoad:
 def rebuild_silver(spark: SparkSession, feeds: FeedFolder, warehouse: Warehouse) -> SilverLoad:
     """Replace the four Silver tables with the cleaned contents of the feed files.
 
-    All feeds are opened first, so a missing field is found before any table is touched.
+    All feeds are parsed first, so a damaged file is found before any table is touched.
     """
-    raw = {feed: feeds.read(spark, feed) for feed in FEEDS}
     tables, raw_rows = {}, {}
-    for feed, rows in raw.items():
-        seen = Observation()
-        cleaned = CLEANERS[feed](rows.observe(seen, F.count("*").alias("rows")))
-        tables[feed.name] = warehouse.replace_silver(feed, cleaned)
-        raw_rows[feed.name] = seen.get["rows"]
-        log.info("Rebuilt Silver %s from %d raw rows", feed.name, raw_rows[feed.name])
+    with Scratch() as scratch:
+        raw = map_concurrently(spark, lambda f: feeds.read(spark, f, scratch), FEEDS, len(FEEDS))
+        for feed, rows in zip(FEEDS, raw, strict=True):
+            seen = Observation()
+            cleaned = CLEANERS[feed](rows.observe(seen, F.count("*").alias("rows")))
+            tables[feed.name] = warehouse.replace_silver(feed, cleaned)
+            raw_rows[feed.name] = seen.get["rows"]
+            log.info("Rebuilt Silver %s from %d raw rows", feed.name, raw_rows[feed.name])
     return SilverLoad(Silver(**tables), raw_rows)
 
 

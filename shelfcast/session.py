@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,10 @@ _DEFAULT_OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For each option that blocks have set: their values, the latest first, and last the original one.
+_OPTION_VALUES: dict[tuple[SparkSession, str], list[str | None]] = {}
+_OPTIONS_LOCK = Lock()
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -37,13 +42,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Set a SQL option for the duration of a block, then restore it."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Set a SQL option for the duration of a block, then restore it.
+
+    Blocks of several threads may overlap; the value from before them all returns after the last.
+    """
+    with _OPTIONS_LOCK:
+        values = _OPTION_VALUES.setdefault((spark, name), [spark.conf.get(name, None)])
+        spark.conf.set(name, value)
+        values.insert(0, value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+        with _OPTIONS_LOCK:
+            values.remove(value)
+            if len(values) == 1:
+                del _OPTION_VALUES[spark, name]
+            if values[0] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, values[0])

@@ -2,7 +2,8 @@
 
 A feed lies under its file name, either as that one file or as a folder of many. Fields are
 found by name, so their order and extra fields don't matter. Neither quoted CSV nor a JSON
-array can be split between tasks: a large feed has to come as many files, or as JSON lines.
+array can be split between tasks, so each file is parsed once into a scratch table. Damage shows
+before any table is touched, and all later work is spread over many tasks.
 """
 
 import csv
@@ -11,20 +12,30 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from shelfcast.sources import folders
 from shelfcast.sources.feeds import FEEDS, Feed
-from shelfcast.sources.file_text import json_objects, without_byte_order_mark
+from shelfcast.sources.file_text import ends_inside_quotes, without_byte_order_mark
+from shelfcast.sources.scratch import Scratch
 from shelfcast.sources.tables import no_rows
 
+# Parsed rows are stored in parts of this size, each of which can go to a task of its own.
+ROWS_PER_PART = 500_000
+
 _GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
+_UNREADABLE = re.compile(r"Encountered error while reading file (\S+?)\.?\s")
+
 
+class DamagedFileError(ValueError):
+    """A file of a feed cannot be loaded. The message names it."""
 
-class MissingFieldError(ValueError):
-    """A feed's files lack a required field."""
+
+class MissingFieldError(DamagedFileError):
+    """A file of a feed lacks a required field."""
 
 
 @dataclass(frozen=True)
@@ -50,23 +61,43 @@ class FeedFolder:
         nothing = no_rows(spark, "file_name string, size_bytes bigint")
         return reduce(DataFrame.union, listings, nothing)
 
-    def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """The raw rows of a feed, as text columns. Unreadable files fail when the rows are used.
+    def read(self, spark: SparkSession, feed: Feed, scratch: Scratch | None = None) -> DataFrame:
+        """The raw rows of a feed as text columns, after all its files have been checked.
+
+        Args:
+            scratch: Holds the parsed rows. By default they last as long as the application.
 
         Raises:
-            MissingFieldError: A CSV header lacks a field, or no JSON object of the feed has it.
+            MissingFieldError: A CSV header lacks a field, or no object of a JSON file has it.
+            DamagedFileError: A file is cut off, or has an open quote or a record of another width.
         """
+        path, scratch = self.path_of(feed), scratch or Scratch()
         if feed.is_csv:
-            return _read_csv(spark, self.path_of(feed), feed)
-        return _read_json(spark, self.path_of(feed), feed, self.json_lines)
+            return _parsed(_read_csv(spark, path, feed), scratch)
+        rows = _parsed(_read_json(spark, path, feed, self.json_lines, StringType()), scratch)
+        _require_json_fields(rows, path, feed, self.json_lines)
+        return rows.drop("location")
 
     def path_of(self, feed: Feed) -> str:
         """The feed's file, or its folder of files."""
         return f"{self.path}/{feed.file_name}"
 
 
-def _text_schema(names: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+def _schema(names: list[str], kind: DataType = StringType()) -> StructType:
+    return StructType([StructField(name, kind) for name in names])
+
+
+def _location() -> Column:
+    return F.col("_metadata.file_path").alias("location")
+
+
+def _parsed(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    try:
+        return scratch.store(rows, rows_per_file=ROWS_PER_PART)
+    except Py4JJavaError as error:
+        if "MALFORMED_RECORD" in str(error) or "TextParsingException" in str(error):
+            raise DamagedFileError(f"{_UNREADABLE.search(str(error))[1]} is malformed") from error
+        raise
 
 
 def _read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
@@ -78,52 +109,85 @@ def _read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
         if missing:
             raise MissingFieldError(f"{files[0]} lacks the fields {missing}")
         places = {names.index(field): field for field in fields}
-        schema = _text_schema([places.get(i, f"extra_{i}") for i in range(len(names))])
+        schema = _schema([places.get(i, f"extra_{i}") for i in range(len(names))])
         literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
-        rows = spark.read.csv(
-            literal_paths, schema, header=True, multiLine=True, escape='"', mode="FAILFAST"
+        # With pruning, the parser would not count the cells of a record.
+        rows = spark.read.option("columnPruning", False).csv(
+            literal_paths,
+            schema,
+            header=True,
+            multiLine=True,
+            escape='"',
+            mode="FAILFAST",
+            unescapedQuoteHandling="RAISE_ERROR",
         )
         parts.append(rows.select(*fields).toDF(*feed.fields))
     return reduce(DataFrame.union, parts, no_rows(spark, feed.text_schema))
 
 
 def _files_by_header(spark: SparkSession, path: str, feed: Feed) -> dict[str, list[str]]:
-    """Group the non-empty files under a path by their first line that names a field.
+    """Check the quotes of the non-empty files under a path, and group them by their header.
 
     One row per file is collected, which is no more than the file listing Spark keeps anyway.
     """
-    location = F.col("_metadata.file_path").alias("location")
-    names_a_field = reduce(or_, map(F.col("value").contains, feed.fields.values()))
-    headers = (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & names_a_field)
-        .select(location, "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("location")
-        .agg(without_byte_order_mark(F.min_by("value", "line")).alias("header"))
-    )
-    files = spark.read.format("binaryFile").load(path).select(location, "path")
+    files = spark.read.format("binaryFile").load(path).select(_location(), "path")
     groups: dict[str, list[str]] = {}
-    for file in files.join(headers, "location", "left").collect():
+    for file in files.join(_inspect_csv(spark, path, feed), "location", "left").collect():
+        if file.left_open:
+            raise DamagedFileError(f"{file.path} has a quoted cell that is not closed properly")
         groups.setdefault(file.header or "", []).append(file.path)
     return groups
 
 
-def _read_json(spark: SparkSession, path: str, feed: Feed, json_lines: bool) -> DataFrame:
-    fields = list(feed.fields.values())
-    rows = spark.read.json(path, _text_schema(fields), multiLine=not json_lines, mode="FAILFAST")
-    rows = rows.toDF(*feed.fields)
-    # One complete record proves that every key is in use, and the first file nearly always
-    # has one. Only otherwise are keys that are always null told from keys that are absent.
-    if rows.dropna().isEmpty() and not rows.isEmpty():
-        text = without_byte_order_mark(F.col("value"))
-        if json_lines:
-            keys = F.json_object_keys(text)
-        else:
-            keys = F.flatten(F.transform(json_objects(text), F.map_keys))
-        used = spark.read.text(path, wholetext=not json_lines).select(
-            F.explode(F.array_intersect(F.lit(fields), keys))
-        )
-        missing = set(fields) - {key for (key,) in used.distinct().collect()}
-        if missing:
-            raise MissingFieldError(f"{path} lacks the fields {sorted(missing)}")
-    return rows
+def _inspect_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Per file, its ``header`` and whether a quote is ``left_open``, from any number of tasks.
+
+    The parser takes everything after an open quote for one cell, without complaint. Most lines
+    with a quote can end in only one way, inside a quoted cell or outside; a few end in the
+    opposite way to how they begin. The last of the former and the flips after it decide.
+    """
+    line, place, ending = F.col("line"), F.col("place"), F.col("ending")
+    names_a_field = (place["block"] == 0) & reduce(or_, map(line.contains, feed.fields.values()))
+    block = F.col("_metadata.file_block_start").alias("block")
+    lines = spark.read.text(path).select(
+        _location(),
+        without_byte_order_mark(F.col("value")).alias("line"),
+        F.struct(block, F.monotonically_increasing_id()).alias("place"),
+    )
+    endings = F.array(*(ends_inside_quotes(line, start) for start in (False, True)))
+    lines = lines.withColumn("ending", F.when(line.contains('"'), endings))
+    flips, settles = ending[0] & ~ending[1], F.coalesce(ending[0] == ending[1], ending.isNotNull())
+    inside = F.coalesce(ending[0], ending[1], F.lit(True)).alias("inside")
+    files = lines.groupBy("location").agg(
+        F.min(F.when(names_a_field, F.struct(place, line)))["line"].alias("header"),
+        F.max(F.when(settles, F.struct(place, inside))).alias("last"),
+        F.collect_list(F.when(flips, place)).alias("flips"),
+    )
+    later = F.filter("flips", lambda flip: F.coalesce(flip > F.col("last.place"), F.lit(True)))
+    left_open = F.coalesce("last.inside", F.lit(False)) != (F.size(later) % 2 == 1)
+    return files.select("location", "header", left_open.alias("left_open"))
+
+
+def _read_json(
+    spark: SparkSession, path: str, feed: Feed, json_lines: bool, kind: DataType
+) -> DataFrame:
+    schema = _schema(list(feed.fields.values()), kind)
+    rows = spark.read.json(path, schema, multiLine=not json_lines, mode="FAILFAST")
+    return rows.select("*", _location()).toDF(*feed.fields, "location")
+
+
+def _require_json_fields(rows: DataFrame, path: str, feed: Feed, json_lines: bool) -> None:
+    """Only files without any value of a field are read again, to tell null from absent."""
+
+    def lacking(values: DataFrame) -> DataFrame:
+        unused = (F.when(F.count(column) == 0, name) for column, name in feed.fields.items())
+        files = values.groupBy("location").agg(F.array_compact(F.array(*unused)).alias("fields"))
+        return files.where(F.size("fields") > 0)
+
+    suspects = [file.location for file in lacking(rows).collect()]
+    if suspects:
+        # Read as a variant, a null that is written out is a value.
+        keyed = _read_json(rows.sparkSession, path, feed, json_lines, VariantType())
+        file = lacking(keyed.where(F.col("location").isin(suspects))).first()
+        if file:
+            raise MissingFieldError(f"{file.location} lacks the fields {file.fields}")

@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)\r?\n"
 
+# A bare JSON number that is not a key, with everything since the previous one.
+_JSON_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -40,21 +46,29 @@ def _cell_value(cell: Column) -> Column:
     return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), unquoted).otherwise(cell)
 
 
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a line of a CSV file ends within a quoted cell; null if its quotes are wrong."""
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    closed, left_open = rf"\A{_CELL}(?:,{_CELL})*+\z", rf'\A(?:{_CELL},)*+"(?:[^"]++|"")*+\z'
+    return F.when(text.rlike(closed), False).when(text.rlike(left_open), True)
+
+
 def json_objects(text: Column) -> Column:
-    """The objects of a JSON array as maps from key to text.
+    """The objects of a JSON array as maps from key to text. Numbers stay as they are written.
 
     The result is null unless the text is exactly one complete array of objects.
     """
     # On its own, from_json takes a lone object for an array and ignores whatever follows the
-    # first value. Nested in an object with a field after it, the text gets no such leniency.
-    nested = F.concat(F.lit('{"objects":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(
-        nested, "objects array<map<string,string>>, complete boolean", _STRICT_JSON
-    )
-    # Passing through a one-element array names the parsed value, so it is parsed only once.
-    return F.transform(F.array(parsed), _complete_objects)[0]
+    # first value. So the text must be the first of exactly two arrays, and the second holds the
+    # text's hash, which the text cannot supply itself.
+    seal = F.xxhash64(text).cast("string")
+    quoted = F.regexp_replace(text, _JSON_NUMBER, '$1"$2"')
+    nested = F.concat(F.lit("["), quoted, F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
+    parsed = F.from_json(nested, "array<array<map<string,string>>>", _STRICT_JSON)
 
+    def sealed_objects(arrays: Column) -> Column:
+        objects, is_sealed = F.get(arrays, 0), F.get(F.get(arrays, 1), 0)["seal"] == seal
+        return F.when(is_sealed & F.forall(objects, F.isnotnull), objects)
 
-def _complete_objects(parsed: Column) -> Column:
-    objects = parsed["objects"]
-    return F.when(parsed["complete"] & F.forall(objects, F.isnotnull), objects)
+    # Passing through a one-element array names the parsed value, so it is parsed only once.
+    return F.transform(F.array(parsed), sealed_objects)[0]

@@ -55,13 +55,16 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self.release(*self._folders)
 
-    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def store(
+        self, rows: DataFrame, partition_by: str | None = None, rows_per_file: int = 0
+    ) -> DataFrame:
         """Write rows and read them back. The shuffle files behind them are dropped at once."""
         spark = rows.sparkSession
         folder = _new_folder(spark, "step")
         path = f"{folder.path}/rows"
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
         with session_option(spark, _DROP_SPENT_SHUFFLES, "true"):
-            rows.write.parquet(path, partitionBy=partition_by, compression=self._compression)
+            writer.parquet(path, partitionBy=partition_by, compression=self._compression)
         stored = spark.read.schema(rows.schema).parquet(path)
         stored = stored.select(*rows.columns) if partition_by else stored
         self._folders[stored] = folder

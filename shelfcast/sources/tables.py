@@ -1,4 +1,4 @@
-"""Stored tables. All are plain Parquet folders that any other tool can read."""
+"""Stored tables that are plain Parquet folders, which any other tool can read."""
 
 import re
 from collections.abc import Iterable
@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from shelfcast.session import session_option
 from shelfcast.sources import folders
 
+_WHOLE_TABLE = "edition=current"
+
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that has not been published."""
@@ -23,10 +25,15 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the columns of ``schema`` from a table, or raise :class:`MissingTableError`."""
+def require_table(spark: SparkSession, path: str) -> None:
+    """Raise :class:`MissingTableError` unless a table has been published at the path."""
     if not folders.exists(spark, path):
         raise MissingTableError(f"No table has been published at {path}")
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the columns of ``schema`` from a table, or raise :class:`MissingTableError`."""
+    require_table(spark, path)
     return _read_folders(spark, path, schema, [path])
 
 
@@ -49,7 +56,26 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFram
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a table's contents and return the stored rows."""
+    """Replace a table's contents and return the stored rows. A failed job leaves the old ones.
+
+    The rows form a single partition, which Spark stages and swaps in once it is complete.
+    """
+    spark, (column, value) = rows.sparkSession, _WHOLE_TABLE.split("=")
+    earlier = [name for name in folders.list_names(spark, path) if name == _WHOLE_TABLE]
+    watch = folders.FolderWatch(spark, path, earlier)
+    _swap_in(rows.withColumn(column, F.lit(value)), path, column)
+    for folder in watch.unchanged():
+        _overwrite_folder(rows.limit(0), f"{path}/{folder}")
+    return spark.read.schema(rows.schema).parquet(path).drop(column)
+
+
+def _swap_in(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Replace the partitions that have rows, and no others."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=partition_by)
+
+
+def _overwrite_folder(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -131,18 +157,13 @@ class PartitionedTable:
         with session_option(
             rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"
         ):
-            (
-                rows.select(*self.columns)
-                .hint("rebalance", self.partition_by)
-                .sortWithinPartitions(self.partition_by, *self.sort_by)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .parquet(self.path, partitionBy=self.partition_by)
-            )
+            spread = rows.select(*self.columns).hint("rebalance", self.partition_by)
+            ordered = spread.sortWithinPartitions(self.partition_by, *self.sort_by)
+            _swap_in(ordered, self.path, self.partition_by)
         # Dynamic overwrite skips a partition that gets no rows, so that one is written empty.
         for folder in watch.unchanged():
             nothing = no_rows(self.spark, self.schema).drop(self.partition_by)
-            replace_table(nothing, f"{self.path}/{folder}")
+            _overwrite_folder(nothing, f"{self.path}/{folder}")
 
 
 @dataclass(frozen=True)
@@ -158,7 +179,7 @@ class BatchTable:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", str(batch)):
             raise ValueError(f"A batch name becomes a folder name, which {batch!r} cannot be")
         columns = StructType.fromDDL(self.schema).names
-        return replace_table(rows.select(*columns), f"{self.path}/batch={batch}")
+        return _overwrite_folder(rows.select(*columns), f"{self.path}/batch={batch}")
 
     def read(self, batches: Iterable[int | str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""

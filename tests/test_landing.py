@@ -53,6 +53,12 @@ CASES = [
     (TRENDS, json.dumps([READING])[:-1], "unreadable", None),
     (TRENDS, json.dumps([READING]) * 2, "unreadable", None),
     (TRENDS, json.dumps([READING]) + "}", "unreadable", None),
+    (TRENDS, json.dumps([READING]) + ',"x":1', "unreadable", None),
+    (TRENDS, json.dumps([READING]) + ',"complete":true} junk', "unreadable", None),
+    (TRENDS, json.dumps([READING]) + ',[{"seal":"0"}]] junk ]', "unreadable", None),
+    (TRENDS, json.dumps([READING]) + ",[]", "unreadable", None),
+    (TRENDS, json.dumps([READING]).replace(": 5", ": 05"), "unreadable", None),
+    (TRENDS, json.dumps([READING]).replace("{", "{1: 2, "), "unreadable", None),
     (TRENDS, json.dumps([READING, None]), "unreadable", None),
     (TRENDS, json.dumps([READING, 1]), "unreadable", None),
     (TRENDS, json.dumps([READING | {"Indice de popularité": 5.5}]), "bad_value", 1),
@@ -176,3 +182,11 @@ def test_the_blocking_audit_names_the_absent_feeds(spark):
     rows = [(n, 1, feed.file_name, "" if feed is SALES else "x") for n, feed in enumerate(FEEDS)]
     with pytest.raises(AbsentFeedError, match="feeds: clickstream.json, historique_ventes.csv$"):
         require_feeds(audit_drops(frame(spark, rows[:3], LANDING_FILES_SCHEMA)))
+
+
+def test_json_numbers_load_as_they_are_written(spark):
+    users = ["12.50", "1e2", "-0", "0.10E+01", r'"say \"1.50\", 2.50"']
+    record = json.dumps(dict.fromkeys(CLICKS.fields.values()) | {"Utilisateur": "USER"})
+    text = f"[{','.join(record.replace(json.dumps('USER'), user) for user in users)}]"
+    file = check_files(frame(spark, [(1, 1, CLICKS.file_name, text)], LANDING_FILES_SCHEMA)).first()
+    assert [record[3] for record in file["values"]] == [*users[:4], 'say "1.50", 2.50']
