@@ -6,9 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.dates import DaySpan
 from shelfcast.gold.demand import daily_demand
 from shelfcast.series.calendar import Calendar
-from shelfcast.silver.cleaning import CLEANERS, Silver, clean_catalog
+from shelfcast.silver.cleaning import CLEANERS, Silver, clean_catalog, clean_clicks_during
 from shelfcast.silver.deliveries import delivery_dates
 from shelfcast.sources.feeds import (
     CATALOG,
@@ -18,6 +19,8 @@ from shelfcast.sources.feeds import (
     Feed,
     read_catalog_updates,
     read_feed,
+    read_stock_levels,
+    read_supplier_orders,
 )
 from shelfcast.sources.scratch import materialize
 
@@ -61,6 +64,20 @@ class Shop:
         """The cleaned clicks."""
         return self._clean(CLICKS)
 
+    def clicks_during(self, days: DaySpan) -> DataFrame:
+        """The cleaned clicks of some days, without a scan of the others."""
+        return clean_clicks_during(self.raw(CLICKS), days)
+
+    @cached_property
+    def stock_levels(self) -> DataFrame:
+        """The warehouses' reports of closing stock."""
+        return read_stock_levels(self.spark, self.data_dir)
+
+    @cached_property
+    def supplier_orders(self) -> DataFrame:
+        """The orders placed with suppliers, and their receipts."""
+        return read_supplier_orders(self.spark, self.data_dir)
+
     @cached_property
     def silver(self) -> Silver:
         """All four cleaned feeds."""

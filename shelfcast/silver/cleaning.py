@@ -15,6 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import DaySpan
 from shelfcast.functions.parsing import (
     empty_as_null,
     is_money_text,
@@ -103,6 +104,15 @@ def clean_clicks(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_clicks_during(raw: DataFrame, days: DaySpan) -> DataFrame:
+    """The cleaned clicks of some days.
+
+    Times sort like their text, so the range reaches the scan and no other click is parsed.
+    """
+    first, beyond = days.start.cast("string"), F.date_add(days.end, 1).cast("string")
+    return clean_clicks(raw.where((F.col("click_time") >= first) & (F.col("click_time") < beyond)))
+
+
 CLEANERS: Mapping[Feed, Callable[[DataFrame], DataFrame]] = {
     CATALOG: clean_catalog,
     SALES: clean_sales,

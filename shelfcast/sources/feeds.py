@@ -94,6 +94,15 @@ CATALOG_UPDATES_SCHEMA = (
     f"update_id bigint, {CATALOG.text_schema}, delisted boolean, effective_on date, landed_on date"
 )
 LANDING_FILES_SCHEMA = "file_id bigint, drop_id bigint, file_name string, file_text string"
+STOCK_LEVELS_SCHEMA = (
+    "report_id bigint, product_id string, warehouse_id bigint, stock_on date, on_hand int, "
+    "landed_on date"
+)
+SUPPLIER_ORDERS_SCHEMA = (
+    "purchase_id bigint, supplier_id bigint, product_id string, warehouse_id bigint, "
+    "ordered_on date, lead_days int, ordered_units int, cancelled boolean, "
+    "receipts array<struct<received_on: date, units: int>>"
+)
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -111,6 +120,20 @@ def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LANDING_FILES_SCHEMA).parquet(f"{data_dir}/landing_files.parquet")
 
 
-def stream_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The raw rows of a feed as a stream of the Parquet files that appear in a folder."""
-    return spark.readStream.schema(feed.schema).parquet(folder)
+def read_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports of closing stock per product, warehouse and day. A day may be reported again."""
+    return spark.read.schema(STOCK_LEVELS_SCHEMA).parquet(f"{data_dir}/stock_levels.parquet")
+
+
+def read_supplier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders placed with suppliers, each with its receipts. Rows that share an id are copies."""
+    return spark.read.schema(SUPPLIER_ORDERS_SCHEMA).parquet(f"{data_dir}/supplier_orders.parquet")
+
+
+def stream_feed(spark: SparkSession, folder: str, feed: Feed, batch_bytes: int) -> DataFrame:
+    """The raw rows of a feed as a stream of the Parquet files that appear in a folder.
+
+    A batch takes the oldest new files, up to ``batch_bytes`` of them but at least one.
+    """
+    files = spark.readStream.schema(feed.schema).option("maxBytesPerTrigger", batch_bytes)
+    return files.parquet(folder)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.forecasting.forest import DemandModel
-from shelfcast.functions.dates import DaySpan, day_of
+from shelfcast.functions.dates import DaySpan
 from shelfcast.functions.nulls import not_null
 from shelfcast.gold.demand import DEFAULT_POPULARITY, PRODUCT_DAY, daily_clicks, readings
 from shelfcast.gold.incremental import IncrementalGold
-from shelfcast.silver.cleaning import CLEANERS, Silver, clean_clicks
+from shelfcast.silver.cleaning import CLEANERS, Silver, clean_clicks_during
 from shelfcast.sources.feeds import CLICKS, SALES, TRENDS
 from shelfcast.sources.scratch import cached
 from shelfcast.sources.tables import PartitionedTable
@@ -96,8 +96,7 @@ class DemandNowcast(StreamJob):
         return self._estimates.read()
 
     def _writer(self, clicks: DataFrame) -> DataStreamWriter:
-        is_live = self._live.holds(day_of("click_timestamp"))
-        live = clean_clicks(clicks).where(is_live & not_null("product_id"))
+        live = clean_clicks_during(clicks, self._live).where(not_null("product_id"))
         counts = daily_clicks(live).withColumnRenamed("click_day", "activity_date")
         return counts.writeStream.outputMode("update").foreachBatch(self._estimate)
 

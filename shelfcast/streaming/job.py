@@ -10,6 +10,7 @@ from shelfcast.session import is_local, session_option
 from shelfcast.sources.feeds import Feed, stream_feed
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_BATCH_BYTES_PER_CORE = 32 << 20
 
 
 class StreamJob(ABC):
@@ -37,9 +38,19 @@ class StreamJob(ABC):
                 options.enter_context(session_option(self.spark, name, value))
             return writer.trigger(**trigger).start()
 
-    def watch(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Start on the raw Parquet files that appear under ``<inbox>/<feed name>``."""
-        streams = (stream_feed(self.spark, f"{inbox}/{feed.name}", feed) for feed in self.feeds)
+    def watch(
+        self, inbox: str, every: str | None = None, batch_bytes: int | None = None
+    ) -> StreamingQuery:
+        """Start on the raw Parquet files that appear under ``<inbox>/<feed name>``.
+
+        State is freed only between batches, so a backlog is worked off a few files at a time,
+        oldest first. No file may therefore hold an earlier ``landed_on`` than an older file.
+
+        Args:
+            batch_bytes: The most that a batch takes of each feed; by default 32 MiB per core.
+        """
+        limit = batch_bytes or _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        streams = (stream_feed(self.spark, f"{inbox}/{f.name}", f, limit) for f in self.feeds)
         return self.start(*streams, every=every)
 
     @abstractmethod
@@ -53,14 +64,14 @@ class StreamJob(ABC):
 
 def _default_options(spark: SparkSession) -> dict[str, str]:
     """The options that a job starts with unless the session sets them."""
-    # Merging session windows inside each task keeps a robot's clicks out of the shuffle.
-    options = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    if is_local(spark):
-        # Each partition is a state store of its own, and none are merged when they are small.
-        cores = spark.sparkContext.defaultParallelism
-        return options | {"spark.sql.shuffle.partitions": str(cores)}
-    # On a cluster, days of clicks are too much state for the heap.
-    return options | {
+    options = {
+        # Merging session windows inside each task keeps a robot's clicks out of the shuffle.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # Days of clicks are too much state for the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    if is_local(spark):
+        # Each partition is a state store of its own, and none are merged when they are small.
+        options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return options

@@ -1,31 +1,57 @@
 """Feeding stored history to a streaming job, to bring a new one up to date or to rehearse."""
 
 import math
+import sys
+from collections.abc import Iterator
+from datetime import date
+from functools import reduce
 from typing import TypeVar
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.shop import Shop
-from shelfcast.silver.deliveries import delivery_dates
 from shelfcast.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
+_BATCH_ROWS_PER_CORE = 1_000_000
 
-def replay(job: Job, shop: Shop, inbox: str, sittings: int = 3) -> Job:
+
+def replay(
+    job: Job, shop: Shop, inbox: str, sittings: int = 3, batch_rows: int | None = None
+) -> Job:
     """Deliver a shop's feeds to a job in the order they landed, and return the job.
 
-    The nights are split over a few sittings. In each, their rows appear under
-    ``<inbox>/<feed name>`` and the job is started from its checkpoint, catches up and stops.
-    Afterwards it can go on with new files in the same inbox.
+    The nights are split over sittings. In each, their rows appear under ``<inbox>/<feed name>``
+    and the job is started from its checkpoint, catches up and stops. Afterwards it can go on
+    with new files in the same inbox.
+
+    Args:
+        sittings: The least number of sittings, as long as there are that many nights.
+        batch_rows: Nights share a sitting only while they have no more rows than this, so the
+            job's state does not grow with the history. By default a million per core.
     """
     history = {feed: shop.raw(feed) for feed in job.feeds}
-    nights = delivery_dates(*history.values())
-    step = max(1, math.ceil(len(nights) / sittings))
-    for first in range(0, len(nights), step):
-        due = nights[first : first + step]
+    landings = reduce(DataFrame.union, (rows.select("landed_on") for rows in history.values()))
+    nights = dict(sorted(landings.groupBy("landed_on").count().collect()))
+    batch_rows = batch_rows or _BATCH_ROWS_PER_CORE * shop.spark.sparkContext.defaultParallelism
+    for due in _sittings(nights, math.ceil(len(nights) / sittings), batch_rows):
         for feed, rows in history.items():
             landed = rows.where(F.col("landed_on").between(due[0], due[-1]))
             landed.write.mode("append").parquet(f"{inbox}/{feed.name}")
-        job.watch(inbox).awaitTermination()
+        # Files that mix nights must make one batch; those of a single night can come in any order.
+        job.watch(inbox, batch_bytes=sys.maxsize if len(due) > 1 else None).awaitTermination()
     return job
+
+
+def _sittings(nights: dict[date, int], max_nights: int, max_rows: int) -> Iterator[list[date]]:
+    due, rows = [], 0
+    for night, count in nights.items():
+        if due and (len(due) == max_nights or rows + count > max_rows):
+            yield due
+            due, rows = [], 0
+        due.append(night)
+        rows += count
+    if due:
+        yield due

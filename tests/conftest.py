@@ -1,6 +1,5 @@
 """One Spark session and the shops that the tests share."""
 
-import os
 import uuid
 from collections.abc import Callable
 
@@ -11,7 +10,7 @@ from shelfcast.plans.warehouse import Warehouse
 from shelfcast.session import build_session
 from shelfcast.shop import Shop
 from tests.odd_rows import odd_tables
-from tests.support import write_shop
+from tests.support import sample_dir, write_shop
 
 
 @pytest.fixture(scope="session")
@@ -35,13 +34,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Realistic feeds of about 40 products."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def shop(spark: SparkSession) -> Shop:
     """Realistic feeds of about 400 products, which is enough to evaluate a model."""
-    return Shop(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Shop(spark, sample_dir("sf0.01"))
 
 
 @pytest.fixture(scope="session")

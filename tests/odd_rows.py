@@ -3,7 +3,7 @@
 import random
 from itertools import cycle
 
-from tests.support import CART, VIEW, click, day, product, sale, trend
+from tests.support import CART, VIEW, click, day, product, purchase, sale, stock_reports, trend
 
 DAYS = 66
 
@@ -34,6 +34,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         "clicks": _with_copies(rng, _clicks(rng)),
         "trends": _with_copies(rng, _trends(rng)),
         "files": [(1, 1, "clickstream.json", "é"), (2, 1, "notes", "x"), (3, 2, "notes", None)],
+        "stock": _with_copies(rng, _stock(rng)),
+        "purchases": _with_copies(rng, _purchases(rng)),
     }
 
 
@@ -150,3 +152,35 @@ def _trends(rng: random.Random) -> list[tuple]:
         popularity = rng.choice([None, *rng.sample(range(101), 9)])
         rows.append(trend(rng.choice(_CATEGORIES), on, popularity, landed=_landed(rng, on)))
     return rows
+
+
+def _stock(rng: random.Random) -> list[tuple]:
+    levels = [0, 0, 0, -2, 1, 5, 40, None, 2_000_000_000]
+    return stock_reports(
+        *(
+            (rng.choice(_SEEN), rng.randrange(-2, DAYS + 3), rng.choice(levels), rng.randint(1, 2))
+            for _ in range(900)
+        )
+    )
+
+
+def _purchases(rng: random.Random) -> list[tuple]:
+    rows = []
+    for purchase_id in range(200):
+        on = rng.choice([rng.randrange(-9, DAYS), DAYS - 1, DAYS, DAYS + 1])
+        receipts = [
+            (rng.choice([on + 2, on + 2, on + 5, None]), rng.choice([3, 3, 6, -3, 0, None]))
+            for _ in range(rng.randrange(4))
+        ]
+        *details, arrived = purchase(
+            purchase_id,
+            rng.choice(_SOLD),
+            on,
+            rng.choice([0, 2, 5, 9, None]),
+            rng.choice([3, 6, 6, 0, -1, None]),
+            *receipts,
+            supplier=rng.choice([1, 1, 2, None]),
+            cancelled=rng.choice([False, False, None, True]),
+        )
+        rows.append((*details, rng.choice([arrived, arrived, [None, *arrived], None])))
+    return rows

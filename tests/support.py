@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import math
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import date, timedelta
@@ -18,7 +19,13 @@ from pyspark.sql.types import StructType
 
 from shelfcast.functions.measures import CART_ACTION, VIEW_ACTION
 from shelfcast.sources.feed_files import FeedFolder
-from shelfcast.sources.feeds import CATALOG_UPDATES_SCHEMA, FEEDS, LANDING_FILES_SCHEMA
+from shelfcast.sources.feeds import (
+    CATALOG_UPDATES_SCHEMA,
+    FEEDS,
+    LANDING_FILES_SCHEMA,
+    STOCK_LEVELS_SCHEMA,
+    SUPPLIER_ORDERS_SCHEMA,
+)
 
 VIEW, CART = VIEW_ACTION, CART_ACTION
 
@@ -26,11 +33,20 @@ VIEW, CART = VIEW_ACTION, CART_ACTION
 TABLES = {feed.name: (feed.table, feed.schema) for feed in FEEDS} | {
     "updates": ("catalog_updates", CATALOG_UPDATES_SCHEMA),
     "files": ("landing_files", LANDING_FILES_SCHEMA),
+    "stock": ("stock_levels", STOCK_LEVELS_SCHEMA),
+    "purchases": ("supplier_orders", SUPPLIER_ORDERS_SCHEMA),
 }
 
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 
 
+def sample_dir(scale: str) -> str:
+    """The sample tables of a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def day(number: int) -> date:
     """Day 1 is Monday 2024-01-01."""
     return date(2023, 12, 31) + timedelta(number)
@@ -59,6 +75,22 @@ def trend(category, on, popularity, *, landed=None) -> tuple:
     return "keyword", popularity, day(on).isoformat(), category, _landing(on, landed)
 
 
+def stock_reports(*figures: tuple) -> list[tuple]:
+    """Reports in order of arrival, from product, numbered day, units and maybe a warehouse."""
+    return [
+        (report_id, product_id, (*warehouse, 1)[0], day(on), units, day(on + 1))
+        for report_id, (product_id, on, units, *warehouse) in enumerate(figures)
+    ]
+
+
+def purchase(
+    purchase_id, product_id, on, lead_days, units, *receipts, supplier=1, cancelled=None
+) -> tuple:
+    """A supplier order. Each receipt is a numbered day and its units."""
+    arrived = [{"received_on": None if n is None else day(n), "units": k} for n, k in receipts]
+    return purchase_id, supplier, product_id, 1, day(on), lead_days, units, cancelled, arrived
+
+
 def _time(on: int | None, at: str) -> str | None:
     return None if on is None else f"{day(on)}T{at}"
 
@@ -107,6 +139,10 @@ def files_under(folder: Path | str) -> set[Path]:
     return files
 
 
+def rows_in(files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode=mode)

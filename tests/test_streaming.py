@@ -1,18 +1,32 @@
 """What batch boundaries, restarts and late rows do to the streaming jobs."""
 
+import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.forecasting.evaluation import last_week, split_at
 from shelfcast.forecasting.forest import DemandModel, ForestSettings
+from shelfcast.sources.feeds import CLICKS
 from shelfcast.sources.tables import BatchTable
 from shelfcast.sql_definitions import with_definitions
 from shelfcast.streaming.clicks import ClickDedup, UserVisits, ViewToCart
 from shelfcast.streaming.demand import DemandNowcast
+from shelfcast.streaming.queries import stream_demand_nowcast
 from shelfcast.streaming.replay import replay
 from shelfcast.streaming.sales import QualityMonitor, SalesToSilver, StockAlerts
-from tests.support import CART, assert_same_rows, click, day, frame, rows_of, run_sql, sale
+from tests.support import (
+    CART,
+    arrow_table,
+    assert_same_rows,
+    click,
+    day,
+    frame,
+    rows_of,
+    run_sql,
+    sale,
+)
 
 
 def time(on, at):
@@ -81,11 +95,32 @@ def test_dedup_remembers_clicks_for_as_long_as_copies_count(spark, tmp_path, del
     assert progress.stateOperators[0].numRowsTotal == 2
 
 
-@pytest.mark.parametrize("local", [True, False], ids=["heap state", "RocksDB state"])
-def test_a_late_click_joins_two_visits_which_later_leave_the_state(
-    spark, tmp_path, deliver, monkeypatch, local
-):
-    monkeypatch.setattr("shelfcast.streaming.job.is_local", lambda _: local)
+def test_a_backlog_is_worked_off_in_batches_with_little_state(spark, tmp_path):
+    inbox = tmp_path / "inbox" / CLICKS.name
+    inbox.mkdir(parents=True)
+    for on in range(3, 63, 3):
+        file = inbox / f"{on}.parquet"
+        clicks = [click(f"P{n % 50}", on) for n in range(60)]
+        pq.write_table(arrow_table(clicks, CLICKS.schema), file)
+        os.utime(file, (file.stat().st_atime, inbox.parent.stat().st_mtime + on))
+    job = ClickDedup(spark, str(tmp_path))
+    query = job.watch(str(inbox.parent), batch_bytes=int(2.5 * file.stat().st_size))
+    query.awaitTermination()
+    states = [batch.stateOperators[0] for batch in query.recentProgress]
+    assert job.read().count() == 1000
+    assert len(states) >= 10 and max(state.numRowsTotal for state in states) <= 200
+    assert any(name.startswith("rocksdb") for name in states[0].customMetrics)
+
+
+def test_a_replay_keeps_its_batches_small_and_in_landing_order(spark, make_shop, tmp_path):
+    clicks = [click(f"P{n}", on, landed=on + n % 2) for on in (30, 1, 20, 10) for n in range(10)]
+    job = ClickDedup(spark, str(tmp_path))
+    replay(job, make_shop(clicks=clicks), f"{tmp_path}/inbox", sittings=1, batch_rows=10)
+    batches = spark.read.parquet(f"{tmp_path}/clicks").groupBy("batch").count()
+    assert [batch["count"] for batch in batches.collect()] == [10] * 4
+
+
+def test_a_late_click_joins_two_visits_which_later_leave_the_state(spark, tmp_path, deliver):
     job = UserVisits(spark, str(tmp_path))
     deliver(job, click("A", 1, at="23:30:00"), click("A", 2, at="00:30:00"))
     assert job.read().count() == 2
@@ -127,3 +162,10 @@ def test_the_nowcast_ends_at_the_models_score_of_the_final_counts(spark, shop, t
     )
     expected = model.score(spark.createDataFrame(run_sql(features, shop.data_dir)))
     assert_same_rows(replay(job, shop, f"{tmp_path}/inbox", sittings=2).read(), expected)
+
+
+def test_the_nowcast_ranks_the_last_weeks_product_days_like_their_sales(spark, shop):
+    nowcast = stream_demand_nowcast(spark, shop.data_dir)
+    table = nowcast.join(shop.sales_calendar.daily, ["product_id", "activity_date"], "left")
+    ranks = table.select("expected_units", "units_sold").fillna(0).toPandas().rank()
+    assert ranks.expected_units.corr(ranks.units_sold) > 0.3
