@@ -3,9 +3,10 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import week_start
 from shelfcast.functions.measures import totals
 from shelfcast.functions.nulls import not_null
 from shelfcast.gold.demand import (
@@ -30,11 +31,16 @@ log = logging.getLogger(__name__)
 
 _TRENDS_SCHEMA = "associated_category string, collection_date date, popularity_index int"
 
+# Stored activity is clustered by week and then by one of so many groups of products, so that
+# Parquet statistics can skip the rest both when a few days and when a few products are wanted.
+_PRODUCT_GROUPS = 4096
+
 
 class IncrementalGold:
     """A Gold table, at ``gold_path``, that always equals a rebuild over all merged deliveries.
 
-    Raw history is never read again. Beside Gold, the folder keeps for each delivery:
+    Raw history is never read again, and a merge writes only the product days that it changes
+    (see ``KeyedTable``). Beside Gold, the folder keeps for each delivery:
 
     * ``activity``: its sums per product and day, which include the days Gold leaves out;
     * ``trends``: its readings;
@@ -55,7 +61,7 @@ class IncrementalGold:
         self._activity = BatchTable(
             spark,
             f"{folder}/activity",
-            f"product_id string, activity_date date, {_counts(ACTIVITY_MEASURES)}",
+            f"product_id string, activity_date date, {_counts(['group', *ACTIVITY_MEASURES])}",
         )
         self._sellers = BatchTable(
             spark, f"{folder}/sellers", f"product_id string, {_counts(selling_facts())}"
@@ -80,9 +86,9 @@ class IncrementalGold:
         enforce_gate(delivery.sales)
 
         activity = daily_activity(delivery.sales, delivery.clicks).where(not_null("product_id"))
-        activity = self._activity.append(activity.sortWithinPartitions("activity_date"), name)
+        activity = self._activity.append(_clustered(activity), name)
         trends = self._trends.append(delivery.trends, name)
-        restated = self._sellers.append(_new_sellers(activity, self._sellers.read(earlier)), name)
+        restated = self._sellers.append(new_sellers(activity, self._sellers.read(earlier)), name)
         if earlier:
             self._restate(delivery.catalog, activity, trends, restated, [*earlier, name])
         else:
@@ -92,6 +98,10 @@ class IncrementalGold:
         log.info("Merged delivery %s into Gold", name)
         return True
 
+    def compact(self) -> None:
+        """Fold the merged changes into the day folders now, for readers of plain Parquet."""
+        self._gold.compact()
+
     def rebuild(self, catalog: DataFrame) -> None:
         """Rebuild all of Gold from the stored sums, for a changed catalogue or a damaged table."""
         deliveries = self.applied()
@@ -109,23 +119,10 @@ class IncrementalGold:
         deliveries: list[str],
     ) -> None:
         """Recompute the product days that a delivery can have changed, and merge them in."""
-        new_readings = readings(trends)
-        touched = activity.select(*PRODUCT_DAY).union(
-            product_categories(catalog).join(new_readings, "category").select(*PRODUCT_DAY)
-        )
-        dates = activity.select("activity_date").union(new_readings.select("activity_date"))
-        days = [day for (day,) in dates.distinct().collect() if day]
-
-        history = self._activity.read(deliveries).where(not_null("activity_date"))
-        single_days = (
-            history.where(F.col("activity_date").isin(days))
-            .join(touched, PRODUCT_DAY, "left_semi")
-            .join(restated, "product_id", "left_anti")
-        )
-        whole_products = history.join(restated, "product_id", "left_semi")
-        stale = sum_activity(single_days.unionByName(whole_products)).join(
-            listed_products(catalog), "product_id", "left_semi"
-        )
+        history = self._activity.read(deliveries)
+        groups = [group for (group,) in restated.select(_product_group()).distinct().collect()]
+        of_restated = history.where(F.col("group").isin(groups))
+        stale = sum_activity(changeable(history, of_restated, catalog, activity, trends, restated))
         names = list(selling_facts())
         facts = self._sellers.read(deliveries).groupBy("product_id").agg(*totals(*names))
         with cached(stale):
@@ -134,17 +131,61 @@ class IncrementalGold:
             self._gold.merge(rows, stale.select(*PRODUCT_DAY))
 
 
-def _counts(names: Iterable[str]) -> str:
-    return ", ".join(f"{name} bigint" for name in names)
+def changeable(
+    history: DataFrame,
+    restated_history: DataFrame,
+    catalog: DataFrame,
+    activity: DataFrame,
+    trends: DataFrame,
+    restated: DataFrame,
+) -> DataFrame:
+    """The rows of ``history`` on the product days that a delivery can change in Gold.
+
+    Args:
+        restated_history: A part of ``history`` that has all rows of the ``restated`` products.
+        activity: The delivery's own activity.
+        trends: The delivery's readings.
+        restated: The products that it gives a first or an undated sale.
+    """
+    new_readings = readings(trends)
+    touched = activity.select(*PRODUCT_DAY).union(
+        product_categories(catalog).join(new_readings, "category").select(*PRODUCT_DAY)
+    )
+    dates = activity.select("activity_date").union(new_readings.select("activity_date"))
+    days = [day for (day,) in dates.distinct().collect() if day]
+    single_days = (
+        history.where(F.col("activity_date").isin(days))
+        .join(touched, PRODUCT_DAY, "left_semi")
+        .join(restated, "product_id", "left_anti")
+    )
+    dated = restated_history.where(not_null("activity_date"))
+    whole_products = dated.join(restated, "product_id", "left_semi")
+    both = single_days.unionByName(whole_products)
+    return both.join(listed_products(catalog), "product_id", "left_semi")
+
 
+def seller_facts(activity: DataFrame) -> DataFrame:
+    """The ``selling_facts`` of each product that has a sale in ``activity``."""
+    sold = activity.where(F.col("sale_rows") > 0).groupBy("product_id")
+    return sold.agg(*(F.sum(value).alias(name) for name, value in selling_facts().items()))
 
-def _new_sellers(activity: DataFrame, known_sellers: DataFrame) -> DataFrame:
+
+def new_sellers(activity: DataFrame, known_sellers: DataFrame) -> DataFrame:
     """The selling facts of products with their first sale, or an undated one, in ``activity``."""
-    facts = (
-        activity.where(F.col("sale_rows") > 0)
-        .groupBy("product_id")
-        .agg(*(F.sum(value).alias(name) for name, value in selling_facts().items()))
-    )
     known = known_sellers.select(F.col("product_id").alias("seller"))
     nothing_new = (F.col("product_id") == F.col("seller")) & (F.col("undated_rows") == 0)
-    return facts.join(known, nothing_new, "left_anti")
+    return seller_facts(activity).join(known, nothing_new, "left_anti")
+
+
+def _product_group() -> Column:
+    return F.pmod(F.xxhash64("product_id"), F.lit(_PRODUCT_GROUPS))
+
+
+def _clustered(activity: DataFrame) -> DataFrame:
+    order = [week_start(F.col("activity_date")), F.col("group")]
+    grouped = activity.withColumn("group", _product_group())
+    return grouped.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _counts(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} bigint" for name in names)

@@ -1,5 +1,7 @@
 """Gold and its daily building blocks, computed from a folder of raw feed tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.dates import DaySpan
@@ -54,5 +56,6 @@ def gold_backfill(spark: SparkSession, data_dir: str, days: int = 14) -> DataFra
     shop = Shop(spark, data_dir)
     table = gold_table(spark, f"{scratch_folder(spark, 'gold')}/daily_demand")
     table.replace(demand.daily_demand(on_time(shop.silver)))
-    backfill_gold(shop.silver, table.path, DaySpan.of(shop.sales, "sale_date").ending(days))
+    latest = DaySpan.of(shop.sales, "sale_date").ending(days)
+    backfill_gold(replace(shop.silver, clicks=shop.clicks_during(latest)), table.path, latest)
     return table.read()

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import money_total
-from shelfcast.gold.demand import daily_activity, demand_from_activity, sum_activity
+from shelfcast.gold.demand import daily_activity, demand_rows, selling_facts, sum_activity
+from shelfcast.gold.incremental import changeable, new_sellers, seller_facts
 from shelfcast.silver.cleaning import Silver
 from shelfcast.sources.scratch import materialize
 
@@ -41,14 +42,22 @@ def compare_gold(old: DataFrame, new: DataFrame) -> DataFrame:
 def restatements(silver: Silver, known_before: Column) -> DataFrame:
     """Compare Gold over all rows with Gold over the nightly rows that were ``known_before``.
 
-    Sales and clicks are read once; both versions are assembled from the same daily sums.
+    Sales and clicks are read once. Both versions are then built from the same daily sums, and
+    only for the product days that the other rows can have changed.
     """
     sales, clicks = (
         rows.withColumn("known", known_before) for rows in (silver.sales, silver.clicks)
     )
     activity = materialize(daily_activity(sales, clicks, scope=["known"]))
-    old = demand_from_activity(
-        activity.where("known"), silver.catalog, silver.trends.where(known_before)
-    )
-    new = demand_from_activity(sum_activity(activity), silver.catalog, silver.trends)
-    return compare_gold(old, new)
+    earlier, delivered = activity.where("known"), activity.where("NOT known")
+    restated = new_sellers(delivered, seller_facts(earlier))
+    readings = silver.trends.where(~known_before)
+    stale = changeable(activity, activity, silver.catalog, delivered, readings, restated)
+    stale = materialize(stale)
+
+    def gold(days: DataFrame, history: DataFrame, trends: DataFrame) -> DataFrame:
+        described = days.join(seller_facts(history), "product_id", "left")
+        return demand_rows(described.fillna(0, list(selling_facts())), silver.catalog, trends)
+
+    old = gold(stale.where("known"), earlier, silver.trends.where(known_before))
+    return compare_gold(old, gold(sum_activity(stale), activity, silver.trends))

@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import DaySpan, day_of
-from shelfcast.gold.demand import GOLD_SCHEMA, daily_demand
+from shelfcast.gold.demand import GOLD_SCHEMA, PRODUCT_DAY, daily_demand
 from shelfcast.silver.cleaning import Silver
-from shelfcast.sources.tables import PartitionedTable, read_table
+from shelfcast.sources.logged_tables import KeyedTable
+from shelfcast.sources.tables import PartitionedTable, require_table
 
 log = logging.getLogger(__name__)
 
 
-def gold_table(spark: SparkSession, path: str) -> PartitionedTable:
+def gold_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table at a path. Full rebuilds, backfills and merges all share this layout."""
-    return PartitionedTable(spark, path, GOLD_SCHEMA, "activity_date", sort_by=("product_id",))
+    days = PartitionedTable(spark, path, GOLD_SCHEMA, "activity_date", sort_by=("product_id",))
+    return KeyedTable(days, PRODUCT_DAY)
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """The published rows. Raises ``MissingTableError`` if Gold has never been published."""
-    return read_table(spark, path, GOLD_SCHEMA)
+    require_table(spark, path)
+    return gold_table(spark, path).read()
 
 
 def publish_gold(gold: DataFrame, path: str) -> int:

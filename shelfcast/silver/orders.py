@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.upsert import upsert
 from shelfcast.silver.cleaning import SALES_SCHEMA
+from shelfcast.sources.logged_tables import WinnerTable
 from shelfcast.sources.tables import BatchTable, PartitionedTable
 
 _SCHEMA = f"{SALES_SCHEMA}, landed_on date"
@@ -14,21 +14,20 @@ _PRECEDENCE = ("landed_on", "amount", "quantity", "sale_date", "product_id")
 class OrderTable:
     """The stored orders. The row that landed last wins; ties go to the greater amount.
 
-    The table is partitioned by the night on which the winning row landed. A delivery then adds
-    one partition and rewrites only those few that hold an order it corrects.
+    A delivery only appends its own winners. The table is partitioned by the night on which the
+    winning row landed, so a compaction rewrites only the nights that hold a corrected order.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._orders = PartitionedTable(
-            spark, f"{folder}/orders", _SCHEMA, "landed_on", sort_by=("order_id",)
-        )
+        nights = PartitionedTable(spark, f"{folder}/orders", _SCHEMA, "landed_on", ("order_id",))
+        self._orders = WinnerTable(nights, "order_id", _PRECEDENCE)
         self._without_id = BatchTable(spark, f"{folder}/sales_without_order_id", _SCHEMA)
 
     def merge(self, sales: DataFrame, delivery: str) -> None:
         """Merge a named delivery of valid sales. Merging it again changes nothing."""
         has_id = F.col("order_id").isNotNull()
         self._without_id.append(sales.where(~has_id), delivery)
-        upsert(self._orders, sales.where(has_id), "order_id", _PRECEDENCE)
+        self._orders.merge(sales.where(has_id))
 
     def read(self) -> DataFrame:
         """The current row of every order."""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.nulls import not_null
-from shelfcast.operators.upsert import greatest_per_key, upsert
+from shelfcast.operators.upsert import greatest_per_key
+from shelfcast.sources.logged_tables import WinnerTable
 from shelfcast.sources.tables import PartitionedTable
 
 _DETAILS = ("product_name", "category", "price")
@@ -65,7 +66,8 @@ class CatalogTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16) -> None:
-        self._table = PartitionedTable(spark, path, _STORED_SCHEMA, "bucket", ("product_id",))
+        stored = PartitionedTable(spark, path, _STORED_SCHEMA, "bucket", ("product_id",))
+        self._table = WinnerTable(stored, "product_id", _PRECEDENCE)
         self._buckets = buckets
 
     def load(self, catalog: DataFrame) -> None:
@@ -83,7 +85,7 @@ class CatalogTable:
 
     def _upsert(self, changes: DataFrame) -> None:
         bucket = F.pmod(F.xxhash64("product_id"), F.lit(self._buckets)).cast("int")
-        upsert(self._table, changes.withColumn("bucket", bucket), "product_id", _PRECEDENCE)
+        self._table.merge(changes.withColumn("bucket", bucket))
 
 
 def _changes(updates: DataFrame) -> DataFrame:

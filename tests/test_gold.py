@@ -21,6 +21,7 @@ from tests.support import (
     day,
     files_under,
     product,
+    rows_in,
     rows_of,
     run_sql,
     sale,
@@ -109,6 +110,21 @@ def test_a_merge_rewrites_only_the_days_it_changes_and_survives_a_crash(
     assert files_under(f"{gold.gold_path}/activity_date={day(1)}") == first_day
 
 
+def test_the_rows_that_a_merge_writes_do_not_grow_with_history(spark, make_shop, tmp_path):
+    def written(products: int) -> int:
+        names = [f"P{number}" for number in range(products)]
+        history = [sale(name, on, landed=9) for name in names for on in range(1, 9)]
+        shop = make_shop(catalog=map(product, names), sales=[*history, sale("P0", 3, landed=10)])
+        gold = IncrementalGold(spark, f"{tmp_path}/{products}")
+        gold.merge(night(shop, 9), "9")
+        before = files_under(tmp_path)
+        gold.merge(night(shop, 10), "10")
+        assert_same_rows(read_gold(spark, gold.gold_path), gold_by_sql(shop.data_dir))
+        return rows_in(files_under(tmp_path) - before)
+
+    assert written(2) == written(200)
+
+
 def test_a_rebuild_applies_a_new_catalogue_without_the_raw_rows(spark, make_shop, tmp_path):
     shop, gold = make_shop(**TABLES), IncrementalGold(spark, str(tmp_path))
     changed = make_shop(**TABLES | {"catalog": [product("A", "Y", "99"), product("UNLISTED")]})

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.upsert import upsert
 from shelfcast.sources import scratch
+from shelfcast.sources.logged_tables import KeyedTable, WinnerTable
 from shelfcast.sources.tables import (
     BatchTable,
     MissingTableError,
     PartitionedTable,
     read_table,
     read_table_or_empty,
+    replace_table,
 )
-from tests.support import assert_same_rows, files_under, frame
+from tests.support import assert_same_rows, files_under, frame, rows_in
 
 SCHEMA = "part int, key string, value int"
 
@@ -77,6 +79,54 @@ def test_upsert_moves_winners_between_partitions_and_then_writes_nothing(spark,
     assert files_under(table.path) == before
 
 
+def test_a_whole_table_is_swapped_only_after_a_successful_write(spark, tmp_path):
+    path = str(tmp_path)
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="lost"):
+        replace_table(spark.range(1).select(F.raise_error("lost").cast("long").alias("id")), path)
+    assert_same_rows(read_table(spark, path, "id bigint"), [(0,), (1,), (2,)])
+    assert_same_rows(replace_table(spark.range(7, 8), path), [(7,)])
+    assert_same_rows(replace_table(spark.range(0), path), [])
+
+
+def test_keyed_changes_are_logged_and_then_folded_in(spark, table):
+    keyed, stored = KeyedTable(table, ["part", "key"], max_pending=3), files_under(table.path)
+
+    def merge(rows, keys):
+        keyed.merge(frame(spark, rows, SCHEMA), frame(spark, keys, "part int, key string"))
+
+    merge([(1, "a", 10), (4, "e", 5)], [(1, "a"), (2, "c"), (4, "e")])
+    merge([(1, "a", 11), (1, "a", 11)], [(1, "a"), (4, "e")])
+    expected = [(1, "a", 11), (1, "a", 11), (1, "b", 2), (3, "d", 4)]
+    assert_same_rows(keyed.read(), expected)
+    assert stored < files_under(table.path)
+    merge([(2, "c", 6)], [(2, "c")])
+    assert not keyed.pending()
+    assert_same_rows(table.read(), [*expected, (2, "c", 6)])
+    merge([(2, "c", 7)], [(2, "c")])
+    keyed.replace(frame(spark, [(2, "c", 8)], SCHEMA))
+    assert_same_rows(keyed.read(), [(2, "c", 8)])
+
+
+def test_only_a_deliverys_own_winners_are_written(spark, table):
+    winners, stored = WinnerTable(table, "key", ["value"]), files_under(table.path)
+    winners.merge(frame(spark, [(5, "c", 7), (5, "c", 6), (5, "d", None), (5, "e", 1)], SCHEMA))
+    assert stored < files_under(table.path) and rows_in(files_under(table.path) - stored) == 3
+    expected = [(1, "a", 1), (1, "b", 2), (5, "c", 7), (3, "d", 4), (5, "e", 1)]
+    assert_same_rows(winners.read(), expected)
+    winners.compact()
+    assert_same_rows(table.read(), expected)
+
+
+def test_spent_scratch_tables_are_removed(spark):
+    with scratch.Scratch() as tables:
+        early, late = tables.store(spark.range(3)), tables.store(spark.range(3))
+        files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (early, late)]
+        tables.release(early)
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
 def test_a_batch_stored_twice_counts_once(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path / "log"), "id bigint")
     for batch, rows in [(0, 2), (1, 5), (1, 1)]:
