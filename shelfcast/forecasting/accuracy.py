@@ -1,91 +1,195 @@
-"""All forecasting methods on one held-back week, to decide which should drive the orders."""
+"""All forecasting methods on one held-back week, and next week by the one that did best."""
 
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.forest import DemandModel
-from shelfcast.forecasting.horizon import baseline_forecast, future_features
+from shelfcast.forecasting.horizon import (
+    PRODUCT_COLUMNS,
+    active_products,
+    baseline_forecast,
+    future_features,
+)
+from shelfcast.forecasting.lagged import has_enough_weeks, lag_forecast
 from shelfcast.functions.dates import WEEK, DaySpan, day_of
 from shelfcast.functions.measures import percent, repeatable_sum
 from shelfcast.functions.nulls import or_zero
-from shelfcast.functions.stock import target_stock, whole_units
+from shelfcast.functions.stock import with_stock_targets
 from shelfcast.gold.demand import daily_demand
 from shelfcast.series.calendar import Calendar
 from shelfcast.series.smoothing import intermittent_forecast, smoothed_forecast
 from shelfcast.silver.cleaning import Silver
 from shelfcast.sources.scratch import materialize
 
+FALLBACK_METHOD = "baseline"
 
-def forecast_accuracy(silver: Silver) -> DataFrame:
+_DECIMALS = 6
+
+
+@dataclass(frozen=True)
+class History:
+    """What a method may learn from.
+
+    Attributes:
+        cutoff: The last day before the week to forecast. Without one, a method starts after
+            the last day of what it reads: Gold or the calendar.
+    """
+
+    silver: Silver
+    calendar: Calendar
+    cutoff: date | None = None
+
+    @classmethod
+    def of(cls, silver: Silver) -> "History":
+        """All that is known."""
+        calendar = Calendar.of_activity(silver.catalog, silver.sales, silver.clicks)
+        return cls(silver, calendar.stored())
+
+    def before(self, week: DaySpan) -> "History":
+        """The dated rows before a week. Days on which the shop sold nothing still count."""
+        cutoff, first = week.first and week.first - timedelta(1), self.calendar.span.first
+        silver = replace(
+            self.silver,
+            sales=self.silver.sales.where(day_of("sale_date") < week.start),
+            clicks=self.silver.clicks.where(day_of("click_timestamp") < week.start),
+        )
+        span = DaySpan(first, cutoff) if week and first <= cutoff else DaySpan()
+        daily = self.calendar.daily.where(F.col("activity_date") < week.start)
+        return History(silver, Calendar(span, silver.catalog, daily), cutoff)
+
+    @cached_property
+    def gold(self) -> DataFrame:
+        """The stored demand table of these rows."""
+        return materialize(daily_demand(self.silver))
+
+    def forecast(self, method: str) -> DataFrame:
+        """A method's ``expected_units``, at least 0, per ``product_id`` and ``forecast_date``."""
+        # A repeated catalogue id has several forecasts of the same demand.
+        days = METHODS[method](self).groupBy("product_id", "forecast_date")
+        units = F.greatest(F.max("expected_units").cast("double"), F.lit(0.0))
+        return days.agg(F.round(units, _DECIMALS).alias("expected_units"))
+
+
+def _forest(past: History) -> DataFrame:
+    return DemandModel.fit(past.gold).score(future_features(past.gold, after=past.cutoff))
+
+
+def _baseline(past: History) -> DataFrame:
+    return baseline_forecast(past.gold, after=past.cutoff)
+
+
+def _smoothed(past: History) -> DataFrame:
+    return smoothed_forecast(past.calendar)
+
+
+def _intermittent(past: History) -> DataFrame:
+    rates = intermittent_forecast(past.calendar).withColumnRenamed("daily_rate", "expected_units")
+    return rates.withColumn("forecast_date", _week_after(past.calendar.span).each_day())
+
+
+def _lag(past: History) -> DataFrame:
+    # The model holds back the last week of its calendar, so that is made the week to come.
+    span = past.calendar.span
+    return lag_forecast(replace(past.calendar, span=DaySpan(span.first, _week_after(span).last)))
+
+
+def _last_week(past: History) -> DataFrame:
+    days = past.calendar.daily.where(past.calendar.span.ending(WEEK).holds(F.col("activity_date")))
+    repeated = days.withColumn("forecast_date", F.date_add("activity_date", WEEK))
+    return repeated.withColumnRenamed("units_sold", "expected_units")
+
+
+def _week_after(span: DaySpan) -> DaySpan:
+    return span.ending(WEEK, days_back=-WEEK)
+
+
+# Of methods with equal errors, the earlier one here is chosen.
+METHODS: dict[str, Callable[[History], DataFrame]] = {
+    "forest": _forest,
+    "baseline": _baseline,
+    "smoothed": _smoothed,
+    "intermittent": _intermittent,
+    "lag": _lag,
+    "last_week": _last_week,
+}
+_READ_GOLD = ("forest", "baseline")
+
+
+def forecast_accuracy(history: History) -> DataFrame:
     """One row per method, which forecasts the last trading week from the days before it.
 
     Methods are compared on each listed product's units in that week; a product that a method
-    leaves out counts as forecast at 0.
+    leaves out counts as forecast at 0. The lag model takes part from six weeks of history on,
+    and without a day before the last week there are no rows.
 
     Returns:
         ``method``, ``actual_units`` and ``expected_units``; ``error_pct``, the products' absolute
-        errors as a share of actual units; and ``target_stock``, ``short_units`` and
-        ``excess_units``, the outcome of ordering by the flat safety margin on daily forecasts.
+        errors as a share of actual units; ``target_stock``, ``short_units`` and ``excess_units``,
+        the outcome of ordering by the flat safety margin on daily forecasts; and whether the
+        method is ``chosen`` for having the least error.
     """
-    calendar = Calendar.of_sales(silver.catalog, silver.sales)
+    calendar = history.calendar
     week = calendar.span.ending(WEEK)
-    methods = _daily_forecasts(silver, week)
+    past = history.before(week)
+    methods = [name for name in METHODS if name != "lag" or has_enough_weeks(calendar)]
     expected, actual, stock = F.col("expected_units"), F.col("actual_units"), F.col("target_stock")
 
-    named = (days.withColumn("method", F.lit(name)) for name, days in methods.items())
+    named = (past.forecast(name).withColumn("method", F.lit(name)) for name in methods)
     forecasts = (
-        reduce(DataFrame.union, named)
-        .where(week.holds(F.col("forecast_date")))
-        # A repeated catalogue id has several forecasts of the same demand.
-        .groupBy("method", "product_id", "forecast_date")
-        .agg(F.max(expected).alias("expected_units"))
+        with_stock_targets(reduce(DataFrame.union, named))
         .groupBy("method", "product_id")
-        .agg(
-            repeatable_sum(expected).alias("expected_units"),
-            F.sum(target_stock(whole_units(expected))).alias("target_stock"),
-        )
+        .agg(repeatable_sum(expected).alias("expected_units"), F.sum(stock).alias("target_stock"))
     )
     sold = (
         calendar.daily.where(week.holds(F.col("activity_date")))
         .groupBy("product_id")
         .agg(F.greatest(F.sum("units_sold"), F.lit(0)).alias("actual_units"))
     )
+    error = repeatable_sum(F.abs(expected - actual))
     return (
         calendar.products()
+        .where(F.lit(bool(past.calendar.span)))
         .join(sold, "product_id", "left")
-        .withColumn("method", F.explode(F.lit(list(methods))))
+        .withColumn("method", F.explode(F.lit(methods)))
         .join(forecasts, ["method", "product_id"], "left")
         .fillna(0)
         .groupBy("method")
         .agg(
             F.sum(actual).alias("actual_units"),
             repeatable_sum(expected).alias("expected_units"),
-            percent(repeatable_sum(F.abs(expected - actual)), F.sum(actual)).alias("error_pct"),
+            percent(error, F.sum(actual)).alias("error_pct"),
             F.sum(stock).alias("target_stock"),
             F.sum(F.greatest(actual - stock, F.lit(0))).alias("short_units"),
             F.sum(F.greatest(stock - actual, F.lit(0))).alias("excess_units"),
+            _is_least(error).alias("chosen"),
         )
     )
 
 
-def _daily_forecasts(silver: Silver, week: DaySpan) -> dict[str, DataFrame]:
-    """Each method's ``product_id``, ``forecast_date`` and ``expected_units``."""
-    sales = silver.sales.where(day_of("sale_date") < week.start)
-    clicks = silver.clicks.where(day_of("click_timestamp") < week.start)
-    gold = materialize(daily_demand(Silver(silver.catalog, sales, silver.trends, clicks)))
-    past = Calendar.of_sales(silver.catalog, sales)
-
-    def forecast(rows: DataFrame, day: Column, units: str) -> DataFrame:
-        estimate = or_zero(units).cast("double").alias("expected_units")
-        return rows.select("product_id", day.alias("forecast_date"), estimate)
-
-    own = F.col("forecast_date"), "expected_units"
-    return {
-        "forest": forecast(DemandModel.fit(gold).score(future_features(gold)), *own),
-        "weekday_baseline": forecast(baseline_forecast(gold), *own),
-        "smoothed": forecast(smoothed_forecast(past), *own),
-        "intermittent": forecast(intermittent_forecast(past), week.each_day(), "daily_rate"),
-        "last_week": forecast(past.daily, F.date_add("activity_date", WEEK), "units_sold"),
-    }
+def _is_least(error: Column) -> Column:
+    """On the table of one row per method, whether this is the winner."""
+    precedence = F.array_position(F.lit(list(METHODS)), F.col("method"))
+    return F.row_number().over(Window.orderBy(error, precedence)) == 1
+
+
+def method_forecast(history: History, method: str) -> DataFrame:
+    """A forecast table of next week for every active product; 0 where the method has nothing."""
+    from_gold = method in _READ_GOLD
+    known = DaySpan.of(history.gold, "activity_date") if from_gold else history.calendar.span
+    days = active_products(history.gold).withColumn("forecast_date", _week_after(known).each_day())
+    estimates = days.join(history.forecast(method), ["product_id", "forecast_date"], "left")
+    planned = with_stock_targets(estimates.withColumn("expected_units", or_zero("expected_units")))
+    return planned.select("forecast_date", *PRODUCT_COLUMNS, "predicted_units", "target_stock")
+
+
+def best_method_forecast(silver: Silver) -> tuple[str, DataFrame]:
+    """The method that :func:`forecast_accuracy` chooses, and its forecast from all history."""
+    history = History.of(silver)
+    winner = forecast_accuracy(history).where("chosen").first()
+    method = winner.method if winner else FALLBACK_METHOD
+    return method, method_forecast(history, method)

@@ -6,28 +6,18 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.horizon import FEATURES, PRODUCT_COLUMNS, SEED, future_features
 from shelfcast.functions.dates import WEEK
-from shelfcast.functions.measures import ratio, repeatable_sum, wide
+from shelfcast.functions.measures import ratio, repeatable_sum, total, wide
 from shelfcast.functions.stock import with_stock_targets, without_noise
 from shelfcast.operators.layout import fixed_layout
 from shelfcast.sources import folders
 
-# Bagging draws whole training rows. With eight per feature combination, a tree is all but
-# certain to see a common combination, as it would if it drew from the Gold rows themselves.
-_SHARDS = 8
-
-# Sums of labels on a binary grid are exact, so the order in which tasks finish cannot tip a split.
-_LABEL_GRID = 256
-
-# From fewer rows, bagging might draw none for a tree, which would then predict 0.
-_MIN_ROWS_FOR_BAGGING = 20
-
 
 class MissingModelError(FileNotFoundError):
     """No model has been saved at a path."""
@@ -61,8 +51,8 @@ class DemandModel:
     @classmethod
     def fit_prepared(cls, examples: DataFrame, settings: ForestSettings) -> DemandModel:
         """Learn from a :func:`training_set`, which several fits can share."""
-        count = examples.count()
-        if not count:
+        lowest, highest = examples.agg(F.min("units_sold"), F.max("units_sold")).first()
+        if lowest is None:
             return cls(None)
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
         forest = RandomForestRegressor(
@@ -71,10 +61,14 @@ class DemandModel:
             maxBins=settings.max_bins,
             seed=settings.seed,
             featureSubsetStrategy="all",
-            bootstrap=count >= _MIN_ROWS_FOR_BAGGING,
-            weightCol="weight",
-        )
-        return cls(PipelineModel([assembler, forest.fit(assembler.transform(examples))]))
+            bootstrap=True,
+            labelCol="units_sold",
+            predictionCol="mean_of_trees",
+        ).fit(assembler.transform(examples))
+        # From very few rows a tree may draw none, and then says 0 whatever the labels are.
+        in_range = f"greatest(least(mean_of_trees, {highest}), {lowest})"
+        clamp = SQLTransformer(statement=f"SELECT *, {in_range} AS prediction FROM __THIS__")
+        return cls(PipelineModel([assembler, forest, clamp]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DemandModel:
@@ -108,24 +102,26 @@ class DemandModel:
 
     def r2(self, gold: DataFrame) -> float | None:
         """The share of the variance in ``units_sold`` that the model explains; none if constant."""
+        return self.rows_and_r2(gold)[1]
+
+    def rows_and_r2(self, gold: DataFrame) -> tuple[int, float | None]:
+        """The number of scored rows and their :meth:`r2`, from one pass."""
         rows, units = F.col("rows"), F.col("units_sold")
         squared_error = repeatable_sum(rows * F.pow(units - F.col("expected_units"), 2))
-        count, units_sum = F.sum(rows), F.sum(wide(units) * rows)
+        count, units_sum = total(rows), F.sum(wide(units) * rows)
         scatter = count * F.sum(wide(units) * units * rows) - units_sum * units_sum
-        return self.score(outcomes(gold)).agg(1 - ratio(squared_error * count, scatter)).first()[0]
+        explained = 1 - ratio(squared_error * count, scatter)
+        return tuple(self.score(outcomes(gold)).agg(count, explained).first())
 
 
 def training_set(gold: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Gold's features with a mean ``label`` and a ``weight``, cached for the duration of a block.
+    """Every Gold row's features and label in a fixed layout, cached for the duration of a block.
 
-    The features are small counts, so most rows share theirs with many others. Merging such rows
-    into weighted means leaves the gain of every split as it was, and the trees' many passes
-    then grow with the variety of Gold instead of with its size.
+    The labels are integers, so their sums are exact and no order of tasks can tip a split.
     """
-    shard = F.pmod(F.xxhash64("product_id", "activity_date"), F.lit(_SHARDS)).alias("shard")
-    label = F.rint(F.avg("units_sold") * _LABEL_GRID) / _LABEL_GRID
-    merged = gold.groupBy(*FEATURES, shard).agg(label.alias("label"), F.count("*").alias("weight"))
-    return fixed_layout(merged, [*FEATURES, "shard"])
+    origin = F.xxhash64("product_id", "activity_date").alias("origin")
+    examples = gold.select(origin, *FEATURES, "units_sold")
+    return fixed_layout(examples, examples.columns)
 
 
 def outcomes(gold: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 The functions here read Gold more than once, so give them the stored table rather than a plan.
 """
 
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -56,9 +57,13 @@ def feature_profiles(catalog: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def future_features(
-    gold: DataFrame, days: int = WEEK, variation: float = 0.15, seed: int = SEED
+    gold: DataFrame,
+    days: int = WEEK,
+    variation: float = 0.15,
+    seed: int = SEED,
+    after: date | None = None,
 ) -> DataFrame:
-    """Model inputs for the days after Gold's last: feature means with random market noise.
+    """Model inputs for the days ``after`` one, by default Gold's last: means with market noise.
 
     Every value has its own factor, uniform within ``variation`` of 1 and fixed by the seed.
     """
@@ -68,18 +73,18 @@ def future_features(
         draw = keyed_uniform(seed, *PRODUCT_COLUMNS, "forecast_date", F.lit(feature))
         return (F.col(feature) * (1 + variation * (2 * draw - 1))).alias(feature)
 
-    return _for_days_ahead(products, gold, days).select(
+    return _for_days_ahead(products, gold, days, after).select(
         "forecast_date", "day_offset", *PRODUCT_COLUMNS, *map(varied, FEATURES)
     )
 
 
-def baseline_forecast(gold: DataFrame, days: int = WEEK) -> DataFrame:
+def baseline_forecast(gold: DataFrame, days: int = WEEK, after: date | None = None) -> DataFrame:
     """A forecast without a model: each product's mean units over its Gold rows of that weekday."""
     weekday = F.weekday("activity_date")
     means = (F.avg(F.when(weekday == day, F.col("units_sold"))) for day in range(WEEK))
     habits = gold.groupBy("product_id").agg(F.array(*means).alias("means"))
     products = active_products(gold).join(habits, "product_id")
-    estimates = _for_days_ahead(products, gold, days).select(
+    estimates = _for_days_ahead(products, gold, days, after).select(
         "forecast_date",
         *PRODUCT_COLUMNS,
         or_zero(F.col("means")[F.weekday("forecast_date")]).alias("expected_units"),
@@ -92,8 +97,10 @@ def _feature_means(gold: DataFrame) -> DataFrame:
     return gold.groupBy("product_id").agg(F.count("*").alias("gold_rows"), *means)
 
 
-def _for_days_ahead(products: DataFrame, gold: DataFrame, days: int) -> DataFrame:
-    last_day = DaySpan.of(gold, "activity_date").end
+def _for_days_ahead(
+    products: DataFrame, gold: DataFrame, days: int, after: date | None
+) -> DataFrame:
+    last_day = F.lit(after) if after else DaySpan.of(gold, "activity_date").end
     return products.withColumn(
         "day_offset", F.explode(F.sequence(F.lit(1), F.lit(days)))
     ).withColumn("forecast_date", F.date_add(last_day, "day_offset"))

@@ -2,6 +2,7 @@
 
 The calendar is cut into weeks that count back from its last day; week 0 is held back. An example
 is one product and week with the four weeks before it, so the data is a seventh of the calendar.
+If that leaves some days over at the start, one more example per product begins on the first day.
 """
 
 from collections.abc import Sequence
@@ -29,6 +30,11 @@ _RELATIVE_SPREAD = 0.3
 _ERROR_GRID = 100
 
 
+def has_enough_weeks(calendar: Calendar) -> bool:
+    """Whether the calendar is long enough for the models here to give any rows."""
+    return len(calendar.span) >= _MIN_WEEKS * WEEK
+
+
 def lag_forecast(calendar: Calendar) -> DataFrame:
     """The held-back days of every product: actual, a week earlier, and as forecast.
 
@@ -83,14 +89,18 @@ def learned_stock(calendar: Calendar, service_level: float = 0.9) -> DataFrame:
 
 def _examples(calendar: Calendar) -> DataFrame:
     """Each product's weeks, with ``daily`` units, their sum and a ``past_<n>`` struct per lag."""
-    weeks = len(calendar.span) // WEEK
-    age = F.datediff(calendar.span.end, "activity_date")
-    units = F.col("units_sold")
+    weeks, left_over = divmod(len(calendar.span), WEEK)
+    opening, age, units = F.col("opening"), F.col("age"), F.col("units_sold")
+    # The opening example's weeks are numbered as if a held-back week came right after them.
+    opening_age = _MIN_WEEKS * WEEK - 1 - calendar.span.offset(F.col("activity_date"))
+    ages = F.array(F.datediff(calendar.span.end, "activity_date"), opening_age)
     weekly = (
         calendar.every_day()
-        .where(F.lit(weeks >= _MIN_WEEKS))
+        .where(F.lit(has_enough_weeks(calendar)))
+        .select("*", F.posexplode(ages).alias("opening", "age"))
+        .where((opening == 0) | (F.lit(left_over > 0) & (age >= WEEK)))
         .withColumns({"week": F.floor(age / WEEK), "day": WEEK - 1 - age % WEEK})
-        .groupBy("product_id", "week")
+        .groupBy("product_id", "opening", "week")
         .agg(
             F.array(*(total(F.when(F.col("day") == d, units)) for d in range(WEEK))).alias("daily"),
             (total(_log(units)) / WEEK).alias("log_level"),
@@ -99,12 +109,13 @@ def _examples(calendar: Calendar) -> DataFrame:
         )
     )
     this_week = F.struct("daily", "log_level", "units", "views", "cart_adds")
-    latest_first = Window.partitionBy("product_id").orderBy("week")
+    latest_first = Window.partitionBy("product_id", "opening").orderBy("week")
     lags = {
         f"past_{back}": F.lead(this_week, back).over(latest_first)
         for back in range(1, _PAST_WEEKS + 1)
     }
-    return materialize(weekly.withColumns(lags).where(F.col("week") < weeks - _PAST_WEEKS))
+    whole_weeks = F.when(opening == 0, weeks).otherwise(_MIN_WEEKS)
+    return materialize(weekly.withColumns(lags).where(F.col("week") < whole_weeks - _PAST_WEEKS))
 
 
 def _held_back(examples: DataFrame) -> DataFrame:

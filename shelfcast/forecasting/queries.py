@@ -82,7 +82,7 @@ def learned_safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecasting method's error on the last week, and the stock it would have led to."""
-    return accuracy.forecast_accuracy(Shop(spark, data_dir).silver)
+    return accuracy.forecast_accuracy(accuracy.History.of(Shop(spark, data_dir).silver))
 
 
 def demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:

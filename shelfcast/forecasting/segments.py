@@ -15,12 +15,9 @@ from shelfcast.sources.scratch import materialize
 
 _TRAITS = ["log_units", "log_views", "cart_share"]
 
-# Among fewer points, k-means|| may sample fewer centres than it needs, and the fit then fails.
-_MIN_POINTS_FOR_SAMPLING = 50
-
 
 def demand_segments(
-    calendar: Calendar, segments: int = 5, starts: int = 3, seed: int = SEED
+    calendar: Calendar, segments: int = 5, starts: int = 6, seed: int = SEED
 ) -> DataFrame:
     """Each product's sales, traffic and cart share, and its k-means ``segment`` on those.
 
@@ -50,7 +47,7 @@ def demand_segments(
         def cluster(start: int) -> KMeansModel:
             return KMeans(
                 k=min(segments, count),
-                initMode="k-means||" if count >= _MIN_POINTS_FOR_SAMPLING else "random",
+                initMode="random",
                 seed=seed + start,
                 maxIter=100,
                 tol=1e-3,

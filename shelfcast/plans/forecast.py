@@ -4,14 +4,17 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.forecasting.accuracy import best_method_forecast
 from shelfcast.forecasting.forest import DEFAULT_FOREST, DemandModel, ForestSettings, model_forecast
+from shelfcast.forecasting.horizon import PRODUCT_COLUMNS
 from shelfcast.gold.storage import read_gold
 from shelfcast.plans.refresh import DEFAULT_RETRY, RetryPolicy, refresh
 from shelfcast.plans.warehouse import Warehouse
 from shelfcast.reports.dashboard import order_matrix
+from shelfcast.silver.cleaning import Silver
 from shelfcast.sources.feed_files import FeedFolder
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -37,11 +40,10 @@ def publish_forecast(
     """
     gold = read_gold(spark, warehouse.gold_path)
     model = DemandModel.fit(gold, settings)
-    train_rows, train_r2 = gold.count(), model.r2(gold)
+    train_rows, train_r2 = model.rows_and_r2(gold)
     log.info("Trained the demand model on %d rows, R squared %s", train_rows, train_r2)
 
-    # Scoring finishes before the old forecast is touched, so a failure in it loses nothing.
-    forecast = replace_table(materialize(model_forecast(model, gold)), warehouse.forecast_path)
+    forecast = replace_table(model_forecast(model, gold), warehouse.forecast_path)
     if model.is_trained:
         model.save(warehouse.model_path)
     run = ForecastRun(forecast, forecast.count(), train_rows, train_r2)
@@ -56,3 +58,17 @@ def plan_orders(
     refresh(spark, feeds, warehouse, retry)
     forecast = publish_forecast(spark, warehouse).forecast
     return replace_table(order_matrix(forecast), warehouse.order_plan_path)
+
+
+def plan_by_best_method(silver: Silver, warehouse: Warehouse) -> DataFrame:
+    """Publish the forecast of the method that wins the backtest, and its order table.
+
+    Returns:
+        The stored order table, with the ``method`` on every row.
+    """
+    method, forecast = best_method_forecast(silver)
+    log.info("The %s method won the backtest and forecasts next week", method)
+    orders = order_matrix(replace_table(forecast, warehouse.forecast_path)).select(
+        *PRODUCT_COLUMNS, F.lit(method).alias("method"), "predicted_units", "target_stock"
+    )
+    return replace_table(orders, warehouse.order_plan_path)

@@ -9,7 +9,7 @@ from shelfcast.forecasting.horizon import baseline_forecast
 from shelfcast.gold.storage import gold_table
 from shelfcast.plans.affiliates import ingest_files, refresh_drops
 from shelfcast.plans.dashboard import build_dashboard
-from shelfcast.plans.forecast import publish_forecast
+from shelfcast.plans.forecast import plan_by_best_method, publish_forecast
 from shelfcast.plans.warehouse import Warehouse
 from shelfcast.shop import Shop
 from shelfcast.silver.landing import CheckedFiles
@@ -25,6 +25,12 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_forecast(spark, warehouse).forecast
 
 
+def best_method_order_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplier order table from the forecast of the method that wins the backtest."""
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    return plan_by_best_method(Shop(spark, data_dir).silver, warehouse)
+
+
 def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the dashboard with both of its tables, and with either one missing."""
     folder = scratch_folder(spark, "dashboard")

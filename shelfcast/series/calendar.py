@@ -12,6 +12,7 @@ from shelfcast.functions.measures import from_cents, total
 from shelfcast.functions.nulls import not_null, or_zero
 from shelfcast.gold.demand import MEASURES, PRODUCT_DAY, daily_activity
 from shelfcast.silver.products import listed_products, product_categories
+from shelfcast.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,10 @@ class Calendar:
         )
         return cls(span, catalog, daily)
 
+    def stored(self) -> Calendar:
+        """The same calendar with its active days computed once, for a job that reads them often."""
+        return Calendar(self.span, self.catalog, materialize(self.daily))
+
     def products(self) -> DataFrame:
         """The products of the calendar; none if it has no days."""
         return listed_products(self.catalog).where(F.lit(bool(self.span)))

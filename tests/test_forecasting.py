@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting import evaluation, lagged
-from shelfcast.forecasting.accuracy import forecast_accuracy
+from shelfcast.forecasting.accuracy import METHODS, History, forecast_accuracy, method_forecast
 from shelfcast.forecasting.categories import category_models
 from shelfcast.forecasting.forest import (
     DemandModel,
@@ -20,6 +20,7 @@ from shelfcast.forecasting.forest import (
 from shelfcast.forecasting.horizon import FEATURES, feature_profiles, future_features
 from shelfcast.forecasting.segments import demand_segments
 from shelfcast.functions.dates import day_of
+from shelfcast.plans.forecast import plan_by_best_method
 from shelfcast.series.calendar import Calendar
 from tests.support import assert_same_rows, day, frame, product, rows_of, sale
 
@@ -104,6 +105,23 @@ def test_the_fit_is_unbiased_and_the_same_on_any_layout(gold, model):
     assert set(rows_of(fit.select(*FEATURES, "fitted_units"))) == set(rows_of(again))
 
 
+def test_rare_sales_among_many_rows_are_not_lost(spark):
+    number = F.col("id")
+    sparse = spark.range(200_000).select(
+        F.lit(day(1)).alias("activity_date"),
+        number.cast("string").alias("product_id"),
+        (number % 2).alias("views"),
+        F.lit(0).alias("cart_adds"),
+        F.lit(50).alias("popularity"),
+        ((number % 4000).isin(0, 1, 1001, 2001)).cast("long").alias("units_sold"),
+    )
+    model = DemandModel.fit(sparse, ForestSettings(trees=20))
+    assert model.score(sparse).agg(F.avg("expected_units")).first()[0] == pytest.approx(1e-3, 0.05)
+    assert model.r2(sparse) > 0
+    shapes = {tree.toDebugString.partition("\n")[2] for tree in model.pipeline.stages[1].trees}
+    assert len(shapes) == 20
+
+
 def test_a_constant_label_is_predicted_exactly_and_has_no_r2(planted):
     constant = planted.withColumn("units_sold", F.lit(3))
     model = DemandModel.fit(constant, ForestSettings(trees=7))
@@ -215,6 +233,17 @@ def test_lagged_models_need_six_weeks(make_shop, days, products):
     assert len(lagged.learned_stock(calendar).collect()) == products
 
 
+def test_the_days_before_the_first_whole_week_are_learned_from(make_shop):
+    def forecast(first_units):
+        rng = np.random.default_rng(9)
+        sales = [sale(name, on, rng.integers(9)) for name in "ABCDEFGH" for on in range(2, 46)]
+        sales.append(sale("A", 1, first_units))
+        shop = make_shop(catalog=map(product, "ABCDEFGH"), sales=sales)
+        return sorted(rows_of(lagged.lag_forecast(shop.activity_calendar)))
+
+    assert forecast(1) != forecast(500)
+
+
 def test_segments_are_tight_and_converged(shop):
     table = demand_segments(shop.activity_calendar).toPandas()
     traits = table[["log_units", "log_views", "cart_share"]]
@@ -242,6 +271,41 @@ def test_accuracy_of_all_methods_when_steady_demand_doubles(make_shop):
     sales = [sale("A", number, 2 if number <= 21 else 4) for number in range(1, 29)]
     catalog = [product("A"), product("A", price="11"), product("IDLE"), product(None)]
     shop = make_shop(catalog=catalog, sales=[*sales, sale("A", None), sale("UNLISTED", 28)])
-    methods = ["forest", "weekday_baseline", "smoothed", "intermittent", "last_week"]
-    expected = [(method, 28, 14.0, 50.0, 21, 7, 0) for method in methods]
-    assert_same_rows(forecast_accuracy(shop.silver), expected)
+    methods = ["forest", "baseline", "smoothed", "intermittent", "last_week"]
+    expected = [(method, 28, 14.0, 50.0, 21, 7, 0, method == "forest") for method in methods]
+    assert_same_rows(forecast_accuracy(History.of(shop.silver)), expected)
+
+
+def test_closed_days_before_the_held_back_week_shift_no_forecast(make_shop):
+    sales = [sale("A", number, 2) for number in range(1, 50) if number not in (40, 41, 42)]
+    found = forecast_accuracy(History.of(make_shop(catalog=[product("A")], sales=sales).silver))
+    expected = {row.method: row.expected_units for row in found.collect()}
+    assert set(expected) == set(METHODS)
+    assert (expected["forest"], expected["baseline"], expected["last_week"]) == (14, 14, 8)
+
+
+def test_every_method_can_forecast_the_week_after_all_history(make_shop):
+    sales = [sale(name, on, units) for on in range(1, 46) for name, units in [("A", 2), ("B", -1)]]
+    history = History.of(make_shop(catalog=map(product, "AB"), sales=sales).silver)
+    for method in METHODS:
+        table = method_forecast(history, method).toPandas()
+        assert sorted(table.forecast_date) == sorted([day(on) for on in range(46, 53)] * 2)
+        weekly = table.groupby("product_id").predicted_units.sum()
+        # The lag model is a regression, which may land a hair above a whole number.
+        slack = 7 * (method == "lag")
+        assert 14 <= weekly.A <= 14 + slack and 0 <= weekly.B <= slack, method
+
+
+@pytest.mark.parametrize(
+    ("days", "method", "units"), [(28, "last_week", 7 * 9), (5, "baseline", 5 * 1)]
+)
+def test_the_winner_of_the_backtest_makes_the_orders(
+    spark, make_shop, warehouse, days, method, units
+):
+    sales = [sale("A", on, 1 if on <= 14 else 8 if on <= 21 else 9) for on in range(1, days + 1)]
+    catalog = [product("A"), product("A", price="11"), product("A", price=None)]
+    orders = plan_by_best_method(make_shop(catalog=catalog, sales=sales).silver, warehouse)
+    found = orders.select("unit_price", "method", "predicted_units")
+    assert_same_rows(found, [(10.0, method, units), (11.0, method, units)])
+    published = spark.read.parquet(warehouse.forecast_path)
+    assert tuple(published.agg(F.count("*"), F.sum("predicted_units")).first()) == (21, 3 * units)

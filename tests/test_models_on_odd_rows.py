@@ -57,6 +57,23 @@ def test_rows_are_exact_and_estimates_finite(spark, odd_dir, name):
         assert all(map(math.isfinite, estimates.to_pylist()))
 
 
+def test_tuning_tries_six_forests_and_chooses_the_best(spark, odd_dir):
+    trials = QUERIES["demand_model_tuning"](spark, odd_dir).collect()
+    assert sorted(trial[:2] for trial in trials) == [(n, d) for n in (20, 100) for d in (4, 8, 12)]
+    best = min(trials, key=lambda trial: (trial.validation_mae, *trial[:2]))
+    assert [trial for trial in trials if trial.chosen] == [best]
+
+
+def test_importance_is_the_growth_of_the_last_weeks_error(spark, odd_dir):
+    found = QUERIES["demand_feature_importance"](spark, odd_dir).collect()
+    days = run_sql(with_definitions(EXACT_PARTS["demand_model_fit"]), odd_dir)[0].to_pylist()
+    last_week = sum((max(days) - one).days < 7 for one in days)
+    assert sorted(row[:2] for row in found) == [
+        (feature, last_week) for feature in ("cart_adds", "popularity", "views")
+    ]
+    assert all(row.importance == row.shuffled_mae - found[0].base_mae for row in found)
+
+
 def test_category_models_minimise_their_penalised_error(odd_shop):
     gold = odd_shop.gold.toPandas()
     fits = QUERIES["category_demand_models"](odd_shop.spark, odd_shop.data_dir).collect()
