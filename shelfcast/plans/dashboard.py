@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.forecasting.horizon import FORECAST_SCHEMA
 from shelfcast.functions.measures import money_total
-from shelfcast.gold.demand import GOLD_SCHEMA
+from shelfcast.gold.storage import gold_table
 from shelfcast.reports import dashboard
 from shelfcast.sources.tables import read_table_or_empty, replace_table
 
@@ -60,12 +60,11 @@ def build_dashboard(
     A missing table counts as empty. Without Gold all reports are suppressed; without a forecast,
     only the two that show it.
     """
-    gold = read_table_or_empty(spark, gold_path, GOLD_SCHEMA)
+    gold = gold_table(spark, gold_path).read()
     forecast = read_table_or_empty(spark, forecast_path, FORECAST_SCHEMA)
-    chosen = dashboard.filter_category(forecast, category)
     outlook = {
-        "forecast_by_day": dashboard.forecast_by_day(chosen),
-        "order_matrix": dashboard.order_matrix(chosen),
+        "forecast_by_day": dashboard.forecast_by_day(forecast, category),
+        "order_matrix": dashboard.order_matrix(forecast, category),
     }
     reports = {
         "kpi_summary": dashboard.kpi_summary(gold),

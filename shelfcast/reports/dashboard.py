@@ -64,10 +64,14 @@ def filter_category(forecast: DataFrame, category: str | None) -> DataFrame:
     return forecast if category is None else forecast.where(F.col("category") == category)
 
 
-def forecast_by_day(forecast: DataFrame) -> DataFrame:
-    """Predicted units per day for each category and, under a null category, for all products."""
-    everything = F.array(F.lit(None).cast("string"))
-    choices = F.array_union(everything, F.array("category"))
+def forecast_by_day(forecast: DataFrame, category: str | None = None) -> DataFrame:
+    """Predicted units per day for each category and, under a null category, for all products.
+
+    Naming a category leaves out the other ones, but not their part in the total.
+    """
+    everything, own = F.array(F.lit(None).cast("string")), F.col("category")
+    shown = own if category is None else F.when(own == category, own)
+    choices = F.array_union(everything, F.array(shown))
     return (
         forecast.withColumn("category", F.explode(choices))
         .groupBy("category", "forecast_date")

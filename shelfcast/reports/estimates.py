@@ -27,18 +27,17 @@ _MAX_HOT_PRODUCTS = 2_000
 def weekly_reach(catalog: DataFrame, clicks: DataFrame) -> DataFrame:
     """Estimated distinct viewers per category on each day and in the week ending on it.
 
-    Viewers are sketched per product and day first, so that no single click reaches the join.
+    Views get their category first, so each task sends one sketch per category and day.
     """
-    product_days = (
-        clicks.where(is_view() & F.col("user_id").isNotNull())
-        .groupBy("product_id", day_of("click_timestamp").alias("activity_date"))
-        .agg(F.hll_sketch_agg(F.xxhash64("user_id"), _REACH_PRECISION).alias("viewers"))
-        .where(not_null("activity_date"))
+    views = clicks.where(is_view() & not_null("user_id", "click_timestamp")).select(
+        "product_id",
+        day_of("click_timestamp").alias("activity_date"),
+        F.xxhash64("user_id").alias("viewer"),
     )
     category_days = (
-        product_days.join(product_categories(catalog), "product_id")
+        salted_join(views, product_categories(catalog), ["product_id"])
         .groupBy("category", "activity_date")
-        .agg(F.hll_union_agg("viewers").alias("viewers"))
+        .agg(F.hll_sketch_agg("viewer", _REACH_PRECISION).alias("viewers"))
     )
     days = Window.partitionBy("category").orderBy(F.unix_date("activity_date"))
     last_week = days.rangeBetween(1 - WEEK, 0)

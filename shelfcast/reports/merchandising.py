@@ -131,10 +131,9 @@ def abc_classes(catalog: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def dormant_products(
-    catalog: DataFrame, sales: DataFrame, clicks: DataFrame, days: int = 28
+    catalog: DataFrame, sales: DataFrame, clicks: DataFrame, recent: DaySpan
 ) -> DataFrame:
-    """Listed products without a sale in the shop's last ``days`` days, and their traffic then."""
-    recent = DaySpan.of(sales, "sale_date").ending(days)
+    """Listed products without a sale in the shop's ``recent`` days, and their traffic then."""
     last_sales = sales.groupBy("product_id").agg(F.max(day_of("sale_date")).alias("last_sale_day"))
     traffic = (
         clicks.where(recent.holds(day_of("click_timestamp")))

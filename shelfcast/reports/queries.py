@@ -6,6 +6,7 @@ The reports on a forecast use the weekday baseline here, so that they need no tr
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting.horizon import baseline_forecast
+from shelfcast.functions.dates import WEEK, DaySpan
 from shelfcast.reports import dashboard, estimates, merchandising
 from shelfcast.shop import Shop
 
@@ -64,7 +65,9 @@ def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormant_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that have not sold for four weeks, and whether shoppers still look at them."""
     shop = Shop(spark, data_dir)
-    return merchandising.dormant_products(shop.catalog, shop.sales, shop.clicks)
+    recent = DaySpan.of(shop.sales, "sale_date").ending(4 * WEEK)
+    clicks = shop.clicks_during(recent)
+    return merchandising.dormant_products(shop.catalog, shop.sales, clicks, recent)
 
 
 def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:

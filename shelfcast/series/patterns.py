@@ -47,7 +47,6 @@ def price_change_effect(calendar: Calendar, history: DataFrame, max_days: int =
     if nothing sold, and says little about a product that sold only a few units.
     """
     in_time = Window.partitionBy("product_id").orderBy("version_no")
-    changed_on, day = F.col("changed_on"), F.col("activity_date")
     earliest = F.greatest(
         F.lag("valid_from").over(in_time), F.date_sub("valid_from", max_days), calendar.span.start
     )
@@ -65,10 +64,12 @@ def price_change_effect(calendar: Calendar, history: DataFrame, max_days: int =
         (F.datediff(latest, "valid_from") + 1).alias("days_after"),
     ).where("old_price <> new_price AND days_before > 0 AND days_after > 0")
 
-    offset = F.datediff(day, changed_on)
+    offset = F.col("offset")
+    nearby = changes.withColumn(
+        "offset", F.explode(F.sequence(-F.col("days_before"), F.col("days_after") - 1))
+    ).withColumn("activity_date", F.date_add("changed_on", offset))
 
-    def mean_units(first: Column, days: str) -> Column:
-        within = (offset >= first) & (offset < first + F.col(days))
+    def mean_units(within: Column, days: str) -> Column:
         return total(F.when(within, F.col("units_sold"))) / F.col(days)
 
     def change(old: str, new: str) -> Column:
@@ -76,11 +77,11 @@ def price_change_effect(calendar: Calendar, history: DataFrame, max_days: int =
 
     elasticity = ratio(change("units_before", "units_after"), change("old_price", "new_price"))
     return (
-        changes.join(calendar.daily, "product_id", "left")
+        nearby.join(calendar.daily, ["product_id", "activity_date"], "left")
         .groupBy(*changes.columns)
         .agg(
-            mean_units(-F.col("days_before"), "days_before").alias("units_before"),
-            mean_units(F.lit(0), "days_after").alias("units_after"),
+            mean_units(offset < 0, "days_before").alias("units_before"),
+            mean_units(offset >= 0, "days_after").alias("units_after"),
         )
         .withColumn("elasticity", elasticity)
     )

@@ -58,6 +58,21 @@ def test_files_are_checked_in_one_pass_that_parses_each_once(spark, odd_dir):
     assert (plan.count("FileScan"), plan.count("from_json"), plan.count("Exchange")) == (1, 1, 0)
 
 
+def test_a_range_of_days_reaches_the_scan_of_raw_clicks(spark, odd_dir):
+    plan = plan_of(QUERIES["dormant_products"](spark, odd_dir), "formatted")
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(click_time.*LessThan\(click_time", plan)
+
+
+def test_reach_is_sketched_per_category(spark, odd_dir):
+    plan = plan_of(QUERIES["approx_weekly_reach"](spark, odd_dir))
+    assert re.findall(r"keys=\[(\w+).*partial_hll_sketch_agg", plan) == ["category"]
+
+
+def test_price_changes_meet_sales_by_product_and_day(spark, odd_dir):
+    top_join = re.search(r".*Join.*", plan_of(QUERIES["price_change_effect"](spark, odd_dir)))
+    assert re.search(r"\[product_id#\d+, activity_date#\d+\]", top_join[0])
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.horizon import baseline_forecast
+from shelfcast.forecasting.horizon import FORECAST_SCHEMA, baseline_forecast
 from shelfcast.gold.storage import publish_gold, read_gold
 from shelfcast.plans import refresh as refresh_module
 from shelfcast.plans.dashboard import build_dashboard
@@ -17,7 +17,7 @@ from shelfcast.quality.gate import QualityGateError, enforce_gate
 from shelfcast.quality.presence import AbsentFeedError
 from shelfcast.quality.profiling import summarize_silver
 from shelfcast.silver.cleaning import CLEANERS, clean_sales
-from shelfcast.sources.feed_files import FeedFolder, MissingFieldError
+from shelfcast.sources.feed_files import DamagedFileError, FeedFolder, MissingFieldError
 from shelfcast.sources.feeds import CATALOG, CLICKS, SALES, TRENDS
 from shelfcast.sources.tables import MissingTableError, replace_table
 from tests.support import (
@@ -25,6 +25,7 @@ from tests.support import (
     click,
     day,
     files_under,
+    frame,
     product,
     rows_of,
     sale,
@@ -106,6 +107,54 @@ def test_a_json_field_that_is_always_null_is_not_missing(spark, tmp_path, json_l
     assert rows_of(rows) == [("keyword", "5", "2024-01-01", None)]
 
 
+def test_a_damaged_file_is_named_and_leaves_every_table_alone(spark, feeds, warehouse):
+    refresh(spark, feeds, warehouse, ONCE)
+    published, file = files_under(warehouse.root), Path(feeds.path_of(SALES))
+    header, good = file.read_bytes().splitlines()[0].decode(), "O,2024-01-01T12:00:00,A,1,10"
+    open_quote = good.replace(",10", ',"10')
+    for damage in (
+        [open_quote, *[good] * 97],
+        [open_quote, good.replace("A", '"A"')],
+        [good.replace("A", '"A\n"'), open_quote],
+        [good, good[:25]],
+        [f"{good},surplus", good],
+    ):
+        file.write_bytes("\n".join([header, good, *damage]).encode())
+        with pytest.raises(DamagedFileError, match=SALES.file_name):
+            refresh(spark, feeds, warehouse, ONCE)
+    assert files_under(warehouse.root) == published
+
+
+def test_unusual_but_closed_quotes_are_no_damage(spark, tmp_path):
+    names = ["ends in a break\n", "\nstarts with one", "a\nb,", 'a\n""\nb', '\n"', "\n"]
+    feeds = write_feed_files(tmp_path, catalog=[product(name, name=name) for name in names])
+    with open(feeds.path_of(CATALOG), "a") as file:
+        file.write('last,24" screen,X,1')
+    found = feeds.read(spark, CATALOG).select("product_name")
+    assert_same_rows(found, [(name,) for name in (*names, '24" screen')])
+
+
+def test_every_json_file_needs_every_field_and_its_end(spark, feeds):
+    folder = Path(feeds.path_of(CLICKS))
+    text = folder.read_bytes()
+    folder.unlink()
+    folder.mkdir()
+    (folder / "good.json").write_bytes(text)
+    (folder / "bad.json").write_bytes(text.replace(b"prod_concerne", b"renamed"))
+    with pytest.raises(MissingFieldError, match="bad.json lacks .*prod_concerne"):
+        feeds.read(spark, CLICKS)
+    (folder / "bad.json").write_bytes(text[:-9])
+    with pytest.raises(DamagedFileError, match="bad.json"):
+        feeds.read(spark, CLICKS)
+
+
+def test_one_large_file_is_cleaned_by_many_tasks(spark, feeds, warehouse, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.feed_files.ROWS_PER_PART", 10)
+    write_feed_files(Path(feeds.path), sales=[sale("A", 1)] * 100)
+    assert rebuild_silver(spark, feeds, warehouse).silver.sales.count() == 100
+    assert len(files_under(warehouse.silver_path(SALES))) >= 4
+
+
 def test_absent_and_empty_feeds_stop_the_whole_order_plan(spark, tmp_path, warehouse):
     feeds = write_feed_files(tmp_path, catalog=TABLES["catalog"], sales=TABLES["sales"])
     Path(feeds.path_of(TRENDS)).touch()
@@ -194,3 +243,13 @@ def test_the_dashboard_makes_what_it_can_and_says_what_is_missing(spark, make_sh
     assert (board.suppressed, board.notice) == ((), None)
     board.publish(f"{warehouse.root}/reports")
     assert spark.read.parquet(f"{warehouse.root}/reports/order_matrix").count() == 1
+
+
+def test_the_dashboard_of_one_category_keeps_the_total_of_all(spark, make_shop, warehouse):
+    publish_gold(make_shop(**TABLES).gold, warehouse.gold_path)
+    rows = [(day(n), c, "n", c, 1.0, units, 9) for n in (2, 1) for c, units in [("Y", 5), ("X", 2)]]
+    replace_table(frame(spark, rows, FORECAST_SCHEMA), warehouse.forecast_path)
+    board = build_dashboard(spark, warehouse.gold_path, warehouse.forecast_path, "X")
+    in_order = [(None, day(1), 7), (None, day(2), 7), ("X", day(1), 2), ("X", day(2), 2)]
+    assert rows_of(board.reports["forecast_by_day"]) == in_order
+    assert [row.category for row in board.reports["order_matrix"].collect()] == ["X"]

@@ -25,7 +25,14 @@ def test_the_order_table_is_filtered_sorted_and_labelled(spark):
     rows = [(day(number), *details, 1.0, 1, 2) for details in products for number in range(7)]
     orders = dashboard.order_matrix(frame(spark, rows, FORECAST_SCHEMA), "X")
     assert rows_of(orders) == [("A", "a", "X", 1.0, 7, 14), ("B", "", "X", 1.0, 7, 14)]
-    assert dashboard.with_order_labels(orders).columns == list(dashboard.ORDER_LABELS.values())
+    assert dashboard.with_order_labels(orders).columns == [
+        "Code Article",
+        "Nom du Produit",
+        "Catégorie",
+        "Prix Unitaire (€)",
+        "Demande Totale Estimée (7j)",
+        "Stock Cible Recommandé (Inclus Marge Sécurité)",
+    ]
 
 
 def test_revenue_reports_are_in_ascending_order(shop):
