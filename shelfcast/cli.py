@@ -10,13 +10,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting.forest import DemandModel, score_profiles
-from shelfcast.forecasting.horizon import feature_profiles
+from shelfcast.forecasting.horizon import FORECAST_SCHEMA, feature_profiles
 from shelfcast.functions.dates import DaySpan
 from shelfcast.gold.incremental import IncrementalGold
 from shelfcast.gold.storage import backfill_gold, read_gold
+from shelfcast.inventory.replenishment import net_order_plan, stock_projection
 from shelfcast.plans.affiliates import refresh_drops
 from shelfcast.plans.dashboard import build_dashboard
-from shelfcast.plans.forecast import plan_orders, publish_forecast
+from shelfcast.plans.forecast import plan_by_best_method, plan_orders, publish_forecast
 from shelfcast.plans.refresh import DEFAULT_RETRY, RetryPolicy, rebuild_silver, refresh
 from shelfcast.plans.warehouse import Warehouse
 from shelfcast.quality.gate import enforce_gate
@@ -29,6 +30,7 @@ from shelfcast.silver.cleaning import clean_feeds
 from shelfcast.silver.privacy import pseudonymize
 from shelfcast.sources.feed_files import FeedFolder
 from shelfcast.sources.feeds import read_landing_files
+from shelfcast.sources.tables import read_table
 from shelfcast.streaming.clicks import ClickDedup, HourlyTraffic, UserVisits, ViewToCart
 from shelfcast.streaming.demand import DemandNowcast, LiveGold
 from shelfcast.streaming.sales import QualityMonitor, SalesToSilver, StockAlerts
@@ -80,6 +82,8 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     gold.merge(delivery, options.delivery)
     if options.rebuild:
         gold.rebuild(delivery.catalog)
+    if options.compact:
+        gold.compact()
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,6 +91,19 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_forecast(spark, _warehouse(options))
 
 
+def _best_plan(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Backtest all methods on the stored Silver, and publish the winner's forecast and orders."""
+    warehouse = _warehouse(options)
+    with_order_labels(plan_by_best_method(warehouse.read_silver(spark), warehouse)).show()
+
+
+def _replenish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Subtract stock on hand and open supplier orders from the stored forecast's targets."""
+    forecast = read_table(spark, _warehouse(options).forecast_path, FORECAST_SCHEMA)
+    shop, plan = Shop(spark, options.data), stock_projection if options.by_day else net_order_plan
+    _deliver(plan(forecast, shop.stock_levels, shop.supplier_orders), options.output)
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the whole Silver catalogue with the saved model."""
     warehouse = _warehouse(options)
@@ -208,7 +225,12 @@ def _parser() -> argparse.ArgumentParser:
     merge = add("merge", _merge, feeds, warehouse)
     merge.add_argument("delivery", help="a name for the delivery, such as its date")
     merge.add_argument("--rebuild", action="store_true", help="apply the catalogue to all days")
+    merge.add_argument("--compact", action="store_true", help="fold the changes into the days")
     add("forecast", _forecast, warehouse)
+    add("best-plan", _best_plan, warehouse)
+    replenish = add("replenish", _replenish, warehouse, output)
+    replenish.add_argument("--data", required=True, help="holds stock_levels and supplier_orders")
+    replenish.add_argument("--by-day", action="store_true", help="project the stock day by day")
     add("score", _score, warehouse, output)
     add("order-plan", _order_plan, feeds, warehouse, retry)
     dashboard = add("dashboard", _dashboard, warehouse, output)

@@ -17,6 +17,7 @@ _PACKAGES = (
     "series",
     "shoppers",
     "forecasting",
+    "inventory",
     "streaming",
 )
 

@@ -4,7 +4,7 @@ from shelfcast.cli import main
 from shelfcast.gold.storage import read_gold
 from shelfcast.sources.feeds import CLICKS
 from shelfcast.streaming.clicks import HourlyTraffic
-from tests.support import click, frame, product, sale, trend, write_feed_files
+from tests.support import click, frame, product, sale, stock_reports, trend, write_feed_files
 
 TABLES = {
     "catalog": [product("A"), product("NEW")],
@@ -57,6 +57,17 @@ def test_merging_deliveries(spark, run, warehouse, tmp_path):
     assert units(spark, warehouse) == [2, 2, 2]
 
 
+def test_planning_by_the_best_method_and_net_of_stock(spark, run, make_shop, tmp_path, capsys):
+    run("load-silver", "--feeds", write_feed_files(tmp_path / "feeds", **TABLES).path)
+    run("best-plan")
+    assert "baseline" in capsys.readouterr().out
+    data = make_shop(stock=stock_reports(("A", 1, 3))).data_dir
+    run("replenish", "--data", data, "--output", tmp_path / "net")
+    assert [tuple(row) for row in spark.read.parquet(f"{tmp_path}/net").collect()] == [
+        ("A", 4, 3, 0, 1)
+    ]
+
+
 def test_affiliates_are_told_what_blocks_them(make_shop, tmp_path, capsys):
     shop = make_shop(files=[(1, 7, "notes.txt", "hello")])
     main(["affiliates", "--data", shop.data_dir, "--folder", str(tmp_path)])
