@@ -50,7 +50,7 @@ def test_repeated_passages(spark):
 def test_toxicity_on_held_out_labels(spark):
     labels = spark.read.parquet(f"{sample_dir(MEDIUM)}/labels.parquet")
     scores = queries.toxicity_scores(spark, sample_dir(MEDIUM)).where("held_out")
-    outcomes = Counter((row.toxic, row.predicted) for row in scores.join(labels, "doc_id").collect())
+    outcomes = Counter(scores.join(labels, "doc_id").select("toxic", "predicted").collect())
     assert outcomes[1, 1] > outcomes[1, 0]
     assert outcomes[0, 1] < 0.02 * outcomes[0, 0]
 

@@ -38,7 +38,7 @@ def test_odd_long_and_periodic_texts(spark):
     long, passage = prose(draw, 30_000), prose(draw, 40)
     texts = [*ODD_TEXTS, long, long[500:90_000], "a" * 50_000, "a" * 100, "ha " * 900, "é🙂" * 99]
     texts += [f"<{passage[:length]}>" for length in (97, 98, 99, 100, 101)]
-    texts += [f"{prose(draw, 9)}{passage[draw.randrange(150) :]}{prose(draw, 9)}" for _ in range(40)]
+    texts += [prose(draw, 9) + passage[draw.randrange(150) :] + prose(draw, 9) for _ in range(40)]
     texts = dict(zip(draw.sample(range(-99, 99), len(texts)), texts, strict=True))
     assert_same_rows(drop_repeated_passages(awkward(spark, texts)), brute_force(texts, 100))
 
