@@ -1,6 +1,6 @@
 """Estimating the demand that stock-outs hid.
 
-There is no stock feed, so a stock-out has to be inferred: a run of days on which a product kept
+Here a stock-out is inferred without any stock report: a run of days on which a product kept
 its views but sold nothing, for longer than chance explains. Left alone, such days look like
 falling demand and lower the next order, which makes the next stock-out more likely.
 """

@@ -22,7 +22,7 @@ from shelfcast.forecasting.segments import demand_segments
 from shelfcast.functions.dates import day_of
 from shelfcast.plans.forecast import plan_by_best_method
 from shelfcast.series.calendar import Calendar
-from tests.support import assert_same_rows, day, frame, product, rows_of, sale
+from tests.support import assert_same_rows, click, day, frame, product, rows_of, sale
 
 EXAMPLE_SCHEMA = (
     "activity_date date, product_id string, views bigint, cart_adds bigint, popularity int, "
@@ -286,7 +286,9 @@ def test_closed_days_before_the_held_back_week_shift_no_forecast(make_shop):
 
 def test_every_method_can_forecast_the_week_after_all_history(make_shop):
     sales = [sale(name, on, units) for on in range(1, 46) for name, units in [("A", 2), ("B", -1)]]
-    history = History.of(make_shop(catalog=map(product, "AB"), sales=sales).silver)
+    # The forest knows no product ids, so only the views can tell it which product sells.
+    views = [click("A", on) for on in range(1, 46)]
+    history = History.of(make_shop(catalog=map(product, "AB"), sales=sales, clicks=views).silver)
     for method in METHODS:
         table = method_forecast(history, method).toPandas()
         assert sorted(table.forecast_date) == sorted([day(on) for on in range(46, 53)] * 2)
