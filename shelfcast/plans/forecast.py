@@ -15,6 +15,7 @@ from shelfcast.plans.warehouse import Warehouse
 from shelfcast.reports.dashboard import order_matrix
 from shelfcast.silver.cleaning import Silver
 from shelfcast.sources.feed_files import FeedFolder
+from shelfcast.sources.scratch import scratch_scope
 from shelfcast.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -66,9 +67,11 @@ def plan_by_best_method(silver: Silver, warehouse: Warehouse) -> DataFrame:
     Returns:
         The stored order table, with the ``method`` on every row.
     """
-    method, forecast = best_method_forecast(silver)
+    with scratch_scope():
+        method, forecast = best_method_forecast(silver)
+        forecast = replace_table(forecast, warehouse.forecast_path)
     log.info("The %s method won the backtest and forecasts next week", method)
-    orders = order_matrix(replace_table(forecast, warehouse.forecast_path)).select(
+    orders = order_matrix(forecast).select(
         *PRODUCT_COLUMNS, F.lit(method).alias("method"), "predicted_units", "target_stock"
     )
     return replace_table(orders, warehouse.order_plan_path)

@@ -4,9 +4,10 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.gold.demand import daily_demand
@@ -17,7 +18,7 @@ from shelfcast.quality.gate import enforce_gate
 from shelfcast.quality.presence import audit_folder, require_feeds
 from shelfcast.silver.cleaning import CLEANERS, Silver
 from shelfcast.sources.feed_files import FeedFolder
-from shelfcast.sources.feeds import FEEDS
+from shelfcast.sources.feeds import FEEDS, Feed
 from shelfcast.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -60,14 +61,18 @@ def rebuild_silver(spark: SparkSession, feeds: FeedFolder, warehouse: Warehouse)
     All feeds are parsed first, so a damaged file is found before any table is touched.
     """
     tables, raw_rows = {}, {}
+
+    def load(feed: Feed, raw: DataFrame) -> None:
+        seen = Observation()
+        cleaned = CLEANERS[feed](raw.observe(seen, F.count("*").alias("rows")))
+        tables[feed.name] = warehouse.replace_silver(feed, cleaned)
+        raw_rows[feed.name] = seen.get["rows"]
+        log.info("Rebuilt Silver %s from %d raw rows", feed.name, raw_rows[feed.name])
+
     with Scratch() as scratch:
-        raw = map_concurrently(spark, lambda f: feeds.read(spark, f, scratch), FEEDS, len(FEEDS))
-        for feed, rows in zip(FEEDS, raw, strict=True):
-            seen = Observation()
-            cleaned = CLEANERS[feed](rows.observe(seen, F.count("*").alias("rows")))
-            tables[feed.name] = warehouse.replace_silver(feed, cleaned)
-            raw_rows[feed.name] = seen.get["rows"]
-            log.info("Rebuilt Silver %s from %d raw rows", feed.name, raw_rows[feed.name])
+        side_by_side = partial(map_concurrently, spark, at_once=len(FEEDS))
+        parsed = side_by_side(lambda feed: (feed, feeds.read(spark, feed, scratch)), FEEDS)
+        side_by_side(lambda pair: load(*pair), parsed)
     return SilverLoad(Silver(**tables), raw_rows)
 
 

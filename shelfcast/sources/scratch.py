@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from shelfcast.sources.folders import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _DROP_SPENT_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCOPE: ContextVar["Scratch | None"] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,12 +36,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write rows to a scratch table that lasts as long as the application, and read them back.
+    """Write rows to a scratch table and read them back.
 
     This cuts the lineage of a result that several steps use. Being Parquet, the copy also
-    has a known size for join planning, and each step reads only the columns it needs.
+    has a known size for join planning, and each step reads only the columns it needs. It lasts
+    until the enclosing :func:`scratch_scope` ends, or else as long as the application.
     """
-    return Scratch().store(rows, partition_by)
+    return (_SCOPE.get() or Scratch()).store(rows, partition_by)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all that is materialized during a block at its end. Write results out before then."""
+    with Scratch() as scratch:
+        outer = _SCOPE.set(scratch)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 class Scratch:

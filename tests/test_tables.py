@@ -127,6 +127,14 @@ def test_spent_scratch_tables_are_removed(spark):
     assert not files[1].exists()
 
 
+def test_a_scope_removes_what_was_materialized_in_it(spark):
+    with scratch.scratch_scope():
+        file = Path(scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists()
+    assert scratch.materialize(spark.range(3)).count() == 3
+
+
 def test_a_batch_stored_twice_counts_once(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path / "log"), "id bigint")
     for batch, rows in [(0, 2), (1, 5), (1, 1)]:
