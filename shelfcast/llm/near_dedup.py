@@ -27,6 +27,7 @@ from shelfcast.llm.arrays import SLICE_BYTES, byte_lengths, cut_lists, portions,
 from shelfcast.llm.documents import join_by_id, keep_documents, texts_by_id
 from shelfcast.llm.shingles import Banding, ShingleSets, least_differences
 from shelfcast.operators.components import connected_components
+from shelfcast.operators.skew import salted_join
 from shelfcast.sources.scratch import Scratch, materialize
 
 _SKETCH = "doc_id long, n_shingles long, digest binary, bands array<long>, parity binary"
@@ -90,7 +91,8 @@ def find_near_copies(
 
         classes = originals.join(labels, "node", "left")
         component = F.coalesce("component", "node", "doc_id")
-        verdicts = sketches.join(classes, "digest", "left").select(
+        every = sketches.select("doc_id", "n_shingles", "digest")
+        verdicts = salted_join(every, classes, ["digest"], "left").select(
             "doc_id",
             "n_shingles",
             component.alias("component_id"),
@@ -161,7 +163,7 @@ def _open_tiles(
     )
     outer, inner, block = F.col("outer"), F.col("inner"), F.col("block")
     dealt = F.when(F.col("label") == F.col("largest"), outer + _deal(inner)).otherwise(_deal(outer))
-    numbered = labelled.join(still_open, "bucket").withColumn("block", dealt)
+    numbered = salted_join(labelled, still_open, ["bucket"]).withColumn("block", dealt)
     blocks = scratch.store(_blocks(numbered, sketches, "outer", "inner"))
     left = blocks.where(block < outer).select(
         "bucket",
