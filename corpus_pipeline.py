@@ -12,7 +12,7 @@ from shelfcast.llm.near_dedup import drop_near_copies
 from shelfcast.llm.quality import drop_low_quality
 from shelfcast.llm.queries import WORD_TOKENIZER, read_documents, training_mix
 from shelfcast.llm.tokenizing import tokenizer_path, unpack_ids
-from shelfcast.sources.scratch import Scratch
+from shelfcast.sources.scratch import Scratch, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's ``documents``, through Parquet tables in the shared folder."""
     docs, scratch, spent = read_documents(spark, sf_dir), Scratch(), []
     for _, stage in STAGES:
-        docs = scratch.store(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = scratch.store(stage(spark, docs, sf_dir))
         scratch.release(*spent)
         spent = [docs]
     return docs
