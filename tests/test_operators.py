@@ -94,13 +94,14 @@ def test_giant_baskets_are_counted_without_their_billions_of_pairs(spark):
     assert_same_rows(frequent_pairs(members, 3), [(5, 9, 3)])
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("remainder", [0, 100])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, remainder):
     chain = [(n, n + 1) for n in range(100, 400)]
     star = [(50, n) for n in range(10, 40)]
     edges = frame(spark, [*chain, *star, (2, 1), (1, 2), (7, 7)], "a int, b int")
     groups = [range(100, 401), [*range(10, 40), 50], [1, 2]]
     expected = [(node, min(group), len(group)) for group in groups for node in group]
-    assert_same_rows(connected_components(edges), expected)
+    assert_same_rows(connected_components(edges, remainder), expected)
 
 
 def test_ridge_matches_a_direct_solution(spark):
