@@ -10,14 +10,14 @@ first, so a prefix that many words share is encoded once.
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import (
@@ -46,61 +46,90 @@ _CACHE_SIZE = 1 << 17
 _State = tuple[int, "_State"] | None
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, packed: bool = True) -> DataFrame:
     """Encode every row as the ``tokenizers`` library would, without adding special tokens.
 
     The library only normalises the text and splits it into words. Null and empty texts have no
     tokens. Repeated rows and rows without an id are encoded like all others.
 
     Returns:
-        ``doc_id``, ``n_tokens`` and the packed ``ids`` (see ``tokenizing.unpack_ids``).
+        ``doc_id``, ``n_tokens`` and the ``ids``, either ``packed`` or as an array.
 
     Raises:
         ValueError: If the file is not that of a plain byte-level BPE tokenizer.
     """
-    definition = read_tokenizer(tokenizer_file)
+    encode = _encoder(docs.sparkSession, read_tokenizer(tokenizer_file), packed)
+    schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
+    return docs.select(doc_id(), valid_text()).mapInArrow(encode, schema)
+
+
+def decode_documents(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Add or replace ``text``: the packed ``ids`` decoded, special tokens included.
+
+    As in the ``tokenizers`` library, unknown ids are skipped, and a tokenizer without a decoder
+    gives its tokens joined by spaces. Null ids decode to an empty text.
+    """
+    decode = _decoder(tokens.sparkSession, read_tokenizer(tokenizer_file))
+
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in slices((pa.record_batch([ids], ["ids"]) for ids in batches), "ids"):
+            yield decode(batch["ids"])
+
+    return tokens.withColumn("text", decoded(F.coalesce("ids", F.lit(b""))))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, with one Python worker per task, not two."""
+    spark, definition = docs.sparkSession, read_tokenizer(tokenizer_file)
+    encode, decode = _encoder(spark, definition, packed=True), _decoder(spark, definition)
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in encode(batches):
+            yield batch.append_column("text", decode(batch["ids"]))
+
+    schema = "doc_id long, n_tokens long, ids binary, text string"
+    return docs.select(doc_id(), valid_text()).mapInArrow(there_and_back, schema)
+
+
+def _encoder(spark: SparkSession, definition: str, packed: bool) -> Callable:
     may_cut = can_encode_in_chunks(definition)
-    fields = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary.parse(definition)))
+    fields = spark.sparkContext.broadcast(vars(Vocabulary.parse(definition)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(TrieEncoder(Vocabulary(**fields.value), may_cut).encode, may_cut)
         for batch in slices(batches, limit=2 * SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"])
-            columns = [batch["doc_id"], bounds[1:] - bounds[:-1], cut_bytes(ids, bounds)]
+            ids = cut_bytes(ids, bounds) if packed else cut_lists(pa.array(ids, pa.int32()), bounds)
+            columns = [batch["doc_id"], np.diff(bounds), ids]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
 
-    texts = docs.select(doc_id(), valid_text())
-    return texts.mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
-
+    return encode
 
-def decode_documents(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add or replace ``text``: the packed ``ids`` decoded, special tokens included.
 
-    As in the ``tokenizers`` library, unknown ids are skipped, and a tokenizer without a decoder
-    gives its tokens joined by spaces. Null ids decode to an empty text.
-    """
-    settings = json.loads(read_tokenizer(tokenizer_file))
-    decoder = settings["decoder"] and settings["decoder"]["type"]
-    if decoder not in (None, "ByteLevel"):
-        raise ValueError(f"Unsupported decoder: {decoder}")
+def _decoder(spark: SparkSession, definition: str) -> Callable[[pa.Array], pa.Array]:
+    settings = json.loads(definition)
+    kind = settings["decoder"] and settings["decoder"]["type"]
+    if kind not in (None, "ByteLevel"):
+        raise ValueError(f"Unsupported decoder: {kind}")
     names = {token: name for name, token in settings["model"]["vocab"].items()}
     names |= {token["id"]: token["content"] for token in settings["added_tokens"]}
-    spell = _symbols_to_bytes if decoder else str.encode
+    spell = _symbols_to_bytes if kind else str.encode
     spellings = [spell(names[token]) if token in names else None for token in range(max(names) + 2)]
-    table = tokens.sparkSession.sparkContext.broadcast(pa.array(spellings, pa.binary()))
-
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in slices((pa.record_batch([ids], ["ids"]) for ids in batches), "ids"):
-            data, bounds = flat_bytes(batch["ids"])
-            pieces = table.value.take(data.view(ID_TYPE).clip(max=len(table.value) - 1))
-            bounds = bounds // ID_TYPE.itemsize
-            unknown = pc.indices_nonzero(pieces.is_null()).to_numpy()
-            lists = cut_lists(pieces.drop_null(), bounds - unknown.searchsorted(bounds))
-            yield pc.binary_join(lists, b"" if decoder else b" ")
-
-    text = decode(F.coalesce("ids", F.lit(b""))).cast("string")
-    return tokens.withColumn("text", F.make_valid_utf8(text) if decoder else text)
+    table = spark.sparkContext.broadcast(pa.array(spellings, pa.binary()))
+
+    def decode(packed: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(packed)
+        pieces = table.value.take(data.view(ID_TYPE).clip(max=len(table.value) - 1))
+        bounds = bounds // ID_TYPE.itemsize
+        unknown = pc.indices_nonzero(pieces.is_null()).to_numpy()
+        lists = cut_lists(pieces.drop_null(), bounds - unknown.searchsorted(bounds))
+        if kind is None:
+            return pc.binary_join(lists, b" ").cast(pa.string())
+        joined = pc.binary_join(lists, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
+    return decode
 
 
 @dataclass(frozen=True)

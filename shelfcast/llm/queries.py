@@ -6,7 +6,7 @@ They return counts and digests in place of texts and ids, which makes runs cheap
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.bpe import decode_documents, encode_documents
+from shelfcast.llm.bpe import encode_and_decode
 from shelfcast.llm.documents import lower_ascii, texts_by_id
 from shelfcast.llm.exact_dedup import find_exact_copies
 from shelfcast.llm.line_dedup import drop_shared_lines
@@ -82,9 +82,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER)
-    tokens = encode_documents(read_documents(spark, data_dir), tokenizer)
-    return decode_documents(tokens, tokenizer).select(
+    docs = read_documents(spark, data_dir)
+    return encode_and_decode(docs, tokenizer_path(WORD_TOKENIZER)).select(
         "doc_id",
         "n_tokens",
         _sha256("ids").alias("ids_sha256"),

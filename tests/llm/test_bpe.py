@@ -9,7 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm.bpe import TrieEncoder, Vocabulary, decode_documents, encode_documents
+from shelfcast.llm.bpe import (
+    TrieEncoder,
+    Vocabulary,
+    decode_documents,
+    encode_and_decode,
+    encode_documents,
+)
 from shelfcast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from shelfcast.llm.tokenizing import (
     ChunkEncoder,
@@ -54,13 +60,15 @@ def test_any_text_gets_the_ids_of_the_library(encoder, library, texts):
 def test_odd_rows_are_encoded_and_decoded_like_the_library_does(spark, path, library):
     long = [prose(random.Random(11), 5_000), "a" * 20_001, "=" * 77, "\x85"]
     docs = awkward(spark, dict(enumerate([*ODD_TEXTS, *long])))
-    found = decode_documents(encode_documents(docs, path), path)
     expected = [
         (row.doc_id, len(ids), ids, library.decode(ids, skip_special_tokens=False))
         for row in docs.collect()
         for ids in [library.encode(row.text or "", add_special_tokens=False).ids]
     ]
-    assert_same_rows(found.withColumn("ids", unpack_ids("ids")), expected)
+    in_two_steps = decode_documents(encode_documents(docs, path), path)
+    for found in (in_two_steps, encode_and_decode(docs, path)):
+        assert_same_rows(found.withColumn("ids", unpack_ids("ids")), expected)
+    assert_same_rows(encode_documents(docs, path, packed=False), [row[:3] for row in expected])
 
 
 def test_unknown_and_null_ids_decode_to_nothing(spark, path, library):
