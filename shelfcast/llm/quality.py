@@ -138,9 +138,10 @@ def judge_quality(
     """Measure every row and decide whether it is ``kept``, without a shuffle of the texts.
 
     A document is kept if it keeps the base rules and fits the profile of its ``lang``. If its
-    language is null, has no profile or does not fit, any other profile will do: a wrong label
-    does not make a text junk. Without any profile only the base rules count. Null and empty
-    texts fail the base rules. Repeated rows and rows without an id are judged like all others.
+    language is null or does not fit, any other profile will do: a wrong label does not make a
+    text junk. A language that has no profile is held to the base rules alone, and so are all
+    texts if there is no profile at all. Null and empty texts fail the base rules. Repeated rows
+    and rows without an id are judged like all others.
 
     Args:
         profiles: By default they are fitted on ``docs``.
@@ -148,7 +149,7 @@ def judge_quality(
     Returns:
         ``doc_id``, the counts described in ``TextStatistics``, ``base_failed``, ``kept``,
         and the ``class_distance`` and ``word_distance`` to the best profile tried. A distance
-        is null if the text is too short to be compared.
+        is null if the text was not compared, or is too short for it.
     """
     verdicts = docs.select(doc_id(), _verdict(docs, rules, profiles).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")
@@ -200,7 +201,9 @@ def _judge(
 ) -> pa.StructArray:
     declared, base_failed = languages.to_numpy(False), rules.base_failed(texts)
     # Per text: the strain, class distance and word distance of the best profile so far.
-    best = np.tile([np.inf if profiles else 0.0, np.nan, np.nan], (len(declared), 1))
+    best = np.full((len(declared), 3), np.nan)
+    comparable = {None, *profiles} if profiles else set()
+    best[:, 0] = [np.inf if lang in comparable else 0.0 for lang in declared]
     compared: dict[str, np.ndarray] = {}
 
     def try_profile(lang: str, among: np.ndarray) -> None:

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -66,16 +67,18 @@ def test_junk_goes_and_clean_text_stays_whatever_its_label(spark):
     clean = [(prose(draw, draw.randint(10, 400)), "en") for _ in range(60)]
     clean += [(prose(draw, 300, GERMAN), lang) for lang in ["de"] * 30 + ["en", None]]
     clean.append(("CALL 555-0100 OR 555-0199 TO BOOK ONE OF OUR 12 ROOMS", "en"))
+    clean.append((" ".join(chr(0x4E00 + number) * 30 for number in range(12)), "rare"))
     junk = [
         prose(draw, 200).upper(),
         prose(draw, 200).replace(" ", " | "),
         " ".join(str(draw.random()) for _ in range(100)),
         prose(draw, 1500, prose(draw, 5000, "zzz").replace("zzz", "")),
     ]
-    rows = [(i, *row) for i, row in enumerate([*clean, *((text, "en") for text in junk)])]
+    rows = [(i, *row) for i, row in enumerate([*clean, *product(junk, ["en", None])])]
     docs = with_clashing_columns(documents(spark, rows))
     profiles = fit_profiles(docs)
     assert set(profiles["de"].common_words[:5]) == set(GERMAN.split())
+    assert list(profiles) == ["de", "en"]
     assert profiles == fit_profiles(docs.repartition(2))
     kept = drop_low_quality(docs, profiles=profiles)
     assert kept.columns == docs.columns
