@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.silver.cleaning import Silver
 from shelfcast.sources.feeds import FEEDS, Feed
-from shelfcast.sources.tables import replace_named_table
+from shelfcast.sources.tables import read_whole_table, replace_named_table
 
 
 @dataclass(frozen=True)
@@ -56,4 +56,4 @@ class Warehouse:
 
     def read_silver(self, spark: SparkSession) -> Silver:
         """The four stored Silver tables."""
-        return Silver(**{feed.name: spark.read.parquet(self.silver_path(feed)) for feed in FEEDS})
+        return Silver(**{f.name: read_whole_table(spark, self.silver_path(f)) for f in FEEDS})

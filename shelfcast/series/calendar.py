@@ -33,11 +33,12 @@ class Calendar:
 
     @classmethod
     def of_sales(cls, catalog: DataFrame, sales: DataFrame) -> Calendar:
-        """A calendar of ``units_sold`` alone."""
+        """A calendar of ``units_sold`` alone, from one scan of the sales."""
         daily = sales.groupBy("product_id", day_of("sale_date").alias("activity_date")).agg(
             total("quantity").alias("units_sold")
         )
-        return cls(DaySpan.of(sales, "sale_date"), catalog, daily.where(not_null("activity_date")))
+        daily = materialize(daily.where(not_null("activity_date")))
+        return cls(DaySpan.of(daily, "activity_date"), catalog, daily)
 
     @classmethod
     def of_activity(cls, catalog: DataFrame, sales: DataFrame, clicks: DataFrame) -> Calendar:

@@ -82,10 +82,18 @@ def _overwrite_folder(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_named_table(rows: DataFrame, name: str, path: str) -> DataFrame:
     """Replace a table's contents, register it for SQL under a name and return the stored rows."""
+    spark, stored = rows.sparkSession, replace_table(rows, path)
     # The catalog would take a relative path to start at its own folder.
-    location = folders.qualified(rows.sparkSession, path)
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    location = folders.qualified(spark, f"{path}/{_WHOLE_TABLE}")
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    spark.catalog.createTable(name, location, "parquet", stored.schema)
+    return stored
+
+
+def read_whole_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table that :func:`replace_table` wrote, with the columns that it was given."""
+    require_table(spark, path)
+    return spark.read.parquet(f"{path}/{_WHOLE_TABLE}")
 
 
 @dataclass(frozen=True)

@@ -176,6 +176,7 @@ def test_readers_keep_the_old_gold_through_failures_and_a_restart_recovers(
     with pytest.raises(Exception, match="Malformed click_time"):
         refresh(spark, feeds, warehouse, ONCE)
     assert spark.table(f"{warehouse.table_prefix}sales").count() == 3
+    assert warehouse.read_silver(spark).clicks.count() == len(TABLES["clicks"])
 
     write_feed_files(Path(feeds.path), **grown)
     with monkeypatch.context() as patch:
