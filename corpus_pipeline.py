@@ -11,7 +11,7 @@ from shelfcast.llm.exact_dedup import drop_exact_copies
 from shelfcast.llm.near_dedup import drop_near_copies
 from shelfcast.llm.quality import drop_low_quality
 from shelfcast.llm.queries import WORD_TOKENIZER, read_documents, training_mix
-from shelfcast.llm.tokenizing import tokenizer_path, unpack_ids
+from shelfcast.llm.tokenizing import tokenizer_path
 from shelfcast.sources.scratch import Scratch, scratch_scope
 
 
@@ -37,8 +37,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the array of ``ids`` for every row of the mix."""
-    tokens = encode_documents(docs, tokenizer_path(WORD_TOKENIZER))
-    return tokens.withColumn("ids", unpack_ids("ids"))
+    return encode_documents(docs, tokenizer_path(WORD_TOKENIZER), packed=False)
 
 
 STAGES = [
