@@ -52,6 +52,8 @@ def slices(
     for batch in batches:
         for rows in portions(byte_lengths(batch[column]), limit):
             yield batch[rows]
+    # Workers outlive their tasks, and would otherwise sit on their peak memory while idle.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import SLICE_BYTES, byte_lengths, portions, slices
+from shelfcast.llm.arrays import SLICE_BYTES, byte_lengths, slices
 from shelfcast.llm.documents import doc_id, valid_text
 from shelfcast.llm.text_statistics import CHARACTER_CLASSES, TextStatistics
 from shelfcast.sources.scratch import Scratch
@@ -189,9 +189,8 @@ def _verdict(docs: DataFrame, rules: QualityRules, profiles: Profiles | None) ->
 
     @F.arrow_udf(_VERDICT)
     def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, languages in batches:
-            for rows in portions(byte_lengths(texts), SLICE_BYTES):
-                yield _judge(TextStatistics(texts[rows]), languages[rows], rules, known)
+        for batch in slices(pa.record_batch(list(pair), ["text", "lang"]) for pair in batches):
+            yield _judge(TextStatistics(batch["text"]), batch["lang"], rules, known)
 
     return judge(valid_text(), F.col("lang").cast("string"))
 
