@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import WHITE_SPACE, lower_ascii, texts_by_id
+from shelfcast.llm.documents import WHITE_SPACE, join_by_id, lower_ascii, texts_by_id
 from shelfcast.operators.skew import salted_join
 from shelfcast.sources.scratch import Scratch, materialize
 
@@ -37,7 +37,7 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 40, min_documents: int
             .groupBy("doc_id")
             .agg(F.collect_list("position").alias("dropped"))
         )
-    return _reassembled(texts.join(dropped, "doc_id", "left"))
+    return _reassembled(join_by_id(texts, dropped, "left"))
 
 
 def _line_digests(texts: DataFrame, min_length: int) -> DataFrame:
