@@ -62,6 +62,7 @@ class DemandModel:
             seed=settings.seed,
             featureSubsetStrategy="all",
             bootstrap=True,
+            cacheNodeIds=True,
             labelCol="units_sold",
             predictionCol="mean_of_trees",
         ).fit(assembler.transform(examples))
