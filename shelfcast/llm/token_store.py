@@ -33,6 +33,7 @@ from shelfcast.llm.documents import texts_by_id, valid_text
 from shelfcast.llm.tokenizing import (
     ID_TYPE,
     ChunkEncoder,
+    WordSplitter,
     can_encode_in_chunks,
     load_tokenizer,
     read_tokenizer,
@@ -183,10 +184,16 @@ class _Serializer:
 
     def serialize(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(self.definition.value)
+        splitter, tokenize = WordSplitter(tokenizer, self.may_cut), tokenizer.model.tokenize
 
         def encode(chunks: list[str]) -> list[list[int]]:
-            encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-            return [encoding.ids for encoding in encodings]
+            words = splitter.single_words(chunks)
+            return [
+                [token.id for token in tokenize(words[chunk])]
+                if chunk in words
+                else tokenizer.encode(chunk, add_special_tokens=False).ids
+                for chunk in chunks
+            ]
 
         encoder = ChunkEncoder(encode, self.may_cut)
         for batch in slices(batches):
