@@ -18,6 +18,9 @@ from shelfcast.functions.stock import with_stock_targets, without_noise
 from shelfcast.operators.layout import fixed_layout
 from shelfcast.sources import folders
 
+_VERSION_PREFIX = "version="
+_COMPLETE = "_COMPLETE"
+
 
 class MissingModelError(FileNotFoundError):
     """No model has been saved at a path."""
@@ -73,10 +76,12 @@ class DemandModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DemandModel:
-        """Load a saved model, or raise :class:`MissingModelError`."""
-        if not folders.exists(spark, f"{path}/metadata"):
-            raise MissingModelError(f"No demand model has been saved at {path}")
-        return cls(PipelineModel.load(path))
+        """Load the last model that was saved in full, or raise :class:`MissingModelError`."""
+        for version in reversed(_saved_versions(spark, path)):
+            folder = f"{path}/{_VERSION_PREFIX}{version}"
+            if folders.exists(spark, f"{folder}/{_COMPLETE}"):
+                return cls(PipelineModel.load(folder))
+        raise MissingModelError(f"No demand model has been saved at {path}")
 
     @property
     def is_trained(self) -> bool:
@@ -89,10 +94,16 @@ class DemandModel:
         return self.pipeline.stages[0].getInputCols()
 
     def save(self, path: str) -> None:
-        """Save the model in place of any earlier one."""
+        """Save the model as the next version under a path.
+
+        Earlier versions stay, so scoring always finds a whole model, even if this save fails.
+        """
         if not self.is_trained:
             raise ValueError("A model without training rows cannot be saved")
-        self.pipeline.write().overwrite().save(path)
+        spark = SparkSession.active()
+        folder = f"{path}/{_VERSION_PREFIX}{max(_saved_versions(spark, path), default=0) + 1}"
+        self.pipeline.save(folder)
+        folders.touch(spark, f"{folder}/{_COMPLETE}")
 
     def score(self, rows: DataFrame, name: str = "expected_units") -> DataFrame:
         """Add the prediction for each row's features."""
@@ -115,6 +126,11 @@ class DemandModel:
         return tuple(self.score(outcomes(gold)).agg(count, explained).first())
 
 
+def _saved_versions(spark: SparkSession, path: str) -> list[int]:
+    names = (name for name in folders.list_names(spark, path) if name.startswith(_VERSION_PREFIX))
+    return sorted(int(name.removeprefix(_VERSION_PREFIX)) for name in names)
+
+
 def training_set(gold: DataFrame) -> AbstractContextManager[DataFrame]:
     """Every Gold row's features and label in a fixed layout, cached for the duration of a block.
 

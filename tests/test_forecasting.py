@@ -150,6 +150,27 @@ def test_a_saved_model_scores_as_before(spark, shop, gold, model, tmp_path):
     assert all(row.predicted_units == math.ceil(row.expected_units) for row in scores)
 
 
+def test_the_last_complete_model_is_loaded_and_nothing_is_removed(spark, tmp_path):
+    def history(units):
+        return frame(spark, [(day(1), "A", 1, 1, 50, units)], EXAMPLE_SCHEMA)
+
+    def save(units):
+        DemandModel.fit(history(units), ForestSettings(trees=2)).save(str(tmp_path))
+
+    def loaded_units():
+        return DemandModel.load(spark, str(tmp_path)).score(history(0)).first().expected_units
+
+    (tmp_path / "notes.txt").touch()
+    save(4)
+    # This is what a save leaves behind if it is cut off.
+    (tmp_path / "version=9" / "metadata").mkdir(parents=True)
+    assert loaded_units() == 4
+    save(7)
+    assert loaded_units() == 7
+    names = {path.name for path in tmp_path.iterdir()}
+    assert names == {"notes.txt", "version=1", "version=9", "version=10"}
+
+
 def test_the_model_beats_the_mean_on_an_unseen_week(gold):
     (errors,) = evaluation.fold_errors(evaluation.backtest(gold, folds=1)).collect()
     assert errors.model_mae < 0.9 * errors.baseline_mae
