@@ -16,6 +16,7 @@ from shelfcast.operators.ridge import ridge_per_group
 from shelfcast.operators.running_totals import with_running_totals
 from shelfcast.operators.skew import salted_join
 from shelfcast.session import session_option
+from tests.failures import losing_machines
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -77,6 +78,15 @@ def test_running_totals_continue_across_ranges(spark, as_if_large):
     assert_same_rows(found, [(*rows[n], n + 1, so_far) for n, so_far in enumerate(sums)])
 
 
+def test_lanes_and_ranges_survive_lost_machines(spark, as_if_large):
+    facts = spark.range(900).repartition("id").withColumn("key", F.least("id", F.lit(5)))
+    with losing_machines(spark) as struck:
+        joined = salted_join(facts, spark.range(6).toDF("key"), ["key"])
+        found = with_running_totals(joined, ["id"], {"rank": F.lit(1)}).toArrow()
+    assert struck
+    assert_same_rows(found, [(min(n, 5), n, n + 1) for n in range(900)])
+
+
 @pytest.mark.parametrize(("min_shared", "block_size"), [(3, 100), (3, 4), (1, 4)])
 def test_frequent_pairs_are_exact_for_any_block_size(spark, min_shared, block_size):
     rng = random.Random(2)
