@@ -49,19 +49,20 @@ def find_near_copies(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    banding: Banding = Banding(),
+    banding: Banding | None = None,
     blocking: Blocking = Blocking(),
 ) -> DataFrame:
     """Group documents that are linked, directly or not, by similar sets of shingles.
 
     Every link is confirmed on the words of both full texts. A link is missed only if the two
-    share no band; by default the chance is 2 in 100,000 at a similarity of exactly 0.8.
+    share no band; by default the chance is 2 in 100,000 at exactly the threshold.
     Texts without words, null ones too, are linked with nothing. Rows without an id are left
     out and repeated ids count once (see ``one_row_per_id``).
 
     Args:
         shingle_words: The words in a shingle (see ``ShingleSets``).
-        threshold: The least Jaccard similarity of a link. A lower one needs more bands.
+        threshold: The least Jaccard similarity of a link.
+        banding: By default ``Banding.for_threshold``.
 
     Returns:
         ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of its group) and ``kept``.
@@ -69,7 +70,7 @@ def find_near_copies(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive and threshold in (0, 1]")
     least = Fraction(threshold).limit_denominator(10_000)
-    texts = texts_by_id(docs)
+    texts, banding = texts_by_id(docs), banding or Banding.for_threshold(threshold)
     with Scratch("zstd") as scratch:
         sketches = scratch.store(_sketches(texts, shingle_words, banding))
         worded = sketches.where(F.col("n_shingles") > 0)

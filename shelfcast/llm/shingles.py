@@ -1,5 +1,6 @@
 """Sets of word shingles: their min-max signatures, parity bitmaps and exact overlaps."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -20,6 +21,7 @@ from shelfcast.llm.arrays import (
 )
 
 _MIN_BITMAP_BITS, _BITS_PER_SHINGLE = 512, 4
+_MAX_PERMUTATIONS = 128
 _SHINGLES_AT_ONCE = 1 << 16
 _BITMAP_WORDS_AT_ONCE = 1 << 18
 
@@ -37,6 +39,20 @@ class Banding:
     permutations_per_band: int = 3
     seed: int = 0
 
+    @classmethod
+    def for_threshold(cls, threshold: float, miss_chance: float = 2e-5) -> "Banding":
+        """The fewest bands that miss a pair at the threshold with no more than this chance.
+
+        Wide bands keep unlike sets apart, but a low threshold would need very many of them.
+        They are narrowed until the signature takes at most 128 permutations, if that can be.
+        """
+        for width in range(cls.permutations_per_band, 0, -1):
+            differs = 1 - threshold ** (2 * width)
+            bands = math.ceil(math.log(miss_chance, differs)) if differs else 1
+            if bands * width <= _MAX_PERMUTATIONS:
+                break
+        return cls(bands, width)
+
     def miss_chance(self, similarity: float) -> float:
         """The chance that two large sets of this similarity share no band."""
         return (1 - similarity ** (2 * self.permutations_per_band)) ** self.bands

@@ -19,11 +19,11 @@ def shingles(text, width):
     return {tuple(words[start : start + width]) for start in starts}
 
 
-def brute_force(texts, width):
+def brute_force(texts, width, percent=80):
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     labels = {doc_id: doc_id for doc_id in texts}
     for a, b in combinations(texts, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((labels[a], labels[b]))
             labels = {i: low if label == high else label for i, label in labels.items()}
     return [(i, len(sets[i]), labels[i], labels[i] == i) for i in texts]
@@ -55,6 +55,23 @@ def test_groups_chains_and_shared_passages(spark, width, blocking):
     assert_same_rows(found, brute_force(texts, width))
 
 
+def test_a_low_threshold_loses_no_link(spark):
+    draw, texts = random.Random(5), []
+    for _ in range(40):
+        shared = prose(draw, 70)
+        texts += [f"{shared} {prose(draw, 30)}" for _ in range(2)]
+    texts = dict(enumerate(texts))
+    expected = brute_force(texts, 5, percent=50)
+    assert sum(kept for *_, kept in expected) == 40
+    assert_same_rows(find_near_copies(awkward(spark, texts), threshold=0.5), expected)
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.7, 0.8, 0.95, 1])
+def test_the_bands_follow_the_threshold(threshold):
+    assert Banding.for_threshold(threshold).miss_chance(threshold) <= 2e-5
+    assert (Banding.for_threshold(threshold) == Banding()) == (threshold == 0.8)
+
+
 def test_minima_and_maxima_are_unbiased_and_vary_less_together():
     sets = ShingleSets(pa.array(["a b c d e", "a b c f"]), 1)
     one, other = sets.signatures(permutations=20_000, seed=1)
