@@ -68,3 +68,11 @@ def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "inner") -> Data
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row, with all its columns, for each id that ``verdicts`` marks as ``kept``."""
     return join_by_id(one_row_per_id(docs), verdicts.where("kept").select("doc_id"), "left_semi")
+
+
+def replace_texts(docs: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """One row for each id of ``cleaned``, with its ``text`` and all other columns of ``docs``."""
+    others = one_row_per_id(docs).select(doc_id(), F.struct("*").dropFields("text").alias("row"))
+    joined = join_by_id(cleaned.select("doc_id", "text"), others)
+    columns = (name if name == "text" else F.col("row")[name].alias(name) for name in docs.columns)
+    return joined.select(*columns)

@@ -6,7 +6,7 @@ fetched and compared, window by window, so no hash ever decides that two passage
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +73,25 @@ def drop_repeated_passages(
         return cut_windows(texts, repeated_windows(matches, texts, sampling), sampling.window)
 
 
+def remaining_texts(cut: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``kept`` bytes as ``text``, without the characters that a span split.
+
+    The stretches between spans are decoded apart, or two leftover halves could form a character.
+    """
+
+    def decoded(kept: bytes, spans: list[dict[str, int]]) -> str:
+        ends = (0, *(span["end"] for span in spans))
+        seams = accumulate(span["start"] - end for span, end in zip(spans, ends, strict=False))
+        return "".join(kept[a:b].decode(errors="ignore") for a, b in pairwise([0, *seams, None]))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "kept"):
+            texts = list(map(decoded, batch["kept"].to_pylist(), batch["spans"].to_pylist()))
+            yield pa.record_batch([batch["doc_id"], texts], ["doc_id", "text"])
+
+    return cut.mapInArrow(decode, "doc_id long, text string")
+
+
 def repeated_windows(
     matches: DataFrame, texts: DataFrame, sampling: Sampling, group_windows: int = GROUP_WINDOWS
 ) -> DataFrame:
