@@ -7,6 +7,7 @@ from shelfcast.functions.measures import is_cart_add, ratio, wide
 from shelfcast.functions.nulls import not_null
 from shelfcast.operators.components import connected_components
 from shelfcast.operators.frequent_pairs import frequent_pairs
+from shelfcast.operators.skew import salted_join
 from shelfcast.sources.scratch import materialize
 
 MIN_SHARED_CARTS = 3
@@ -48,8 +49,10 @@ def _pairs(clicks: DataFrame, min_shared: int) -> DataFrame:
     all_carts = members.agg(F.count_distinct("basket")).scalar()
     # With the counts stored, adaptive execution can split the best seller's share of the joins.
     carts = materialize(members.groupBy("item").count())
+    # A product in fewer carts than a pair needs can be in no pair, so the long tail is not paired.
+    common = carts.where(F.col("count") >= min_shared).select("item")
     return (
-        frequent_pairs(members, min_shared)
+        frequent_pairs(salted_join(members, common, ["item"]), min_shared)
         .toDF("product_a", "product_b", "shared_carts")
         .join(carts.toDF("product_a", "carts_a"), "product_a")
         .join(carts.toDF("product_b", "carts_b"), "product_b")
