@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from shelfcast.forecasting.accuracy import best_method_forecast
 from shelfcast.forecasting.forest import DEFAULT_FOREST, DemandModel, ForestSettings, model_forecast
 from shelfcast.forecasting.horizon import PRODUCT_COLUMNS
 from shelfcast.gold.storage import read_gold
+from shelfcast.operators.parallel import map_concurrently
 from shelfcast.plans.refresh import DEFAULT_RETRY, RetryPolicy, refresh
 from shelfcast.plans.warehouse import Warehouse
 from shelfcast.reports.dashboard import order_matrix
@@ -34,19 +36,22 @@ class ForecastRun:
 def publish_forecast(
     spark: SparkSession, warehouse: Warehouse, settings: ForestSettings = DEFAULT_FOREST
 ) -> ForecastRun:
-    """Train on all of the stored Gold, then replace the saved model and the stored forecast.
+    """Train on all of the stored Gold, then save the model and replace the stored forecast.
 
     Raises:
         MissingTableError: Gold has not been published.
     """
     gold = read_gold(spark, warehouse.gold_path)
     model = DemandModel.fit(gold, settings)
-    train_rows, train_r2 = model.rows_and_r2(gold)
+    steps = [
+        partial(model.rows_and_r2, gold),
+        partial(replace_table, model_forecast(model, gold), warehouse.forecast_path),
+    ]
+    if model.is_trained:
+        steps.append(partial(model.save, warehouse.model_path))
+    (train_rows, train_r2), forecast, *_ = map_concurrently(spark, lambda step: step(), steps)
     log.info("Trained the demand model on %d rows, R squared %s", train_rows, train_r2)
 
-    forecast = replace_table(model_forecast(model, gold), warehouse.forecast_path)
-    if model.is_trained:
-        model.save(warehouse.model_path)
     run = ForecastRun(forecast, forecast.count(), train_rows, train_r2)
     log.info("Published %d forecast rows at %s", run.forecast_rows, warehouse.forecast_path)
     return run

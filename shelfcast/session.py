@@ -11,6 +11,9 @@ _DEFAULT_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Merges and streams repeat more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars of its own. With a class loader per session, every start of a stream would
+    # compile its generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # For each option that blocks have set: their values, the latest first, and last the original one.
