@@ -1,10 +1,13 @@
 """Rejecting documents that are too short, too repetitive, or unlike any language.
 
 A language's profile is a histogram of character classes and one of its most common words. A
-document's own histograms are compared with them by Jensen-Shannon distance.
+document's own histograms are compared with them by Jensen-Shannon distance. Languages with too
+little text for a profile are held to script-neutral character classes of the whole corpus.
 """
 
-from collections.abc import Iterator, Mapping
+import json
+import math
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,15 +18,28 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import SLICE_BYTES, byte_lengths, slices
 from shelfcast.llm.documents import doc_id, valid_text
 from shelfcast.llm.text_statistics import CHARACTER_CLASSES, TextStatistics
-from shelfcast.sources.scratch import Scratch
+from shelfcast.operators.skew import salted_join
+from shelfcast.sources.scratch import Scratch, materialize
 
+# Up to so many profiles travel with each task. More are joined as a table, to the same effect.
+CARRIED_PROFILES = 1_000
+_PROFILES_PER_PAGE = 32
+
+_FIT = ("strain", "class_distance", "word_distance")
+_FIT_SCHEMA = ", ".join(f"{name} double" for name in _FIT)
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, kept boolean, class_distance double, word_distance double"
+    f"base_failed boolean, kept boolean, {_FIT_SCHEMA}"
 )
 _TALLY = "lang string, kind string, item string, count long"
 _WORD, _ALL_WORDS = "word", "all words"
 
+# Scripts differ in whether they have case, and in whether spaces or marks part their words.
+_NEUTRAL_CLASSES = ("lower letter", "space punctuation", "upper", "digit", "symbol", "other")
+_TO_NEUTRAL = np.int64([[c in n.split() for n in _NEUTRAL_CLASSES] for c in CHARACTER_CLASSES])
+# In a script with case, common words that make up less than this are a sign of random letters.
+_MIN_COMMON_SHARE = 0.03
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -66,10 +82,35 @@ class LanguageProfile:
 Profiles = Mapping[str, LanguageProfile]
 
 
+@dataclass(frozen=True, eq=False)
+class ProfileTable(Profiles):
+    """Profiles by language, left in a table because there may be any number of them.
+
+    Attributes:
+        table: ``lang`` and its ``profile``, a struct like ``LanguageProfile``.
+        pooled: The shares of ``CHARACTER_CLASSES`` over all languages, if there was any text.
+    """
+
+    table: DataFrame
+    pooled: list[float] | None
+
+    def __getitem__(self, lang: str) -> LanguageProfile:
+        row = self.table.where(F.col("lang") == lang).first()
+        if row is None:
+            raise KeyError(lang)
+        return LanguageProfile(*row["profile"])
+
+    def __iter__(self) -> Iterator[str]:
+        return (row["lang"] for row in self.table.select("lang").sort("lang").toLocalIterator())
+
+    def __len__(self) -> int:
+        return self.table.count()
+
+
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The distance, from 0 to 1, between each row of counts and one histogram."""
+    """The distance, from 0 to 1, between each row of counts and one histogram, or its own."""
     p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    q = np.broadcast_to(shares / shares.sum(), p.shape)
+    q = np.broadcast_to(shares / shares.sum(axis=-1, keepdims=True), p.shape)
 
     def entropy(rows: np.ndarray) -> np.ndarray:
         return -(rows * np.log2(np.where(rows > 0, rows, 1))).sum(axis=1)
@@ -81,17 +122,17 @@ def fit_profiles(
     docs: DataFrame,
     rules: QualityRules = QualityRules(),
     common_words: int = 16,
-    min_language_share: float = 0.001,
-) -> dict[str, LanguageProfile]:
+    min_language_words: int = 2_000,
+) -> ProfileTable:
     """Learn a profile per ``lang`` from all documents that keep the base rules.
 
-    Class shares are medians over the documents, so that junk among them does no harm.
-    Documents without a language take no part.
+    Class shares are medians over the documents, so that junk among them does no harm. A tag that
+    holds mostly junk gets no profile, or the junk would vouch for itself. Documents without a
+    language count only towards the pooled shares. The table lasts as ``materialize`` says.
 
     Args:
         common_words: The size of each language's word histogram; ties go by spelling.
-        min_language_share: A language with a smaller share of all words gets no profile. This
-            bounds the number of profiles by the inverse of the share.
+        min_language_words: Fewer words are too few to learn a language's profile from.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,34 +143,34 @@ def fit_profiles(
                 summed = grouped.aggregate([("count", "sum")])
                 yield from summed.rename_columns(parts[0].column_names).to_batches()
 
-    texts = docs.where(F.col("lang").isNotNull()).select("lang", valid_text())
+    texts = docs.select(_lang(), valid_text())
     tallies = texts.mapInArrow(tally, _TALLY).groupBy("lang", "kind", "item")
-    kind, count = F.col("kind"), F.col("count")
+    kind, count, total = F.col("kind"), F.col("count"), F.col("total")
     with Scratch() as scratch:
         counts = scratch.store(tallies.agg(F.sum(count).alias("count")))
-        sizes = counts.where(kind == _ALL_WORDS).select("lang", count)
-        least = min_language_share * (sizes.agg(F.sum(count)).first()[0] or 0)
-        totals = dict(sizes.where(count >= least).collect())
-        counts = counts.where(F.col("lang").isin(*totals))
-
-        by_class = counts.where(kind.isin(*CHARACTER_CLASSES)).groupBy("lang", kind)
-        medians = by_class.agg(F.percentile(F.col("item").try_cast("int"), 0.5, count))
-        shares = {(lang, name): permille / 1000 for lang, name, permille in medians.collect()}
+        classes = counts.where(kind.isin(*CHARACTER_CLASSES))
+        permille = (F.when(kind == c, F.col("item").try_cast("int")) for c in CHARACTER_CLASSES)
+        medians = F.array(*(F.percentile(value, 0.5, count) / 1000 for value in permille))
+        pooled = classes.agg(medians).first()[0]
+        pooled = None if None in pooled else pooled
+
+        sizes = counts.where((kind == _ALL_WORDS) & (count >= min_language_words))
         place = F.row_number().over(Window.partitionBy("lang").orderBy(count.desc(), "item"))
         ranked = counts.where(kind == _WORD).withColumn("place", place)
-        top = ranked.where(F.col("place") <= common_words).collect()
-
-    words: dict[str, dict[str, float]] = {lang: {} for lang in sorted(totals)}
-    for row in sorted(top, key=lambda row: row["place"]):
-        words[row["lang"]][row["item"]] = row["count"] / totals[row["lang"]]
-    return {
-        lang: LanguageProfile(
-            [shares[lang, name] for name in CHARACTER_CLASSES],
-            list(common),
-            [*common.values(), max(0.0, 1 - sum(common.values()))],
+        top = F.sort_array(F.collect_list(F.struct("place", "item", "count"))).alias("top")
+        languages = (
+            sizes.select("lang", count.alias("total"))
+            .join(classes.groupBy("lang").agg(medians.alias("class_shares")), "lang")
+            .join(ranked.where(F.col("place") <= common_words).groupBy("lang").agg(top), "lang")
         )
-        for lang, common in words.items()
-    }
+        word_counts = F.array_append("top.count", F.reduce("top.count", total, lambda a, b: a - b))
+        profile = F.struct(
+            "class_shares",
+            F.col("top.item").alias("common_words"),
+            F.transform(word_counts, lambda words: words / total).alias("word_shares"),
+        )
+        table = languages.select("lang", profile.alias("profile"))
+        return ProfileTable(materialize(_without_junk(table, pooled, rules)), pooled)
 
 
 def judge_quality(
@@ -139,9 +180,9 @@ def judge_quality(
 
     A document is kept if it keeps the base rules and fits the profile of its ``lang``. If its
     language is null or does not fit, any other profile will do: a wrong label does not make a
-    text junk. A language that has no profile is held to the base rules alone, and so are all
-    texts if there is no profile at all. Null and empty texts fail the base rules. Repeated rows
-    and rows without an id are judged like all others.
+    text junk. A language that has no profile is held to the pooled character classes instead, and
+    so are all texts if there is no profile at all. Null and empty texts fail the base rules.
+    Repeated rows and rows without an id are judged like all others.
 
     Args:
         profiles: By default they are fitted on ``docs``.
@@ -151,15 +192,19 @@ def judge_quality(
         and the ``class_distance`` and ``word_distance`` to the best profile tried. A distance
         is null if the text was not compared, or is too short for it.
     """
-    verdicts = docs.select(doc_id(), _verdict(docs, rules, profiles).alias("verdict"))
-    return verdicts.select("doc_id", "verdict.*")
+    verdicts = _verdicts(docs.select(doc_id(), "text", "lang"), rules, profiles)
+    return verdicts.select("row.doc_id", "verdict.*").drop("strain")
 
 
 def drop_low_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), profiles: Profiles | None = None
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    return docs.where(_verdict(docs, rules, profiles)["kept"])
+    return _verdicts(docs, rules, profiles).where("verdict.kept").select("row.*")
+
+
+def _lang() -> Column:
+    return F.col("lang").cast("string").alias("lang")
 
 
 def _tallies(batch: pa.RecordBatch, rules: QualityRules) -> Iterator[pa.Table]:
@@ -167,16 +212,19 @@ def _tallies(batch: pa.RecordBatch, rules: QualityRules) -> Iterator[pa.Table]:
     texts, languages = TextStatistics(batch["text"]), batch["lang"].to_numpy(False)
     words, sound = texts.folded_words, ~rules.base_failed(texts) & (texts.n_words > 0)
 
-    def rows(lang: str, kind: str, items: pa.Array, counts: np.ndarray) -> pa.Table:
-        labels = {"lang": pa.repeat(lang, len(items)), "kind": pa.repeat(kind, len(items))}
+    def rows(lang: str | None, kind: str, items: pa.Array, counts: np.ndarray) -> pa.Table:
+        tag = pa.scalar(lang, pa.string())
+        labels = {"lang": pa.repeat(tag, len(items)), "kind": pa.repeat(kind, len(items))}
         return pa.table({**labels, "item": items.cast(pa.string()), "count": counts})
 
     for lang in set(languages[sound]):
         chosen = sound & (languages == lang)
-        counts = np.bincount(words.ids[chosen[texts.text_of_word]], minlength=len(words.spellings))
-        found = np.flatnonzero(counts * byte_lengths(words.spellings))
-        yield rows(lang, _WORD, words.spellings.take(found), counts[found])
-        yield rows(lang, _ALL_WORDS, pa.array([""]), counts.sum(keepdims=True))
+        if lang is not None:
+            ids = words.ids[chosen[texts.text_of_word]]
+            counts = np.bincount(ids, minlength=len(words.spellings))
+            found = np.flatnonzero(counts * byte_lengths(words.spellings))
+            yield rows(lang, _WORD, words.spellings.take(found), counts[found])
+            yield rows(lang, _ALL_WORDS, pa.array([""]), counts.sum(keepdims=True))
         classes = texts.class_counts[chosen]
         permille = 1000 * classes // classes.sum(axis=1, keepdims=True)
         for name, shares in zip(CHARACTER_CLASSES, permille.T, strict=True):
@@ -184,39 +232,114 @@ def _tallies(batch: pa.RecordBatch, rules: QualityRules) -> Iterator[pa.Table]:
             yield rows(lang, name, pa.array(values), documents)
 
 
-def _verdict(docs: DataFrame, rules: QualityRules, profiles: Profiles | None) -> Column:
-    known = dict(fit_profiles(docs, rules) if profiles is None else profiles)
+def _without_junk(table: DataFrame, pooled: list[float] | None, rules: QualityRules) -> DataFrame:
+    """The profiles that fit the pooled shares and are not those of random letters."""
+
+    def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            profiles = [LanguageProfile(**row) for row in batch["profile"].to_pylist()]
+            shares = np.array([profile.class_shares for profile in profiles])
+            common = np.array([1 - profile.word_shares[-1] for profile in profiles])
+            of_class = dict(zip(CHARACTER_CLASSES, shares.T, strict=True))
+            worded = (common >= _MIN_COMMON_SHARE) | (of_class["letter"] > of_class["lower"])
+            distance = jensen_shannon_distance(*_script_neutral(1000 * shares, pooled))
+            yield batch.filter(pa.array(worded & (distance <= rules.max_class_distance)))
+
+    return table.mapInArrow(plausible, table.schema.toNullable())
+
+
+def _verdicts(docs: DataFrame, rules: QualityRules, profiles: Profiles | None) -> DataFrame:
+    """Each ``row`` as a struct, with its ``verdict``."""
+    profiles = fit_profiles(docs, rules) if profiles is None else profiles
+    if isinstance(profiles, ProfileTable):
+        found = profiles.table.take(CARRIED_PROFILES + 1)
+        if len(found) > CARRIED_PROFILES:
+            return _joined_verdicts(docs, rules, profiles)
+        known = {lang: LanguageProfile(*profile) for lang, profile in sorted(found)}
+        pooled = profiles.pooled
+    else:
+        known = dict(profiles)
+        shares = [profile.class_shares for profile in known.values()]
+        pooled = np.median(shares, axis=0).tolist() if known else None
 
     @F.arrow_udf(_VERDICT)
     def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch in slices(pa.record_batch(list(pair), ["text", "lang"]) for pair in batches):
-            yield _judge(TextStatistics(batch["text"]), batch["lang"], rules, known)
+            yield _judge(batch, rules, pooled, known, list(known.values()))
+
+    # With no profile to try, a text without a language is like one of an unknown language.
+    lang = _lang() if known else F.coalesce(_lang(), F.lit(""))
+    return docs.select(F.struct("*").alias("row"), judge(valid_text(), lang).alias("verdict"))
 
-    return judge(valid_text(), F.col("lang").cast("string"))
+
+def _joined_verdicts(docs: DataFrame, rules: QualityRules, profiles: ProfileTable) -> DataFrame:
+    """``_verdicts`` by joins: each text with its own profile, then the misfits with all of them."""
+    pooled, verdict, other = profiles.pooled, F.col("verdict"), F.col("other")
+
+    @F.arrow_udf(_VERDICT)
+    def judge(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        names = ["text", "lang", "profile"]
+        for batch in slices(pa.record_batch(list(columns), names) for columns in batches):
+            pairs = set(zip(batch["lang"].to_pylist(), batch["profile"].to_pylist(), strict=True))
+            own = {lang: LanguageProfile(**json.loads(text)) for lang, text in pairs if text}
+            yield _judge(batch, rules, pooled, own, [])
+
+    @F.arrow_udf(_FIT_SCHEMA)
+    def closest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in slices(pa.record_batch(list(pair), ["text", "page"]) for pair in batches):
+            pages, fits = batch["page"].dictionary_encode(), np.empty((len(batch), len(_FIT)))
+            for place, page in enumerate(pages.dictionary.to_pylist()):
+                among = np.flatnonzero(pages.indices.to_numpy() == place)
+                tried = (LanguageProfile(**profile) for profile in json.loads(page))
+                fits[among] = _closest(batch["text"].take(among), tried, rules)
+            yield _struct(dict(zip(_FIT, fits.T, strict=True)))
+
+    number = F.monotonically_increasing_id().alias("number")
+    rows = materialize(docs.select(number, F.struct("*").alias("row")))
+    texts = rows.select("number", "row.text", "row.lang").select("number", valid_text(), _lang())
+    lookup = profiles.table.select("lang", F.to_json("profile").alias("profile"))
+    paired = salted_join(texts, lookup, ["lang"], "left")
+    first = materialize(paired.select("number", judge("text", "lang", "profile").alias("verdict")))
+
+    failed = first.where(~verdict["kept"] & ~verdict["base_failed"])
+    misfits = texts.join(failed.hint("shuffle_hash"), "number", "left_semi")
+    page_number = F.pmod(F.hash("lang"), F.lit(math.ceil(len(profiles) / _PROFILES_PER_PAGE)))
+    page = F.to_json(F.sort_array(F.collect_list("profile"))).alias("page")
+    trials = misfits.crossJoin(profiles.table.groupBy(page_number).agg(page))
+    fits = trials.select("number", closest("text", "page").alias("other"))
+    best = fits.groupBy("number").agg(F.min(other).alias("other"))
+
+    revised = verdict.withField("kept", other["strain"] <= 1)
+    for name in _FIT:
+        revised = revised.withField(name, other[name])
+    final = F.when(other["strain"] < verdict["strain"], revised).otherwise(verdict)
+    verdicts = first.join(best, "number", "left").select("number", final.alias("verdict"))
+    return rows.join(verdicts.hint("shuffle_hash"), "number").select("row", "verdict")
 
 
 def _judge(
-    texts: TextStatistics, languages: pa.Array, rules: QualityRules, profiles: Profiles
+    batch: pa.RecordBatch,
+    rules: QualityRules,
+    pooled: list[float] | None,
+    own: Profiles,
+    others: list[LanguageProfile],
 ) -> pa.StructArray:
-    declared, base_failed = languages.to_numpy(False), rules.base_failed(texts)
-    # Per text: the strain, class distance and word distance of the best profile so far.
-    best = np.full((len(declared), 3), np.nan)
-    comparable = {None, *profiles} if profiles else set()
-    best[:, 0] = [np.inf if lang in comparable else 0.0 for lang in declared]
-    compared: dict[str, np.ndarray] = {}
-
-    def try_profile(lang: str, among: np.ndarray) -> None:
-        if among.any():
-            if lang not in compared:
-                compared[lang] = _compare(texts, profiles[lang], rules)
-            better = among & (compared[lang][:, 0] < best[:, 0])
-            best[better] = compared[lang][better]
-
-    for lang in profiles:
-        try_profile(lang, declared == lang)
-    misfits = (best[:, 0] > 1) & ~base_failed
-    for lang in profiles:
-        try_profile(lang, misfits)
+    """Try each text's own profile, or else the pooled shares, and on misfits all the others."""
+    texts, declared = TextStatistics(batch["text"]), batch["lang"].to_numpy(False)
+    base_failed = rules.base_failed(texts)
+    best = _no_fits(len(batch))
+    unprofiled = np.array([lang is not None and lang not in own for lang in declared])
+    if pooled is None:
+        best[:, 0] = 0.0
+    elif unprofiled.any():
+        counts, shares = _script_neutral(texts.class_counts[unprofiled], pooled)
+        best[unprofiled, :2] = _test_classes(counts, shares, rules).T
+    for lang in own.keys() & set(declared):
+        among = declared == lang
+        best[among] = _compare(texts, own[lang], rules)[among]
+    misfits = np.flatnonzero((best[:, 0] > 1) & ~base_failed)
+    if others and len(misfits):
+        best[misfits] = _better(best[misfits], _closest(batch["text"].take(misfits), others, rules))
 
     columns = {
         "n_words": texts.n_words,
@@ -226,27 +349,61 @@ def _judge(
         "n_repeat_words": texts.n_repeat_words,
         "base_failed": base_failed,
         "kept": ~base_failed & (best[:, 0] <= 1),
-        "class_distance": best[:, 1],
-        "word_distance": best[:, 2],
     }
+    return _struct(columns | dict(zip(_FIT, best.T, strict=True)))
+
+
+def _struct(columns: dict[str, np.ndarray]) -> pa.StructArray:
     arrays = [pa.array(values, from_pandas=True) for values in columns.values()]
     return pa.StructArray.from_arrays(arrays, list(columns))
 
 
+def _no_fits(count: int) -> np.ndarray:
+    return np.tile([np.inf, np.nan, np.nan], (count, 1))
+
+
+def _better(fits: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.where(others[:, :1] < fits[:, :1], others, fits)
+
+
+def _closest(texts: pa.Array, tried: Iterable[LanguageProfile], rules: QualityRules) -> np.ndarray:
+    """Per text, the ``_compare`` with the least strain."""
+    statistics, best = TextStatistics(texts), _no_fits(len(texts))
+    for profile in tried:
+        best = _better(best, _compare(statistics, profile, rules))
+    return best
+
+
+def _script_neutral(classes: np.ndarray, pooled: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of class counts in ``_NEUTRAL_CLASSES``, and the shares that each is to be held to.
+
+    Many scripts do without capitals or spaces, so only a surplus over the pooled shares counts.
+    """
+    counts = classes @ _TO_NEUTRAL
+    own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    shares = np.minimum(own, np.array(pooled) @ _TO_NEUTRAL)
+    shares[:, 0] = np.maximum(1 - shares[:, 1:].sum(axis=1), 0)
+    return counts, shares
+
+
 def _compare(texts: TextStatistics, profile: LanguageProfile, rules: QualityRules) -> np.ndarray:
     """Per text, the strain and both distances. A strain above 1 means that a limit is broken."""
-
-    def test(counts: np.ndarray, shares: list[float], limit: float, guard: int) -> np.ndarray:
-        length = counts.sum(axis=1)
-        distance = jensen_shannon_distance(counts, np.array(shares))
-        distance[length < max(guard, 1)] = np.nan
-        chance = (len(shares) - 1) / (8 * np.log(2) * np.maximum(length, 1))
-        strain = np.nan_to_num(distance) / np.sqrt(limit**2 + rules.noise_allowance * chance)
-        return np.stack([strain, distance])
-
-    classes, words = texts.class_counts, texts.word_counts(profile.common_words)
-    by_class = test(
-        classes, profile.class_shares, rules.max_class_distance, rules.min_characters_to_compare
-    )
-    by_word = test(words, profile.word_shares, rules.max_word_distance, rules.min_words_to_compare)
+    words, shares = texts.word_counts(profile.common_words), np.array(profile.word_shares)
+    by_class = _test_classes(texts.class_counts, np.array(profile.class_shares), rules)
+    by_word = _test(words, shares, rules.max_word_distance, rules.min_words_to_compare, rules)
     return np.column_stack([np.maximum(by_class[0], by_word[0]), by_class[1], by_word[1]])
+
+
+def _test_classes(counts: np.ndarray, shares: np.ndarray, rules: QualityRules) -> np.ndarray:
+    return _test(counts, shares, rules.max_class_distance, rules.min_characters_to_compare, rules)
+
+
+def _test(
+    counts: np.ndarray, shares: np.ndarray, limit: float, guard: int, rules: QualityRules
+) -> np.ndarray:
+    length = counts.sum(axis=1)
+    distance = jensen_shannon_distance(counts, shares)
+    distance[length < max(guard, 1)] = np.nan
+    chance = (counts.shape[1] - 1) / (8 * np.log(2) * np.maximum(length, 1))
+    strain = np.nan_to_num(distance) / np.sqrt(limit**2 + rules.noise_allowance * chance)
+    return np.stack([strain, distance])

@@ -18,6 +18,7 @@ from shelfcast.llm.quality import (
     judge_quality,
 )
 from shelfcast.llm.text_statistics import TextStatistics
+from shelfcast.session import session_option
 from tests.llm.corpus import ODD_TEXTS, awkward, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
@@ -85,6 +86,80 @@ def test_junk_goes_and_clean_text_stays_whatever_its_label(spark):
     assert_same_rows(kept.select("doc_id"), [(i,) for i in range(len(clean))])
 
 
+def class_junk(draw, words):
+    # Deliberately corrupted text, made up for the tests.
+    digits = " ".join(str(draw.random()) for _ in range(words))
+    return [prose(draw, words).upper(), prose(draw, words).replace(" ", " | "), digits]
+
+
+def in_script(text, first_letter):
+    return text.translate({ord("a") + place: first_letter + place for place in range(26)})
+
+
+def numbered_documents(spark, rows):
+    return documents(spark, [(i, *row) for i, row in enumerate(rows)])
+
+
+def test_junk_under_a_rare_tag_goes_and_rare_languages_stay(spark):
+    draw = random.Random(10)
+    clean = [(prose(draw, 10_000), "en")] * 60
+    clean += [
+        (prose(draw, 150, GERMAN), "de"),
+        (in_script(prose(draw, 150), 0x0430), "ru"),
+        (in_script(prose(draw, 150), 0x0E01).replace(" ", "", 130), "th"),
+        (in_script(prose(draw, 150), 0x4E00).replace(" ", "。", 130), "zh"),
+    ]
+    junk = list(product(class_junk(draw, 150), ["und", "EN", ""]))
+    verdicts = sorted(judge_quality(numbered_documents(spark, clean + junk)).collect())
+    assert [row.kept for row in verdicts] == [True] * len(clean) + [False] * len(junk)
+    assert all(row.class_distance is not None for row in verdicts)
+
+
+def test_a_profile_does_not_depend_on_the_size_of_other_languages(spark):
+    draw = random.Random(11)
+    small = [(prose(draw, 300, GERMAN), "de") for _ in range(7)]
+    large = [(prose(draw, 10_000), "en")] * 230
+    alone = fit_profiles(numbered_documents(spark, small))
+    assert fit_profiles(numbered_documents(spark, small + large))["de"] == alone["de"]
+
+
+def test_a_tag_full_of_junk_vouches_for_nothing(spark):
+    draw = random.Random(12)
+    clean = [(prose(draw, 300), "en") for _ in range(20)]
+    letters = prose(draw, 4000, "zzz").replace("zzz ", "")
+    junk = [*zip(class_junk(draw, 2500), "abc", strict=True), (letters, None)]
+    docs = numbered_documents(spark, clean + junk)
+    profiles = fit_profiles(docs.union(documents(spark, [(99, letters, "d")])))
+    assert list(profiles) == ["en"]
+    for given in (profiles, dict(profiles)):
+        kept = drop_low_quality(docs, profiles=given).select("doc_id")
+        assert_same_rows(kept, [(i,) for i in range(len(clean))])
+
+
+def test_a_corpus_without_tags_is_judged_too(spark):
+    draw = random.Random(13)
+    texts = [prose(draw, 200) for _ in range(9)] + class_junk(draw, 200)
+    kept = drop_low_quality(numbered_documents(spark, product(texts, [None])))
+    assert_same_rows(kept.select("doc_id"), [(i,) for i in range(9)])
+
+
+def test_joined_profiles_give_the_verdicts_of_carried_ones(spark, monkeypatch):
+    draw = random.Random(14)
+    common = {lang: " ".join(lang + end for end in "abcde") for lang in ("aa", "bb", "cc", "dd")}
+    rows = [(prose(draw, 400, common[lang]), lang) for lang in [*common] * 6 + ["aa"] * 30]
+    strays = [*ODD_TEXTS, *class_junk(draw, 100), prose(draw, 400, common["dd"])]
+    docs = numbered_documents(spark, [*rows, *product(strays, ["aa", "und", None])])
+    docs = with_clashing_columns(docs.union(docs.where("doc_id % 9 = 0")))
+    profiles = fit_profiles(docs)
+    operators = (judge_quality, drop_low_quality)
+    carried = [operator(docs, profiles=profiles).toArrow() for operator in operators]
+    monkeypatch.setattr("shelfcast.llm.quality.CARRIED_PROFILES", 1)
+    monkeypatch.setattr("shelfcast.llm.quality._PROFILES_PER_PAGE", 1)
+    with session_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for operator, expected in zip(operators, carried, strict=True):
+            assert_same_rows(operator(docs, profiles=profiles), expected)
+
+
 def test_jensen_shannon_distance():
     found = jensen_shannon_distance(np.array([[4, 0], [0, 9], [1, 1]]), np.array([1.0, 0.0]))
     assert found == pytest.approx([0, 1, math.sqrt(1.5 - 0.75 * math.log2(3))])
