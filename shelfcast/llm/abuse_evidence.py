@@ -46,7 +46,11 @@ class Lexicon:
     terms: Sequence[str]
     weights: np.ndarray
     lookalikes: Sequence[str] = ()
-    max_edits: int = 1
+    max_edits: int = 2
+
+    def matcher(self) -> FuzzyLexicon:
+        """A new automaton for the terms and their misspellings."""
+        return FuzzyLexicon(self.terms, self.max_edits, swaps=True)
 
 
 class Passages:
@@ -98,7 +102,7 @@ class EvidenceReader:
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._lexicon = lexicon
-        self._matcher = FuzzyLexicon(lexicon.terms, lexicon.max_edits)
+        self._matcher = lexicon.matcher()
         self._lookalikes = pa.array(lexicon.lookalikes, pa.string())
 
     def features(self, texts: pa.Array, editions: np.ndarray) -> np.ndarray:
@@ -127,7 +131,7 @@ class EvidenceReader:
 
     def _weights(self, spellings: pa.Array) -> np.ndarray:
         """Per edition and word, the weight of the term it is and of the best one it resembles."""
-        word, term, edits = self._matcher.match(spellings)
+        word, term, edits = self._matcher.match_disguised(spellings)
         harmless = pc.is_in(spellings.take(word), self._lookalikes).to_numpy(False)
         counts = ((edits == 0) | ~harmless) & (byte_lengths(spellings)[word] > 0)
         weights = np.zeros((2, len(spellings), len(self._lexicon.weights)))

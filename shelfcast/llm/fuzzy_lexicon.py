@@ -15,7 +15,11 @@ import pyarrow.compute as pc
 from shelfcast.llm.arrays import bounds_of, flat_bytes
 
 # A term tolerates one edit for every so many letters; short ones are too close to common words.
-LETTERS_PER_EDIT = 5
+LETTERS_PER_EDIT = 4
+
+# Digits and signs that are written for the letters they resemble. Two of them may be an i or an l.
+_DISGUISES = "013457@$!"
+_READINGS = [str.maketrans(_DISGUISES, letters) for letters in ("oieastasi", "oleastasl")]
 
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 _MAX_CELLS = 1 << 22
@@ -25,9 +29,13 @@ _State = frozenset[tuple[int, int]]
 
 
 class FuzzyLexicon:
-    """Matches words to terms with up to ``max_edits`` insertions, deletions or substitutions."""
+    """Matches words to terms with up to ``max_edits`` insertions, deletions or substitutions.
+
+    Args:
+        swaps: Two neighbouring letters in the wrong order count as one edit, not two.
+    """
 
-    def __init__(self, terms: Sequence[str], max_edits: int = 1) -> None:
+    def __init__(self, terms: Sequence[str], max_edits: int = 1, swaps: bool = False) -> None:
         self._letters = np.array(sorted({ord(letter) for term in terms for letter in term}), int)
         self._children: list[dict[int, int]] = [{}]
         # Per node: the most edits that a term at or below it tolerates.
@@ -35,6 +43,11 @@ class FuzzyLexicon:
         self._ends: dict[int, tuple[int, int]] = {}
         for place, term in enumerate(terms):
             self._insert(place, term, min(max_edits, len(term) // LETTERS_PER_EDIT))
+        # Per node and letter read too early: a node that waits for the letter that was passed over.
+        self._halfway: dict[tuple[int, int], int] = {}
+        self._trie_size = len(self._children)
+        if swaps:
+            self._add_swaps()
         self._forget()
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,6 +64,21 @@ class FuzzyLexicon:
             ]
         return tuple(np.array(found, np.int64).reshape(-1, 3).T)
 
+    def match_disguised(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``match``, and also with the digits and signs among letters read as letters.
+
+        A disguise takes nothing from a term's tolerance, but is reported as one more edit.
+        """
+        has_signs = pc.match_substring_regex(words, f"[{_DISGUISES}]")
+        places = np.flatnonzero(has_signs.to_numpy(False))
+        places = places[pc.match_substring_regex(words.take(places), r"\pL").to_numpy(False)]
+        found, disguised = [self.match(words)], words.take(places).to_pylist()
+        for reading in _READINGS:
+            plain = pa.array([word.translate(reading) for word in disguised], pa.string())
+            word, term, edits = self.match(plain)
+            found.append((places[word], term, edits + 1))
+        return tuple(np.hstack(found))
+
     def _insert(self, place: int, term: str, edits: int) -> None:
         node = 0
         for letter in self._letters.searchsorted([*map(ord, term)]).tolist():
@@ -62,6 +90,19 @@ class FuzzyLexicon:
         self._tolerance[node] = max(self._tolerance[node], edits)
         self._ends[node] = place, edits
 
+    def _add_swaps(self) -> None:
+        for node in range(self._trie_size):
+            for first, child in self._children[node].items():
+                for second, target in self._children[child].items():
+                    halfway = self._halfway.setdefault((node, second), len(self._children))
+                    if halfway == len(self._children):
+                        self._children.append({})
+                        self._tolerance.append(self._tolerance[node])
+                    self._children[halfway][first] = target
+
+    def _may_edit(self, node: int, edits: int) -> bool:
+        return edits < self._tolerance[node] and node < self._trie_size
+
     def _forget(self) -> None:
         self._numbers: dict[_State, int] = {}
         self._states: list[_State] = []
@@ -91,14 +132,16 @@ class FuzzyLexicon:
         return states
 
     def _step(self, state: _State, letter: int) -> int:
-        """Read a letter: it matches a term's letter, replaces it, or is inserted."""
+        """Read a letter: it matches a term's letter, replaces it, is inserted or comes early."""
         reached = []
         for node, edits in state:
             children = self._children[node]
             if letter in children:
                 reached.append((children[letter], edits))
-            if edits < self._tolerance[node]:
+            if self._may_edit(node, edits):
                 reached += [(other, edits + 1) for other in (node, *children.values())]
+                if (node, letter) in self._halfway:
+                    reached.append((self._halfway[node, letter], edits + 1))
         return self._number(reached)
 
     def _number(self, reached: list[tuple[int, int]]) -> int:
@@ -108,7 +151,7 @@ class FuzzyLexicon:
             node, edits = reached.pop()
             if edits < fewest.get(node, self._tolerance[node] + 1):
                 fewest[node] = edits
-                if edits < self._tolerance[node]:
+                if self._may_edit(node, edits):
                     reached += [(child, edits + 1) for child in self._children[node].values()]
         state = frozenset(fewest.items())
         if state not in self._numbers:

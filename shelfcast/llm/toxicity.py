@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from shelfcast.llm.abuse_evidence import FEATURES, EvidenceReader, Lexicon, Passages
 from shelfcast.llm.arrays import SLICE_BYTES, owners, slices
 from shelfcast.llm.documents import doc_id, valid_text
-from shelfcast.llm.fuzzy_lexicon import FuzzyLexicon
 from shelfcast.sources.scratch import Scratch
 
 # The intercept and the coefficients of FEATURES that hold as long as the labels say nothing else.
@@ -45,7 +44,7 @@ class ToxicityModel:
     coefficients: Sequence[float] = PRIOR_COEFFICIENTS
 
     @classmethod
-    def of_terms(cls, terms: Sequence[str], max_edits: int = 1) -> "ToxicityModel":
+    def of_terms(cls, terms: Sequence[str], max_edits: int = 2) -> "ToxicityModel":
         """A model for when there are no labels: these words, with the prior coefficients."""
         distinct = sorted({term.lower() for term in terms})
         return cls(Lexicon(distinct, np.ones((1, len(distinct))), max_edits=max_edits))
@@ -57,7 +56,7 @@ class ToxicityModel:
         labels: DataFrame,
         max_examples: int = 100_000,
         max_terms: int = 2_000,
-        max_edits: int = 1,
+        max_edits: int = 2,
     ) -> "ToxicityModel":
         """Learn from the texts that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
@@ -143,9 +142,9 @@ def _lookalikes(counts: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
     """The words of mostly clean documents that lie close to a term, most frequent first."""
 
     def resembling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = FuzzyLexicon(lexicon.terms, lexicon.max_edits)
+        matcher = lexicon.matcher()
         for batch in batches:
-            yield batch.take(np.unique(matcher.match(batch["word"])[0]))
+            yield batch.take(np.unique(matcher.match_disguised(batch["word"])[0]))
 
     toxic, clean = (sum(map(F.col, names)) for names in (_TOXIC, _CLEAN))
     harmless = counts.where((clean >= _MIN_LOOKALIKE_DOCUMENTS) & (clean > toxic))

@@ -42,6 +42,34 @@ def test_the_automaton_finds_exactly_the_close_terms(terms, words, max_edits):
     ]
 
 
+@cache
+def swap_distance(a, b):
+    if not a or not b:
+        return len(a) + len(b)
+    ways = [swap_distance(a[1:], b[1:]) + (a[0] != b[0])]
+    ways += [swap_distance(a[1:], b) + 1, swap_distance(a, b[1:]) + 1]
+    if len(a) > 1 and a[:2] == b[:2][::-1]:
+        ways.append(swap_distance(a[2:], b[2:]) + 1)
+    return min(ways)
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.text("aé", min_size=3, max_size=11), max_size=8, unique=True),
+    st.lists(st.text("aaéz", max_size=12), max_size=30),
+    st.integers(0, 2),
+)
+def test_a_swap_counts_as_one_edit(terms, words, max_edits):
+    words = words + [term[0] + term[2] + term[1] + term[3:] for term in terms]
+    found = FuzzyLexicon(terms, max_edits, swaps=True).match(pa.array(words, pa.string()))
+    assert sorted(zip(*found, strict=True)) == [
+        (w, t, swap_distance(word, term))
+        for w, word in enumerate(words)
+        for t, term in enumerate(terms)
+        if swap_distance(word, term) <= min(max_edits, len(term) // LETTERS_PER_EDIT)
+    ]
+
+
 def scores_of(spark, model, texts):
     return [score for _, score in sorted(model.score(documents(spark, enumerate(texts))).collect())]
 
@@ -87,6 +115,22 @@ def test_a_lexicon_is_learned_from_odd_rows(spark):
     assert [score >= 0.7 for score in scores_of(spark, model, unseen)] == [True] * 3 + [False] * 3
 
 
+def test_short_swapped_and_disguised_insults_are_found_but_not_lookalikes(spark):
+    draw, insults = random.Random(15), ["scum", "stupid", "idiot", "numbskull"]
+
+    def text(middle):
+        return " ".join([prose(draw, 20), *middle, prose(draw, 20)])
+
+    marks = [(i, int(i % 5 == 0)) for i in range(200)]
+    rows = [(i, text(draw.choices(insults if bad else ["sum", "slum"], k=3))) for i, bad in marks]
+    model = ToxicityModel.fit(documents(spark, rows), frame(spark, marks, "doc_id long, toxic int"))
+    # Deliberate misspellings, made up for the test.
+    abuse = ["sc*m", "scuum", "stuipd", "1d10t", "numskul"]
+    harmless = ["sum", "slum", "studio", "10107"]
+    scores = scores_of(spark, model, [text([word] * 3) for word in abuse + harmless])
+    assert [score >= 0.7 for score in scores] == [True] * len(abuse) + [False] * len(harmless)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "you numbskull")])
     model = ToxicityModel.fit(docs, frame(spark, [], "doc_id long, toxic int"))
