@@ -5,8 +5,9 @@ the last return the columns of ``documents``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.llm.bpe import encode_documents
+from shelfcast.llm.bpe import encode_and_decode
 from shelfcast.llm.exact_dedup import drop_exact_copies
 from shelfcast.llm.near_dedup import drop_near_copies
 from shelfcast.llm.quality import drop_low_quality
@@ -36,8 +37,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the array of ``ids`` for every row of the mix."""
-    return encode_documents(docs, tokenizer_path(WORD_TOKENIZER), packed=False)
+    """Encode every row of the mix, and decode its ids again.
+
+    Returns:
+        ``doc_id``, ``n_tokens``, the array of ``ids`` and the ``decoded_sha256`` of their text.
+    """
+    tokens = encode_and_decode(docs, tokenizer_path(WORD_TOKENIZER), packed=False)
+    return tokens.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 STAGES = [

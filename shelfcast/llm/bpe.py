@@ -79,16 +79,21 @@ def decode_documents(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     return tokens.withColumn("text", decoded(F.coalesce("ids", F.lit(b""))))
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, packed: bool = True) -> DataFrame:
     """``decode_documents`` of ``encode_documents``, with one Python worker per task, not two."""
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer_file)
     encode, decode = _encoder(spark, definition, packed=True), _decoder(spark, definition)
 
     def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in encode(batches):
-            yield batch.append_column("text", decode(batch["ids"]))
-
-    schema = "doc_id long, n_tokens long, ids binary, text string"
+            ids, text = batch["ids"], decode(batch["ids"])
+            if not packed:
+                data, bounds = flat_bytes(ids)
+                values = pa.array(data.view(ID_TYPE), pa.int32())
+                ids = cut_lists(values, bounds // ID_TYPE.itemsize)
+            yield batch.drop_columns("ids").append_column("ids", ids).append_column("text", text)
+
+    schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}, text string"
     return docs.select(doc_id(), valid_text()).mapInArrow(there_and_back, schema)
 
 

@@ -1,5 +1,6 @@
 """The named queries and the pipeline on sample documents, and on none."""
 
+import hashlib
 import zlib
 from collections import Counter
 
@@ -13,6 +14,7 @@ from shelfcast.llm import queries
 from shelfcast.llm.tokenizing import load_tokenizer, read_tokenizer, tokenizer_path
 from shelfcast.sql_definitions import sql_definition
 from tests.llm import test_exact_dedup, test_near_dedup, test_substring_dedup, test_token_store
+from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import assert_same_rows, sample_dir
 
 SMALL, MEDIUM = "sf0.001", "sf0.01"
@@ -76,6 +78,16 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert all(row.ids == library.encode(texts[row.doc_id]).ids for row in docs.collect())
 
 
+def test_the_last_stage_decodes_what_it_encodes(spark):
+    library = load_tokenizer(read_tokenizer(tokenizer_path(queries.WORD_TOKENIZER)))
+    rows, expected = list(enumerate(ODD_TEXTS)) * 2, []
+    for doc_id, text in rows:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        expected.append((doc_id, len(ids), ids, hashlib.sha256(decoded.encode()).hexdigest()))
+    assert_same_rows(corpus_pipeline.tokenize(spark, documents(spark, rows), ""), expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [
