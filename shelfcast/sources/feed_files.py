@@ -1,9 +1,10 @@
 """Reading a feed from its delivered CSV or JSON files.
 
 A feed lies under its file name, either as that one file or as a folder of many. Fields are
-found by name, so their order and extra fields don't matter. Neither quoted CSV nor a JSON
-array can be split between tasks, so each file is parsed once into a scratch table. Damage shows
-before any table is touched, and all later work is spread over many tasks.
+found by name, so their order and extra fields don't matter. A CSV file with one record per line
+is split between tasks; one with line breaks in its cells cannot be, nor can a JSON array. Each
+file is parsed once into a scratch table. Damage shows before any table is touched, and all later
+work is spread over many tasks.
 """
 
 import csv
@@ -27,6 +28,7 @@ from shelfcast.sources.tables import no_rows
 ROWS_PER_PART = 500_000
 
 _GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
+_QUOTED_CELL = r'(?<![^,])"(?:[^"]++|"")*+"'
 _UNREADABLE = re.compile(r"Encountered error while reading file (\S+?)\.?\s")
 
 
@@ -103,7 +105,7 @@ def _parsed(rows: DataFrame, scratch: Scratch) -> DataFrame:
 def _read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """Spark binds CSV columns by position, so files are read in groups that share a header."""
     fields, parts = list(feed.fields.values()), []
-    for header, files in _files_by_header(spark, path, feed).items():
+    for (header, splittable), files in _files_by_layout(spark, path, feed).items():
         names = next(csv.reader([header]))
         missing = [field for field in fields if field not in names]
         if missing:
@@ -116,7 +118,7 @@ def _read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
             literal_paths,
             schema,
             header=True,
-            multiLine=True,
+            multiLine=not splittable,
             escape='"',
             mode="FAILFAST",
             unescapedQuoteHandling="RAISE_ERROR",
@@ -125,17 +127,19 @@ def _read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return reduce(DataFrame.union, parts, no_rows(spark, feed.text_schema))
 
 
-def _files_by_header(spark: SparkSession, path: str, feed: Feed) -> dict[str, list[str]]:
-    """Check the quotes of the non-empty files under a path, and group them by their header.
+def _files_by_layout(
+    spark: SparkSession, path: str, feed: Feed
+) -> dict[tuple[str, bool], list[str]]:
+    """Check the quotes of a path's non-empty files, and group them by header and ``splittable``.
 
     One row per file is collected, which is no more than the file listing Spark keeps anyway.
     """
     files = spark.read.format("binaryFile").load(path).select(_location(), "path")
-    groups: dict[str, list[str]] = {}
+    groups: dict[tuple[str, bool], list[str]] = {}
     for file in files.join(_inspect_csv(spark, path, feed), "location", "left").collect():
         if file.left_open:
             raise DamagedFileError(f"{file.path} has a quoted cell that is not closed properly")
-        groups.setdefault(file.header or "", []).append(file.path)
+        groups.setdefault((file.header or "", bool(file.splittable)), []).append(file.path)
     return groups
 
 
@@ -145,6 +149,8 @@ def _inspect_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     The parser takes everything after an open quote for one cell, without complaint. Most lines
     with a quote can end in only one way, inside a quoted cell or outside; a few end in the
     opposite way to how they begin. The last of the former and the flips after it decide.
+
+    A file is also marked ``splittable`` if all its non-empty lines are whole records of one width.
     """
     line, place, ending = F.col("line"), F.col("place"), F.col("ending")
     names_a_field = (place["block"] == 0) & reduce(or_, map(line.contains, feed.fields.values()))
@@ -158,14 +164,19 @@ def _inspect_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     lines = lines.withColumn("ending", F.when(line.contains('"'), endings))
     flips, settles = ending[0] & ~ending[1], F.coalesce(ending[0] == ending[1], ending.isNotNull())
     inside = F.coalesce(ending[0], ending[1], F.lit(True)).alias("inside")
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_CELL, "")).otherwise(line)
+    commas = F.regexp_count(unquoted, F.lit(","))
+    lines = lines.withColumn("commas", F.when(line != "", commas))
+    whole = ending.isNull() | ending[0].eqNullSafe(False)
     files = lines.groupBy("location").agg(
+        (F.every(whole) & (F.min("commas") == F.max("commas"))).alias("splittable"),
         F.min(F.when(names_a_field, F.struct(place, line)))["line"].alias("header"),
         F.max(F.when(settles, F.struct(place, inside))).alias("last"),
         F.collect_list(F.when(flips, place)).alias("flips"),
     )
     later = F.filter("flips", lambda flip: F.coalesce(flip > F.col("last.place"), F.lit(True)))
     left_open = F.coalesce("last.inside", F.lit(False)) != (F.size(later) % 2 == 1)
-    return files.select("location", "header", left_open.alias("left_open"))
+    return files.select("location", "header", "splittable", left_open.alias("left_open"))
 
 
 def _read_json(

@@ -16,6 +16,7 @@ from shelfcast.plans.refresh import RetryPolicy, rebuild_silver, refresh
 from shelfcast.quality.gate import QualityGateError, enforce_gate
 from shelfcast.quality.presence import AbsentFeedError
 from shelfcast.quality.profiling import summarize_silver
+from shelfcast.session import session_option
 from shelfcast.silver.cleaning import CLEANERS, clean_sales
 from shelfcast.sources.feed_files import DamagedFileError, FeedFolder, MissingFieldError
 from shelfcast.sources.feeds import CATALOG, CLICKS, SALES, TRENDS
@@ -155,6 +156,24 @@ def test_one_large_file_is_cleaned_by_many_tasks(spark, feeds, warehouse, monkey
     assert len(files_under(warehouse.silver_path(SALES))) >= 4
 
 
+@pytest.mark.parametrize(
+    ("name", "split"), [("plain", True), (' say "hi", \\ é', True), ("two\nlines", False)]
+)
+def test_a_csv_file_of_one_record_per_line_is_parsed_by_many_tasks(spark, tmp_path, name, split):
+    rows = [(f"#{number}", name, None, "1") for number in range(400)]
+    feeds = write_feed_files(tmp_path, catalog=rows)
+    with session_option(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        parsed = feeds.read(spark, CATALOG)
+    assert_same_rows(parsed, rows)
+    assert (len(parsed.inputFiles()) > 1) == split
+
+
+def test_a_stray_carriage_return_ends_no_record(spark, tmp_path):
+    text = "Produit ID,Nom du produit,Catégorie,Prix\nA,a\rb,X,1\n"
+    (tmp_path / CATALOG.file_name).write_bytes(text.encode())
+    assert_same_rows(FeedFolder(str(tmp_path)).read(spark, CATALOG), [("A", "a\rb", "X", "1")])
+
+
 def test_absent_and_empty_feeds_stop_the_whole_order_plan(spark, tmp_path, warehouse):
     feeds = write_feed_files(tmp_path, catalog=TABLES["catalog"], sales=TABLES["sales"])
     Path(feeds.path_of(TRENDS)).touch()
