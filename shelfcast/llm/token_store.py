@@ -55,13 +55,14 @@ class Compression:
     Attributes:
         level: The Zstandard level.
         dictionary_bytes: The most that the dictionary may take.
-        sample_documents: How many documents, drawn by a hash of their id, it is trained on.
-        sample_characters: How much of each of them it is trained on.
+        sample_pieces: How many pieces of text it is trained on. All documents are cut into
+            pieces from start to end, and each piece is as likely to be drawn as any other.
+        sample_characters: The length of a piece.
     """
 
     level: int = 3
     dictionary_bytes: int = 110 << 10
-    sample_documents: int = 2_000
+    sample_pieces: int = 2_000
     sample_characters: int = 4_000
 
 
@@ -204,10 +205,22 @@ class _Serializer:
 
 
 def _train_dictionary(texts: DataFrame, serializer: _Serializer, compression: Compression) -> bytes:
-    draw = F.xxhash64("doc_id")
-    drawn = texts.select(draw.alias("draw")).orderBy("draw").limit(compression.sample_documents)
-    opening = F.substring(valid_text(), 1, compression.sample_characters).alias("text")
-    sample = texts.where(draw <= drawn.agg(F.max("draw")).first()[0]).select("doc_id", opening)
+    size, texts = compression.sample_characters, texts.select("doc_id", valid_text())
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(size))
+
+    def draw(start: Column) -> Column:
+        return F.xxhash64("doc_id", start)
+
+    def piece(start: Column) -> Column:
+        # Sorted by their draws, the pieces of a long text do not fill whole stretches of the
+        # sample, each of which gets an equal part of the dictionary.
+        text = F.substr("text", start, F.lit(size))
+        return F.struct(draw(start).alias("doc_id"), text.alias("text"))
+
+    draws = texts.select(F.explode(F.transform(starts, draw)).alias("draw"))
+    last = draws.orderBy("draw").limit(compression.sample_pieces).agg(F.max("draw")).first()[0]
+    drawn = F.filter(starts, lambda start: draw(start) <= last)
+    sample = texts.select(F.inline(F.transform(drawn, piece)))
     arrays = sample.hint("rebalance").mapInArrow(serializer.serialize, "doc_id long, array binary")
     samples = [bytes(array) for _, array in sorted(arrays.collect())]
     try:

@@ -68,6 +68,18 @@ def test_frames_lie_in_order_stand_alone_and_gain_from_the_dictionary(spark, sto
     assert with_it < without / 2
 
 
+def test_the_dictionary_learns_from_the_ends_of_long_texts(spark, tmp_path):
+    draw = random.Random(16)
+    footer = f" {prose(draw, 60)}"
+    docs = documents(spark, [(i, prose(draw, 900) + footer) for i in range(60)])
+    tokenizer, compression = tokenizer_path(BYTE_TOKENIZER), Compression(dictionary_bytes=4096)
+    TokenStore.write(docs, str(tmp_path), tokenizer, 0, compression)
+    dictionary = bytes(spark.read.parquet(f"{tmp_path}/manifest").first().dictionary)
+    compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+    array = np.array(expected_rows({0: footer}, 0)[0][3], "<u2").tobytes()
+    assert len(compressor.compress(array)) < len(zstandard.compress(array)) / 2
+
+
 def test_a_lost_attempts_file_is_ignored_and_damage_is_not(spark, store, texts, tmp_path):
     copy = TokenStore(spark, str(shutil.copytree(store.path, tmp_path / "copy")))
     file = min(Path(copy.path, "frames").iterdir())
