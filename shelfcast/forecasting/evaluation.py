@@ -12,7 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.forest import DemandModel, ForestSettings, outcomes, training_set
+from shelfcast.forecasting.forest import (
+    DemandModel,
+    ForestSettings,
+    fits_at_once,
+    outcomes,
+    training_set,
+)
 from shelfcast.forecasting.horizon import FEATURES, SEED
 from shelfcast.functions.dates import WEEK, DaySpan
 from shelfcast.functions.measures import ratio, repeatable_sum
@@ -109,7 +115,8 @@ def tune(
             return scored.agg(_mean_error(F.col("expected_units"))).first()[0], *shape
 
         # The largest forests take longest, so they start first.
-        results = map_concurrently(spark, validate, sorted(product(trees, depths), reverse=True))
+        shapes = sorted(product(trees, depths), reverse=True)
+        results = map_concurrently(spark, validate, shapes, fits_at_once(spark, train_rows))
     rows = [
         {
             "trees": size,

@@ -20,6 +20,8 @@ from shelfcast.sources import folders
 
 _VERSION_PREFIX = "version="
 _COMPLETE = "_COMPLETE"
+_FITTED_ROWS_PER_CORE = 250_000
+_MAX_FITS_AT_ONCE = 3
 
 
 class MissingModelError(FileNotFoundError):
@@ -141,6 +143,16 @@ def training_set(gold: DataFrame) -> AbstractContextManager[DataFrame]:
     return fixed_layout(examples, examples.columns)
 
 
+def fits_at_once(spark: SparkSession, rows: int) -> int:
+    """How many forests of so many training rows to fit side by side.
+
+    Each fit keeps every row's draws for all its trees in memory. Small fits fill each other's
+    idle time, but large ones would only push each other out to disk.
+    """
+    room = _FITTED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(1, min(_MAX_FITS_AT_ONCE, room // max(rows, 1)))
+
+
 def outcomes(gold: DataFrame) -> DataFrame:
     """The distinct features and labels with their number of ``rows``, for cheaper scoring."""
     return gold.groupBy(*FEATURES, "units_sold").agg(F.count("*").alias("rows"))

@@ -2,12 +2,13 @@
 
 import logging
 import math
+import threading
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting import evaluation, lagged
+from shelfcast.forecasting import evaluation, forest, lagged
 from shelfcast.forecasting.accuracy import METHODS, History, forecast_accuracy, method_forecast
 from shelfcast.forecasting.categories import category_models
 from shelfcast.forecasting.forest import (
@@ -332,3 +333,22 @@ def test_the_winner_of_the_backtest_makes_the_orders(
     assert_same_rows(found, [(10.0, method, units), (11.0, method, units)])
     published = spark.read.parquet(warehouse.forecast_path)
     assert tuple(published.agg(F.count("*"), F.sum("predicted_units")).first()) == (21, 3 * units)
+
+
+@pytest.fixture
+def fitting_threads(monkeypatch):
+    """The threads that fit forests, on a cluster with room for 100 training rows per core."""
+    threads, fit = set(), DemandModel.fit_prepared
+
+    def noted(examples, settings):
+        threads.add(threading.get_ident())
+        return fit(examples, settings)
+
+    monkeypatch.setattr(forest, "_FITTED_ROWS_PER_CORE", 100)
+    monkeypatch.setattr(DemandModel, "fit_prepared", staticmethod(noted))
+    return threads
+
+
+def test_tuning_fits_large_forests_one_after_the_other(planted, fitting_threads):
+    assert evaluation.tune(planted, trees=(2, 3), depths=(1,)).count() == 2
+    assert len(fitting_threads) == 1
