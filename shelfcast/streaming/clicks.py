@@ -1,10 +1,13 @@
 """Streaming jobs on the click feed. All leave out undated clicks and those that land too late."""
 
+from copy import copy
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.functions.dates import SECONDS_PER_HOUR, day_of, floor_to, from_wall_seconds
+from shelfcast.functions.dates import SECONDS_PER_HOUR, DaySpan, day_of, floor_to, from_wall_seconds
 from shelfcast.functions.measures import is_cart_add, is_view, totals, traffic_counts
 from shelfcast.functions.nulls import not_null
 from shelfcast.silver.products import product_categories
@@ -13,7 +16,7 @@ from shelfcast.sources.feeds import CLICKS
 from shelfcast.sources.scratch import cached
 from shelfcast.sources.tables import BatchTable, PartitionedTable, read_table_or_empty
 from shelfcast.streaming.job import StreamJob
-from shelfcast.streaming.lateness import timely_clicks, wall_clock, with_event_time
+from shelfcast.streaming.lateness import MAX_DAYS_TO_LAND, timely_clicks, wall_clock, with_event_time
 
 
 class HourlyTraffic(StreamJob):
@@ -57,9 +60,16 @@ class ClickDedup(StreamJob):
 
     An aggregate takes the place of ``dropDuplicates``, which would keep an arbitrary copy of a
     batch and send all copies of a click through the shuffle to one task.
+
+    Most clicks of a backlog are settled: any copy after it would be too late. These are compared
+    with each other and with the table, and only the others are remembered as state.
     """
 
     feeds = (CLICKS,)
+    replay_rows_per_core = 5_000_000
+
+    _CLICK = ("session_id", "click_timestamp", "action_type", "user_id", "product_id")
+    _backlog = DaySpan()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -74,9 +84,38 @@ class ClickDedup(StreamJob):
         """The distinct clicks."""
         return self._clicks.read()
 
+    def for_backlog(self, nights: DaySpan) -> "ClickDedup":
+        job = copy(self)
+        job._backlog = nights
+        return job
+
     def _writer(self, clicks: DataFrame) -> DataStreamWriter:
+        first_open, append = "", self._clicks.append
+        if len(self._backlog) > 1:
+            first_open = (self._backlog.last - timedelta(MAX_DAYS_TO_LAND)).isoformat()
+            append = self._append_unseen
+        # A time's text begins with its ISO date, so the clicks can be parted before it is parsed.
+        # Both parts are there even if one is empty, since a checkpoint fixes the number of sources.
+        is_settled = F.col("click_time") < first_open
+        settled = timely_clicks(clicks.where(is_settled)).select(*self._CLICK, "landed_on")
+        rows = self._first_seen(timely_clicks(clicks.where(~is_settled))).union(settled)
+        return rows.writeStream.outputMode("update").foreachBatch(append)
+
+    def _append_unseen(self, clicks: DataFrame, batch: int) -> None:
+        oldest = F.date_sub(self._backlog.start, MAX_DAYS_TO_LAND).cast("timestamp_ntz")
+        stored = self._clicks.read(range(batch)).where(F.col("click_timestamp") >= oldest)
+        unseen = (
+            clicks.withColumn("is_new", F.lit(True))
+            .unionByName(stored.withColumn("is_new", F.lit(False)))
+            .groupBy(*self._CLICK)
+            .agg(F.min("first_landed_on").alias("first_landed_on"), F.min("is_new").alias("is_new"))
+            .where("is_new")
+        )
+        self._clicks.append(unseen, batch)
+
+    def _first_seen(self, timely: DataFrame) -> DataFrame:
         # In a stream, the current time is that of the batch, and stays so if it is replayed.
-        stamped = with_event_time(timely_clicks(clicks), F.col("second")).withColumn(
+        stamped = with_event_time(timely, F.col("second")).withColumn(
             "batch_time", F.current_timestamp()
         )
         first_seen = (
@@ -88,7 +127,7 @@ class ClickDedup(StreamJob):
             .where("is_new")
             .withColumn("click_timestamp", wall_clock(F.col("event_time")))
         )
-        return first_seen.writeStream.outputMode("update").foreachBatch(self._clicks.append)
+        return first_seen.select(*self._CLICK, "first_landed_on")
 
 
 class UserVisits(StreamJob):

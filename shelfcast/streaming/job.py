@@ -6,6 +6,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfcast.functions.dates import DaySpan
 from shelfcast.session import is_local, session_option
 from shelfcast.sources.feeds import Feed, stream_feed
 
@@ -20,9 +21,11 @@ class StreamJob(ABC):
 
     Attributes:
         feeds: The raw feeds that :meth:`start` takes as streams, in this order.
+        replay_rows_per_core: How much history a batch may take, going by the state it leaves.
     """
 
     feeds: tuple[Feed, ...]
+    replay_rows_per_core = 1_000_000
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -53,6 +56,13 @@ class StreamJob(ABC):
         streams = (stream_feed(self.spark, f"{inbox}/{f.name}", f, limit) for f in self.feeds)
         return self.start(*streams, every=every)
 
+    def for_backlog(self, nights: DaySpan) -> "StreamJob":
+        """The job for one run over files that are known to have landed from one night to another.
+
+        Later files land no earlier than the last of these nights, which may spare a job some state.
+        """
+        return self
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result over everything it has processed so far."""

@@ -10,12 +10,17 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import DaySpan
+from shelfcast.session import session_option
 from shelfcast.shop import Shop
 from shelfcast.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
-_BATCH_ROWS_PER_CORE = 1_000_000
+# Counting the state's rows costs a look-up for each write, and a replay reports no progress.
+_COUNT_STATE = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+# A batch without rows would only free state, which the next batch with rows does anyway.
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def replay(
@@ -30,21 +35,30 @@ def replay(
     Args:
         sittings: The least number of sittings, as long as there are that many nights.
         batch_rows: Nights share a sitting only while they have no more rows than this, so the
-            job's state does not grow with the history. By default a million per core.
+            job's state does not grow with the history. By default the job's own limit.
     """
     history = {feed: shop.raw(feed) for feed in job.feeds}
     landings = reduce(DataFrame.union, (rows.select("landed_on") for rows in history.values()))
     nights = dict(sorted(landings.groupBy("landed_on").count().collect()))
-    batch_rows = batch_rows or _BATCH_ROWS_PER_CORE * shop.spark.sparkContext.defaultParallelism
+    batch_rows = batch_rows or job.replay_rows_per_core * shop.spark.sparkContext.defaultParallelism
     for due in _sittings(nights, math.ceil(len(nights) / sittings), batch_rows):
         for feed, rows in history.items():
             landed = rows.where(F.col("landed_on").between(due[0], due[-1]))
-            landed.write.mode("append").parquet(f"{inbox}/{feed.name}")
+            landed.write.mode("append").parquet(f"{inbox}/{feed.name}", compression="zstd")
         # Files that mix nights must make one batch; those of a single night can come in any order.
-        job.watch(inbox, batch_bytes=sys.maxsize if len(due) > 1 else None).awaitTermination()
+        batch_bytes = sys.maxsize if len(due) > 1 else None
+        _catch_up(job.for_backlog(DaySpan(due[0], due[-1])), inbox, batch_bytes)
     return job
 
 
+def _catch_up(job: StreamJob, inbox: str, batch_bytes: int | None) -> None:
+    with (
+        session_option(job.spark, _COUNT_STATE, "false"),
+        session_option(job.spark, _EMPTY_BATCHES, "false"),
+    ):
+        job.watch(inbox, batch_bytes=batch_bytes).awaitTermination()
+
+
 def _sittings(nights: dict[date, int], max_nights: int, max_rows: int) -> Iterator[list[date]]:
     due, rows = [], 0
     for night, count in nights.items():

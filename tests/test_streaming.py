@@ -169,3 +169,16 @@ def test_the_nowcast_ranks_the_last_weeks_product_days_like_their_sales(spark, s
     table = nowcast.join(shop.sales_calendar.daily, ["product_id", "activity_date"], "left")
     ranks = table.select("expected_units", "units_sold").fillna(0).toPandas().rank()
     assert ranks.expected_units.corr(ranks.units_sold) > 0.3
+
+
+def test_a_backlog_leaves_only_its_last_days_as_state(spark, make_shop, tmp_path, deliver):
+    early, resent = click("A", 20, landed=2), click("A", 10, landed=13)
+    clicks = [early, resent, *(click("A", on) for on in (1, 1, 10, 20, 28, 30))]
+    job = ClickDedup(spark, str(tmp_path))
+    replay(job, make_shop(clicks=[*clicks, click("A", 5)]), f"{tmp_path}/inbox", batch_rows=5)
+    replayed = [(time(on, "12:00"), day(on + 1)) for on in (1, 5, 10, 28, 30)]
+    replayed.append((time(20, "12:00"), day(2)))
+    first_state = spark.read.format("statestore").option("batchId", 0).load(job.checkpoint)
+    assert first_state.count() == 2
+    deliver(job, click("A", 28, landed=31), click("A", 30, landed=33))
+    assert_same_rows(job.read().select("click_timestamp", "first_landed_on"), replayed)
