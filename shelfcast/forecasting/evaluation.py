@@ -67,7 +67,8 @@ def backtest(gold: DataFrame, folds: int = 3) -> DataFrame:
         scored = DemandModel.fit(train).score(test.select(F.lit(fold).alias("fold"), *_EXAMPLE))
         return scored.withColumn("baseline_units", F.lit(baseline).cast("double"))
 
-    predictions = map_concurrently(gold.sparkSession, predict, range(1, folds + 1))
+    at_once = fits_at_once(gold.sparkSession, gold.count())
+    predictions = map_concurrently(gold.sparkSession, predict, range(1, folds + 1), at_once)
     return reduce(DataFrame.union, predictions)
 
 

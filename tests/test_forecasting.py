@@ -352,3 +352,8 @@ def fitting_threads(monkeypatch):
 def test_tuning_fits_large_forests_one_after_the_other(planted, fitting_threads):
     assert evaluation.tune(planted, trees=(2, 3), depths=(1,)).count() == 2
     assert len(fitting_threads) == 1
+
+
+def test_a_backtest_fits_large_folds_one_after_the_other(planted, fitting_threads):
+    assert evaluation.backtest(planted, folds=2).select("fold").distinct().count() == 2
+    assert len(fitting_threads) == 1
