@@ -127,6 +127,11 @@ class PartitionedTable:
         """All rows; none before the first write."""
         return read_table_or_empty(self.spark, self.path, self.schema)
 
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows of the given partitions. The files of the others are not even listed."""
+        paths = [f"{self.path}/{folder}" for folder in self._folders_of(values)]
+        return _read_folders(self.spark, self.path, self.schema, paths)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only contents."""
         self._overwrite(rows, self._folders())
@@ -145,10 +150,8 @@ class PartitionedTable:
         values = [value for (value,) in keys.select(self.partition_by).distinct().collect()]
         if not values:
             return
-        touched = self._folders_of(values)
-        paths = [f"{self.path}/{folder}" for folder in touched]
-        stored = _read_folders(self.spark, self.path, self.schema, paths)
-        self._overwrite(stored.join(keys, keys.columns, "left_anti").unionByName(rows), touched)
+        kept = self.read_partitions(values).join(keys, keys.columns, "left_anti")
+        self.replace_partitions(kept.unionByName(rows), values)
 
     def _folders(self) -> list[str]:
         names = folders.list_names(self.spark, self.path)

@@ -3,7 +3,7 @@
 from copy import copy
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,7 +13,7 @@ from shelfcast.functions.nulls import not_null
 from shelfcast.silver.products import product_categories
 from shelfcast.sources import folders
 from shelfcast.sources.feeds import CLICKS
-from shelfcast.sources.scratch import cached
+from shelfcast.sources.scratch import Scratch
 from shelfcast.sources.tables import BatchTable, PartitionedTable, read_table_or_empty
 from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.lateness import MAX_DAYS_TO_LAND, timely_clicks, wall_clock, with_event_time
@@ -179,20 +179,19 @@ class ViewToCart(StreamJob):
     """Matches each view with the first cart add of its product and session soon after it.
 
     A stream-stream join would pair every view with every cart add, and hold unmatched views
-    back for days. Here the state of a session, product and time slot is two sets of seconds:
-    the views in the slot, and the cart adds in it or the next. Whenever one changes, the
-    slot's views are matched anew and merged into the table.
+    back for days. Here the table is all that the job remembers: a day holds its views and, as
+    rows without a ``view_time``, the cart adds that may serve them. A batch is added to the
+    days that it touches, whose views are then matched anew in one sorted pass.
     """
 
     feeds = (CLICKS,)
-
-    _KEY = ("session_id", "product_id", "view_time", "view_day")
+    replay_rows_per_core = 5_000_000
 
     def __init__(self, spark: SparkSession, folder: str, max_seconds: int = 600) -> None:
         if not 0 < 2 * max_seconds <= SECONDS_PER_HOUR:
             raise ValueError("max_seconds must be between one second and half an hour")
         super().__init__(spark, folder)
-        self._max_seconds = max_seconds
+        self._reach = F.lit(timedelta(seconds=max_seconds))
         self._views = PartitionedTable(
             spark,
             f"{folder}/views",
@@ -203,37 +202,52 @@ class ViewToCart(StreamJob):
 
     def read(self) -> DataFrame:
         """Every distinct view with its ``cart_time``, which is null if none followed."""
-        return self._views.read().drop("view_day")
+        return self._views.read().where(not_null("view_time")).drop("view_day")
 
     def _writer(self, clicks: DataFrame) -> DataStreamWriter:
-        second, view = F.col("second"), F.col("view")
-        slot = floor_to(second, self._max_seconds)
-        slots = F.when(is_view(), F.array(slot)).otherwise(F.array(slot, slot - self._max_seconds))
+        time = F.col("click_timestamp")
+        # A cart add just after midnight may serve views of the day before.
+        earliest_view = F.when(is_view(), time).otherwise(time - self._reach)
+        days = F.array_distinct(F.array(day_of("click_timestamp"), earliest_view.cast("date")))
         placed = (
             timely_clicks(clicks)
             .where(is_view() | is_cart_add())
             .where(not_null("session_id", "product_id"))
-            .withColumn("slot", F.explode(slots))
-        )
-        cart = F.array_min(F.filter("carts", lambda at: at.between(view, view + self._max_seconds)))
-        matches = (
-            with_event_time(placed, F.col("slot"))
-            .groupBy("session_id", "product_id", "event_time")
-            .agg(
-                F.collect_set(F.when(is_view(), second)).alias("views"),
-                F.collect_set(F.when(is_cart_add(), second)).alias("carts"),
-            )
-            .withColumn("view", F.explode("views"))
             .select(
                 "session_id",
                 "product_id",
-                from_wall_seconds(view).alias("view_time"),
-                from_wall_seconds(cart).alias("cart_time"),
+                F.when(is_view(), time).alias("view_time"),
+                F.when(is_cart_add(), time).alias("cart_time"),
+                F.explode(days).alias("view_day"),
             )
-            .withColumn("view_day", day_of("view_time"))
         )
-        return matches.writeStream.outputMode("update").foreachBatch(self._merge)
-
-    def _merge(self, matches: DataFrame, _batch: int) -> None:
-        with cached(matches):
-            self._views.merge(matches, matches.select(*self._KEY))
+        return placed.writeStream.foreachBatch(self._add)
+
+    def _add(self, placed: DataFrame, _batch: int) -> None:
+        with Scratch("zstd") as scratch:
+            new = scratch.store(placed)
+            days = [day for (day,) in new.select("view_day").distinct().collect()]
+            if days:
+                known = self._views.read_partitions(days).unionByName(new)
+                self._views.replace_partitions(self._match(known), days)
+
+    def _match(self, rows: DataFrame) -> DataFrame:
+        """Each view and cart add once, and on the views the ``cart_time`` that serves them."""
+        view, cart, next_cart = F.col("view_time"), F.col("cart_time"), F.col("next_cart")
+        time = F.col("time")
+        latest_first = Window.partitionBy("session_id", "product_id", "view_day").orderBy(
+            time.desc(), view.asc_nulls_first()
+        )
+        from_then_on = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        same_time, same_kind = (F.lag(c).over(latest_first).eqNullSafe(c) for c in (time, view))
+        return (
+            rows.withColumn("time", F.coalesce(view, cart))
+            .withColumns(
+                {
+                    "next_cart": F.min(F.when(view.isNull(), cart)).over(from_then_on),
+                    "is_copy": same_time & same_kind,
+                }
+            )
+            .where(~F.col("is_copy"))
+            .withColumn("cart_time", F.when(next_cart <= time + self._reach, next_cart))
+        )

@@ -182,3 +182,17 @@ def test_a_backlog_leaves_only_its_last_days_as_state(spark, make_shop, tmp_path
     assert first_state.count() == 2
     deliver(job, click("A", 28, landed=31), click("A", 30, landed=33))
     assert_same_rows(job.read().select("click_timestamp", "first_landed_on"), replayed)
+
+
+def test_views_are_matched_without_state_and_once_each(spark, tmp_path, deliver):
+    job = ViewToCart(spark, str(tmp_path))
+    carts = [click("A", 2, CART, at=at) for at in ("00:00:00", "00:00:00", "00:09:00")]
+    views = [click("A", 1, at=at, landed=3) for at in ("23:49:59", "23:50:00", "23:50:00")]
+    deliver(job, *carts, click("A", 2, at="00:00:00"))
+    progress = deliver(job, *views, click("A", 2, at="00:00:00"))
+    midnight = time(2, "00:00")
+    assert_same_rows(
+        job.read().select("view_time", "cart_time"),
+        [(time(1, "23:49:59"), None), (time(1, "23:50"), midnight), (midnight, midnight)],
+    )
+    assert not progress.stateOperators
