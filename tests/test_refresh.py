@@ -4,6 +4,7 @@ import logging
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -273,3 +274,21 @@ def test_the_dashboard_of_one_category_keeps_the_total_of_all(spark, make_shop,
     in_order = [(None, day(1), 7), (None, day(2), 7), ("X", day(1), 2), ("X", day(2), 2)]
     assert rows_of(board.reports["forecast_by_day"]) == in_order
     assert [row.category for row in board.reports["order_matrix"].collect()] == ["X"]
+
+
+def codecs_of(table):
+    files = (pq.read_metadata(file.removeprefix("file://")) for file in table.inputFiles())
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_parsed_feeds_are_packed_with_zstandard(spark, feeds, warehouse, monkeypatch):
+    codecs, read = set(), FeedFolder.read
+
+    def noted(*arguments):
+        parsed = read(*arguments)
+        codecs.update(codecs_of(parsed))
+        return parsed
+
+    monkeypatch.setattr(FeedFolder, "read", noted)
+    rebuild_silver(spark, feeds, warehouse)
+    assert codecs == {"ZSTD"}
