@@ -14,6 +14,9 @@ from shelfcast.sources import folders
 
 _WHOLE_TABLE = "edition=current"
 
+# Used unless the session names a codec. It packs ids and times much tighter than Snappy.
+_DEFAULT_CODEC = "zstd"
+
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that has not been published."""
@@ -72,7 +75,8 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 def _swap_in(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions that have rows, and no others."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, partitionBy=partition_by)
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
+    writer.parquet(path, partitionBy=partition_by, compression=codec)
 
 
 def _overwrite_folder(rows: DataFrame, path: str) -> DataFrame:

@@ -281,6 +281,12 @@ def codecs_of(table):
     return {file.row_group(0).column(0).compression for file in files if file.num_rows}
 
 
+def test_tables_are_packed_with_zstandard_unless_the_session_says_otherwise(spark, tmp_path):
+    assert codecs_of(replace_table(spark.range(9), str(tmp_path))) == {"ZSTD"}
+    with session_option(spark, "spark.sql.parquet.compression.codec", "snappy"):
+        assert codecs_of(replace_table(spark.range(9), str(tmp_path))) == {"SNAPPY"}
+
+
 def test_parsed_feeds_are_packed_with_zstandard(spark, feeds, warehouse, monkeypatch):
     codecs, read = set(), FeedFolder.read
 
