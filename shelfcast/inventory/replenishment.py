@@ -41,7 +41,9 @@ def stock_projection(forecast: DataFrame, reports: DataFrame, orders: DataFrame)
     day, keys = _plan_day(forecast), ["product_id", "forecast_date"]
     demand = forecast.groupBy(*keys).agg(F.max("predicted_units").alias("predicted_units"))
     arrivals = open_orders(orders, day).toDF(*keys, "arriving_units")
-    opening = stock_on_hand(reports, day).join(_targets(forecast), "product_id", "left_semi")
+    # Spark would move a semi join ahead of the aggregates, and shuffle and sort every report.
+    planned = _targets(forecast).select("product_id")
+    opening = stock_on_hand(reports, day).join(planned, "product_id")
 
     product = Window.partitionBy("product_id")
     so_far = product.orderBy("forecast_date")

@@ -4,6 +4,8 @@ A failed count is no report, and of several reports for one day the last to arri
 function here reduces the reports per warehouse before anything else is done with them.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def stock_on_hand(reports: DataFrame, day: Column) -> DataFrame:
 
     A warehouse's last figure holds however old it is, and a negative one counts as 0.
     """
-    latest = F.max(F.struct("stock_on", "report_id", "on_hand"))["on_hand"].alias("on_hand")
+    latest = F.max_by("on_hand", _recency()).alias("on_hand")
     warehouses = _counted(reports).where(F.col("stock_on") <= day).groupBy(*_PLACE).agg(latest)
     return warehouses.groupBy("product_id").agg(F.sum(_available()).alias("on_hand"))
 
@@ -46,5 +48,19 @@ def _counted(reports: DataFrame) -> DataFrame:
     return reports.where(not_null("product_id", "on_hand"))
 
 
+def _recency() -> Column:
+    """One number that orders reports by day, then by id, then by figure.
+
+    Spark keeps the greatest number of each group in a hash table, but to find the greatest struct
+    it sorts all of a task's rows. An id has room for 20 digits here and a figure for 10.
+    """
+
+    def shifted(value: Column, if_null: int, digits: int) -> Column:
+        return F.coalesce(value, F.lit(Decimal(if_null))) * F.lit(Decimal(10**digits))
+
+    day = shifted(F.unix_date("stock_on"), -(10**7), 30)
+    return day + shifted(F.col("report_id"), -(10**19), 10) + F.col("on_hand")
+
+
 def _available() -> Column:
     return F.greatest("on_hand", F.lit(0))

@@ -90,3 +90,9 @@ def test_price_changes_meet_sales_by_product_and_day(spark, odd_dir):
 def test_no_cross_join_forced_broadcast_python_step_or_global_window(spark, odd_dir, name):
     plan = plan_of(QUERIES[name](spark, odd_dir))
     assert not re.search(r"Cartesian|Broadcast|Python|Sort.*\n.*Exchange SinglePartition", plan)
+
+
+def test_a_projection_reduces_stock_reports_before_any_sort_or_join(spark, odd_dir):
+    plan = plan_of(QUERIES["stock_projection"](spark, odd_dir))
+    assert "SortAggregate" not in plan
+    assert re.search(r"HashAggregate.*partial_.*\n.*Filter.*\n.*FileScan.*report_id", plan)
