@@ -11,6 +11,7 @@ from shelfcast.session import is_local, session_option
 from shelfcast.sources.feeds import Feed, stream_feed
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LOG_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _BATCH_BYTES_PER_CORE = 32 << 20
 
 
@@ -36,7 +37,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).option("checkpointLocation", self.checkpoint)
         with ExitStack() as options:
-            for name, default in _default_options(self.spark).items():
+            for name, default in _default_options(self.spark, keeps_running=bool(every)).items():
                 value = self.spark.conf.get(name, default)
                 options.enter_context(session_option(self.spark, name, value))
             return writer.trigger(**trigger).start()
@@ -72,14 +73,16 @@ class StreamJob(ABC):
         """The job's transformations and sink."""
 
 
-def _default_options(spark: SparkSession) -> dict[str, str]:
+def _default_options(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
     """The options that a job starts with unless the session sets them."""
     options = {
         # Merging session windows inside each task keeps a robot's clicks out of the shuffle.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         # Days of clicks are too much state for the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Only a job that keeps running folds its logs of changes into snapshots. One that stops
+        # after catching up would have to redo all changes since its first run on every start.
+        _LOG_CHANGES: str(keeps_running).lower(),
     }
     if is_local(spark):
         # Each partition is a state store of its own, and none are merged when they are small.

@@ -196,3 +196,9 @@ def test_views_are_matched_without_state_and_once_each(spark, tmp_path, deliver)
         [(time(1, "23:49:59"), None), (time(1, "23:50"), midnight), (midnight, midnight)],
     )
     assert not progress.stateOperators
+
+
+def test_a_run_that_catches_up_leaves_no_changes_to_redo(spark, tmp_path, deliver):
+    deliver(UserVisits(spark, str(tmp_path)), click("A", 1))
+    kinds = {file.suffix for file in (tmp_path / "checkpoint" / "state").rglob("*")}
+    assert ".zip" in kinds and ".changelog" not in kinds
