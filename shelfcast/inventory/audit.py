@@ -8,6 +8,7 @@ from shelfcast.functions.measures import MONEY_TOTAL
 from shelfcast.functions.nulls import not_null, or_zero
 from shelfcast.inventory.purchases import daily_receipts
 from shelfcast.inventory.stock import daily_figures, stock_on_hand
+from shelfcast.operators.layout import partitions_for
 from shelfcast.series.calendar import Calendar
 
 
@@ -30,7 +31,9 @@ def stock_reconciliation(calendar: Calendar, reports: DataFrame, orders: DataFra
     )
     received = daily_receipts(orders).selectExpr("product_id", "received_on stock_on", "net_units")
     sold = calendar.daily.selectExpr("product_id", "activity_date stock_on", "units_sold")
+    rows = reports.count() + orders.count() + sold.count()
     events = counts.unionByName(received, True).unionByName(sold, True)
+    events = events.repartition(partitions_for(reports.sparkSession, rows), "product_id")
 
     # The default frame includes all events of the current day.
     in_time = product.orderBy("stock_on")

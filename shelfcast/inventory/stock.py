@@ -10,14 +10,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.nulls import not_null, or_zero
+from shelfcast.operators.layout import partitions_for
 
 _PLACE = ["product_id", "warehouse_id"]
 
 
 def daily_figures(reports: DataFrame) -> DataFrame:
-    """``on_hand`` per product, warehouse and ``stock_on``. Negative figures stay."""
+    """``on_hand`` per product, warehouse and ``stock_on``, partitioned by product.
+
+    Negative figures stay.
+    """
     latest = F.max_by("on_hand", "report_id").cast("long").alias("on_hand")
-    return _counted(reports).groupBy(*_PLACE, "stock_on").agg(latest)
+    partitions = partitions_for(reports.sparkSession, reports.count())
+    # Grouping before the shuffle would hold a task's whole input unless days are reported twice.
+    spread = _counted(reports).repartition(partitions, *_PLACE, "stock_on")
+    return spread.groupBy(*_PLACE, "stock_on").agg(latest).repartition(partitions, "product_id")
 
 
 def stock_on_hand(reports: DataFrame, day: Column) -> DataFrame:
@@ -36,8 +43,6 @@ def stock_steps(reports: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("product_id").orderBy("stock_on")
     return (
         daily_figures(reports)
-        # With a row per warehouse and day left, one shuffle serves all three steps below.
-        .repartition("product_id")
         .withColumn("change", _available() - or_zero(before))
         .groupBy("product_id", "stock_on")
         .agg(F.sum(F.sum("change")).over(so_far).alias("on_hand"))

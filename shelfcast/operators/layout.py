@@ -1,17 +1,27 @@
-"""Arranging rows so that seeded algorithms give the same result on every run."""
+"""Arranging rows in partitions: of a bounded size, or the same on every run."""
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import cached
 
 _MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 250_000
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The partitions for a shuffle of so many rows, so that tasks do not grow with the table.
+
+    Spark sizes tasks by compressed bytes, which may be millions of narrow rows to sort or hash.
+    """
+    at_least = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(at_least, math.ceil(rows / _ROWS_PER_PARTITION))
+
+
 @contextmanager
 def fixed_layout(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     """Cache rows in partitions and an order that depend on nothing but their unique ``keys``.

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfcast.functions.nulls import not_null
+from shelfcast.operators import layout
 from shelfcast.operators.skew import LANE
 from shelfcast.registry import named_queries
 from shelfcast.session import session_option
@@ -96,3 +97,11 @@ def test_a_projection_reduces_stock_reports_before_any_sort_or_join(spark, odd_d
     plan = plan_of(QUERIES["stock_projection"](spark, odd_dir))
     assert "SortAggregate" not in plan
     assert re.search(r"HashAggregate.*partial_.*\n.*Filter.*\n.*FileScan.*report_id", plan)
+
+
+def test_reconciliation_takes_more_tasks_for_more_reports(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(layout, "_ROWS_PER_PARTITION", 1)
+    reports = Shop(spark, odd_dir).stock_levels.count()
+    plan = plan_of(QUERIES["stock_reconciliation"](spark, odd_dir))
+    sizes = [int(size) for size in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert len(sizes) == 3 and min(sizes) >= reports
