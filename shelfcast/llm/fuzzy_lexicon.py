@@ -4,9 +4,14 @@ A word's Levenshtein automaton is intersected with the trie of the terms (Schulz
 IJDAR 2002). A state of the product is the set of trie nodes that the letters read so far can
 reach, each with its fewest edits. States do not depend on the rest of the word, so they are
 built once, when first needed, and whole arrays of words then advance by table look-ups.
+
+Building states is the costly part, and most words are far from every term. Those are ruled out
+beforehand, with no match lost: if two words are within k edits, their first n letters, padded
+where there are fewer, become equal when k are dropped from each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,11 @@ _DEAD, _START, _UNKNOWN = 0, 1, -1
 _MAX_CELLS = 1 << 22
 _WORDS_AT_ONCE = 1 << 16
 
+# Openings of these lengths are compared in turn: the first is cheap, the last lets few words pass.
+_OPENING_LETTERS = (8, 16)
+_SLOT_BITS = 21
+_FACTORS = np.random.default_rng(0).integers(0, 1 << 64, _OPENING_LETTERS[-1], np.uint64)
+
 _State = frozenset[tuple[int, int]]
 
 
@@ -41,8 +51,15 @@ class FuzzyLexicon:
         # Per node: the most edits that a term at or below it tolerates.
         self._tolerance = [0]
         self._ends: dict[int, tuple[int, int]] = {}
+        by_tolerance: dict[int, list[str]] = {}
         for place, term in enumerate(terms):
-            self._insert(place, term, min(max_edits, len(term) // LETTERS_PER_EDIT))
+            edits = min(max_edits, len(term) // LETTERS_PER_EDIT)
+            self._insert(place, term, edits)
+            by_tolerance.setdefault(edits, []).append(term)
+        self._screens = [
+            _Screen(*self._spell(pa.array(group, pa.string())), edits)
+            for edits, group in by_tolerance.items()
+        ]
         # Per node and letter read too early: a node that waits for the letter that was passed over.
         self._halfway: dict[tuple[int, int], int] = {}
         self._trie_size = len(self._children)
@@ -112,14 +129,21 @@ class FuzzyLexicon:
         self._number([])
         self._number([(0, 0)])
 
-    def _run(self, words: pa.Array) -> np.ndarray:
-        """The state in which each word ends."""
+    def _spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words' letters laid end to end, and their bounds."""
         points = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
         letters = self._letters.searchsorted(points)
         letters[np.append(self._letters, -1)[letters] != points] = len(self._letters)
-        bounds = bounds_of(pc.utf8_length(words).to_numpy())
-        states, places = np.full(len(words), _START), bounds[:-1].copy()
-        active, columns = np.flatnonzero(np.diff(bounds)), self._moves.shape[1]
+        return letters, bounds_of(pc.utf8_length(words).to_numpy())
+
+    def _run(self, words: pa.Array) -> np.ndarray:
+        """The state in which each word ends; the dead one if it cannot match."""
+        letters, bounds = self._spell(words)
+        openings, lengths = _openings(letters, bounds), np.diff(bounds)
+        states, places = np.full(len(words), _DEAD), bounds[:-1].copy()
+        for screen in self._screens:
+            states[screen.passing(openings, lengths)] = _START
+        active, columns = np.flatnonzero((states == _START) & (lengths > 0)), self._moves.shape[1]
         while len(active):
             cells = states[active] * columns + letters[places[active]]
             for cell in np.unique(cells[self._moves.ravel()[cells] == _UNKNOWN]).tolist():
@@ -162,3 +186,51 @@ class FuzzyLexicon:
             if len(self._states) > len(self._moves):
                 self._moves = np.vstack([self._moves, np.full_like(self._moves, _UNKNOWN)])
         return self._numbers[state]
+
+
+class _Screen:
+    """Tells which words may lie within ``edits`` of some terms, by their lengths and openings."""
+
+    def __init__(self, letters: np.ndarray, bounds: np.ndarray, edits: int) -> None:
+        lengths = np.diff(bounds)
+        self._edits = edits
+        self._shortest, self._longest = lengths.min() - edits, lengths.max() + edits
+        openings, self._sieves = _openings(letters, bounds), []
+        for width in _OPENING_LETTERS:
+            known = np.sort(np.hstack([*_shortened(openings[:, :width], edits)]))
+            taken = np.zeros(1 << _SLOT_BITS, bool)
+            taken[_slot(known)] = True
+            self._sieves.append((width, known, taken))
+
+    def passing(self, openings: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The places of the words that cannot be ruled out."""
+        places = np.flatnonzero((self._shortest <= lengths) & (lengths <= self._longest))
+        for width, known, taken in self._sieves:
+            passes = np.zeros(len(places), bool)
+            for rests in _shortened(openings[places, :width], self._edits):
+                likely = np.flatnonzero(taken[_slot(rests)])
+                nearest = known.take(known.searchsorted(rests[likely]), mode="clip")
+                passes[likely[nearest == rests[likely]]] = True
+            places = places[passes]
+        return places
+
+
+def _openings(letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of first letters per word, padded with 0."""
+    places = bounds[:-1, np.newaxis] + np.arange(_OPENING_LETTERS[-1])
+    places[places >= bounds[1:, np.newaxis]] = -1
+    # Letters that share a byte only let more words pass.
+    return np.append(letters % 255 + 1, 0).astype(np.uint8)[places]
+
+
+def _shortened(openings: np.ndarray, by: int) -> Iterator[np.ndarray]:
+    """Hashes of what is left of the openings, for each way to drop so many letters."""
+    openings, width = openings.astype(np.uint64), openings.shape[1]
+    for kept in combinations(range(width), max(width - by, 0)):
+        factors = np.zeros(width, np.uint64)
+        factors[list(kept)] = _FACTORS[: len(kept)]
+        yield openings @ factors
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 64 - _SLOT_BITS).view(np.int64)

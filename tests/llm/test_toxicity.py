@@ -135,3 +135,25 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "you numbskull")])
     model = ToxicityModel.fit(docs, frame(spark, [], "doc_id long, toxic int"))
     assert model.score(docs).first().score < 0.1
+
+
+def test_words_far_from_every_term_build_no_states():
+    matcher = FuzzyLexicon(INSULTS, 2, swaps=True)
+    before = len(matcher._states)
+    words = ["numerous", "blossoms", "nitrogen", "dimples", "blockhouses"]
+    assert not len(matcher.match(pa.array(words))[0])
+    assert len(matcher._states) == before
+
+
+def test_edits_anywhere_in_a_long_term_are_found():
+    rng, term = random.Random(3), "abcdefghijkl"
+    words = []
+    for _ in range(2_000):
+        word = term
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(word) - 1)
+            a, b = word[at : at + 2]
+            word = word[:at] + rng.choice([a, b, b + a, "z" + b, "z" + a + b]) + word[at + 2 :]
+        words.append(word)
+    found = FuzzyLexicon([term], 2, swaps=True).match(pa.array(words))[0]
+    assert found.tolist() == [w for w, word in enumerate(words) if swap_distance(word, term) <= 2]
