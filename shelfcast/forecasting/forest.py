@@ -15,14 +15,19 @@ from shelfcast.forecasting.horizon import FEATURES, PRODUCT_COLUMNS, SEED, futur
 from shelfcast.functions.dates import WEEK
 from shelfcast.functions.measures import ratio, repeatable_sum, total, wide
 from shelfcast.functions.stock import with_stock_targets, without_noise
+from shelfcast.operators.counted_forest import fit_counted
 from shelfcast.operators.layout import fixed_layout
 from shelfcast.sources import folders
+from shelfcast.sources.scratch import cached
 
 _VERSION_PREFIX = "version="
 _COMPLETE = "_COMPLETE"
 _FITTED_ROWS_PER_CORE = 250_000
 _MAX_FITS_AT_ONCE = 3
 
+# MLlib keeps and revisits a draw per row and tree. Beyond this many rows, equal ones are counted.
+_MAX_SINGLE_ROWS = 1_000_000
+
 
 class MissingModelError(FileNotFoundError):
     """No model has been saved at a path."""
@@ -60,7 +65,7 @@ class DemandModel:
         if lowest is None:
             return cls(None)
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        forest = RandomForestRegressor(
+        regressor = RandomForestRegressor(
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
@@ -70,7 +75,11 @@ class DemandModel:
             cacheNodeIds=True,
             labelCol="units_sold",
             predictionCol="mean_of_trees",
-        ).fit(assembler.transform(examples))
+        )
+        if "rows" in examples.columns:
+            forest = fit_counted(regressor, examples, FEATURES)
+        else:
+            forest = regressor.fit(assembler.transform(examples))
         # From very few rows a tree may draw none, and then says 0 whatever the labels are.
         in_range = f"greatest(least(mean_of_trees, {highest}), {lowest})"
         clamp = SQLTransformer(statement=f"SELECT *, {in_range} AS prediction FROM __THIS__")
@@ -134,10 +143,13 @@ def _saved_versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def training_set(gold: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Every Gold row's features and label in a fixed layout, cached for the duration of a block.
+    """Every Gold row's features and label, cached for the duration of a block.
 
+    A long history is held as its :func:`outcomes`, a short one row by row in a fixed layout.
     The labels are integers, so their sums are exact and no order of tasks can tip a split.
     """
+    if gold.count() > _MAX_SINGLE_ROWS:
+        return cached(outcomes(gold))
     origin = F.xxhash64("product_id", "activity_date").alias("origin")
     examples = gold.select(origin, *FEATURES, "units_sold")
     return fixed_layout(examples, examples.columns)
@@ -146,8 +158,8 @@ def training_set(gold: DataFrame) -> AbstractContextManager[DataFrame]:
 def fits_at_once(spark: SparkSession, rows: int) -> int:
     """How many forests of so many training rows to fit side by side.
 
-    Each fit keeps every row's draws for all its trees in memory. Small fits fill each other's
-    idle time, but large ones would only push each other out to disk.
+    Each fit keeps the draws for all its trees in memory. Small fits fill each other's idle
+    time, but large ones would only push each other out to disk.
     """
     room = _FITTED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
     return max(1, min(_MAX_FITS_AT_ONCE, room // max(rows, 1)))

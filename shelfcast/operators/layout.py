@@ -22,6 +22,11 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(at_least, math.ceil(rows / _ROWS_PER_PARTITION))
 
 
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are few bytes but much work, which Spark would pack into one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 @contextmanager
 def fixed_layout(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     """Cache rows in partitions and an order that depend on nothing but their unique ``keys``.
