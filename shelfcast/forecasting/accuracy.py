@@ -16,11 +16,11 @@ from shelfcast.forecasting.horizon import (
     future_features,
 )
 from shelfcast.forecasting.lagged import has_enough_weeks, lag_forecast
-from shelfcast.functions.dates import WEEK, DaySpan, day_of
+from shelfcast.functions.dates import WEEK, DaySpan
 from shelfcast.functions.measures import percent, repeatable_sum
 from shelfcast.functions.nulls import or_zero
 from shelfcast.functions.stock import with_stock_targets
-from shelfcast.gold.demand import daily_demand
+from shelfcast.gold.demand import daily_activity, demand_from_activity
 from shelfcast.series.calendar import Calendar
 from shelfcast.series.smoothing import intermittent_forecast, smoothed_forecast
 from shelfcast.silver.cleaning import Silver
@@ -36,36 +36,36 @@ class History:
     """What a method may learn from.
 
     Attributes:
+        activity: The stored sums of sales and clicks per product and day. Gold and the calendar
+            both come from it, so the feeds are read only once.
         cutoff: The last day before the week to forecast. Without one, a method starts after
             the last day of what it reads: Gold or the calendar.
     """
 
-    silver: Silver
+    activity: DataFrame
+    trends: DataFrame
     calendar: Calendar
     cutoff: date | None = None
 
     @classmethod
     def of(cls, silver: Silver) -> "History":
         """All that is known."""
-        calendar = Calendar.of_activity(silver.catalog, silver.sales, silver.clicks)
-        return cls(silver, calendar.stored())
+        activity = materialize(daily_activity(silver.sales, silver.clicks))
+        span = DaySpan.of(activity.where(F.col("sale_rows") > 0), "activity_date")
+        return cls(activity, silver.trends, Calendar.during(span, silver.catalog, activity))
 
     def before(self, week: DaySpan) -> "History":
         """The dated rows before a week. Days on which the shop sold nothing still count."""
         cutoff, first = week.first and week.first - timedelta(1), self.calendar.span.first
-        silver = replace(
-            self.silver,
-            sales=self.silver.sales.where(day_of("sale_date") < week.start),
-            clicks=self.silver.clicks.where(day_of("click_timestamp") < week.start),
-        )
+        earlier = F.col("activity_date") < week.start
         span = DaySpan(first, cutoff) if week and first <= cutoff else DaySpan()
-        daily = self.calendar.daily.where(F.col("activity_date") < week.start)
-        return History(silver, Calendar(span, silver.catalog, daily), cutoff)
+        calendar = replace(self.calendar, span=span, daily=self.calendar.daily.where(earlier))
+        return History(self.activity.where(earlier), self.trends, calendar, cutoff)
 
     @cached_property
     def gold(self) -> DataFrame:
         """The stored demand table of these rows."""
-        return materialize(daily_demand(self.silver))
+        return materialize(demand_from_activity(self.activity, self.calendar.catalog, self.trends))
 
     def forecast(self, method: str) -> DataFrame:
         """A method's ``expected_units``, at least 0, per ``product_id`` and ``forecast_date``."""

@@ -14,6 +14,7 @@ from shelfcast.functions.dates import WEEK, DaySpan
 from shelfcast.functions.hashing import keyed_uniform
 from shelfcast.functions.nulls import or_zero
 from shelfcast.functions.stock import with_stock_targets
+from shelfcast.operators.layout import on_all_cores
 from shelfcast.silver.products import listed_products
 
 SEED = 42
@@ -67,7 +68,8 @@ def future_features(
 
     Every value has its own factor, uniform within ``variation`` of 1 and fixed by the seed.
     """
-    products = active_products(gold).join(_feature_means(gold), "product_id")
+    profiles = active_products(gold).join(_feature_means(gold), "product_id")
+    products = on_all_cores(profiles, *PRODUCT_COLUMNS)
 
     def varied(feature: str) -> Column:
         draw = keyed_uniform(seed, *PRODUCT_COLUMNS, "forecast_date", F.lit(feature))

@@ -94,19 +94,32 @@ def _examples(calendar: Calendar) -> DataFrame:
     # The opening example's weeks are numbered as if a held-back week came right after them.
     opening_age = _MIN_WEEKS * WEEK - 1 - calendar.span.offset(F.col("activity_date"))
     ages = F.array(F.datediff(calendar.span.end, "activity_date"), opening_age)
+    # One empty day in seven gives a listed product all its weeks, on whichever day they begin.
+    sevenths = F.sequence(F.lit(0), F.lit(max(len(calendar.span) - 1, 0)), F.lit(WEEK))
+    markers = (
+        calendar.products()
+        .select("product_id", F.explode(sevenths).alias("age"))
+        .select("product_id", F.date_sub(calendar.span.end, age).alias("activity_date"))
+        .withColumn("listed", F.lit(True))
+    )
+    daily = [total(F.when(F.col("day") == day, units)) for day in range(WEEK)]
     weekly = (
-        calendar.every_day()
+        calendar.daily.unionByName(markers, allowMissingColumns=True)
         .where(F.lit(has_enough_weeks(calendar)))
+        .repartition("product_id")
         .select("*", F.posexplode(ages).alias("opening", "age"))
         .where((opening == 0) | (F.lit(left_over > 0) & (age >= WEEK)))
         .withColumns({"week": F.floor(age / WEEK), "day": WEEK - 1 - age % WEEK})
         .groupBy("product_id", "opening", "week")
         .agg(
-            F.array(*(total(F.when(F.col("day") == d, units)) for d in range(WEEK))).alias("daily"),
-            (total(_log(units)) / WEEK).alias("log_level"),
+            F.array(*daily).alias("daily"),
+            _mean([_log(amount) for amount in daily]).alias("log_level"),
             total(units).alias("units"),
             *totals("views", "cart_adds"),
+            F.some("listed").alias("listed"),
         )
+        .where("listed")
+        .drop("listed")
     )
     this_week = F.struct("daily", "log_level", "units", "views", "cart_adds")
     latest_first = Window.partitionBy("product_id", "opening").orderBy("week")

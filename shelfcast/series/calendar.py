@@ -43,10 +43,13 @@ class Calendar:
     @classmethod
     def of_activity(cls, catalog: DataFrame, sales: DataFrame, clicks: DataFrame) -> Calendar:
         """A calendar of units, revenue and traffic. Its active days also count ``sale_rows``."""
-        span = DaySpan.of(sales, "sale_date")
+        return cls.during(DaySpan.of(sales, "sale_date"), catalog, daily_activity(sales, clicks))
+
+    @classmethod
+    def during(cls, span: DaySpan, catalog: DataFrame, activity: DataFrame) -> Calendar:
+        """The calendar of a span's days from the rows of ``daily_activity``."""
         daily = (
-            daily_activity(sales, clicks)
-            .where(span.holds(F.col("activity_date")))
+            activity.where(span.holds(F.col("activity_date")))
             .withColumn("revenue", from_cents(F.col("cents")))
             .select(*PRODUCT_DAY, "sale_rows", *MEASURES)
         )

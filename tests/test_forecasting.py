@@ -357,3 +357,31 @@ def test_tuning_fits_large_forests_one_after_the_other(planted, fitting_threads)
 def test_a_backtest_fits_large_folds_one_after_the_other(planted, fitting_threads):
     assert evaluation.backtest(planted, folds=2).select("fold").distinct().count() == 2
     assert len(fitting_threads) == 1
+
+
+def test_a_history_reads_sales_and_clicks_only_once(make_shop, monkeypatch):
+    sales = [sale("A", on, 2) for on in range(1, 15)]
+    shop = make_shop(catalog=[product("A")], sales=sales, clicks=[click("A", 1)])
+    history = History.of(shop.silver)
+    monkeypatch.setattr("shelfcast.forecasting.accuracy.materialize", lambda rows: rows)
+    feeds = {*shop.sales.inputFiles(), *shop.clicks.inputFiles()}
+    for known in (history, history.before(history.calendar.span.ending(7))):
+        assert feeds.isdisjoint(known.gold.inputFiles())
+    assert_same_rows(history.gold, shop.gold)
+
+
+def test_lag_examples_cover_idle_weeks_without_a_row_per_day(make_shop, monkeypatch):
+    monkeypatch.setattr(Calendar, "every_day", lambda _: pytest.fail("expanded every day"))
+    sales = [sale("A", 1, 3), sale("A", 38, 4), sale("A", 45, 5), sale("UNLISTED", 45)]
+    calendar = make_shop(catalog=map(product, ["A", "IDLE"]), sales=sales).activity_calendar
+    expected = [
+        (name, day(on), *((5, 4) if (name, on) == ("A", 45) else (0, 0)))
+        for name in ("A", "IDLE")
+        for on in range(39, 46)
+    ]
+    assert_same_rows(lagged.lag_forecast(calendar).drop("expected_units"), expected)
+
+
+def test_the_week_ahead_is_scored_on_all_cores(spark, gold):
+    tasks = future_features(gold).withColumn("task", F.spark_partition_id()).toPandas().task
+    assert tasks.nunique() == spark.sparkContext.defaultParallelism
