@@ -78,7 +78,7 @@ class FeedFolder:
             return _parsed(_read_csv(spark, path, feed), scratch)
         rows = _parsed(_read_json(spark, path, feed, self.json_lines, StringType()), scratch)
         _require_json_fields(rows, path, feed, self.json_lines)
-        return rows.drop("location")
+        return rows.select(*feed.fields)
 
     def path_of(self, feed: Feed) -> str:
         """The feed's file, or its folder of files."""
@@ -182,16 +182,19 @@ def _inspect_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 def _read_json(
     spark: SparkSession, path: str, feed: Feed, json_lines: bool, kind: DataType
 ) -> DataFrame:
+    """The fields, the file's ``location``, and a bit in ``given`` for each field with a value."""
     schema = _schema(list(feed.fields.values()), kind)
     rows = spark.read.json(path, schema, multiLine=not json_lines, mode="FAILFAST")
-    return rows.select("*", _location()).toDF(*feed.fields, "location")
+    given = sum(F.isnotnull(column).cast("int") * 2**bit for bit, column in enumerate(feed.fields))
+    return rows.select("*", _location()).toDF(*feed.fields, "location").withColumn("given", given)
 
 
 def _require_json_fields(rows: DataFrame, path: str, feed: Feed, json_lines: bool) -> None:
     """Only files without any value of a field are read again, to tell null from absent."""
 
     def lacking(values: DataFrame) -> DataFrame:
-        unused = (F.when(F.count(column) == 0, name) for column, name in feed.fields.items())
+        given, names = F.bit_or("given"), enumerate(feed.fields.values())
+        unused = (F.when(given.bitwiseAND(2**bit) == 0, name) for bit, name in names)
         files = values.groupBy("location").agg(F.array_compact(F.array(*unused)).alias("fields"))
         return files.where(F.size("fields") > 0)
 

@@ -298,3 +298,17 @@ def test_parsed_feeds_are_packed_with_zstandard(spark, feeds, warehouse, monkeyp
     monkeypatch.setattr(FeedFolder, "read", noted)
     rebuild_silver(spark, feeds, warehouse)
     assert codecs == {"ZSTD"}
+
+
+def test_checking_json_fields_reads_none_of_their_values_again(spark, feeds, monkeypatch):
+    plans, kind = [], type(spark.range(0))
+    collect = kind.collect
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(kind, "collect", noted)
+    assert feeds.read(spark, CLICKS).columns == list(CLICKS.fields)
+    (plan,) = plans
+    assert not any(column in plan for column in CLICKS.fields)
